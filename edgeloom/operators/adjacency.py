@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,8 +103,8 @@ class Adjacency:
         joined = state.join(self.lists, matches, "left")
         return joined.select(*columns, F.explode_outer(edges).alias("edge"))
 
-    def save(self, state: DataFrame) -> DataFrame:
-        """Run the supersteps planned in ``state`` and checkpoint it, partitioned like the lists."""
+    def planning(self, spark: SparkSession) -> AbstractContextManager[None]:
+        """The settings under which Spark plans supersteps around the partitions of the lists."""
         settings = {
             # A checkpoint remembers its partitioning only if the plan was not adaptive.
             "spark.sql.adaptive.enabled": "false",
@@ -112,7 +113,11 @@ class Adjacency:
             # Equal supersteps then share one generated class, which is compiled once.
             "spark.sql.codegen.useIdInClassName": "false",
         }
-        with sql_settings(state.sparkSession, settings):
+        return sql_settings(spark, settings)
+
+    def save(self, state: DataFrame) -> DataFrame:
+        """Run the supersteps planned in ``state`` and checkpoint it, partitioned like the lists."""
+        with self.planning(state.sparkSession):
             return checkpoint(state)
 
     def repeat(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph
 
 TAB = "\t"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 OnMalformed = Literal["fail", "drop"]
 

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,12 +17,28 @@ from edgeloom.sources.tables import TABLE_SCHEMAS, table_path
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+def arrow_table(rows, schema):
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+
+
 def table(spark, rows, schema):
-    """A DataFrame of two partitions, built without Python workers."""
-    fields = StructType.fromDDL(schema)
-    columns = to_arrow_schema(fields)
-    records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, columns), fields).coalesce(2)
+    """A small DataFrame, built through Arrow so that it needs no Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def parquet(path, rows, schema):
+    """Write rows to a Parquet file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+    return str(path)
+
+
+def text_file(path, content):
+    """Write a UTF-8 file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode())
+    return str(path)
 
 
 def weighted(spark, edges):
@@ -64,6 +81,13 @@ def sql_rows(sql, data_dir):
     return run_sql(sql, data_dir)[1]
 
 
+def sql_graph(definition, data_dir, condition="true"):
+    """The ids and the ``(src, dst)`` pairs of a graph that ``inputs_sql`` defines."""
+    vertices = sql_rows(f"WITH {definition} SELECT id FROM vertices", data_dir)
+    pairs = sql_rows(f"WITH {definition} SELECT src, dst FROM edges WHERE {condition}", data_dir)
+    return [vertex for (vertex,) in vertices], pairs
+
+
 def assert_matches_sql(frame, sql, data_dir):
     columns, expected = run_sql(sql, data_dir)
     assert frame.dtypes == columns

@@ -95,6 +95,8 @@ QUERIES = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("query, sql", QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_its_sql(spark, small_data, query, sql):
-    assert_matches_sql(query(spark, small_data), sql, small_data)
+def test_query_matches_its_sql(spark, request, query, sql, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)

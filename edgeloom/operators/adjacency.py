@@ -1,15 +1,15 @@
 """Edges partitioned once, so that each superstep of a loop shuffles only its messages.
 
-A superstep is ``adjacency.fan_out(state).groupBy(receiver()).agg(...)``. It reads the state once:
-each vertex passes its own row to itself next to the messages for its neighbours. Plans therefore
-grow linearly, and a burst of supersteps runs as one Spark job with one checkpoint at its end.
+A superstep is ``adjacency.fan_out(state).groupBy(receiver()).agg(...)``. Each vertex passes its
+own row to itself next to the messages for its neighbours, so one aggregation both merges and
+updates. A burst of supersteps runs as one Spark job, with one checkpoint at its end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,31 +61,35 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, vertex_count: int = 0) -> None:
+        spark = edges.sparkSession
         self.edges = checkpoint(edges.dropna(subset=["src", "dst"]))
         degrees = self.edges.groupBy("src").agg(F.count("*").alias("degree"))
-        total, largest = degrees.agg(F.sum("degree"), F.max("degree")).first()
-        self.edge_count = total or 0
-        self.partitions = _partition_count(edges.sparkSession, self.edge_count + vertex_count)
+        totals = degrees.agg(F.zeroifnull(F.sum("degree")), F.zeroifnull(F.max("degree")))
+        self.edge_count, largest = totals.first()
+        self.partitions = _partition_count(spark, self.edge_count + vertex_count)
 
         hub_degree = min(max(self.edge_count // self.partitions, MIN_HUB_DEGREE), MAX_HUB_DEGREE)
         rows, keys, self._hubs = self.edges, ["src"], None
-        if (largest or 0) > hub_degree:
+        if largest > hub_degree:
             shards = F.ceil(F.col("degree") * _SHARDS_PER_HUB_DEGREE / hub_degree).alias("_shards")
-            hubs = degrees.where(F.col("degree") > hub_degree).select("src", shards)
-            self._hubs = self.save(hubs)
-            rows, keys = _deal_into_shards(rows, self._hubs), ["src", "_list_shard"]
+            hubs = checkpoint(degrees.where(F.col("degree") > hub_degree).select("src", shards))
+            rows, keys = _deal_into_shards(rows, hubs), ["src", "_list_shard"]
+            self._hubs = hubs.toDF("id", "_shards").repartition(self.partitions, "id")
 
         edge = F.struct(*(name for name in edges.columns if name != "src"))
         # The null at the end of a list stands for the row that a vertex passes to itself.
-        lists = rows.repartition(self.partitions, *keys).groupBy(*keys)
-        lists = lists.agg(F.array_append(F.collect_list(edge), F.lit(None)).alias("_edges"))
-        self.lists = self.save(lists.sortWithinPartitions(*keys)).persist()
+        edge_list = F.array_append(F.collect_list(edge), F.lit(None)).alias("_edges")
+        grouped = rows.repartition(self.partitions, *keys).groupBy(*keys)
+        self.lists = grouped.agg(edge_list).sortWithinPartitions(*keys)
+        with self.planning(spark):
+            self._cached = [rows.persist() for rows in (self.lists, self._hubs) if rows is not None]
 
     def __enter__(self) -> Adjacency:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self.lists.unpersist()
+        for rows in self._cached:
+            rows.unpersist()
 
     def fan_out(self, state: DataFrame, sending: Column | None = None) -> DataFrame:
         """Repeat the rows of ``state`` along their out-edges, adding the struct column ``edge``.
@@ -95,10 +99,10 @@ class Adjacency:
         """
         columns, matches = state.columns, F.expr("id = src")
         if self._hubs is not None:
-            hubs = self._hubs.withColumnRenamed("src", "id").hint("shuffle_hash")
-            shards = F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1)
-            state = state.join(hubs, "id", "left").withColumn("_shard", F.explode(shards))
-            matches &= F.col("_shard") == F.col("_list_shard")
+            shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
+            state = state.join(self._hubs.hint("shuffle_hash"), "id", "left")
+            state = state.withColumn("_shard", shard)
+            matches = F.expr("id = src AND _shard = _list_shard")
         edges = F.col("_edges") if sending is None else F.when(sending, F.col("_edges"))
         joined = state.join(self.lists, matches, "left")
         return joined.select(*columns, F.explode_outer(edges).alias("edge"))
@@ -115,19 +119,38 @@ class Adjacency:
         }
         return sql_settings(spark, settings)
 
+    @contextmanager
+    def beside_lists(self, state: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+        """Cache a saved state by ``keys``, so that supersteps can look into it without a shuffle."""
+        with self.planning(state.sparkSession):
+            cached = state.repartition(self.partitions, *keys).persist()
+        try:
+            # A filled cache reports its true size. An estimate would grow with every join.
+            cached.count()
+            yield cached
+        finally:
+            cached.unpersist()
+
+    def defer(self, state: DataFrame) -> DataFrame:
+        """Plan a superstep now, but leave running it to the next ``save``.
+
+        Of a chain of lazy checkpoints Spark writes only the last. The others keep plans short.
+        """
+        with self.planning(state.sparkSession):
+            return state.checkpoint(eager=False)
+
     def save(self, state: DataFrame) -> DataFrame:
-        """Run the supersteps planned in ``state`` and checkpoint it, partitioned like the lists."""
+        """Run the supersteps behind ``state`` and checkpoint it, partitioned like the lists."""
         with self.planning(state.sparkSession):
             return checkpoint(state)
 
     def repeat(
         self, superstep: Callable[[DataFrame], DataFrame], state: DataFrame, times: int
     ) -> DataFrame:
-        """Apply ``superstep`` a fixed number of times, checkpointing after each burst."""
+        """Apply ``superstep`` a fixed number of times, saving after each burst."""
         for done in range(1, times + 1):
-            state = superstep(state)
-            if done % BURST == 0 or done == times:
-                state = self.save(state)
+            ends_burst = done % BURST == 0 or done == times
+            state = (self.save if ends_burst else self.defer)(superstep(state))
         return state
 
 

@@ -6,8 +6,6 @@ Values move only from ``src`` to ``dst``, and null means that a vertex has no va
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -17,7 +15,16 @@ from edgeloom.operators.adjacency import Adjacency
 from edgeloom.operators.cleaning import dedup_vertices, fill_missing_vertices
 from edgeloom.operators.joins import with_end_properties
 from edgeloom.operators.messaging import Trace
-from edgeloom.operators.spreading import GREATEST, LEAST, Rule, advance, last, spread, start
+from edgeloom.operators.spreading import (
+    GREATEST,
+    LEAST,
+    Rule,
+    advance,
+    last,
+    spread,
+    spread_history,
+    start,
+)
 from edgeloom.workspace import checkpoint
 
 # The start value of a vertex that only its edges mention.
@@ -102,16 +109,8 @@ def trace_max_propagation(graph: Graph) -> Trace:
     An edge sends when its source holds more than its target. The loop keeps only the updates;
     all messages follow from them afterwards, in a single pass over the edges.
     """
-    rule = _largest_value()
-    first = start(graph.vertices.select("id", "value"), rule)
-    with Adjacency(simple_edges(graph.edges), first.size) as adjacency:
-        changes = [
-            progress.state.where("active").select(
-                F.lit(progress.steps).cast("long").alias("superstep"), "id", "value"
-            )
-            for progress in advance(adjacency, first, rule, burst=1)
-        ]
-    history = reduce(DataFrame.union, changes)
+    vertices = graph.vertices.select("id", "value")
+    history = spread_history(simple_edges(graph.edges), vertices, _largest_value())
     return Trace(_updates(history), _sends(history, graph.edges))
 
 

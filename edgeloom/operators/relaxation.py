@@ -135,7 +135,8 @@ def with_predecessors(edges: DataFrame, costs: DataFrame, lanes: Sequence[str] =
 def _falls_for_ever(edges: DataFrame, state: DataFrame, cost: Cost, lanes: Sequence[str]) -> bool:
     weighted = edges.select("src", "dst", F.col(cost.weight).alias("weight"))
     hops = F.col(hops_of(cost.label))
-    if state.where(hops == F.col("step")).isEmpty() or weighted.where("weight < 0").isEmpty():
+    falling = state.where(F.col("active") & (hops == F.col("step")))
+    if falling.isEmpty() or weighted.where("weight < 0").isEmpty():
         return False
     costs = state.select("id", *lanes, cost.amount().alias("dist"), hops.alias("hops")).dropna()
     return not negative_cycle_witnesses(weighted, costs, lanes).isEmpty()

@@ -26,6 +26,11 @@ from edgeloom.graph import reversed_edges, simple_edges
 from edgeloom.operators.adjacency import BURST, Adjacency, own, receiver, sent
 from edgeloom.workspace import checkpoint
 
+# Once this many rows and this share of the state are inactive, keeping them out of the shuffle
+# saves more than the extra join costs.
+MIN_RESTING_ROWS = 200_000
+MIN_RESTING_SHARE = 0.9
+
 
 @dataclass(frozen=True)
 class Preference:
@@ -89,22 +94,20 @@ def start(seeds: DataFrame, rule: Rule) -> Progress:
 
 
 def advance(
-    adjacency: Adjacency,
-    progress: Progress,
-    rule: Rule,
-    max_steps: int | None = None,
-    burst: int = BURST,
+    adjacency: Adjacency, progress: Progress, rule: Rule, max_steps: int | None = None
 ) -> Iterator[Progress]:
     """Yield ``progress``, then the progress after each burst of supersteps.
 
     The run ends when no vertex is active, or when ``max_steps`` supersteps are done in all.
     """
-    superstep = _superstep(adjacency, rule)
+    supersteps = _Supersteps(adjacency, rule)
     yield progress
     while progress.active and (max_steps is None or progress.steps < max_steps):
-        steps = burst if max_steps is None else min(burst, max_steps - progress.steps)
-        state = adjacency.repeat(superstep, progress.state, steps)
-        progress = Progress.measure(state, progress.steps + steps)
+        steps = BURST if max_steps is None else min(BURST, max_steps - progress.steps)
+        resting = progress.size - progress.active
+        quiet = resting >= max(MIN_RESTING_ROWS, MIN_RESTING_SHARE * progress.size)
+        run_burst = supersteps.on_changes if quiet else supersteps.on_everything
+        progress = Progress.measure(run_burst(progress.state, steps), progress.steps + steps)
         yield progress
 
 
@@ -122,6 +125,27 @@ def spread(
         return last(advance(adjacency, progress, rule, max_steps)).state
 
 
+def spread_history(edges: DataFrame, seeds: DataFrame, rule: Rule) -> DataFrame:
+    """Like ``spread``, but return the seeds and every improvement, each with its ``superstep``."""
+
+    def improvements(state: DataFrame, superstep: int) -> DataFrame:
+        return state.where("active").withColumn("superstep", F.lit(superstep).cast("long"))
+
+    progress = start(seeds, rule)
+    history = improvements(progress.state, 0)
+    with Adjacency(edges, progress.size) as adjacency:
+        supersteps = _Supersteps(adjacency, rule)
+        while progress.active:
+            state, recorded = progress.state, []
+            for superstep in range(progress.steps + 1, progress.steps + BURST + 1):
+                state = adjacency.defer(supersteps.once(state))
+                recorded.append(improvements(state, superstep))
+            # The second save finds the shuffles of the first, so the burst runs only once.
+            history = history.unionByName(adjacency.save(reduce(DataFrame.union, recorded)))
+            progress = Progress.measure(adjacency.save(state), superstep)
+    return history.select("superstep", "id", *rule.lanes, *rule.offers)
+
+
 def reachable(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``id`` of the sources and of every vertex that one of them reaches."""
     seeds = sources.select("id", F.lit(True).alias("reached")).distinct()
@@ -149,28 +173,55 @@ def spread_both_ways(edges: DataFrame, tokens: DataFrame) -> DataFrame:
     return spread(both, seeds, Rule(offers, LEAST)).select("id", *offers)
 
 
-def _superstep(adjacency: Adjacency, rule: Rule) -> Callable[[DataFrame], DataFrame]:
-    """Build the expressions of a superstep once, and return the function that applies them."""
-    gathered, updated, improvements = [], [], []
-    for label, offer in rule.offers.items():
-        held, offered, hops = F.col(label), F.col(f"_{label}_offer"), hops_of(label)
-        improved = offered.isNotNull() & (held.isNull() | rule.prefer.replaces(offered, held))
-        improvements.append(improved)
-        gathered.append(own(label).alias(label))
-        gathered.append(rule.prefer.merge(sent(offer)).alias(f"_{label}_offer"))
-        updated.append(F.when(improved, offered).otherwise(held).alias(label))
+class _Supersteps:
+    """The expressions of a rule's superstep, built once and applied in bursts."""
+
+    def __init__(self, adjacency: Adjacency, rule: Rule) -> None:
+        self._adjacency = adjacency
+        self._keys = ["id", *rule.lanes]
+        self._receivers, self._active = [receiver(), *rule.lanes], F.col("active")
+        self._held = [*rule.offers, *(hops_of(label) for label in rule.offers if rule.count_hops)]
+        self._gathered = [own(name).alias(name) for name in self._held]
+        self._updated, improvements = [], []
+        for label, offer in rule.offers.items():
+            held, offered, hops = F.col(label), F.col(f"_{label}_offer"), hops_of(label)
+            improved = offered.isNotNull() & (held.isNull() | rule.prefer.replaces(offered, held))
+            improvements.append(improved)
+            self._gathered.append(rule.prefer.merge(sent(offer)).alias(f"_{label}_offer"))
+            self._updated.append(F.when(improved, offered).otherwise(held).alias(label))
+            if rule.count_hops:
+                counted = F.when(improved, F.col("step")).otherwise(F.col(hops))
+                self._updated.append(counted.alias(hops))
         if rule.count_hops:
-            gathered.append(own(hops).alias(hops))
-            updated.append(F.when(improved, F.col("step")).otherwise(F.col(hops)).alias(hops))
-    if rule.count_hops:
-        # A column, not a literal, so that the generated code is the same in every superstep.
-        gathered.append((F.max("step") + 1).alias("step"))
-        updated.append(F.col("step"))
-    updated.append(reduce(operator.or_, improvements).alias("active"))
-    keys, active = [receiver(), *rule.lanes], F.col("active")
-
-    def superstep(state: DataFrame) -> DataFrame:
-        inboxes = adjacency.fan_out(state, active).groupBy(*keys).agg(*gathered)
-        return inboxes.select("id", *rule.lanes, *updated)
-
-    return superstep
+            # A column, not a literal, so that the generated code is the same in every superstep.
+            self._gathered.append((F.max("step") + 1).alias("step"))
+            self._updated.append(F.col("step"))
+        self._updated.append(reduce(operator.or_, improvements).alias("active"))
+
+    def on_everything(self, state: DataFrame, steps: int) -> DataFrame:
+        """Run a burst in which every row of the state travels along with the messages."""
+        return self._adjacency.repeat(self.once, state, steps)
+
+    def on_changes(self, state: DataFrame, steps: int) -> DataFrame:
+        """Run a burst that shuffles only the rows it changes, and reads the rest where they lie."""
+        adjacency, keys = self._adjacency, self._keys
+        recalled = {name: F.coalesce(name, f"_resting.{name}") for name in self._held}
+        changed_before = own("active").isNotNull().alias("_changed")
+        with adjacency.beside_lists(state, keys) as state:
+            resting = state.select(*keys, F.struct(*self._held).alias("_resting"))
+            changes = state.where(self._active)
+            for _ in range(steps):
+                inboxes = self._inboxes(changes, changed_before).hint("shuffle_hash")
+                inboxes = inboxes.join(resting, keys, "left").withColumns(recalled)
+                updated = inboxes.select(*keys, *self._updated, "_changed")
+                changes = adjacency.defer(updated.where("active OR _changed").drop("_changed"))
+            unchanged = state.join(changes.hint("shuffle_hash"), keys, "left_anti")
+            return adjacency.save(unchanged.unionByName(changes))
+
+    def once(self, state: DataFrame) -> DataFrame:
+        """Describe one superstep over the whole state."""
+        return self._inboxes(state).select(*self._keys, *self._updated)
+
+    def _inboxes(self, state: DataFrame, *more: Column) -> DataFrame:
+        messages = self._adjacency.fan_out(state, self._active)
+        return messages.groupBy(*self._receivers).agg(*self._gathered, *more)

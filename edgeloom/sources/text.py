@@ -20,6 +20,7 @@ OnMalformed = Literal["fail", "drop"]
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 1 << 33
+_MAX_FILES = 1_000_000
 
 
 def read_vertices_tsv(spark: SparkSession, path: str, on_malformed: OnMalformed = "fail") -> DataFrame:
@@ -63,11 +64,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def append_lines(lines: DataFrame, path: str) -> None:
     """Add text files to a folder from which ``read_lines`` returns exactly these lines."""
-    # Readers skip one byte order mark at the top of a file, so a line that has one needs two.
+    # Readers skip one byte order mark at the top of a file, so there a marked line needs two.
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     marked = opens_file & F.col("line").startswith(BYTE_ORDER_MARK)
-    line = F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    lines.select(line.alias("line")).write.mode("append").text(path)
+    line = F.concat(F.when(marked, BYTE_ORDER_MARK).otherwise(""), "line")
+    files = lines.coalesce(_MAX_FILES)
+    files.select(line.alias("line")).write.mode("append").option("maxRecordsPerFile", 0).text(path)
 
 
 def write_report(rows: DataFrame, path: str) -> None:

@@ -13,10 +13,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run many tiny jobs, for which the quick compiler and collector are the faster ones.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",

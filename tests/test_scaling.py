@@ -1,10 +1,13 @@
 """The plans keep the shape that large and lopsided graphs need."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.operators import adjacency as adjacency_module
-from edgeloom.operators.adjacency import Adjacency, receiver, sent
+from edgeloom.operators.adjacency import BURST, Adjacency, receiver, sent
 from edgeloom.operators.joins import lookup
 from edgeloom.operators.ranking import top_k_per_group, top_k_vertices
 from edgeloom.session import sql_settings
@@ -35,14 +38,25 @@ def count_senders(adjacency, state):
 
 
 def test_a_superstep_shuffles_only_its_messages(spark, capsys):
-    ring = spark.range(1000).select(F.col("id").alias("src"), ((F.col("id") + 1) % 1000).alias("dst"))
+    ring = spark.range(1000).selectExpr("id AS src", "(id + 1) % 1000 AS dst")
+    state = spark.range(1000).withColumn("senders", F.lit(0))
     with Adjacency(ring) as adjacency:
-        state = adjacency.save(count_senders(adjacency, spark.range(1000).withColumn("senders", F.lit(0))))
-        with adjacency.planning(spark):
-            plan = plan_of(count_senders(adjacency, count_senders(adjacency, state)), capsys)
-    assert plan.count("Exchange") == 2
-    assert plan.count("InMemoryTableScan") == 2
-    assert "Sort [src" not in plan and "Python" not in plan
+        for finish in (adjacency.save, adjacency.defer):
+            state = finish(count_senders(adjacency, state))
+            with adjacency.planning(spark):
+                plan = plan_of(count_senders(adjacency, state), capsys)
+            above_cache, _ = plan.split("InMemoryRelation")
+            assert above_cache.count("Exchange") == 1
+            assert "Sort [src" not in above_cache and "Python" not in plan
+
+
+def test_a_burst_writes_one_checkpoint(spark, lopsided):
+    state = spark.range(VERTICES).withColumn("senders", F.lit(0))
+    with Adjacency(lopsided) as adjacency:
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        before = set(folder.iterdir())
+        state = adjacency.repeat(partial(count_senders, adjacency), state, BURST)
+    assert len(set(folder.iterdir()) - before) == 1 and state.count() == VERTICES
 
 
 @pytest.mark.parametrize("broadcast_limit", [1, 0], ids=["few hubs", "many hubs"])

@@ -3,7 +3,7 @@
 import pytest
 
 from edgeloom import NegativeCycleError
-from edgeloom.operators import multi_source, relaxation, shortest_paths
+from edgeloom.operators import multi_source, relaxation, shortest_paths, spreading
 from edgeloom.operators.betweenness import source_betweenness
 from edgeloom.operators.negative_cycles import faulty_components
 from edgeloom.plans import paths, paths_sql
@@ -12,6 +12,13 @@ from tests.examples import ROAD_TREE, ROADS
 from tests.support import by_id, ids, sql_rows, table, weighted
 
 
+@pytest.fixture(params=["whole state", "changes only"])
+def either_kind_of_burst(request, monkeypatch):
+    if request.param == "changes only":
+        monkeypatch.setattr(spreading, "MIN_RESTING_ROWS", 0)
+        monkeypatch.setattr(spreading, "MIN_RESTING_SHARE", 0)
+
+
 def tree_of(spark, edges):
     tree = shortest_paths.shortest_path_tree(weighted(spark, edges), ids(spark, 1))
     return by_id(tree, "dist", "hops", "pred")
@@ -44,13 +51,13 @@ def test_string_ids_and_fractional_weights(spark):
     assert by_id(tree, "dist", "pred") == {"a": (0, None), "b": (0.5, "a"), "c": (0.75, "b")}
 
 
-def test_paths_through_a_sharded_hub(spark):
+def test_paths_through_a_sharded_hub(spark, either_kind_of_burst):
     edges = brute_force.random_weighted(2, 50, 150) + [(1, 7, 5)]
     edges += [(7, leaf, 3 + leaf % 5) for leaf in range(3000)]
     assert tree_of(spark, edges) == brute_force.path_tree(edges, 1)
 
 
-def test_a_long_falling_chain_is_no_negative_cycle(spark):
+def test_a_long_falling_chain_is_no_negative_cycle(spark, either_kind_of_burst):
     length = relaxation.FIRST_CYCLE_SEARCH + 5
     chain = [(vertex, vertex + 1, -1) for vertex in range(1, length + 1)] + [(length, 1, length - 1)]
     assert tree_of(spark, chain)[length + 1] == (-length, length, length)
@@ -85,7 +92,7 @@ def test_a_hop_limit_tolerates_negative_cycles(spark):
     assert by_id(limited, "dist", "hops") == {1: (-2, 4), 2: (0, 3)}
 
 
-def test_more_sources_than_fit_one_block(spark):
+def test_more_sources_than_fit_one_block(spark, either_kind_of_burst):
     edges, sources = brute_force.random_weighted(3, 40, 100), range(multi_source.SLOTS_PER_BLOCK + 3)
     trees = multi_source.path_trees(weighted(spark, edges), ids(spark, *sources)).collect()
     assert {(row.source, row.id): (row.dist, row.hops, row.pred) for row in trees} == {

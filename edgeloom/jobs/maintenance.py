@@ -27,12 +27,14 @@ def merge_edge_changes(spark: SparkSession, *, edges: str, changes: str, store:
 
     Invalid changes are set aside in the table ``quarantine``.
     """
+    snapshot = read_parquet(spark, edges, schemas.EDGES)
     log = read_parquet(spark, changes, schemas.EDGE_CHANGES)
     stored = Store(spark, store)
-    before = stored.table("edges") if "edges" in stored else read_parquet(spark, edges, schemas.EDGES)
+    if "distances" in stored:
+        raise ValueError(f"{store} holds distances, which only update-distances keeps in step")
     winners = _all_winners(stored, log)
     quarantine = stored.with_stored("quarantine", log.where(~is_valid_change())).distinct()
-    merged = apply_changes(before, winners)
+    merged = apply_changes(_current_edges(stored, snapshot), winners)
     stored.commit({"edges": merged, "winners": winners, "quarantine": quarantine})
     return stored.table("edges")
 
@@ -42,32 +44,37 @@ def update_distances(
 ) -> DataFrame:
     """Apply a log of changes to the stored distances, and list the vertices whose cost moved.
 
-    An empty store first gets ``edges`` and their distances from the smallest source.
+    An empty store first gets the distances over ``edges`` from the smallest source.
     """
+    snapshot = read_parquet(spark, edges, schemas.EDGES)
     source = first_source(read_parquet(spark, sources, schemas.SOURCES))
     log = read_parquet(spark, changes, schemas.EDGE_CHANGES)
     stored = Store(spark, store)
-    store_first_distances(stored, read_parquet(spark, edges, schemas.EDGES), source)
+    if "distances" not in stored:
+        first = shortest_distances(_current_edges(stored, snapshot), source)
+        stored.commit({"distances": first.drop("hops")})
 
     before = stored.table("distances").toDF("id", "old_dist")
-    stored.commit(changed_network(stored, log, source))
+    stored.commit(changed_network(stored, snapshot, log, source))
     both = before.join(stored.table("distances").toDF("id", "new_dist"), "id", "full")
     return both.where(~F.col("old_dist").eqNullSafe(F.col("new_dist")))
 
 
-def store_first_distances(stored: Store, edges: DataFrame, sources: DataFrame) -> None:
-    """Store ``edges`` and their ``distances`` from ``sources``, unless the store has begun."""
-    if "distances" not in stored:
-        edges = stored.table("edges") if "edges" in stored else edges
-        distances = shortest_distances(edges, sources).select("id", "dist")
-        stored.commit({"edges": edges, "distances": distances})
+def changed_network(
+    stored: Store, snapshot: DataFrame, changes: DataFrame, sources: DataFrame
+) -> dict[str, DataFrame]:
+    """What the stored ``edges``, ``winners`` and ``distances`` become after further changes."""
+    edges, winners = _current_edges(stored, snapshot), _all_winners(stored, changes)
+    changed = apply_changes(edges, winners)
+    if "distances" in stored:
+        distances = refresh_distances(stored.table("distances"), edges, winners, sources)
+    else:
+        distances = shortest_distances(changed, sources).drop("hops")
+    return {"edges": changed, "winners": winners, "distances": distances}
 
 
-def changed_network(stored: Store, changes: DataFrame, sources: DataFrame) -> dict[str, DataFrame]:
-    """What the stored ``edges``, ``winners`` and ``distances`` become after further changes."""
-    edges, winners = stored.table("edges"), _all_winners(stored, changes)
-    distances = refresh_distances(stored.table("distances"), edges, winners, sources)
-    return {"edges": apply_changes(edges, winners), "winners": winners, "distances": distances}
+def _current_edges(stored: Store, snapshot: DataFrame) -> DataFrame:
+    return stored.table("edges") if "edges" in stored else snapshot
 
 
 def _all_winners(stored: Store, changes: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from edgeloom.operators.pagerank import (
     rescale,
     uniform_ranks,
 )
-from edgeloom.operators.relaxation import Cost, cheapest_edges, cost_rule, relax, with_predecessors
-from edgeloom.operators.shortest_paths import distances_and_hops, first_source, source_seeds
+from edgeloom.operators.relaxation import Cost, Settled, cheapest_edges, cost_rule, relax
+from edgeloom.operators.shortest_paths import first_source, source_seeds, tree_of
 from edgeloom.operators.spreading import Progress, start
 from edgeloom.sources import schemas
 from edgeloom.sources.store import Store
@@ -84,7 +84,7 @@ def path_tree(
                 stored.commit({"state": progress.state}, steps=progress.steps)
     if progress.active:
         return None
-    reached = with_predecessors(adjacency.edges, distances_and_hops(progress.state))
+    reached = tree_of(Settled(progress.state, adjacency.edges))
     tree = graph.vertex_ids(candidates).join(reached, "id", "left")
     stored.commit({"tree": tree.select("id", "dist", "pred", "hops")})
     return stored.table("tree")

@@ -53,7 +53,7 @@ def sent(message: Column) -> Column:
 class Adjacency:
     """Cached lists of out-edges, hash-partitioned and sorted by their source.
 
-    ``edges`` holds each ``(src, dst)`` at most once; its other columns become fields of ``edge``.
+    All columns of ``edges`` but ``src`` become fields of the struct ``edge``.
     The edges of a hub are dealt into shards that lie in different partitions, which bounds both
     the length of a list and the work of a task. Use it in a ``with`` block to release the cache.
 
@@ -66,7 +66,7 @@ class Adjacency:
         degrees = self.edges.groupBy("src").agg(F.count("*").alias("degree"))
         totals = degrees.agg(F.zeroifnull(F.sum("degree")), F.zeroifnull(F.max("degree")))
         self.edge_count, largest = totals.first()
-        self.partitions = _partition_count(spark, self.edge_count + vertex_count)
+        self.partitions = partition_count(spark, self.edge_count + vertex_count)
 
         hub_degree = min(max(self.edge_count // self.partitions, MIN_HUB_DEGREE), MAX_HUB_DEGREE)
         rows, keys, self._hubs = self.edges, ["src"], None
@@ -80,7 +80,8 @@ class Adjacency:
         # The null at the end of a list stands for the row that a vertex passes to itself.
         edge_list = F.array_append(F.collect_list(edge), F.lit(None)).alias("_edges")
         grouped = rows.repartition(self.partitions, *keys).groupBy(*keys)
-        self.lists = grouped.agg(edge_list).sortWithinPartitions(*keys)
+        lists = grouped.agg(edge_list).sortWithinPartitions(*keys)
+        self.lists = lists.withColumnRenamed("src", "_src")
         with self.planning(spark):
             self._cached = [rows.persist() for rows in (self.lists, self._hubs) if rows is not None]
 
@@ -91,21 +92,20 @@ class Adjacency:
         for rows in self._cached:
             rows.unpersist()
 
-    def fan_out(self, state: DataFrame, sending: Column | None = None) -> DataFrame:
+    def fan_out(self, state: DataFrame, sending: str = "true") -> DataFrame:
         """Repeat the rows of ``state`` along their out-edges, adding the struct column ``edge``.
 
-        Every row comes out at least once with a null ``edge``. Rows that satisfy ``sending``
-        (all, by default) also come out once per edge that leaves their ``id``.
+        Every row comes out at least once with a null ``edge``. Rows that satisfy the SQL
+        condition ``sending`` also come out once per edge that leaves their ``id``.
         """
-        columns, matches = state.columns, F.expr("id = src")
+        matches = "id = _src"
         if self._hubs is not None:
-            shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
+            shards = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
             state = state.join(self._hubs.hint("shuffle_hash"), "id", "left")
-            state = state.withColumn("_shard", shard)
-            matches = F.expr("id = src AND _shard = _list_shard")
-        edges = F.col("_edges") if sending is None else F.when(sending, F.col("_edges"))
-        joined = state.join(self.lists, matches, "left")
-        return joined.select(*columns, F.explode_outer(edges).alias("edge"))
+            state = state.withColumn("_shard", shards)
+            matches += " AND _shard = _list_shard"
+        joined = state.join(self.lists, F.expr(matches), "left")
+        return joined.selectExpr("*", f"explode_outer(if({sending}, _edges, NULL)) AS edge")
 
     def planning(self, spark: SparkSession) -> AbstractContextManager[None]:
         """The settings under which Spark plans supersteps around the partitions of the lists."""
@@ -154,15 +154,18 @@ class Adjacency:
         return state
 
 
+def partition_count(spark: SparkSession, rows: int) -> int:
+    """Over how many partitions to spread the work on ``rows`` rows."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
+    return max(2, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS))
+
+
 def _deal_into_shards(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Deal by row number, which parts even equal edges and is stable on a checkpoint."""
+    numbered = edges.withColumn("_row", F.monotonically_increasing_id())
     if hubs.count() <= MAX_BROADCAST_HUBS:
-        marked = edges.join(F.broadcast(hubs), "src", "left")
+        marked = numbered.join(F.broadcast(hubs), "src", "left")
     else:
-        marked = checkpoint(lookup(edges, hubs, "src", "left"))
-    shard = F.pmod(F.xxhash64("dst"), F.coalesce("_shards", F.lit(1)))
+        marked = checkpoint(lookup(numbered, hubs, "src", "left"))
+    shard = F.pmod(F.xxhash64("_row"), F.coalesce("_shards", F.lit(1)))
     return marked.withColumn("_list_shard", shard)
-
-
-def _partition_count(spark: SparkSession, rows: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(2, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS))

@@ -13,6 +13,7 @@ from edgeloom.graph import reversed_edges, simple_edges
 from edgeloom.operators.adjacency import Adjacency, own, receiver, sent
 from edgeloom.operators.multi_source import SourceSlots
 from edgeloom.operators.spreading import SUM_OF_EARLIEST, Rule, hops_of, spread
+from edgeloom.workspace import checkpoint
 
 
 def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     slots = SourceSlots(sources)
     counts, beyond = slots.names("paths"), slots.names("beyond")
-    edges = simple_edges(edges)
+    edges = checkpoint(simple_edges(edges))
     rule = Rule({name: F.col(name) for name in counts}, SUM_OF_EARLIEST, True, slots.lanes)
     state = spread(edges, slots.seeds("paths", F.lit(1.0)), rule).drop("active", "step")
 
@@ -44,7 +45,7 @@ def _sweep_back(adjacency: Adjacency, slots: SourceSlots) -> Callable[[DataFrame
     ``beyond`` is what one path to a vertex is worth: its share of all the targets further on.
     """
     level = F.col("level")
-    gathered, updated, reporting = [(F.max(level) - 1).alias("level")], [level], []
+    gathered, updated = [(F.max(level) - 1).alias("level")], [level]
     for count, beyond in zip(slots.names("paths"), slots.names("beyond")):
         hops, reported = hops_of(count), f"_{beyond}_reported"
         on_level = F.col(hops) == level
@@ -53,8 +54,8 @@ def _sweep_back(adjacency: Adjacency, slots: SourceSlots) -> Callable[[DataFrame
         gathered.append(F.sum(sent(worth)).alias(reported))
         taken = F.when(on_level, F.zeroifnull(reported)).otherwise(F.col(beyond))
         updated += [count, hops, taken.alias(beyond)]
-        reporting.append(on_level)
-    keys, sending = [receiver(), *slots.lanes], reduce(operator.or_, reporting)
+    keys = [receiver(), *slots.lanes]
+    sending = f"level IN ({', '.join(map(hops_of, slots.names('paths')))})"
 
     def superstep(state: DataFrame) -> DataFrame:
         inboxes = adjacency.fan_out(state, sending).groupBy(*keys).agg(*gathered)

@@ -27,7 +27,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*(F.col(key).cast(_common_type(rows, table, key)) for key in keys))
     joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how
+        table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
     )
     added = [name for name in joined.columns if name not in (*rows.columns, _KEY_HASH)]
     return joined.select(*rows.columns, *added)

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
-from edgeloom.operators.joins import triplets
-from edgeloom.workspace import cut_self_join, stage
+from edgeloom.operators.adjacency import Adjacency
+from edgeloom.operators.joins import lookup, triplets
+from edgeloom.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,8 @@ def superstep_trace(
         superstep = F.lit(number).cast("long").alias("superstep")
         receivers = state.where("received").select(superstep, "id", "_old", "_msg", watch)
         updates.append(receivers.toDF("superstep", "id", "old_value", "msg", "new_value"))
-        sending = _sending(state, graph.edges, program).where(F.lit(number != max_supersteps))
+        senders = state.where(F.col("received") & F.lit(number != max_supersteps))
+        sending = triplets(Graph(state, graph.edges), senders).where(program.send_if)
         sends.append(
             sending.select(
                 superstep, "src.id", "dst.id", f"src.{watch}", f"dst.{watch}", program.message
@@ -117,20 +119,25 @@ def _states(
     """Yield the vertices, with ``received``, at the start and after every superstep."""
     if max_supersteps is not None and max_supersteps < 0:
         raise ValueError("max_supersteps must not be negative")
-    edges = stage(graph.edges)
-    state = graph.vertices.withColumn("received", F.lit(True))
-    for superstep in itertools.count():
-        state = cut_self_join(state, superstep)
-        yield state
-        if superstep == max_supersteps or state.where("received").isEmpty():
-            return
-        messages = _messages(_sending(state, edges, program), program.message)
-        inboxes = aggregate_messages(messages, msg=program.merge)
-        state = update_vertices(state.drop("received"), inboxes, program.update)
-
-
-def _sending(state: DataFrame, edges: DataFrame, program: VertexProgram) -> DataFrame:
-    return triplets(Graph(state, edges), senders=state.where("received")).where(program.send_if)
+    state = stage(graph.vertices.withColumn("received", F.lit(True)))
+    with Adjacency(graph.edges, state.count()) as adjacency:
+        for superstep in itertools.count():
+            yield state
+            if superstep == max_supersteps or state.where("received").isEmpty():
+                return
+            sending = _active_triplets(adjacency, state).where(program.send_if)
+            inboxes = aggregate_messages(_messages(sending, program.message), msg=program.merge)
+            state = stage(update_vertices(state.drop("received"), inboxes, program.update))
+
+
+def _active_triplets(adjacency: Adjacency, state: DataFrame) -> DataFrame:
+    """The triplets of the edges that leave a receiver. The other edges stay where they are."""
+    vertex = F.struct(*state.drop("received").columns)
+    senders = state.where("received").select("id", vertex.alias("src"))
+    leaving = adjacency.fan_out(senders).where(F.isnotnull("edge"))
+    edge = F.col("edge").withField("src", F.col("id"))
+    leaving = leaving.select("src", edge.alias("edge"), F.col("edge.dst").alias("id"))
+    return lookup(leaving, state.select("id", vertex.alias("dst")), "id")
 
 
 def _messages(sending: DataFrame, message: Column) -> DataFrame:

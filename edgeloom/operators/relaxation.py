@@ -60,7 +60,7 @@ def cost_rule(costs: Sequence[Cost], lanes: Sequence[str] = ()) -> Rule:
 def settle_costs(
     edges: DataFrame, seeds: DataFrame, costs: Sequence[Cost], rule: Rule | None = None
 ) -> Settled:
-    """Relax distinct ``edges`` from ``seeds`` until no cost falls any more."""
+    """Relax ``edges`` from ``seeds`` until no cost falls any more."""
     rule = rule or cost_rule(costs)
     progress = start(seeds, rule)
     with Adjacency(edges, progress.size) as adjacency:
@@ -95,9 +95,9 @@ def negative_cycle_witnesses(
     """The vertices whose ``(dist, hops)`` in an unfinished run derive from a negative cycle.
 
     Each vertex points to the neighbour that explains its cost, or would lower it. Along such a
-    pointer either the cost falls short or the hops do, and hops cannot fall all the way round a
+    pointer either the cost falls short or the hops do, and hops cannot fall all the way around a
     circle, so a circle of pointers has negative weight. One appears soon after the run has gone
-    round a negative cycle, long before the number of vertices would prove it.
+    around a negative cycle, long before the number of vertices would prove it.
     """
     offer = F.struct(
         (F.col("src_dist") + F.col("weight")).alias("dist"), F.col("src_hops").alias("hops")
@@ -116,20 +116,25 @@ def negative_cycle_witnesses(
     return circling_vertices(pointers).select("id.*")
 
 
-def tight_edges(edges: DataFrame, costs: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
-    """The edges that lie on some cheapest path, with the ``costs`` columns of both ends."""
-    ends = with_end_properties(edges, costs, lanes=lanes)
-    return ends.where(F.col("src_dist") + F.col("weight") == F.col("dst_dist"))
+def tight_edges(edges: DataFrame, distances: DataFrame) -> DataFrame:
+    """The edges that lie on some cheapest path, given the settled ``(id, dist)``."""
+    ends = with_end_properties(edges, distances)
+    return ends.where(F.col("src_dist") + F.col("weight") == F.col("dst_dist")).select(edges.columns)
 
 
-def with_predecessors(edges: DataFrame, costs: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
-    """Add ``pred`` to settled ``(id, dist, hops)``: the smallest id before it on a best path.
+def with_predecessors(settled: Settled, costs: Sequence[Cost], lanes: Sequence[str] = ()) -> DataFrame:
+    """Add ``<label>_pred`` to a settled state: the smallest id before a vertex on a best path.
 
     Finding it afterwards in one join keeps the loop's messages down to a single number.
     """
-    last_edges = tight_edges(edges, costs, lanes).where(F.col("src_hops") + 1 == F.col("dst_hops"))
-    chosen = last_edges.groupBy(*lanes, F.col("dst").alias("id")).agg(F.min("src").alias("pred"))
-    return costs.join(chosen, [*lanes, "id"], "left")
+    chosen = []
+    for label, weight, _ in costs:
+        cheapest = F.col(f"src_{label}") + F.col(weight) == F.col(f"dst_{label}")
+        shortest = F.col(f"src_{hops_of(label)}") + 1 == F.col(f"dst_{hops_of(label)}")
+        chosen.append(F.min(F.when(cheapest & shortest, F.col("src"))).alias(f"{label}_pred"))
+    ends = with_end_properties(settled.edges, settled.state, lanes=lanes)
+    predecessors = ends.groupBy(*lanes, F.col("dst").alias("id")).agg(*chosen)
+    return settled.state.join(predecessors, [*lanes, "id"], "left")
 
 
 def _falls_for_ever(edges: DataFrame, state: DataFrame, cost: Cost, lanes: Sequence[str]) -> bool:

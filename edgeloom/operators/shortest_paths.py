@@ -41,6 +41,12 @@ def distances_and_hops(state: DataFrame) -> DataFrame:
     return state.select("id", "dist", F.col(hops_of("dist")).alias("hops"))
 
 
+def tree_of(settled: Settled) -> DataFrame:
+    """``(id, dist, hops, pred)`` out of a finished run over the default cost."""
+    tree = with_predecessors(settled, [Cost()]).select("id", "dist", hops_of("dist"), "dist_pred")
+    return tree.toDF("id", "dist", "hops", "pred")
+
+
 def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, dist, hops)``: the least total weight, and the fewest edges that achieve it."""
     settled = settle_costs(cheapest_edges(edges), source_seeds(sources, "dist"), [Cost()])
@@ -50,7 +56,7 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def shortest_path_tree(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, dist, hops, pred)``, where ``pred`` is the vertex before ``id`` on its best path."""
     settled = settle_costs(cheapest_edges(edges), source_seeds(sources, "dist"), [Cost()])
-    return checkpoint(with_predecessors(settled.edges, distances_and_hops(settled.state)))
+    return checkpoint(tree_of(settled))
 
 
 def with_labelled_paths(tree: DataFrame, labels: DataFrame) -> DataFrame:

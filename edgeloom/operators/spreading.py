@@ -119,7 +119,7 @@ def last(run: Iterable[Progress]) -> Progress:
 def spread(
     edges: DataFrame, seeds: DataFrame, rule: Rule, max_steps: int | None = None
 ) -> DataFrame:
-    """Spread the labels of ``seeds`` over distinct edges and return the final state."""
+    """Spread the labels of ``seeds`` over ``edges`` and return the final state."""
     progress = start(seeds, rule)
     with Adjacency(edges, progress.size) as adjacency:
         return last(advance(adjacency, progress, rule, max_steps)).state
@@ -154,7 +154,7 @@ def reachable(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def spread_both_ways(edges: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Spread ``(id, token)`` along and against distinct edges in one run.
+    """Spread ``(id, token)`` along and against the edges in one run.
 
     Returns ``(id, upstream, downstream)``: the least token that reaches the vertex, and the
     least that it reaches.
@@ -179,7 +179,7 @@ class _Supersteps:
     def __init__(self, adjacency: Adjacency, rule: Rule) -> None:
         self._adjacency = adjacency
         self._keys = ["id", *rule.lanes]
-        self._receivers, self._active = [receiver(), *rule.lanes], F.col("active")
+        self._receivers = [receiver(), *rule.lanes]
         self._held = [*rule.offers, *(hops_of(label) for label in rule.offers if rule.count_hops)]
         self._gathered = [own(name).alias(name) for name in self._held]
         self._updated, improvements = [], []
@@ -209,7 +209,7 @@ class _Supersteps:
         changed_before = own("active").isNotNull().alias("_changed")
         with adjacency.beside_lists(state, keys) as state:
             resting = state.select(*keys, F.struct(*self._held).alias("_resting"))
-            changes = state.where(self._active)
+            changes = state.where("active")
             for _ in range(steps):
                 inboxes = self._inboxes(changes, changed_before).hint("shuffle_hash")
                 inboxes = inboxes.join(resting, keys, "left").withColumns(recalled)
@@ -223,5 +223,5 @@ class _Supersteps:
         return self._inboxes(state).select(*self._keys, *self._updated)
 
     def _inboxes(self, state: DataFrame, *more: Column) -> DataFrame:
-        messages = self._adjacency.fan_out(state, self._active)
+        messages = self._adjacency.fan_out(state, "active")
         return messages.groupBy(*self._receivers).agg(*self._gathered, *more)

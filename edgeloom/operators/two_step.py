@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.adjacency import partition_count
 from edgeloom.operators.degrees import end_degrees
 from edgeloom.operators.joins import lookup, with_end_properties
 from edgeloom.operators.ranking import TOP, top_k_per_group
@@ -49,7 +50,12 @@ def two_step_pairs(
     edges = checkpoint(edges.select("src", "dst"))
     degrees = checkpoint(end_degrees(edges))
     extra = [] if also is None else [also.select("src", "dst")]
-    if degrees.where(F.least("in_degree", "out_degree") > hub_degree).isEmpty():
+    is_hub = F.least("in_degree", "out_degree") > hub_degree
+    routes_through = F.when(~is_hub, F.col("in_degree") * F.col("out_degree"))
+    hub_count, route_count = degrees.agg(F.count_if(is_hub), F.sum(routes_through)).first()
+    # The routes far outnumber the edges, so it is they that decide how finely to split the work.
+    edges = edges.repartition(partition_count(edges.sparkSession, route_count or 0), "src", "dst")
+    if hub_count == 0:
         return _count_routes(edges, [_routes(edges, edges)], extra)
 
     steps = checkpoint(with_end_properties(edges, degrees))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from edgeloom.jobs.maintenance import changed_network, store_first_distances
+from edgeloom.jobs.maintenance import changed_network
 from edgeloom.operators.changes import edge_states, winning_changes
 from edgeloom.sources.store import Store
 from edgeloom.streaming.sink import Update, into_store
@@ -32,9 +32,8 @@ def keep_distances(
     changes: DataFrame, edges: DataFrame, sources: DataFrame, store: str
 ) -> DataStreamWriter:
     """Keep the tables ``edges`` and ``distances`` current, starting from ``edges``."""
-    store_first_distances(Store(edges.sparkSession, store), edges, sources)
 
     def plan(batch: DataFrame, update: Update) -> None:
-        update.replace(**changed_network(update.store, batch, sources))
+        update.replace(**changed_network(update.store, edges, batch, sources))
 
     return into_store(changes, store, plan)

@@ -28,8 +28,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_options(command, job)
+        summary = description.splitlines()[0]
+        _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 

@@ -100,5 +100,6 @@ def _require_columns(table: DataFrame, role: str, names: Sequence[str]) -> None:
 def _typed(spark: SparkSession, rows: Iterable[Sequence] | DataFrame, schema: str) -> DataFrame:
     if isinstance(rows, DataFrame):
         fields = StructType.fromDDL(schema)
+        _require_columns(rows, "the rows", fields.names)
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
     return spark.createDataFrame(list(rows), schema)

@@ -18,6 +18,7 @@ from edgeloom.operators.pagerank import DAMPING, ITERATIONS, pagerank
 from edgeloom.operators.propagation import propagate_max, summarise_maxima, with_start_values
 from edgeloom.operators.ranking import TOP, top_k_vertices
 from edgeloom.sources import schemas
+from edgeloom.sources.files import Folder
 from edgeloom.sources.tables import read_network, read_parquet
 from edgeloom.sources.text import OnMalformed, read_graph_tsv, write_report
 from edgeloom.workspace import write_table
@@ -25,6 +26,7 @@ from edgeloom.workspace import write_table
 
 def max_value(spark: SparkSession, *, vertices: str, edges: str, output: str) -> DataFrame:
     """Spread the largest values along the edges and report the graph's maximum."""
+    _require_unused(spark, output)
     graph = with_start_values(read_network(spark, vertices, edges))
     summary = summarise_maxima(propagate_max(graph))
     return _publish(summary.withColumn("line", report_line(MAXIMUM_LINE, "max_value")), output)
@@ -34,6 +36,7 @@ def shortest_distances(
     spark: SparkSession, *, vertices: str, edges: str, sources: str, labels: str, output: str
 ) -> DataFrame:
     """Report the cheapest cost from the smallest source to every vertex."""
+    _require_unused(spark, output)
     graph = read_network(spark, vertices, edges)
     candidates = read_parquet(spark, sources, schemas.SOURCES)
     dictionary = read_parquet(spark, labels, schemas.LABELS)
@@ -49,6 +52,7 @@ def shortest_paths(
     spark: SparkSession, *, vertices: str, edges: str, sources: str, labels: str, output: str
 ) -> DataFrame:
     """Report the cheapest path from the smallest source to every vertex, with its cost."""
+    _require_unused(spark, output)
     graph = read_network(spark, vertices, edges)
     candidates = read_parquet(spark, sources, schemas.SOURCES)
     dictionary = read_parquet(spark, labels, schemas.LABELS)
@@ -66,6 +70,7 @@ def social_graph(spark: SparkSession, *, persons: str, ties: str, output: str) -
     The rows are not copied: they are returned stacked, and stay open to SQL as the views
     ``social_graph_vertices`` and ``social_graph_edges``.
     """
+    _require_unused(spark, output)
     graph = Graph.from_rows(
         spark, spark.read.parquet(persons), schemas.PERSONS, spark.read.parquet(ties), schemas.TIES
     )
@@ -91,6 +96,7 @@ def article_rank(
     top: int = TOP,
 ) -> DataFrame:
     """Rank the articles of tab-separated files by PageRank and report the highest."""
+    _require_unused(spark, output)
     graph = well_formed(read_graph_tsv(spark, articles, links, on_malformed))
     leaders = top_k_vertices(pagerank(graph, damping, iterations), "pagerank", top)
     leaders = write_table(leaders, f"{output}/result").orderBy("position").limit(top)
@@ -99,6 +105,12 @@ def article_rank(
     return leaders
 
 
+def _require_unused(spark: SparkSession, output: str) -> None:
+    """Fail now, and not when hours of work are about to be written."""
+    if {"result", "report"}.intersection(Folder(spark, output).names(".")):
+        raise FileExistsError(f"{output} already holds the output of a job")
+
+
 def _label_of(source: DataFrame, labels: DataFrame) -> Column:
     row = attach_labels(source, labels.join(source, "id", "left_semi")).first()
     return F.lit(row and row.label).cast("string")

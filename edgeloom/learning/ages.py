@@ -47,7 +47,8 @@ def _contacts(ties: DataFrame, persons: DataFrame) -> DataFrame:
     either_way = ties.unionByName(reversed_edges(ties)).where(F.col("src") != F.col("dst"))
     pairs = either_way.groupBy(F.col("src").alias("id"), F.col("dst").alias("contact"))
     pairs = pairs.agg(F.some(F.col("relationship").eqNullSafe(FRIEND)).alias("is_friend"))
-    return lookup(pairs, persons.select("id", "known_age").dropna().toDF("contact", "age"), "contact")
+    ages = persons.select("id", "known_age").dropna()
+    return lookup(pairs, ages.toDF("contact", "age"), "contact")
 
 
 def _with_features(persons: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -56,5 +56,5 @@ def _whiten(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
     strengths, directions = np.linalg.eigh(moments, UPLO="U")
     strengths = np.maximum(strengths, strengths.max() * _WEAKEST_DIRECTION)
     mixing = (directions / np.sqrt(strengths)) @ directions.T
-    mixed = (" + ".join(f"{weight:.17e} * {name}" for weight, name in zip(row, names)) for row in mixing)
+    mixed = (" + ".join(map("{:.17e} * {}".format, weights, names)) for weights in mixing)
     return vectors.selectExpr("id", *mixed).toDF("id", *names)

@@ -53,7 +53,8 @@ def cross_fit(
     No row is then scored by a model that has seen its label.
     """
     half = F.col("half")
-    first, second = (fit(estimator, examples.where(side), features, default) for side in (half, ~half))
+    first = fit(estimator, examples.where(half), features, default)
+    second = fit(estimator, examples.where(~half), features, default)
     return F.when(half, second.column()).otherwise(first.column())
 
 

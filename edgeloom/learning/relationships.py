@@ -44,7 +44,8 @@ def _with_features(pairs: DataFrame, persons: DataFrame) -> DataFrame:
     ages = persons.select("id", plausible_age(F.col("age")).alias("age"))
     returns = reversed_edges(pairs).select(*_PAIR, F.lit(1.0).alias("returned"))
     surroundings = pairs.join(returns, _PAIR, "left").join(common_neighbours(pairs), _PAIR, "left")
-    surroundings = with_end_properties(surroundings, checkpoint(end_degrees(pairs).join(ages, "id")))
+    described = checkpoint(end_degrees(pairs).join(ages, "id"))
+    surroundings = with_end_properties(surroundings, described)
     age_gap = F.abs(F.col("src_age") - F.col("dst_age"))
     features = {
         "returned": F.zeroifnull("returned"),

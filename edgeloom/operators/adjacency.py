@@ -21,10 +21,11 @@ from edgeloom.workspace import checkpoint
 # Supersteps between two checkpoints: the most work that a lost executor can undo.
 BURST = 8
 
-# A graph is spread over all cores once each gets the smaller number of rows, and over more
-# partitions than cores once each would get more than the larger.
+# Rows per partition: the fewest that are worth a core, the number at which a graph starts to use
+# more partitions than cores, and the most whatever ``spark.sql.shuffle.partitions`` says.
 MIN_PARTITION_ROWS = 20_000
-MAX_PARTITION_ROWS = 2_000_000
+USUAL_PARTITION_ROWS = 2_000_000
+MAX_PARTITION_ROWS = 30_000_000
 
 # A vertex is a hub if it has more edges than an average partition, within these limits.
 MIN_HUB_DEGREE = 1_000
@@ -121,7 +122,7 @@ class Adjacency:
 
     @contextmanager
     def beside_lists(self, state: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-        """Cache a saved state by ``keys``, so that supersteps can look into it without a shuffle."""
+        """Cache a saved state by ``keys``, so that supersteps can read it without a shuffle."""
         with self.planning(state.sparkSession):
             cached = state.repartition(self.partitions, *keys).persist()
         try:
@@ -157,7 +158,9 @@ class Adjacency:
 def partition_count(spark: SparkSession, rows: int) -> int:
     """Over how many partitions to spread the work on ``rows`` rows."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(2, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usual = min(configured, math.ceil(rows / USUAL_PARTITION_ROWS))
+    return max(2, busy_cores, usual, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
 def _deal_into_shards(edges: DataFrame, hubs: DataFrame) -> DataFrame:

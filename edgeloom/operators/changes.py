@@ -74,7 +74,7 @@ def refresh_distances(
     worsened = lookup(edges.select(*PAIR, "weight"), repriced, PAIR).where(
         F.isnull("new_weight") | (F.col("new_weight") > F.col("weight"))
     )
-    broken = checkpoint(tight_edges(worsened, distances).select(F.col("dst").alias("id")).distinct())
+    broken = checkpoint(tight_edges(worsened, distances).select("dst").distinct().toDF("id"))
     broken_count = broken.count()
 
     seeds = source_seeds(sources, "dist")

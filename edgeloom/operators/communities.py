@@ -49,7 +49,7 @@ def core_numbers(graph: Graph) -> DataFrame:
             supported = _tally(adjacency, state, "core").withColumn("support", at_least)
             return supported.groupBy("id").agg(lowered, before)
 
-        degrees = adjacency.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
+        degrees = adjacency.edges.groupBy("src").count().toDF("id", "degree")
         cores = adjacency.repeat(lower, degrees.withColumnRenamed("degree", "core"), BURST)
         while not cores.where(F.col("core") < F.col("before")).isEmpty():
             cores = adjacency.repeat(lower, cores, BURST)

@@ -43,7 +43,8 @@ def strong_components(graph: Graph) -> DataFrame:
         inside = with_end_properties(edges, parts).where(F.col("src_part") == F.col("dst_part"))
         edges = inside.select("src", "dst")
 
-    alone = graph.vertex_ids().withColumns({"component": F.col("id"), "size": F.lit(1).cast("long")})
+    one = F.lit(1).cast("long")
+    alone = graph.vertex_ids().withColumns({"component": F.col("id"), "size": one})
     if not groups:
         return alone
     grouped = checkpoint(_name_groups(reduce(DataFrame.union, groups)))
@@ -54,7 +55,7 @@ def mark_traps(components: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``trap`` to strong components: true if one has an edge inside and none leaving it."""
     ends = with_end_properties(edges.select("src", "dst"), components.select("id", "component"))
     stays = F.col("src_component") == F.col("dst_component")
-    traps = ends.groupBy(F.col("src_component").alias("component")).agg(F.every(stays).alias("trap"))
+    traps = ends.groupBy("src_component").agg(F.every(stays)).toDF("component", "trap")
     return lookup(components, traps, "component", "left").fillna({"trap": False})
 
 

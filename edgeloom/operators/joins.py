@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from edgeloom.graph import Graph
+from edgeloom.workspace import checkpoint
 
 ENDS = ("src", "dst")
-_KEY_HASH = "_key_hash"
+
+# Salting: the rows of one key that a task should get, the share of rows that is counted to find
+# such keys, and how many are salted. Any further key holds less than one in that many rows.
+ROWS_PER_SALT = 2_000_000
+COUNTED_SHARE = 0.001
+MAX_SALTED_KEYS = 100_000
+
+_KEY_HASH, _SALT = "_key_hash", "_salt"
 
 
 def lookup(
@@ -23,13 +31,21 @@ def lookup(
     partitions, but it declines to split a shuffle that an aggregation before or after the join
     also relies on. Joining on the key *and its hash* gives the join shuffles of its own, so the
     split is always allowed and a later aggregation by the key still combines before it shuffles.
+
+    In a session where Spark cannot see crowded partitions, the keys are salted instead, which
+    takes one more pass over ``rows``.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*(F.col(key).cast(_common_type(rows, table, key)) for key in keys))
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
-    )
-    added = [name for name in joined.columns if name not in (*rows.columns, _KEY_HASH)]
+    left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
+    helpers = [_KEY_HASH]
+    if not _splits_crowded_partitions(rows.sparkSession):
+        left, right = _salt_crowded_keys(left, right)
+        helpers.append(_SALT)
+    joined = left.join(right, [*helpers, *keys], how)
+    added = [name for name in joined.columns if name not in (*rows.columns, *helpers)]
     return joined.select(*rows.columns, *added)
 
 
@@ -80,3 +96,37 @@ def _common_type(rows: DataFrame, table: DataFrame, key: str) -> DataType:
     """The type in which both sides must hash ``key``: an int and an equal long hash apart."""
     left, right = rows.schema[key].dataType, table.schema[key].dataType
     return left if left == right else rows.select(key).union(table.select(key)).schema[0].dataType
+
+
+def _splits_crowded_partitions(spark: SparkSession) -> bool:
+    """Whether adaptive execution handles skewed joins, and is told the sizes that it needs.
+
+    Above 2,000 partitions a shuffle reports only average sizes, unless it is asked for more.
+    """
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    initial_partitions = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial_partitions or setting("spark.sql.shuffle.partitions"))
+    return all(setting(switch).lower() == "true" for switch in switches) and (
+        partitions <= int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+        or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    )
+
+
+def _salt_crowded_keys(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each crowded key over several salts, and copy its table rows to each.
+
+    A sample only estimates which keys are crowded; every row is still joined. The salt follows
+    from a row's partition, so it is the same when a lost task runs again.
+    """
+    sample = rows.select(_KEY_HASH).sample(COUNTED_SHARE, seed=0)
+    needed = F.ceil(F.count("*") / (COUNTED_SHARE * ROWS_PER_SALT)).alias("_salts")
+    crowded = sample.groupBy(_KEY_HASH).agg(needed).where(F.col("_salts") > 1)
+    crowded = F.broadcast(checkpoint(crowded.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(crowded, _KEY_HASH, "left").withColumn(_SALT, salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id()), salts)
+    return salted(rows, one_salt), salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph
 from edgeloom.operators.adjacency import Adjacency
 from edgeloom.operators.joins import lookup, triplets
-from edgeloom.workspace import stage
+from edgeloom.workspace import cut_self_join, stage
 
 
 @dataclass(frozen=True)
@@ -67,12 +67,9 @@ def update_vertices(
     if unknown:
         raise ValueError(f"cannot update {unknown}: the vertices have {vertices.columns}")
     received = F.isnotnull("_received")
-    columns = [
-        F.when(received, update[name]).otherwise(F.col(name)).alias(name) if name in update else name
-        for name in vertices.columns
-    ]
+    updated = {name: F.when(received, rule).otherwise(F.col(name)) for name, rule in update.items()}
     joined = vertices.join(inboxes.withColumn("_received", F.lit(True)), "id", "left")
-    return joined.select(*columns, received.alias("received"))
+    return joined.withColumns(updated).select(*vertices.columns, received.alias("received"))
 
 
 def pregel(graph: Graph, program: VertexProgram, max_supersteps: int | None = None) -> Graph:
@@ -127,7 +124,8 @@ def _states(
                 return
             sending = _active_triplets(adjacency, state).where(program.send_if)
             inboxes = aggregate_messages(_messages(sending, program.message), msg=program.merge)
-            state = stage(update_vertices(state.drop("received"), inboxes, program.update))
+            state = update_vertices(state.drop("received"), inboxes, program.update)
+            state = cut_self_join(state, superstep + 1)
 
 
 def _active_triplets(adjacency: Adjacency, state: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def _never_settling(inner: DataFrame, components: DataFrame) -> DataFrame:
     progress = start(_seeds(inner), rule)
     with Adjacency(inner, progress.size) as adjacency:
         while progress.active:
-            progress = last(advance(adjacency, progress, rule, 2 * progress.steps or SCREENING_STEPS))
+            next_search = max(SCREENING_STEPS, 2 * progress.steps)
+            progress = last(advance(adjacency, progress, rule, next_search))
             costs = progress.state.join(components, "id")
             too_long = costs.where(F.col("active") & (F.col("size") <= progress.steps))
             witnesses = negative_cycle_witnesses(inner, distances_and_hops(progress.state))

@@ -60,7 +60,9 @@ def personalized_pagerank(
     return graph.vertices.join(scaled, "id", "left").fillna({"pagerank": 0.0})
 
 
-def converged_pagerank(graph: Graph, tolerance: float = 0.01, damping: float = DAMPING) -> DataFrame:
+def converged_pagerank(
+    graph: Graph, tolerance: float = 0.01, damping: float = DAMPING
+) -> DataFrame:
     """Like ``pagerank``, but iterated until every rank is provably within ``tolerance``.
 
     Let ``floor`` be the ranks that one burst builds up from zero. The true ranks are a sum of

@@ -119,10 +119,13 @@ def negative_cycle_witnesses(
 def tight_edges(edges: DataFrame, distances: DataFrame) -> DataFrame:
     """The edges that lie on some cheapest path, given the settled ``(id, dist)``."""
     ends = with_end_properties(edges, distances)
-    return ends.where(F.col("src_dist") + F.col("weight") == F.col("dst_dist")).select(edges.columns)
+    tight = F.col("src_dist") + F.col("weight") == F.col("dst_dist")
+    return ends.where(tight).select(edges.columns)
 
 
-def with_predecessors(settled: Settled, costs: Sequence[Cost], lanes: Sequence[str] = ()) -> DataFrame:
+def with_predecessors(
+    settled: Settled, costs: Sequence[Cost], lanes: Sequence[str] = ()
+) -> DataFrame:
     """Add ``<label>_pred`` to a settled state: the smallest id before a vertex on a best path.
 
     Finding it afterwards in one join keeps the loop's messages down to a single number.

@@ -24,9 +24,11 @@ def consecutive_edges(
         return _link(steps, ["sequence"], ["position", "item"])
 
     # Sort all rows into even slices. The serial number lets even equal rows part company.
-    numbered = checkpoint(steps.withColumn("serial", F.monotonically_increasing_id()))
-    ranges = numbered.repartitionByRange(*numbered.columns)
-    sliced = checkpoint(ranges.withColumn("slice", F.spark_partition_id()).drop("serial"))
+    serial = F.monotonically_increasing_id()
+    numbered = checkpoint(steps.withColumn("serial", serial))
+    ordered = numbered.orderBy(numbered.columns).withColumn("serial", serial)
+    first_of_slice = F.col("serial") - F.col("serial") % max_window_rows
+    sliced = checkpoint(ordered.select(*steps.columns, first_of_slice.alias("slice")))
     within = _link(sliced, ["sequence", "slice"], ["position", "item"])
     return within.union(_across_slices(sliced))
 

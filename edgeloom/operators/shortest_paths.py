@@ -15,6 +15,7 @@ from edgeloom.graph import reversed_edges
 from edgeloom.operators.joins import attach_labels, lookup
 from edgeloom.operators.relaxation import (
     Cost,
+    Settled,
     cheapest_edges,
     cost_rule,
     settle_costs,

@@ -33,16 +33,16 @@ MIN_RESTING_SHARE = 0.9
 
 
 @dataclass(frozen=True)
-class Preference:
+class Choice:
     """How a vertex merges its offers, and when the result replaces the label that it holds."""
 
     merge: Callable[[Column], Column]
     replaces: Callable[[Column, Column], Column]
 
 
-LEAST = Preference(F.min, operator.lt)
-GREATEST = Preference(F.max, operator.gt)
-SUM_OF_EARLIEST = Preference(F.sum, lambda offered, held: F.lit(False))
+LEAST = Choice(F.min, operator.lt)
+GREATEST = Choice(F.max, operator.gt)
+SUM_OF_EARLIEST = Choice(F.sum, lambda offered, held: F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class Rule:
     """
 
     offers: Mapping[str, Column]
-    prefer: Preference
+    choice: Choice
     count_hops: bool = False
     lanes: tuple[str, ...] = ()
 
@@ -185,9 +185,9 @@ class _Supersteps:
         self._updated, improvements = [], []
         for label, offer in rule.offers.items():
             held, offered, hops = F.col(label), F.col(f"_{label}_offer"), hops_of(label)
-            improved = offered.isNotNull() & (held.isNull() | rule.prefer.replaces(offered, held))
+            improved = offered.isNotNull() & (held.isNull() | rule.choice.replaces(offered, held))
             improvements.append(improved)
-            self._gathered.append(rule.prefer.merge(sent(offer)).alias(f"_{label}_offer"))
+            self._gathered.append(rule.choice.merge(sent(offer)).alias(f"_{label}_offer"))
             self._updated.append(F.when(improved, offered).otherwise(held).alias(label))
             if rule.count_hops:
                 counted = F.when(improved, F.col("step")).otherwise(F.col(hops))

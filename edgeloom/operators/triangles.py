@@ -46,7 +46,8 @@ def _towards_higher_degree(edges: DataFrame) -> DataFrame:
 
     Of E such edges at most ``sqrt(2 * E)`` leave any vertex, and none leaves the biggest hub.
     """
-    unordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    unordered = edges.dropna(subset=["src", "dst"])
+    unordered = unordered.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
     pairs = checkpoint(simple_edges(unordered))
     degrees = edge_ends(pairs).groupBy("id").agg(F.count("*").alias("degree"))
     in_order = F.col("src_degree") <= F.col("dst_degree")

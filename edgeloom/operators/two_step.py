@@ -73,7 +73,10 @@ def two_step_pairs(
     needed = (F.max("src_out_degree") + k + 1).alias("needed")
     starts = into_hubs.groupBy("src").agg(_sorted_list("dst").alias("src_hubs"), needed)
     targets = out_of_hubs.groupBy("dst").agg(_sorted_list("src").alias("dst_hubs"))
-    targets = targets.withColumn("bonus", F.lit(0)) if bonuses is None else targets.join(bonuses, "dst")
+    if bonuses is None:
+        targets = targets.withColumn("bonus", F.lit(0))
+    else:
+        targets = targets.join(bonuses, "dst")
     starts, targets, longest = checkpoint(starts), checkpoint(targets), hub_degree + k + 1
     extra.append(_best_through_one_hub(starts, targets, longest))
     extra.append(_best_through_several_hubs(starts, targets, longest))

@@ -42,7 +42,8 @@ def main_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_articles(spark: SparkSession, data_dir: str) -> Graph:
     """The articles and links of all lines that have a tab, uncleaned."""
     articles = parse_vertices(read_table(spark, data_dir, "article_lines").select("line"), "drop")
-    return Graph(articles, parse_edges(read_table(spark, data_dir, "link_lines").select("line"), "drop"))
+    links = parse_edges(read_table(spark, data_dir, "link_lines").select("line"), "drop")
+    return Graph(articles, links)
 
 
 def article_graph(spark: SparkSession, data_dir: str, titles: bool = False) -> Graph:

@@ -16,12 +16,14 @@ from edgeloom.workspace import new_folder
 
 def read_vertices_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``(id, title)`` of every article line that has a tab, read from text files."""
-    return text.read_vertices_tsv(spark, inputs.as_text_files(spark, data_dir, "article_lines"), "drop")
+    files = inputs.as_text_files(spark, data_dir, "article_lines")
+    return text.read_vertices_tsv(spark, files, on_malformed="drop")
 
 
 def read_edges_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``(src, dst)`` of every link line that has a tab, read from text files."""
-    return text.read_edges_tsv(spark, inputs.as_text_files(spark, data_dir, "link_lines"), "drop")
+    files = inputs.as_text_files(spark, data_dir, "link_lines")
+    return text.read_edges_tsv(spark, files, on_malformed="drop")
 
 
 def article_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:

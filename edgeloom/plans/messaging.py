@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
@@ -24,14 +24,13 @@ def send_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     network = Graph(checkpoint(network.vertices), network.edges)
     value, held = F.col("src.value").cast("long"), F.col("dst.value")
     cost = value + F.col("edge.weight")
-    rules = {"max": (value, value > held), "cost": (cost, cost < held)}
-    larger, cheaper = (
-        messaging.send_messages(network, offer.isNotNull() & (held.isNull() | better), offer).select(
-            F.lit(name).alias("rule"), "*"
-        )
-        for name, (offer, better) in rules.items()
-    )
-    return larger.union(cheaper)
+
+    def sent_under(rule: str, offer: Column, better: Column) -> DataFrame:
+        send_if = offer.isNotNull() & (held.isNull() | better)
+        messages = messaging.send_messages(network, send_if, offer)
+        return messages.select(F.lit(rule).alias("rule"), "*")
+
+    return sent_under("max", value, value > held).union(sent_under("cost", cost, cost < held))
 
 
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +90,7 @@ def pregel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def superstep_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit a vertex program: each update in the first five supersteps of a cheapest-cost search."""
+    """Audit a vertex program: each update in five supersteps of a cheapest-cost search."""
     seeds = source_seeds(inputs.main_source(spark, data_dir), "dist")
     vertices = inputs.network_ids(spark, data_dir).join(seeds, "id", "left")
     offer, held = F.col("src.dist") + F.col("edge.weight"), F.col("dst.dist")

@@ -126,7 +126,8 @@ CLICK_PATHS = f"""
     clicks AS (SELECT src, dst, 1 AS weight FROM edges),
     {cheapest_paths("tree", "clicks", "most_linked")},
     names AS (SELECT id, title AS label FROM vertices), {_walks(", ")}
-    SELECT id, hops, pred, path FROM vertices LEFT JOIN tree USING (id) LEFT JOIN walks USING (id)"""
+    SELECT id, hops, pred, path
+    FROM vertices LEFT JOIN tree USING (id) LEFT JOIN walks USING (id)"""
 
 TREE_EDGE_LOADS = f"""
     WITH RECURSIVE {_TREE},

@@ -27,7 +27,8 @@ def ranked(weight: str = "1", base: str = "1", dampings: str = "[0.925]") -> str
 _BEST_FIRST = "ORDER BY round(pagerank, 6) DESC, id"
 _TOP_TEN = f"""
     top_ten AS (
-        SELECT row_number() OVER ({_BEST_FIRST}) AS position, * FROM ranks QUALIFY position <= 10)"""
+        SELECT row_number() OVER ({_BEST_FIRST}) AS position, *
+        FROM ranks QUALIFY position <= 10)"""
 
 TOP_ARTICLES = f"""
     WITH RECURSIVE {ARTICLE_GRAPH}, {ranked()}, {_TOP_TEN}
@@ -44,9 +45,9 @@ NETWORK_RANKS = f"WITH RECURSIVE {VALUED_NETWORK}, {ranked()} FROM ranks"
 TOP_PARTS = f"""
     WITH RECURSIVE vertices AS (SELECT p_partkey AS id, p_name AS title FROM part),
     successions AS (
-        SELECT l_partkey AS src,
-               lead(l_partkey) OVER (PARTITION BY l_orderkey ORDER BY l_linenumber, l_partkey) AS dst
-        FROM lineitem WHERE l_linenumber IS NOT NULL AND l_partkey IS NOT NULL),
+        SELECT l_partkey AS src, lead(l_partkey) OVER in_order AS dst
+        FROM lineitem WHERE l_linenumber IS NOT NULL AND l_partkey IS NOT NULL
+        WINDOW in_order AS (PARTITION BY l_orderkey ORDER BY l_linenumber, l_partkey)),
     edges AS (
         SELECT * FROM successions
         WHERE src IN (SELECT id FROM vertices) AND dst IN (SELECT id FROM vertices)),

@@ -27,7 +27,7 @@ TIES_BETWEEN_AGE_BANDS = f"""
     bands AS (
         SELECT id, CASE WHEN age >= 0 THEN age // 10 * 10 ELSE -1 END::BIGINT AS band FROM vertices)
     SELECT a.band AS src_band, b.band AS dst_band,
-           CASE WHEN relationship IN ('friend', 'follow') THEN relationship ELSE 'other' END AS kind,
+           if(relationship IN ('friend', 'follow'), relationship, 'other') AS kind,
            count(*) AS edges, count(DISTINCT src) AS senders, count(DISTINCT dst) AS receivers
     FROM edges JOIN bands a ON a.id = src JOIN bands b ON b.id = dst GROUP BY ALL"""
 

@@ -45,5 +45,9 @@ class Folder:
         """Remove a file or folder inside this one."""
         self._files.delete(self._at(name), True)
 
+    def remove_at_exit(self, name: str) -> None:
+        """Remove a file or folder inside this one when the application ends."""
+        self._files.deleteOnExit(self._at(name))
+
     def _at(self, name: str) -> object:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -23,7 +23,9 @@ _IDS_PER_PARTITION = 1 << 33
 _MAX_FILES = 1_000_000
 
 
-def read_vertices_tsv(spark: SparkSession, path: str, on_malformed: OnMalformed = "fail") -> DataFrame:
+def read_vertices_tsv(
+    spark: SparkSession, path: str, on_malformed: OnMalformed = "fail"
+) -> DataFrame:
     """Read ``id<TAB>title`` lines. A line without a tab fails the read, or is dropped."""
     return parse_vertices(read_lines(spark, path), on_malformed)
 

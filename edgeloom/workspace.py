@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A loop that joins its state to itself may checkpoint this many times in a row.
@@ -50,8 +52,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Cut lineage through a Parquet table, which also gives Spark the true size of ``rows``."""
-    return write_table(rows, new_folder(rows.sparkSession, "stage"))
+    """Cut lineage through a Parquet table, which also gives Spark the true size of ``rows``.
+
+    The table lasts as long as the application.
+    """
+    path = new_folder(rows.sparkSession, "stage")
+    staged = write_table(rows, path)
+    parent, name = path.rsplit("/", 1)
+    Folder(rows.sparkSession, parent).remove_at_exit(name)
+    return staged
 
 
 def cut_self_join(rows: DataFrame, iteration: int) -> DataFrame:

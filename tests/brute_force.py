@@ -12,11 +12,11 @@ def random_pairs(seed, vertices, edges):
 
 def random_weighted(seed, vertices, edges):
     """Random edges with ties and with null, zero and negative weights, but no negative cycle."""
-    generator = random.Random(seed)
-    return [
-        (src, dst, generator.randrange(4) + src % 3 - dst % 3 if generator.random() < 0.95 else None)
-        for src, dst in random_pairs(seed, vertices, edges)
-    ]
+    generator, weighted = random.Random(seed), []
+    for src, dst in random_pairs(seed, vertices, edges):
+        usable = generator.random() < 0.95
+        weighted.append((src, dst, generator.randrange(4) + src % 3 - dst % 3 if usable else None))
+    return weighted
 
 
 def successors(pairs):

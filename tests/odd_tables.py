@@ -55,9 +55,9 @@ ROWS = {
         (21, 22, 5),
         (30, 30, -1),
     ],
-    "net_labels": [(1, "%s, [start]"), (2, ""), (3, "null"), (4, " é\N{GRINNING FACE} "), (404, "x")],
+    "net_labels": [(1, "%s, [a]"), (2, ""), (3, "null"), (4, " é\N{GRINNING FACE} "), (404, "x")],
     "net_sources": [(6,), (1,), (5,), (500,)],
-    "net_parents": [(1, None), (2, 1), (3, 2), (4, 3), (5, 5), (6, 7), (7, 6), (8, 7), (9, 99), (10, 9)],
+    "net_parents": list(enumerate([None, 1, 2, 3, 5, 7, 6, 7, 99, 9], start=1)),
     "net_messages": [
         (1, at(0), at(0), 1, 2, 5),
         (1, at(0), at(0), 1, 2, 5),
@@ -159,6 +159,18 @@ ROWS = {
         ("a", None, "friend"),
         ("a", "ghost", "friend"),
     ],
+    "part": [(1, "bolt"), (2, None), (3, "nut"), (4, "unsold")],
+    "lineitem": [
+        (1, 1, 3),
+        (1, 1, 1),
+        (1, 1, 1),
+        (1, 2, None),
+        (1, None, 2),
+        (1, 3, 2),
+        (2, 1, 2),
+        (2, 2, 404),
+        (2, 3, 3),
+    ],
 }
 
 

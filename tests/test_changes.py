@@ -20,8 +20,8 @@ def refreshed(spark, edges, edits, max_broken_share):
     ]
     before = table(spark, list(brute_force.distances(edges, 1).items()), "id BIGINT, dist BIGINT")
     winners = winning_changes(table(spark, log, schemas.EDGE_CHANGES))
-    after = refresh_distances(before, weighted(spark, edges), winners, ids(spark, 1), max_broken_share)
-    return by_id(after, "dist")
+    network = weighted(spark, edges), winners, ids(spark, 1)
+    return by_id(refresh_distances(before, *network, max_broken_share), "dist")
 
 
 @pytest.mark.parametrize("max_broken_share", [1.0, 0.0], ids=["repaired", "recomputed"])

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from edgeloom import NegativeCycleError, cli
 from edgeloom.jobs import resumable, run_job
@@ -130,7 +129,7 @@ def test_social_graph_previews_twenty_rows_and_never_overwrites(spark, tmp_path)
     assert preview[:2] == ["vertices:", '{"id":"a","name":"Alice","age":34}']
     assert len(preview[preview.index("edges:") + 1 :]) == 20
     assert bag(spark.table("social_graph_edges")) == Counter(examples.TIES * 5)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         run_job(spark, "social-graph", **paths)
 
 
@@ -228,7 +227,8 @@ def test_stored_distances_follow_one_log_after_another(spark, roads, store, tmp_
     def update(name, log):
         changes = parquet(tmp_path / name, log, schemas.EDGE_CHANGES)
         paths = {"edges": roads["edges"], "sources": roads["sources"], "changes": changes}
-        return by_id(run_job(spark, "update-distances", **paths, store=store), "old_dist", "new_dist")
+        moved = run_job(spark, "update-distances", **paths, store=store)
+        return by_id(moved, "old_dist", "new_dist")
 
     closure = [(1, at(1), at(1), "delete", 3, 5, None)]
     assert update("first", closure) == {4: (9, 14), 5: (5, None), 6: (20, 25)}

@@ -75,7 +75,8 @@ def test_friends_lie_closer_together_than_strangers(spark, medium_data):
     vectors = by_id(models.vertex_embeddings(spark, medium_data), "embedding")
     generator, persons = random.Random(13), sorted(vectors)
     drawn = (generator.sample(persons, 2) for _ in range(20_000))
-    far = [np.dot(vectors[one], vectors[other]) for one, other in drawn if other not in friends[one]]
+    strangers = [(one, other) for one, other in drawn if other not in friends[one]]
+    far = [np.dot(vectors[one], vectors[other]) for one, other in strangers]
     near = [np.dot(vectors[one], vectors[other]) for one in friends for other in friends[one]]
     assert chance_of_outscoring(near, far) >= 0.9
 
@@ -126,4 +127,5 @@ class TestTinyGraphs:
         rows = models.link_prediction(spark, data_dir).orderBy("id", "position").collect()
         assert {row.id for row in rows} == set(vertices)
         assert all(row.id != row.candidate and row[:2] not in pairs for row in rows)
-        assert all(one.score >= other.score for one, other in zip(rows, rows[1:]) if one.id == other.id)
+        for one, following in zip(rows, rows[1:]):
+            assert one.id != following.id or one.score >= following.score

@@ -45,7 +45,8 @@ def test_the_trace_of_maximum_propagation(spark):
 
 
 def test_a_vertex_program_gives_the_same_trace(spark):
-    trace = messaging.superstep_trace(valued(spark, VALUES, VALUE_EDGES), maximum_program(), "value")
+    graph = valued(spark, VALUES, VALUE_EDGES)
+    trace = messaging.superstep_trace(graph, maximum_program(), "value")
     assert (bag(trace.updates), bag(trace.sends)) == (Counter(UPDATES), Counter(SENDS))
 
 

@@ -21,7 +21,8 @@ from tests.support import bag, by_id, graph_of, sql_graph, table
 def test_ranks_of_the_social_example(spark):
     graph = Graph(table(spark, PERSONS, schemas.PERSONS), table(spark, TIES, schemas.TIES))
     expected = [0.253509, 3.081208, 3.013936, 0.180622, 0.203681, 0.180622, 0.086420]
-    assert by_id(pagerank(graph), "pagerank") == pytest.approx(dict(zip("abcdefg", expected)), abs=1e-6)
+    found = by_id(pagerank(graph), "pagerank")
+    assert found == pytest.approx(dict(zip("abcdefg", expected)), abs=1e-6)
 
 
 def test_without_edges_every_rank_is_one(spark):
@@ -72,10 +73,9 @@ def test_noise_in_the_last_digits_does_not_break_a_tie(spark):
 @pytest.mark.parametrize("max_window_rows", [10_000, 50], ids=["whole", "sliced"])
 def test_consecutive_rows_are_linked_even_in_a_crowded_group(spark, max_window_rows):
     generator = random.Random(7)
-    rows = [
-        (generator.choice([5, generator.randrange(40)]), generator.randrange(6), generator.randrange(9))
-        for _ in range(600)
-    ] + [(5, 3, 3)] * 300
+    baskets = (generator.choice([5, generator.randrange(40)]) for _ in range(600))
+    rows = [(basket, generator.randrange(6), generator.randrange(9)) for basket in baskets]
+    rows += [(5, 3, 3)] * 300
     steps = itertools.pairwise(sorted(rows))
     expected = Counter((one[2], following[2]) for one, following in steps if one[0] == following[0])
     lines = table(spark, rows + [(5, None, 1), (5, 1, None)], "basket INT, line INT, part INT")

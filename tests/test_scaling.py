@@ -1,5 +1,6 @@
 """The plans keep the shape that large and lopsided graphs need."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -7,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.operators import adjacency as adjacency_module
+from edgeloom.operators import joins
 from edgeloom.operators.adjacency import BURST, Adjacency, receiver, sent
 from edgeloom.operators.joins import lookup
 from edgeloom.operators.ranking import top_k_per_group, top_k_vertices
+from edgeloom.operators.shortest_paths import shortest_path_tree
 from edgeloom.session import sql_settings
-from tests.support import by_id
+from tests import brute_force
+from tests.support import bag, by_id, ids, weighted
 
 EDGES, VERTICES = 90_000, 40_000
 
@@ -94,6 +98,41 @@ def test_lookup_splits_a_crowded_key_between_two_aggregations(spark, lopsided, c
     assert "skew=true" in plan_of(totals, capsys)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_salts_a_key_that_spark_would_not_split(spark, lopsided, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1000)
+    monkeypatch.setattr(joins, "COUNTED_SHARE", 0.1)
+    static_plans = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "50",
+    }
+    edges = lopsided.repartition(60, "dst")
+    first = 1 if how == "left_anti" else 0
+    some = spark.range(first, VERTICES, 2).selectExpr("id AS src", "-id AS value")
+    with sql_settings(spark, static_plans):
+        rows = lookup(edges, some, "src", how).select(F.spark_partition_id(), "*").collect()
+    assert Counter(row[1:] for row in rows) == bag(edges.join(some, "src", how))
+    assert max(Counter(row[0] for row in rows).values()) < EDGES / 10
+
+
+def test_a_run_survives_losing_all_that_the_executors_hold(spark, monkeypatch):
+    environment = spark.sparkContext._jsc.sc().env()
+    save = Adjacency.save
+
+    def save_then_lose(adjacency, state):
+        saved = save(adjacency, state)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().keySet():
+            environment.blockManager().removeRdd(cached)
+        return saved
+
+    monkeypatch.setattr(Adjacency, "save", save_then_lose)
+    edges = [(vertex, vertex + 1, 1) for vertex in range(2 * BURST)]
+    tree = shortest_path_tree(weighted(spark, edges), ids(spark, 0))
+    assert by_id(tree, "dist", "hops", "pred") == brute_force.path_tree(edges, 0)
+
+
 def test_leaderboards_cut_their_input_before_the_shuffle(lopsided, capsys):
     per_group = plan_of(top_k_per_group(lopsided, ["src"], [F.desc("dst")]), capsys)
     assert "row_number(), 10, Partial" in per_group

@@ -37,7 +37,7 @@ def test_a_cheaper_route_replaces_the_first_one_found(spark):
         ),
         pytest.param([(1, 2, 5), (1, 3, 2), (2, 3, -4)], 3, (1, 2, 2), id="negative edge"),
         pytest.param([(1, 2, 3), (1, 2, 1), (2, 3, 0), (3, 2, 0)], 2, (1, 1, 1), id="zero cycle"),
-        pytest.param([(1, 2, 2 * 10**9), (2, 3, 2 * 10**9)], 3, (4 * 10**9, 2, 2), id="past 32 bits"),
+        pytest.param([(1, 2, 2 * 10**9), (2, 3, 2 * 10**9)], 3, (4 * 10**9, 2, 2), id="64 bits"),
     ],
 )
 def test_which_path_wins(spark, edges, vertex, expected):
@@ -59,11 +59,12 @@ def test_paths_through_a_sharded_hub(spark, either_kind_of_burst):
 
 def test_a_long_falling_chain_is_no_negative_cycle(spark, either_kind_of_burst):
     length = relaxation.FIRST_CYCLE_SEARCH + 5
-    chain = [(vertex, vertex + 1, -1) for vertex in range(1, length + 1)] + [(length, 1, length - 1)]
+    chain = [(vertex, vertex + 1, -1) for vertex in range(1, length + 1)]
+    chain.append((length, 1, length - 1))
     assert tree_of(spark, chain)[length + 1] == (-length, length, length)
 
 
-@pytest.mark.parametrize("edges", [[(1, 2, 1), (2, 1, -2)], [(1, 1, -1)]], ids=["pair", "self-loop"])
+@pytest.mark.parametrize("edges", [[(1, 2, 1), (2, 1, -2)], [(1, 1, -1)]], ids=["pair", "loop"])
 def test_a_negative_cycle_within_reach_fails(spark, edges):
     with pytest.raises(NegativeCycleError):
         tree_of(spark, edges)
@@ -93,7 +94,8 @@ def test_a_hop_limit_tolerates_negative_cycles(spark):
 
 
 def test_more_sources_than_fit_one_block(spark, either_kind_of_burst):
-    edges, sources = brute_force.random_weighted(3, 40, 100), range(multi_source.SLOTS_PER_BLOCK + 3)
+    edges = brute_force.random_weighted(3, 40, 100)
+    sources = range(multi_source.SLOTS_PER_BLOCK + 3)
     trees = multi_source.path_trees(weighted(spark, edges), ids(spark, *sources)).collect()
     assert {(row.source, row.id): (row.dist, row.hops, row.pred) for row in trees} == {
         (source, vertex): best
@@ -130,8 +132,9 @@ def test_betweenness_of_the_network(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sources = [source for (source,) in sql_rows("FROM net_sources", data_dir)]
     exact = brute_force.betweenness(sql_rows("FROM net_edges", data_dir), sources)
-    everyone = {vertex: exact[vertex] for vertex, *_ in sql_rows(paths_sql.FULL_PATH_TREE, data_dir)}
-    assert by_id(paths.source_betweenness(spark, data_dir), "betweenness") == pytest.approx(everyone)
+    everyone = [vertex for vertex, *_ in sql_rows(paths_sql.FULL_PATH_TREE, data_dir)]
+    found = by_id(paths.source_betweenness(spark, data_dir), "betweenness")
+    assert found == pytest.approx({vertex: exact[vertex] for vertex in everyone})
 
 
 @pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])

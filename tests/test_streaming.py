@@ -119,8 +119,9 @@ def test_messages_count_once_across_batches_and_crashes(spark, store, tmp_path,
 def test_maxima_are_fully_propagated_after_every_batch(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", schemas.MESSAGES)
     vertices = table(spark, [(1, 4), (2, None), (3, 0), (4, 0)], schemas.VERTICES)
+    batches = [(99, 9, [4, 4, 4, 4]), (2, 6, [4, 6, 6, 6]), (1, 1, [4, 6, 6, 6])]
     with Adjacency(graph_of(spark, [], [(1, 2), (2, 3), (3, 4)]).edges) as adjacency:
-        for dst, payload, expected in [(99, 9, [4, 4, 4, 4]), (2, 6, [4, 6, 6, 6]), (1, 1, [4, 6, 6, 6])]:
+        for dst, payload, expected in batches:
             offers = inbox.receive((1, None, at(0), 0, dst, payload))
             catch_up(messages.keep_maxima(offers, vertices, adjacency, store))
             values = by_id(Store(spark, store).table("values"), "value")
@@ -131,8 +132,9 @@ def test_a_batch_that_closes_a_negative_cycle_keeps_the_last_distances(spark, st
     inbox = Inbox(spark, tmp_path / "in", schemas.EDGE_CHANGES)
     network = weighted(spark, ROADS), ids(spark, 1), store
     catch_up(edges.keep_distances(inbox.receive((1, at(1), at(1), "delete", 3, 5, None)), *network))
+    closing = inbox.receive((2, at(2), at(2), "upsert", 2, 1, -5))
     with pytest.raises(StreamingQueryException, match="negative cost"):
-        catch_up(edges.keep_distances(inbox.receive((2, at(2), at(2), "upsert", 2, 1, -5)), *network))
+        catch_up(edges.keep_distances(closing, *network))
     stored = Store(spark, store)
     assert by_id(stored.table("distances"), "dist") == {1: 0, 2: 4, 3: 2, 4: 14, 6: 25}
     assert stored.table("edges").count() == len(ROADS) - 1

@@ -10,7 +10,7 @@ from edgeloom.graph import undirected_edges
 from edgeloom.operators.triangles import common_neighbours, triangle_counts
 from edgeloom.operators.two_step import suggest_neighbours, two_step_pairs
 from tests import brute_force
-from tests.support import by_id, graph_of, table
+from tests.support import bag, by_id, graph_of, table
 
 
 def with_hubs(seed):
@@ -62,8 +62,7 @@ def two_celebrities(spark):
 
 def test_the_fans_of_celebrities_are_not_all_paired(two_celebrities):
     found = suggest_neighbours(undirected_edges(two_celebrities.edges), k=2)
-    totals = {(row.dst, row.shared): row[2] for row in found.groupBy("dst", "shared").count().collect()}
-    assert totals == {(2, 2): 49_999, (3, 2): 49_999, (4, 2): 2}
+    assert bag(found.select("dst", "shared")) == {(2, 2): 49_999, (3, 2): 49_999, (4, 2): 2}
 
 
 def test_celebrities_have_all_their_triangles(two_celebrities):
@@ -74,7 +73,8 @@ def test_celebrities_have_all_their_triangles(two_celebrities):
 def test_common_neighbours_of_joined_pairs(spark):
     pairs = with_hubs(12)
     around = brute_force.neighbours(pairs)
-    shared = {(one, other): len(around[one] & around[other]) for one in around for other in around[one]}
+    joined = [(one, other) for one in around for other in around[one]]
+    shared = {(one, other): len(around[one] & around[other]) for one, other in joined}
     found = common_neighbours(graph_of(spark, [], pairs).edges).collect()
     assert {(row.src, row.dst): row.common for row in found} == {
         pair: count for pair, count in shared.items() if count

@@ -11,11 +11,11 @@ SCORE_DECIMALS = 6
 
 
 def best_first(score: str, tie_breaker: str) -> list[Column]:
-    """Sort keys for a leaderboard.
+    """Ascending sort keys that put the highest score first.
 
     Scores are compared at six decimals, so the order of a floating-point sum cannot decide a tie.
     """
-    return [F.round(score, SCORE_DECIMALS).desc(), F.asc(tie_breaker)]
+    return [F.isnull(score), -F.round(score, SCORE_DECIMALS), F.col(tie_breaker)]
 
 
 def nulls_last_key(columns: Sequence[str]) -> Column:

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators.joins import lookup
-from edgeloom.session import sql_settings
+from edgeloom.session import in_session, side_session
 from edgeloom.workspace import checkpoint
 
 # Supersteps between two checkpoints: the most work that a lost executor can undo.
@@ -35,6 +35,15 @@ MAX_BROADCAST_HUBS = 200_000
 # Shards are this many times smaller than a hub, so a few may share a partition without harm.
 _SHARDS_PER_HUB_DEGREE = 4
 
+_LOOP_SETTINGS = {
+    # A checkpoint remembers its partitioning only if its plan was fixed in advance.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Equal supersteps, even of different loops, share one generated class that is compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def receiver() -> Column:
     """The vertex that a row of ``fan_out`` is addressed to."""
@@ -62,12 +71,15 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, vertex_count: int = 0) -> None:
-        spark = edges.sparkSession
+        self._spark = edges.sparkSession
         self.edges = checkpoint(edges.dropna(subset=["src", "dst"]))
         degrees = self.edges.groupBy("src").agg(F.count("*").alias("degree"))
         totals = degrees.agg(F.zeroifnull(F.sum("degree")), F.zeroifnull(F.max("degree")))
         self.edge_count, largest = totals.first()
-        self.partitions = partition_count(spark, self.edge_count + vertex_count)
+        self.partitions = partition_count(self._spark, self.edge_count + vertex_count)
+        self._loop_session = side_session(
+            self._spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}
+        )
 
         hub_degree = min(max(self.edge_count // self.partitions, MIN_HUB_DEGREE), MAX_HUB_DEGREE)
         rows, keys, self._hubs = self.edges, ["src"], None
@@ -75,23 +87,23 @@ class Adjacency:
             shards = F.ceil(F.col("degree") * _SHARDS_PER_HUB_DEGREE / hub_degree).alias("_shards")
             hubs = checkpoint(degrees.where(F.col("degree") > hub_degree).select("src", shards))
             rows, keys = _deal_into_shards(rows, hubs), ["src", "_list_shard"]
-            self._hubs = hubs.toDF("id", "_shards").repartition(self.partitions, "id")
+            by_id = hubs.toDF("id", "_shards").repartition(self.partitions, "id")
+            self._hubs = self.in_loop(by_id).persist()
 
         edge = F.struct(*(name for name in edges.columns if name != "src"))
         # The null at the end of a list stands for the row that a vertex passes to itself.
         edge_list = F.array_append(F.collect_list(edge), F.lit(None)).alias("_edges")
         grouped = rows.repartition(self.partitions, *keys).groupBy(*keys)
         lists = grouped.agg(edge_list).sortWithinPartitions(*keys)
-        self.lists = lists.withColumnRenamed("src", "_src")
-        with self.planning(spark):
-            self._cached = [rows.persist() for rows in (self.lists, self._hubs) if rows is not None]
+        self.lists = self.in_loop(lists.withColumnRenamed("src", "_src")).persist()
 
     def __enter__(self) -> Adjacency:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        for rows in self._cached:
-            rows.unpersist()
+        self.lists.unpersist()
+        if self._hubs is not None:
+            self._hubs.unpersist()
 
     def fan_out(self, state: DataFrame, sending: str = "true") -> DataFrame:
         """Repeat the rows of ``state`` along their out-edges, adding the struct column ``edge``.
@@ -108,23 +120,14 @@ class Adjacency:
         joined = state.join(self.lists, F.expr(matches), "left")
         return joined.selectExpr("*", f"explode_outer(if({sending}, _edges, NULL)) AS edge")
 
-    def planning(self, spark: SparkSession) -> AbstractContextManager[None]:
-        """The settings under which Spark plans supersteps around the partitions of the lists."""
-        settings = {
-            # A checkpoint remembers its partitioning only if the plan was not adaptive.
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(self.partitions),
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            # Equal supersteps then share one generated class, which is compiled once.
-            "spark.sql.codegen.useIdInClassName": "false",
-        }
-        return sql_settings(spark, settings)
+    def in_loop(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be planned around the partitions of the lists."""
+        return in_session(rows, self._loop_session)
 
     @contextmanager
     def beside_lists(self, state: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
         """Cache a saved state by ``keys``, so that supersteps can read it without a shuffle."""
-        with self.planning(state.sparkSession):
-            cached = state.repartition(self.partitions, *keys).persist()
+        cached = self.in_loop(state).repartition(self.partitions, *keys).persist()
         try:
             # A filled cache reports its true size. An estimate would grow with every join.
             cached.count()
@@ -137,13 +140,11 @@ class Adjacency:
 
         Of a chain of lazy checkpoints Spark writes only the last. The others keep plans short.
         """
-        with self.planning(state.sparkSession):
-            return state.checkpoint(eager=False)
+        return self.in_loop(state).checkpoint(eager=False)
 
     def save(self, state: DataFrame) -> DataFrame:
         """Run the supersteps behind ``state`` and checkpoint it, partitioned like the lists."""
-        with self.planning(state.sparkSession):
-            return checkpoint(state)
+        return in_session(checkpoint(self.in_loop(state)), self._spark)
 
     def repeat(
         self, superstep: Callable[[DataFrame], DataFrame], state: DataFrame, times: int

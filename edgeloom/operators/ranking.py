@@ -14,9 +14,11 @@ TOP = 10
 
 def top_k_vertices(vertices: DataFrame, score: str, k: int = TOP) -> DataFrame:
     """The ``k`` vertices with the highest ``score``, then smallest id, with their ``position``."""
-    order = best_first(score, "id")
-    position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return vertices.orderBy(*order).limit(k).select(position.alias("position"), "*")
+    leaders = vertices.orderBy(*best_first(score, "id")).limit(k)
+    entry = F.struct(*best_first(score, "id"), F.struct("*").alias("vertex"))
+    board = leaders.agg(F.sort_array(F.collect_list(entry))["vertex"].alias("board"))
+    places = board.select(F.posexplode("board").alias("index", "vertex"))
+    return places.select((F.col("index") + 1).cast("long").alias("position"), "vertex.*")
 
 
 def top_k_per_group(

@@ -1,12 +1,12 @@
-"""Building a Spark session, and changing its SQL settings for a while."""
+"""Building a Spark session, and planning some work under other settings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Mapping
 
-from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark import SparkConf, SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,28 +24,39 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     name: str = "edgeloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``.
+    """Return a session with ``settings``, and the recommended ones where nothing else is set.
 
     The library works with any session; this is a convenience for the command line and tests.
     """
-    conf = SparkConf().setAppName(name)
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    chosen = list((settings or {}).items())
+    # Only once the JVM runs does a SparkConf show what spark-submit and its defaults have set.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(name).setAll(chosen)
+    for key, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(key, value)
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-@contextmanager
-def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and restore the earlier ones afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs from ``spark`` in ``settings``, and leaves it as it is."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be planned under the settings of ``spark``."""
+    owner = rows.sparkSession
+    if owner is spark:
+        return rows
+    name = f"edgeloom_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        owner.catalog.dropGlobalTempView(name)

@@ -11,11 +11,10 @@ from edgeloom.operators.pagerank import converged_pagerank, pagerank
 from edgeloom.operators.ranking import top_k_vertices
 from edgeloom.operators.sequences import consecutive_edges
 from edgeloom.plans import inputs_sql, ranks
-from edgeloom.session import sql_settings
 from edgeloom.sources import schemas
 from tests import brute_force
 from tests.examples import PERSONS, TIES
-from tests.support import bag, by_id, graph_of, sql_graph, table
+from tests.support import bag, by_id, graph_of, sql_graph, sql_settings, table
 
 
 def test_ranks_of_the_social_example(spark):

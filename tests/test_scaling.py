@@ -13,9 +13,8 @@ from edgeloom.operators.adjacency import BURST, Adjacency, receiver, sent
 from edgeloom.operators.joins import lookup
 from edgeloom.operators.ranking import top_k_per_group, top_k_vertices
 from edgeloom.operators.shortest_paths import shortest_path_tree
-from edgeloom.session import sql_settings
 from tests import brute_force
-from tests.support import bag, by_id, ids, weighted
+from tests.support import bag, by_id, ids, sql_settings, weighted
 
 EDGES, VERTICES = 90_000, 40_000
 
@@ -47,8 +46,7 @@ def test_a_superstep_shuffles_only_its_messages(spark, capsys):
     with Adjacency(ring) as adjacency:
         for finish in (adjacency.save, adjacency.defer):
             state = finish(count_senders(adjacency, state))
-            with adjacency.planning(spark):
-                plan = plan_of(count_senders(adjacency, state), capsys)
+            plan = plan_of(adjacency.in_loop(count_senders(adjacency, state)), capsys)
             above_cache, _ = plan.split("InMemoryRelation")
             assert above_cache.count("Exchange") == 1
             assert "Sort [src" not in above_cache and "Python" not in plan

@@ -4,9 +4,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from edgeloom.session import sql_settings
+from edgeloom.session import in_session, side_session
 from edgeloom.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder, stage
-from tests.support import ids
+from tests.support import bag, ids, sql_settings
 
 
 def session_without_folder(master):
@@ -36,10 +36,13 @@ def test_a_local_session_is_given_a_folder():
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
-def test_settings_are_restored_after_an_error(spark):
-    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = spark.conf.getAll
-    with pytest.raises(ZeroDivisionError), sql_settings(spark, changed):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-        raise ZeroDivisionError
-    assert spark.conf.getAll == before
+def test_a_side_session_inherits_settings_and_leaves_no_trace(spark):
+    with sql_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        before = spark.conf.getAll
+        side = side_session(spark, {"spark.sql.shuffle.partitions": "3"})
+        moved = in_session(ids(spark, 1), side)
+        assert spark.conf.getAll == before
+    assert side.conf.get("spark.sql.session.timeZone") == "Asia/Kolkata"
+    assert moved.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert bag(moved) == {(1,): 1}
+    assert spark.catalog.listTables("global_temp", "edgeloom_*") == []

@@ -21,7 +21,8 @@ from edgeloom.operators.joins import lookup, with_end_properties
 from edgeloom.operators.ranking import TOP, top_k_per_group
 from edgeloom.workspace import checkpoint
 
-# A vertex is a hub if more than this many edges enter it and more than this many leave it.
+# A start or a target with more edges than this is not ordinary, and a vertex with more
+# edges or routes through it than the square of this is a hub.
 HUB_DEGREE = 500
 
 
@@ -48,49 +49,62 @@ def two_step_pairs(
     an optional ``(dst, bonus)`` table of all targets. The pairs in ``also`` are counted as well.
     """
     edges = checkpoint(edges.select("src", "dst"))
-    degrees = checkpoint(end_degrees(edges))
-    extra = [] if also is None else [also.select("src", "dst")]
-    is_hub = F.least("in_degree", "out_degree") > hub_degree
-    routes_through = F.when(~is_hub, F.col("in_degree") * F.col("out_degree"))
-    hub_count, route_count = degrees.agg(F.count_if(is_hub), F.sum(routes_through)).first()
+    routes_through = F.col("in_degree").cast("double") * F.col("out_degree")
+    is_hub = F.greatest(routes_through, "in_degree", "out_degree") > hub_degree**2
+    vertices = checkpoint(end_degrees(edges).withColumn("hub", is_hub))
+    listed_routes = F.zeroifnull(F.sum(F.when(~F.col("hub"), routes_through)))
+    hub_count, route_count = vertices.agg(F.count_if("hub"), listed_routes).first()
     # The routes far outnumber the edges, so it is they that decide how finely to split the work.
-    edges = edges.repartition(partition_count(edges.sparkSession, route_count or 0), "src", "dst")
+    spread_out = edges.repartition(partition_count(edges.sparkSession, route_count), "src", "dst")
+    extra = [] if also is None else [also.select("src", "dst")]
     if hub_count == 0:
-        return _count_routes(edges, [_routes(edges, edges)], extra)
-
-    steps = checkpoint(with_end_properties(edges, degrees))
-    to_hub = F.least("dst_in_degree", "dst_out_degree") > hub_degree
-    from_hub = F.least("src_in_degree", "src_out_degree") > hub_degree
-    ordinary_start = to_hub & (F.col("src_out_degree") <= hub_degree)
-    ordinary_target = from_hub & (F.col("dst_in_degree") <= hub_degree)
-    into_hubs, out_of_hubs = steps.where(ordinary_start), steps.where(ordinary_target)
-    listed = [
-        _routes(steps.where(~ordinary_start), edges),
-        _routes(into_hubs, steps.where(from_hub & ~ordinary_target)),
-    ]
+        return _count_routes(edges, [_arriving(spread_out).join(_leaving(edges), "middle")], extra)
+
+    steps = checkpoint(with_end_properties(spread_out, vertices))
+    ordinary_start = F.col("src_out_degree") <= hub_degree
+    ordinary_target = F.col("dst_in_degree") <= hub_degree
+    routes = _routes_to_list(steps, ordinary_start, ordinary_target)
 
     # A shortlist must still hold k entries without the start itself and its own targets.
-    needed = (F.max("src_out_degree") + k + 1).alias("needed")
-    starts = into_hubs.groupBy("src").agg(_sorted_list("dst").alias("src_hubs"), needed)
-    targets = out_of_hubs.groupBy("dst").agg(_sorted_list("src").alias("dst_hubs"))
-    if bonuses is None:
-        targets = targets.withColumn("bonus", F.lit(0))
-    else:
-        targets = targets.join(bonuses, "dst")
-    starts, targets, longest = checkpoint(starts), checkpoint(targets), hub_degree + k + 1
+    needed, longest = (F.max("src_out_degree") + k + 1).alias("needed"), hub_degree + k + 1
+    starts = steps.where(F.col("dst_hub") & ordinary_start).groupBy("src")
+    starts = checkpoint(starts.agg(_sorted_list("dst").alias("src_hubs"), needed))
+    targets = steps.where(F.col("src_hub") & ordinary_target).groupBy("dst")
+    targets = checkpoint(_with_bonus(targets.agg(_sorted_list("src").alias("dst_hubs")), bonuses))
     extra.append(_best_through_one_hub(starts, targets, longest))
     extra.append(_best_through_several_hubs(starts, targets, longest))
 
-    pairs = lookup(_count_routes(edges, listed, extra), starts, "src", "left")
+    pairs = lookup(_count_routes(edges, routes, extra), starts, "src", "left")
     pairs = lookup(pairs, targets, "dst", "left")
     return pairs.select("src", "dst", (F.col("shared") + _shared_hubs()).alias("shared"))
 
 
-def _routes(first: DataFrame, second: DataFrame) -> DataFrame:
-    """One ``(src, dst)`` row for each edge of ``first`` followed by an edge of ``second``."""
-    arriving = first.select("src", F.col("dst").alias("middle"))
-    leaving = second.select(F.col("src").alias("middle"), "dst")
-    return arriving.join(leaving, "middle").select("src", "dst")
+def _routes_to_list(
+    steps: DataFrame, ordinary_start: Column, ordinary_target: Column
+) -> list[DataFrame]:
+    """All routes but those from one ordinary vertex through a hub to another."""
+    to_hub, from_hub = F.col("dst_hub"), F.col("src_hub")
+    busy_starts = _arriving(steps.where(to_hub & ~ordinary_start))
+    busy_targets = _leaving(steps.where(from_hub & ~ordinary_target))
+    return [
+        _arriving(steps.where(~to_hub)).join(_leaving(steps.where(~from_hub)), "middle"),
+        lookup(_leaving(steps.where(from_hub)), busy_starts, "middle"),
+        lookup(_arriving(steps.where(to_hub & ordinary_start)), busy_targets, "middle"),
+    ]
+
+
+def _arriving(edges: DataFrame) -> DataFrame:
+    return edges.select("src", F.col("dst").alias("middle"))
+
+
+def _leaving(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("src").alias("middle"), "dst")
+
+
+def _with_bonus(targets: DataFrame, bonuses: DataFrame | None) -> DataFrame:
+    if bonuses is None:
+        return targets.withColumn("bonus", F.lit(0))
+    return targets.join(bonuses, "dst")
 
 
 def _count_routes(
@@ -100,7 +114,7 @@ def _count_routes(
     rows = edges.withColumn("role", F.lit("edge"))
     for role, tables in (("route", routes), ("extra", extra)):
         for table in tables:
-            rows = rows.unionByName(table.withColumn("role", F.lit(role)))
+            rows = rows.unionByName(table.select("src", "dst", F.lit(role).alias("role")))
     counted = rows.groupBy("src", "dst").agg(
         F.count_if(F.col("role") == "route").alias("shared"),
         F.some(F.col("role") == "edge").alias("joined"),

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.jobs import articles, maintenance, reports, resumable
+from edgeloom.jobs import articles, maintenance, reports, resumable, streams
 
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "max-value": reports.max_value,
@@ -21,6 +21,12 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "path-tree": resumable.path_tree,
     "merge-edge-changes": maintenance.merge_edge_changes,
     "update-distances": maintenance.update_distances,
+    "watch-degrees": streams.link_degrees,
+    "watch-links": streams.resolved_links,
+    "watch-edges": streams.edge_states,
+    "watch-distances": streams.distances,
+    "watch-inboxes": streams.hourly_inboxes,
+    "watch-maxima": streams.maxima,
 }
 
 

@@ -1,25 +1,16 @@
-"""Jobs that keep a stored network, and its distances, in step with a log of edge changes.
-
-Beside ``edges`` the store keeps ``winners``, the change that counts for each edited pair. With
-it, changes may come in any order and any number of times.
-"""
+"""Jobs that keep a stored network, and its distances, in step with a log of edge changes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators.changes import (
-    apply_changes,
-    is_valid_change,
-    refresh_distances,
-    winning_changes,
-)
+from edgeloom.operators.changes import is_valid_change
 from edgeloom.operators.shortest_paths import first_source, shortest_distances
 from edgeloom.sources import schemas
 from edgeloom.sources.store import Store
 from edgeloom.sources.tables import read_parquet
-from edgeloom.workspace import checkpoint
+from edgeloom.stored_network import StoredNetwork
 
 
 def merge_edge_changes(spark: SparkSession, *, edges: str, changes: str, store: str) -> DataFrame:
@@ -27,16 +18,15 @@ def merge_edge_changes(spark: SparkSession, *, edges: str, changes: str, store:
 
     Invalid changes are set aside in the table ``quarantine``.
     """
-    snapshot = read_parquet(spark, edges, schemas.EDGES)
-    log = read_parquet(spark, changes, schemas.EDGE_CHANGES)
     stored = Store(spark, store)
     if "distances" in stored:
         raise ValueError(f"{store} holds distances, which only update-distances keeps in step")
-    winners = _all_winners(stored, log)
+    network = StoredNetwork(stored, read_parquet(spark, edges, schemas.EDGES))
+    log = read_parquet(spark, changes, schemas.EDGE_CHANGES)
+
     quarantine = stored.with_stored("quarantine", log.where(~is_valid_change())).distinct()
-    merged = apply_changes(_current_edges(stored, snapshot), winners)
-    stored.commit({"edges": merged, "winners": winners, "quarantine": quarantine})
-    return stored.table("edges")
+    stored.commit({**network.after(log), "quarantine": quarantine})
+    return network.edges()
 
 
 def update_distances(
@@ -46,36 +36,14 @@ def update_distances(
 
     An empty store first gets the distances over ``edges`` from the smallest source.
     """
-    snapshot = read_parquet(spark, edges, schemas.EDGES)
+    stored = Store(spark, store)
+    network = StoredNetwork(stored, read_parquet(spark, edges, schemas.EDGES))
     source = first_source(read_parquet(spark, sources, schemas.SOURCES))
     log = read_parquet(spark, changes, schemas.EDGE_CHANGES)
-    stored = Store(spark, store)
     if "distances" not in stored:
-        first = shortest_distances(_current_edges(stored, snapshot), source)
-        stored.commit({"distances": first.drop("hops")})
+        stored.commit({"distances": shortest_distances(network.edges(), source).drop("hops")})
 
     before = stored.table("distances").toDF("id", "old_dist")
-    stored.commit(changed_network(stored, snapshot, log, source))
+    stored.commit(network.with_distances_after(log, source))
     both = before.join(stored.table("distances").toDF("id", "new_dist"), "id", "full")
     return both.where(~F.col("old_dist").eqNullSafe(F.col("new_dist")))
-
-
-def changed_network(
-    stored: Store, snapshot: DataFrame, changes: DataFrame, sources: DataFrame
-) -> dict[str, DataFrame]:
-    """What the stored ``edges``, ``winners`` and ``distances`` become after further changes."""
-    edges, winners = _current_edges(stored, snapshot), _all_winners(stored, changes)
-    changed = apply_changes(edges, winners)
-    if "distances" in stored:
-        distances = refresh_distances(stored.table("distances"), edges, winners, sources)
-    else:
-        distances = shortest_distances(changed, sources).drop("hops")
-    return {"edges": changed, "winners": winners, "distances": distances}
-
-
-def _current_edges(stored: Store, snapshot: DataFrame) -> DataFrame:
-    return stored.table("edges") if "edges" in stored else snapshot
-
-
-def _all_winners(stored: Store, changes: DataFrame) -> DataFrame:
-    return checkpoint(winning_changes(stored.with_stored("winners", winning_changes(changes))))

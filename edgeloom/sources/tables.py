@@ -39,6 +39,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return table
 
 
+def watch_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the Parquet files that arrive in a folder as a stream with a fixed schema."""
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def read_network(spark: SparkSession, vertices: str, edges: str) -> Graph:
     """Read a weighted network as it is, from its two Parquet tables."""
     return Graph(

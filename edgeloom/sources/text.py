@@ -64,12 +64,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def watch_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read the text files that arrive in a folder as a stream with the column ``line``."""
+    return spark.readStream.text(path).select(F.col("value").alias("line"))
+
+
 def append_lines(lines: DataFrame, path: str) -> None:
     """Add text files to a folder from which ``read_lines`` returns exactly these lines."""
     # Readers skip one byte order mark at the top of a file, so there a marked line needs two.
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     marked = opens_file & F.col("line").startswith(BYTE_ORDER_MARK)
     line = F.concat(F.when(marked, BYTE_ORDER_MARK).otherwise(""), "line")
+    # This fixes the partitions, and so the files, before their rows are numbered.
     files = lines.coalesce(_MAX_FILES)
     files.select(line.alias("line")).write.mode("append").option("maxRecordsPerFile", 0).text(path)
 

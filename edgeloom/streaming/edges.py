@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from edgeloom.jobs.maintenance import changed_network
 from edgeloom.operators.changes import edge_states, winning_changes
 from edgeloom.sources.store import Store
+from edgeloom.stored_network import StoredNetwork
 from edgeloom.streaming.sink import Update, into_store
 
 
@@ -34,6 +34,6 @@ def keep_distances(
     """Keep the tables ``edges`` and ``distances`` current, starting from ``edges``."""
 
     def plan(batch: DataFrame, update: Update) -> None:
-        update.replace(**changed_network(update.store, edges, batch, sources))
+        update.replace(**StoredNetwork(update.store, edges).with_distances_after(batch, sources))
 
     return into_store(changes, store, plan)

@@ -66,6 +66,7 @@ def into_store(
     return writer.option("checkpointLocation", f"{path}/progress")
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process all the input that has arrived, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(writer: DataStreamWriter, every: str | None = None) -> None:
+    """Process all the input that has arrived and stop, or go on doing so at an interval."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()

@@ -233,3 +233,6 @@ def test_stored_distances_follow_one_log_after_another(spark, roads, store, tmp_
     closure = [(1, at(1), at(1), "delete", 3, 5, None)]
     assert update("first", closure) == {4: (9, 14), 5: (5, None), 6: (20, 25)}
     assert update("second", closure + [(2, at(2), at(2), "upsert", 1, 6, 3)]) == {6: (25, 3)}
+    with pytest.raises(ValueError, match="holds distances"):
+        changes = str(tmp_path / "first")
+        run_job(spark, "merge-edge-changes", edges=roads["edges"], changes=changes, store=store)

@@ -52,6 +52,14 @@ def test_a_superstep_shuffles_only_its_messages(spark, capsys):
             assert "Sort [src" not in above_cache and "Python" not in plan
 
 
+def test_a_hub_costs_one_more_shuffle_of_the_state_and_none_of_the_edges(spark, lopsided, capsys):
+    state = spark.range(VERTICES).withColumn("senders", F.lit(0))
+    with Adjacency(lopsided.where("src < 100")) as adjacency:
+        state = adjacency.save(count_senders(adjacency, state))
+        plan = plan_of(adjacency.in_loop(count_senders(adjacency, state)), capsys)
+    assert plan.count("InMemoryTableScan") == 2 and plan.count("ENSURE_REQUIREMENTS") == 2
+
+
 def test_a_burst_writes_one_checkpoint(spark, lopsided):
     state = spark.range(VERTICES).withColumn("senders", F.lit(0))
     with Adjacency(lopsided) as adjacency:

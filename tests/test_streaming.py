@@ -1,10 +1,13 @@
 """Streams give the same tables however their input is cut, ordered or repeated after a stop."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from edgeloom.jobs import run_job
 from edgeloom.operators.adjacency import Adjacency
 from edgeloom.sources import schemas
 from edgeloom.sources.store import Store
@@ -12,7 +15,7 @@ from edgeloom.streaming import edges, links, messages, sink
 from edgeloom.streaming.sink import catch_up
 from tests.examples import ROADS
 from tests.odd_tables import at
-from tests.support import bag, by_id, graph_of, ids, parquet, table, weighted
+from tests.support import bag, by_id, graph_of, ids, parquet, table, text_file, weighted
 
 LINKS = "src STRING, dst STRING, delivery INT"
 
@@ -62,6 +65,28 @@ def test_degrees_survive_a_crash(spark, store, tmp_path, crash):
     assert degrees == {"a": (2, 1), "b": (1, 3), "c": (1, 0)}
 
 
+def test_a_job_with_an_interval_takes_in_files_until_it_is_stopped(spark, store, tmp_path):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while Store(spark, store).notes.get("batch") != number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    text_file(tmp_path / "in" / "1.txt", "a\tb\n")
+    arguments = {"links": str(tmp_path / "in"), "store": store, "every": "1 second"}
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(run_job, spark, "watch-degrees", **arguments)
+        try:
+            wait_for_batch(0)
+            text_file(tmp_path / "2.txt", "a\tb\n")
+            (tmp_path / "2.txt").rename(tmp_path / "in" / "2.txt")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert by_id(running.result(), "out_links", "in_links") == {"a": (2, 0), "b": (0, 2)}
+
+
 def test_links_wait_across_a_crash_and_are_released_once(spark, store, tmp_path, crash):
     articles = Inbox(spark, tmp_path / "articles", "id STRING, delivery INT")
     arriving = Inbox(spark, tmp_path / "links", LINKS)

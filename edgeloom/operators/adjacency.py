@@ -1,4 +1,4 @@
-"""Edges partitioned once, so that each superstep of a loop shuffles only its messages.
+"""Edges partitioned once, so that the supersteps of a loop never shuffle them again.
 
 A superstep is ``adjacency.fan_out(state).groupBy(receiver()).agg(...)``. Each vertex passes its
 own row to itself next to the messages for its neighbours, so one aggregation both merges and
@@ -63,20 +63,21 @@ def sent(message: Column) -> Column:
 class Adjacency:
     """Cached lists of out-edges, hash-partitioned and sorted by their source.
 
-    All columns of ``edges`` but ``src`` become fields of the struct ``edge``.
-    The edges of a hub are dealt into shards that lie in different partitions, which bounds both
-    the length of a list and the work of a task. Use it in a ``with`` block to release the cache.
+    All columns of ``edges`` but ``src`` become fields of the struct ``edge``. The edges of a hub
+    are dealt into shards that lie in different partitions, which bounds both the length of a list
+    and the work of a task. Use it in a ``with`` block to release the cache.
 
-    ``vertex_count`` matters for sizing partitions when the state may hold vertices on no edge.
+    Partitions are sized for a state of ``state_rows`` rows, which matters if many vertices are on
+    no edge, and for ``lane_count`` messages along each edge.
     """
 
-    def __init__(self, edges: DataFrame, vertex_count: int = 0) -> None:
+    def __init__(self, edges: DataFrame, state_rows: int = 0, lane_count: int = 1) -> None:
         self._spark = edges.sparkSession
         self.edges = checkpoint(edges.dropna(subset=["src", "dst"]))
         degrees = self.edges.groupBy("src").agg(F.count("*").alias("degree"))
         totals = degrees.agg(F.zeroifnull(F.sum("degree")), F.zeroifnull(F.max("degree")))
         self.edge_count, largest = totals.first()
-        self.partitions = partition_count(self._spark, self.edge_count + vertex_count)
+        self.partitions = partition_count(self._spark, self.edge_count * lane_count + state_rows)
         self._loop_session = side_session(
             self._spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}
         )

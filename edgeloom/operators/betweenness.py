@@ -26,12 +26,13 @@ def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
     slots = SourceSlots(sources)
     counts, beyond = slots.names("paths"), slots.names("beyond")
     edges = checkpoint(simple_edges(edges))
-    rule = Rule({name: F.col(name) for name in counts}, SUM_OF_EARLIEST, True, slots.lanes)
+    offers = {name: F.col(name) for name in counts}
+    rule = Rule(offers, SUM_OF_EARLIEST, count_hops=True, lanes=slots.lanes)
     state = spread(edges, slots.seeds("paths", F.lit(1.0)), rule).drop("active", "step")
 
     deepest = state.agg(F.max(F.array_max(F.array(*map(hops_of, counts))))).first()[0] or 0
     state = state.withColumns({"level": F.lit(deepest), **dict.fromkeys(beyond, F.lit(0.0))})
-    with Adjacency(reversed_edges(edges)) as adjacency:
+    with Adjacency(reversed_edges(edges), lane_count=slots.blocks) as adjacency:
         # Stopping at level 1 leaves each source out of its own paths.
         state = adjacency.repeat(_sweep_back(adjacency, slots), state, deepest - 1)
 

@@ -85,29 +85,26 @@ def superstep_trace(
     graph: Graph, program: VertexProgram, watch: str, max_supersteps: int | None = None
 ) -> Trace:
     """Run ``program`` like ``pregel``, recording what happens to the vertex column ``watch``."""
-    sample = aggregate_messages(
-        send_messages(graph, program.send_if, program.message), msg=program.merge
-    )
-    no_message = F.lit(None).cast(sample.schema["msg"].dataType)
-    vertices = graph.vertices.withColumns({"_old": F.col(watch), "_msg": no_message})
-    recording = replace(
-        program, update={**program.update, "_old": F.col(watch), "_msg": F.col("msg")}
-    )
+    messages = send_messages(graph, program.send_if, program.message)
+    message_type = aggregate_messages(messages, msg=program.merge).schema["msg"].dataType
+    # Each vertex remembers what it held and heard, so the states alone tell the whole story.
+    at_first = {"_old": F.col(watch), "_msg": F.lit(None).cast(message_type)}
+    remember = {"_old": F.col(watch), "_msg": F.col("msg")}
+    recording = replace(program, update={**program.update, **remember})
+    remembering = Graph(graph.vertices.withColumns(at_first), graph.edges)
 
     updates, sends = [], []
-    states = _states(Graph(vertices, graph.edges), recording, max_supersteps)
-    for number, state in enumerate(states):
-        superstep = F.lit(number).cast("long").alias("superstep")
-        receivers = state.where("received").select(superstep, "id", "_old", "_msg", watch)
-        updates.append(receivers.toDF("superstep", "id", "old_value", "msg", "new_value"))
-        senders = state.where(F.col("received") & F.lit(number != max_supersteps))
+    for number, state in enumerate(_states(remembering, recording, max_supersteps)):
+        superstep, receivers = F.lit(number).cast("long"), state.where("received")
+        updates.append(receivers.select(superstep, "id", "_old", "_msg", watch))
+        senders = receivers.limit(0) if number == max_supersteps else receivers
         sending = triplets(Graph(state, graph.edges), senders).where(program.send_if)
-        sends.append(
-            sending.select(
-                superstep, "src.id", "dst.id", f"src.{watch}", f"dst.{watch}", program.message
-            ).toDF("superstep", "src", "dst", "src_value", "dst_value", "msg")
-        )
-    return Trace(reduce(DataFrame.union, updates), reduce(DataFrame.union, sends))
+        ends = ("src.id", "dst.id", f"src.{watch}", f"dst.{watch}")
+        sends.append(sending.select(superstep, *ends, program.message))
+    return Trace(
+        _stacked(updates, "superstep", "id", "old_value", "msg", "new_value"),
+        _stacked(sends, "superstep", "src", "dst", "src_value", "dst_value", "msg"),
+    )
 
 
 def _states(
@@ -140,3 +137,7 @@ def _active_triplets(adjacency: Adjacency, state: DataFrame) -> DataFrame:
 
 def _messages(sending: DataFrame, message: Column) -> DataFrame:
     return sending.select("src.id", "dst.id", message).toDF("src", "dst", "msg")
+
+
+def _stacked(tables: list[DataFrame], *names: str) -> DataFrame:
+    return reduce(DataFrame.union, (table.toDF(*names) for table in tables))

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from edgeloom.errors import NegativeCycleError
 from edgeloom.operators.adjacency import Adjacency
 from edgeloom.operators.joins import with_end_properties
-from edgeloom.operators.spreading import LEAST, Progress, Rule, advance, hops_of, last, start
+from edgeloom.operators.spreading import (
+    LEAST,
+    Progress,
+    Rule,
+    adjacency_for,
+    advance,
+    hops_of,
+    last,
+    start,
+)
 from edgeloom.operators.trees import circling_vertices
 
 # A run is searched for negative cycles after this many supersteps, and then whenever they double.
@@ -63,7 +72,7 @@ def settle_costs(
     """Relax ``edges`` from ``seeds`` until no cost falls any more."""
     rule = rule or cost_rule(costs)
     progress = start(seeds, rule)
-    with Adjacency(edges, progress.size) as adjacency:
+    with adjacency_for(edges, progress, rule) as adjacency:
         return Settled(last(relax(adjacency, progress, costs, rule)).state, adjacency.edges)
 
 

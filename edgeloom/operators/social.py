@@ -1,4 +1,7 @@
-"""Summaries of a well-formed graph of persons (``age``) and their ties (``relationship``)."""
+"""Summaries of a graph of persons (``age``) and their ties (``relationship``).
+
+There must be one row per person. Ties with an end that is no person are ignored.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.ages import age_band
 from edgeloom.graph import Graph, simple_edges
+from edgeloom.operators.cleaning import edges_among
 from edgeloom.operators.joins import with_end_properties
 from edgeloom.operators.messaging import aggregate_messages, send_messages
 
@@ -18,21 +22,19 @@ def friendships(graph: Graph) -> Graph:
     return Graph(graph.vertices, graph.edges.where(F.col("relationship") == FRIEND))
 
 
-def mutual_relationships(edges: DataFrame) -> DataFrame:
+def mutual_relationships(graph: Graph) -> DataFrame:
     """``(id_a, id_b, relationship, a_to_b, b_to_a)`` for the ties that are returned in kind.
 
     ``id_a`` is the smaller id, and the counts are the rows in each direction.
     """
-    pair = [F.least("src", "dst").alias("id_a"), F.greatest("src", "dst").alias("id_b")]
-    return (
-        edges.dropna(subset="relationship")
-        .groupBy(*pair, "relationship")
-        .agg(
-            F.count_if(F.col("src") < F.col("dst")).alias("a_to_b"),
-            F.count_if(F.col("src") > F.col("dst")).alias("b_to_a"),
-        )
+    mutual = (
+        graph.edges.dropna(subset="relationship")
+        .groupBy(F.least("src", "dst"), F.greatest("src", "dst"), "relationship")
+        .agg(F.count_if(F.col("src") < F.col("dst")), F.count_if(F.col("src") > F.col("dst")))
+        .toDF("src", "dst", "relationship", "a_to_b", "b_to_a")
         .where(F.least("a_to_b", "b_to_a") > 0)
     )
+    return edges_among(mutual, graph.vertices).withColumnsRenamed({"src": "id_a", "dst": "id_b"})
 
 
 def audience_ages(graph: Graph) -> DataFrame:

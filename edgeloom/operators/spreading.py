@@ -93,6 +93,12 @@ def start(seeds: DataFrame, rule: Rule) -> Progress:
     return Progress.measure(checkpoint(state), 0)
 
 
+def adjacency_for(edges: DataFrame, progress: Progress, rule: Rule) -> Adjacency:
+    """Partition ``edges`` to suit a run that goes on from ``progress``."""
+    lane_count = progress.state.select(*rule.lanes).distinct().count() if rule.lanes else 1
+    return Adjacency(edges, progress.size, lane_count)
+
+
 def advance(
     adjacency: Adjacency, progress: Progress, rule: Rule, max_steps: int | None = None
 ) -> Iterator[Progress]:
@@ -121,7 +127,7 @@ def spread(
 ) -> DataFrame:
     """Spread the labels of ``seeds`` over ``edges`` and return the final state."""
     progress = start(seeds, rule)
-    with Adjacency(edges, progress.size) as adjacency:
+    with adjacency_for(edges, progress, rule) as adjacency:
         return last(advance(adjacency, progress, rule, max_steps)).state
 
 
@@ -133,7 +139,7 @@ def spread_history(edges: DataFrame, seeds: DataFrame, rule: Rule) -> DataFrame:
 
     progress = start(seeds, rule)
     history = improvements(progress.state, 0)
-    with Adjacency(edges, progress.size) as adjacency:
+    with adjacency_for(edges, progress, rule) as adjacency:
         supersteps = _Supersteps(adjacency, rule)
         while progress.active:
             state, recorded = progress.state, []

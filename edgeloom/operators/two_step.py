@@ -6,6 +6,9 @@ hub adds the same to every pair that it joins, so two ordinary vertices need not
 it. Each keeps the short list of its hubs, and comparing two lists completes their count. Pairs
 that nothing but hubs join differ only in their hubs and in a tie-break, so the few that can be
 among the best are read off ranked shortlists.
+
+The routes of a start or target that is itself very well connected are still listed, so the work
+grows fastest where many such vertices surround one hub.
 """
 
 from __future__ import annotations
@@ -66,11 +69,12 @@ def two_step_pairs(
     routes = _routes_to_list(steps, ordinary_start, ordinary_target)
 
     # A shortlist must still hold k entries without the start itself and its own targets.
-    needed, longest = (F.max("src_out_degree") + k + 1).alias("needed"), hub_degree + k + 1
+    needed = (F.max("src_out_degree") + k + 1).alias("needed")
     starts = steps.where(F.col("dst_hub") & ordinary_start).groupBy("src")
     starts = checkpoint(starts.agg(_sorted_list("dst").alias("src_hubs"), needed))
     targets = steps.where(F.col("src_hub") & ordinary_target).groupBy("dst")
     targets = checkpoint(_with_bonus(targets.agg(_sorted_list("src").alias("dst_hubs")), bonuses))
+    longest = starts.agg(F.max("needed")).first()[0] or k
     extra.append(_best_through_one_hub(starts, targets, longest))
     extra.append(_best_through_several_hubs(starts, targets, longest))
 
@@ -132,14 +136,19 @@ def _best_through_one_hub(starts: DataFrame, targets: DataFrame, longest: int) -
 def _best_through_several_hubs(starts: DataFrame, targets: DataFrame, longest: int) -> DataFrame:
     """Pair each start with the leading targets among those that share two or more of its hubs.
 
-    Vertices with the same hubs are interchangeable here, so only distinct lists are matched.
+    Vertices with the same hubs are interchangeable here, so only distinct lists are matched, and
+    a list of hubs can only place its targets if its very best one makes the shortlist.
     """
-    matches = _hub_pairs(starts, "src_hubs").join(_hub_pairs(targets, "dst_hubs"), ["one", "other"])
-    matches = matches.select("src_hubs", "dst_hubs").distinct()
-    leaders = _shortlists(targets, "dst_hubs", F.col("bonus"), longest).drop("position")
-    score = _shared_hubs() + F.col("bonus")
-    shortlists = _shortlists(lookup(matches, leaders, "dst_hubs"), "src_hubs", score, longest)
-    return _read_off(starts, shortlists, "src_hubs")
+    pairs = _hub_pairs(starts, "src_hubs"), _hub_pairs(targets, "dst_hubs")
+    matches = lookup(*pairs, ["one", "other"]).select("src_hubs", "dst_hubs").distinct()
+    leaders = checkpoint(_shortlists(targets, "dst_hubs", F.col("bonus"), longest))
+
+    def shortlist(lists: DataFrame, members: DataFrame) -> DataFrame:
+        met = lookup(lists.select("src_hubs", "dst_hubs"), members.drop("position"), "dst_hubs")
+        return _shortlists(met, "src_hubs", _shared_hubs() + F.col("bonus"), longest)
+
+    placed = shortlist(matches, leaders.where(F.col("position") == 1))
+    return _read_off(starts, shortlist(placed, leaders), "src_hubs")
 
 
 def _hub_pairs(vertices: DataFrame, hubs: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import Graph
-from edgeloom.operators.cleaning import well_formed
+from edgeloom.operators.cleaning import dedup_vertices, well_formed
 from edgeloom.operators.propagation import with_start_values
 from edgeloom.operators.shortest_paths import first_source
 from edgeloom.sources.tables import read_table, table_path
@@ -58,6 +58,12 @@ def raw_social(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(persons, read_table(spark, data_dir, "social_edges"))
 
 
+def distinct_persons(spark: SparkSession, data_dir: str) -> Graph:
+    """Each person once, with all ties, for queries whose own joins drop the dangling ones."""
+    raw = raw_social(spark, data_dir)
+    return Graph(dedup_vertices(raw.vertices), raw.edges)
+
+
 def social_graph(spark: SparkSession, data_dir: str) -> Graph:
     """Each person once, and the ties between persons."""
     return well_formed(raw_social(spark, data_dir))

@@ -78,8 +78,7 @@ def drop_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tie between persons, with the name and age of both."""
-    raw = inputs.raw_social(spark, data_dir)
-    rows = joins.triplets(Graph(cleaning.dedup_vertices(raw.vertices), raw.edges))
+    rows = joins.triplets(inputs.distinct_persons(spark, data_dir))
     return rows.select("src.*", "edge.relationship", "dst.*").toDF(
         "src", "src_name", "src_age", "relationship", "dst", "dst_name", "dst_age"
     )

@@ -77,7 +77,7 @@ def vertex_program(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pregel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vertex program on string ids: the greatest age within five ties upstream of a person."""
-    social = inputs.social_graph(spark, data_dir)
+    social = inputs.distinct_persons(spark, data_dir)
     persons = social.vertices.select("id", F.col("age").alias("oldest"))
     offer, held = F.col("src.oldest"), F.col("dst.oldest")
     program = VertexProgram(

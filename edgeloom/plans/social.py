@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.graph import undirected_edges
 from edgeloom.operators import communities, social, triangles
 from edgeloom.operators.two_step import suggest_neighbours
-from edgeloom.plans.inputs import social_graph
+from edgeloom.plans.inputs import distinct_persons, social_graph
 
 
 def neighbour_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every person, the number and the ages of those who point to them."""
-    return social.audience_ages(social_graph(spark, data_dir))
+    return social.audience_ages(distinct_persons(spark, data_dir))
 
 
 def mutual_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of persons whose tie is returned in kind."""
-    return social.mutual_relationships(social_graph(spark, data_dir).edges)
+    return social.mutual_relationships(distinct_persons(spark, data_dir))
 
 
 def age_band_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is tied to whom, by decade of age and kind of tie."""
-    return social.age_band_graph(social_graph(spark, data_dir))
+    return social.age_band_graph(distinct_persons(spark, data_dir))
 
 
 def label_communities(spark: SparkSession, data_dir: str) -> DataFrame:

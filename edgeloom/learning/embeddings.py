@@ -15,7 +15,7 @@ from edgeloom.operators.adjacency import Adjacency, own, receiver, sent
 DIMENSIONS = 16
 
 # Smoothing steps before each whitening. More of them favour larger groups over close circles.
-SMOOTHING_STEPS = (4, 4)
+SMOOTHING_STEPS = (4, 3)
 
 # Directions weaker than this share of the strongest are noise, and are not blown up further.
 _WEAKEST_DIRECTION = 1e-9
@@ -27,8 +27,11 @@ def embed_vertices(edges: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     This is a spectral embedding by subspace iteration. Random vectors are repeatedly averaged
     over neighbourhoods, which keeps only what varies slowly along edges, and then whitened, which
     keeps the dimensions from all learning the same thing.
+
+    The last dimension is the same for all before scaling. The neighbours of a celebrity point
+    every way and cancel out, which leaves the celebrity on that axis, fairly close to everyone.
     """
-    names = [f"x{index}" for index in range(dimensions)]
+    names = [f"x{index}" for index in range(dimensions - 1)]
     members = F.count("edge") + 1
     averages = [((own(name) + F.sum(sent(F.col(name)))) / members).alias(name) for name in names]
     noise = [(F.xxhash64(F.lit(name), "id") / 2.0**63).alias(name) for name in names]
@@ -40,10 +43,16 @@ def embed_vertices(edges: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
         vectors = adjacency.edges.select(F.col("src").alias("id")).distinct().select("id", *noise)
         for steps in SMOOTHING_STEPS if adjacency.edge_count else ():
             vectors = _whiten(adjacency.repeat(smooth, vectors, steps), names)
+        vectors = adjacency.repeat(smooth, _unit_length(vectors, names), 1)
+
+    names.append("common")
+    vectors = _unit_length(vectors.withColumn("common", F.lit(1.0)), names)
+    return vectors.select("id", F.array(*names).alias("embedding"))
+
 
+def _unit_length(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
     measured = vectors.withColumn("length", F.sqrt(sum(F.col(name) ** 2 for name in names)))
-    unit = F.array(*(F.col(name) / F.col("length") for name in names))
-    return measured.select("id", unit.alias("embedding"))
+    return measured.select("id", *((F.col(name) / F.col("length")).alias(name) for name in names))
 
 
 def _whiten(vectors: DataFrame, names: Sequence[str]) -> DataFrame:

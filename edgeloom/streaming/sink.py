@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -13,6 +14,9 @@ from edgeloom.sources.store import Store
 # A table that has been appended to this often is rewritten in one piece.
 MAX_PARTS = 32
 
+# PySpark sets up its callbacks on the first ``foreachBatch``, which two threads must not share.
+_REGISTERING = threading.Lock()
+
 
 @dataclass
 class Update:
@@ -62,7 +66,8 @@ def into_store(
         plan(batch, update)
         store.commit(update.replaced, update.appended, batch=number)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
+    with _REGISTERING:
+        writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     return writer.option("checkpointLocation", f"{path}/progress")
 
 

@@ -6,6 +6,11 @@ import pytest
 
 from edgeloom import build_session
 from tests import odd_tables
+from tests.side_by_side import SideBySide
+
+
+def pytest_configure(config):
+    config.pluginmanager.register(SideBySide())
 
 
 @pytest.fixture(scope="session")
@@ -28,20 +33,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data(spark, tmp_path_factory):
+    """Data folders by name."""
+    return {
+        "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
+        "medium": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "odd": odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.ROWS),
+        "empty": odd_tables.write(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
-@pytest.fixture(scope="session")
-def odd_data(spark, tmp_path_factory):
-    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.ROWS)
+@pytest.fixture
+def configure(spark):
+    """A function that changes SQL settings until the end of the test."""
+    earlier = {}
 
+    def apply(settings):
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
 
-@pytest.fixture(scope="session")
-def empty_data(spark, tmp_path_factory):
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+    yield apply
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

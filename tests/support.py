@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
@@ -68,19 +67,6 @@ def by_id(frame, *columns):
     return result
 
 
-@contextmanager
-def sql_settings(spark, settings):
-    """Apply SQL settings inside a ``with`` block."""
-    earlier = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over a data folder; return its column names and types, and its rows."""
     with duckdb.connect() as connection:

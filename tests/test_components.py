@@ -26,9 +26,9 @@ def test_strong_components_of_a_chain_of_rings(spark):
     assert by_id(found, "component", "size") == brute_force.strong_components(range(100), pairs)
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
-def test_strong_components_and_traps_of_the_articles(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_strong_components_and_traps_of_the_articles(spark, data, tables):
+    data_dir = data[tables]
     vertices, pairs = sql_graph(inputs_sql.ARTICLE_GRAPH, data_dir)
     component = brute_force.strong_components(vertices, pairs)
     leaking = {component[src] for src, dst in pairs if component[src] != component[dst]}
@@ -44,9 +44,9 @@ def test_cores_around_a_hub_with_a_long_tail(spark):
     assert by_id(found, "degree", "core") == brute_force.core_numbers(range(1300), pairs)
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
-def test_cores_of_the_friendships(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_cores_of_the_friendships(spark, data, tables):
+    data_dir = data[tables]
     friendships = sql_graph(inputs_sql.SOCIAL_GRAPH, data_dir, "relationship = 'friend'")
     found = by_id(social.friend_core_numbers(spark, data_dir), "friends", "core")
     assert found == brute_force.core_numbers(*friendships)

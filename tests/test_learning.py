@@ -25,16 +25,16 @@ def chance_of_outscoring(higher, lower):
     return wins / (len(higher) * len(lower))
 
 
-def test_predicted_ages_beat_the_median(spark, medium_data):
-    known = models.age_prediction(spark, medium_data).dropna(subset="known_age").collect()
+def test_predicted_ages_beat_the_median(spark, data):
+    known = models.age_prediction(spark, data["medium"]).dropna(subset="known_age").collect()
     median = statistics.median(row.known_age for row in known)
     error = statistics.mean(abs(row.known_age - row.predicted_age) for row in known)
     assert error <= 0.75 * statistics.mean(abs(row.known_age - median) for row in known)
 
 
-def test_a_persons_own_age_does_not_reach_their_prediction(spark, small_data):
-    graph = inputs.social_graph(spark, small_data)
-    _, pairs = sql_graph(inputs_sql.SOCIAL_GRAPH, small_data, "relationship = 'friend'")
+def test_a_persons_own_age_does_not_reach_their_prediction(spark, data):
+    graph = inputs.social_graph(spark, data["small"])
+    _, pairs = sql_graph(inputs_sql.SOCIAL_GRAPH, data["small"], "relationship = 'friend'")
     person = Counter(src for src, _ in pairs).most_common(1)[0][0]
 
     def predictions(age):
@@ -47,16 +47,16 @@ def test_a_persons_own_age_does_not_reach_their_prediction(spark, small_data):
     assert young != pytest.approx(old)
 
 
-def test_friendships_outscore_follows(spark, medium_data):
-    rows = models.relationship_prediction(spark, medium_data).collect()
+def test_friendships_outscore_follows(spark, data):
+    rows = models.relationship_prediction(spark, data["medium"]).collect()
     friends = [row.p_friend for row in rows if row.known == "friend"]
     follows = [row.p_friend for row in rows if row.known == "follow"]
     assert chance_of_outscoring(friends, follows) >= 0.8
 
 
-def test_a_pairs_own_relationship_does_not_reach_its_prediction(spark, small_data):
-    graph = inputs.social_graph(spark, small_data)
-    src, dst = min(sql_graph(inputs_sql.SOCIAL_GRAPH, small_data, "src <> dst")[1])
+def test_a_pairs_own_relationship_does_not_reach_its_prediction(spark, data):
+    graph = inputs.social_graph(spark, data["small"])
+    src, dst = min(sql_graph(inputs_sql.SOCIAL_GRAPH, data["small"], "src <> dst")[1])
     is_pair = (F.col("src") == src) & (F.col("dst") == dst)
 
     def prediction(relationship):
@@ -69,10 +69,10 @@ def test_a_pairs_own_relationship_does_not_reach_its_prediction(spark, small_dat
     assert friend.p_friend == pytest.approx(follow.p_friend)
 
 
-def test_friends_lie_closer_together_than_strangers(spark, medium_data):
-    _, pairs = sql_graph(inputs_sql.SOCIAL_GRAPH, medium_data, "relationship = 'friend'")
+def test_friends_lie_closer_together_than_strangers(spark, data):
+    _, pairs = sql_graph(inputs_sql.SOCIAL_GRAPH, data["medium"], "relationship = 'friend'")
     friends = brute_force.neighbours(pairs)
-    vectors = by_id(models.vertex_embeddings(spark, medium_data), "embedding")
+    vectors = by_id(models.vertex_embeddings(spark, data["medium"]), "embedding")
     generator, persons = random.Random(13), sorted(vectors)
     drawn = (generator.sample(persons, 2) for _ in range(20_000))
     strangers = [(one, other) for one, other in drawn if other not in friends[one]]
@@ -81,8 +81,8 @@ def test_friends_lie_closer_together_than_strangers(spark, medium_data):
     assert chance_of_outscoring(near, far) >= 0.9
 
 
-def test_proposals_find_more_withheld_links_than_popularity_does(spark, medium_data):
-    vertices, pairs = sql_graph(inputs_sql.ARTICLE_GRAPH, medium_data, "src <> dst")
+def test_proposals_find_more_withheld_links_than_popularity_does(spark, data):
+    vertices, pairs = sql_graph(inputs_sql.ARTICLE_GRAPH, data["medium"], "src <> dst")
     links = sorted(set(pairs))
     withheld = set(random.Random(14).sample(links, len(links) // 10))
     kept = set(links) - withheld
@@ -96,33 +96,33 @@ def test_proposals_find_more_withheld_links_than_popularity_does(spark, medium_d
     assert len(proposed & withheld) >= 1.25 * len(by_popularity & withheld)
 
 
-@pytest.mark.parametrize("tables", ["odd_data", "empty_data"])
+@pytest.mark.parametrize("tables", ["odd", "empty"])
 class TestTinyGraphs:
-    @pytest.fixture
-    def data_dir(self, request, tables):
-        return request.getfixturevalue(tables)
-
-    def test_every_person_gets_a_plausible_age(self, spark, data_dir):
+    def test_every_person_gets_a_plausible_age(self, spark, data, tables):
+        data_dir = data[tables]
         ages = by_id(models.age_prediction(spark, data_dir), "known_age", "predicted_age")
         assert sorted(ages) == sorted(sql_graph(inputs_sql.SOCIAL_GRAPH, data_dir)[0])
         for person, (known, predicted) in ages.items():
             assert known == {"a": 30, "alone": 39}.get(person) and 1 <= predicted <= 120
 
-    def test_every_tied_pair_gets_a_probability(self, spark, data_dir):
+    def test_every_tied_pair_gets_a_probability(self, spark, data, tables):
+        data_dir = data[tables]
         rows = models.relationship_prediction(spark, data_dir).collect()
         pairs = set(sql_graph(inputs_sql.SOCIAL_GRAPH, data_dir, "src <> dst")[1])
         assert sorted((row.src, row.dst) for row in rows) == sorted(pairs)
         assert all(0 <= row.p_friend <= 1 for row in rows)
         assert all(row.known is None for row in rows if (row.src, row.dst) == ("a", "b"))
 
-    def test_every_person_with_a_friend_gets_a_unit_vector(self, spark, data_dir):
+    def test_every_person_with_a_friend_gets_a_unit_vector(self, spark, data, tables):
+        data_dir = data[tables]
         vectors = by_id(models.vertex_embeddings(spark, data_dir), "embedding")
         _, pairs = sql_graph(inputs_sql.SOCIAL_GRAPH, data_dir, "relationship = 'friend'")
         assert vectors.keys() == brute_force.neighbours(pairs).keys()
         for vector in vectors.values():
             assert len(vector) == 16 and np.linalg.norm(vector) == pytest.approx(1)
 
-    def test_proposals_are_new_links_in_order_of_score(self, spark, data_dir):
+    def test_proposals_are_new_links_in_order_of_score(self, spark, data, tables):
+        data_dir = data[tables]
         vertices, pairs = sql_graph(inputs_sql.ARTICLE_GRAPH, data_dir)
         rows = models.link_prediction(spark, data_dir).orderBy("id", "position").collect()
         assert {row.id for row in rows} == set(vertices)

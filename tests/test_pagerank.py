@@ -14,7 +14,7 @@ from edgeloom.plans import inputs_sql, ranks
 from edgeloom.sources import schemas
 from tests import brute_force
 from tests.examples import PERSONS, TIES
-from tests.support import bag, by_id, graph_of, sql_graph, sql_settings, table
+from tests.support import bag, by_id, graph_of, sql_graph, table
 
 
 def test_ranks_of_the_social_example(spark):
@@ -55,9 +55,9 @@ def test_converged_ranks_meet_a_tight_tolerance_on_slowly_mixing_rings(spark):
     assert found == pytest.approx(brute_force.pagerank(vertices, pairs, iterations=500), rel=0.002)
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data"])
-def test_converged_article_ranks_are_within_one_percent(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_converged_article_ranks_are_within_one_percent(spark, data, tables):
+    data_dir = data[tables]
     vertices, pairs = sql_graph(inputs_sql.ARTICLE_GRAPH, data_dir)
     found = by_id(ranks.pagerank_converged(spark, data_dir), "pagerank")
     assert found == pytest.approx(brute_force.pagerank(vertices, pairs, iterations=400), rel=0.01)
@@ -70,7 +70,7 @@ def test_noise_in_the_last_digits_does_not_break_a_tie(spark):
 
 
 @pytest.mark.parametrize("max_window_rows", [10_000, 50], ids=["whole", "sliced"])
-def test_consecutive_rows_are_linked_even_in_a_crowded_group(spark, max_window_rows):
+def test_consecutive_rows_are_linked_even_in_a_crowded_group(spark, configure, max_window_rows):
     generator = random.Random(7)
     baskets = (generator.choice([5, generator.randrange(40)]) for _ in range(600))
     rows = [(basket, generator.randrange(6), generator.randrange(9)) for basket in baskets]
@@ -78,5 +78,5 @@ def test_consecutive_rows_are_linked_even_in_a_crowded_group(spark, max_window_r
     steps = itertools.pairwise(sorted(rows))
     expected = Counter((one[2], following[2]) for one, following in steps if one[0] == following[0])
     lines = table(spark, rows + [(5, None, 1), (5, 1, None)], "basket INT, line INT, part INT")
-    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert bag(consecutive_edges(lines, "basket", "line", "part", max_window_rows)) == expected
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert bag(consecutive_edges(lines, "basket", "line", "part", max_window_rows)) == expected

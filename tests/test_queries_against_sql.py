@@ -1,7 +1,5 @@
 """Every query whose result SQL can state returns the same rows and types as that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from edgeloom.plans import (
@@ -97,27 +95,7 @@ QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def comparisons(spark, request):
-    """Start the selected comparisons, several at once, as one tiny query leaves most cores idle."""
-
-    def compare(query, sql, data_dir):
-        assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-    with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
-        started = {}
-        for item in request.session.items:
-            if item.module is request.module:
-                query, sql, tables = map(item.callspec.getparam, ("query", "sql", "tables"))
-                pool = streams if query.__name__.startswith("stream_") else batches
-                data_dir = request.getfixturevalue(tables)
-                started[query, sql, tables] = pool.submit(compare, query, sql, data_dir)
-        yield started
-        for pending in started.values():
-            pending.cancel()
-
-
-@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
 @pytest.mark.parametrize("query, sql", QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_its_sql(comparisons, query, sql, tables):
-    comparisons[query, sql, tables].result()
+def test_query_matches_its_sql(spark, data, query, sql, tables):
+    assert_matches_sql(query(spark, data[tables]), sql, data[tables])

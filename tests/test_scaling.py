@@ -14,7 +14,7 @@ from edgeloom.operators.joins import lookup
 from edgeloom.operators.ranking import top_k_per_group, top_k_vertices
 from edgeloom.operators.shortest_paths import shortest_path_tree
 from tests import brute_force
-from tests.support import bag, by_id, ids, sql_settings, weighted
+from tests.support import bag, by_id, ids, weighted
 
 EDGES, VERTICES = 90_000, 40_000
 
@@ -89,7 +89,7 @@ def test_the_cache_is_released_after_an_error(lopsided):
     assert not adjacency.lists.storageLevel.useMemory
 
 
-def test_lookup_splits_a_crowded_key_between_two_aggregations(spark, lopsided, capsys):
+def test_lookup_splits_a_crowded_key_between_two_aggregations(lopsided, configure, capsys):
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "50",
@@ -99,13 +99,13 @@ def test_lookup_splits_a_crowded_key_between_two_aggregations(spark, lopsided, c
     edges = lopsided.repartition(8, "dst")
     joined = lookup(edges, edges.groupBy("src").count(), "src")
     totals = joined.groupBy("src").agg(F.sum(F.col("dst") / F.col("count")))
-    with sql_settings(spark, small_cluster):
-        totals.collect()
+    configure(small_cluster)
+    totals.collect()
     assert "skew=true" in plan_of(totals, capsys)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_salts_a_key_that_spark_would_not_split(spark, lopsided, monkeypatch, how):
+def test_lookup_salts_a_key_that_spark_cannot_split(spark, lopsided, configure, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1000)
     monkeypatch.setattr(joins, "COUNTED_SHARE", 0.1)
     static_plans = {
@@ -116,8 +116,8 @@ def test_lookup_salts_a_key_that_spark_would_not_split(spark, lopsided, monkeypa
     edges = lopsided.repartition(60, "dst")
     first = 1 if how == "left_anti" else 0
     some = spark.range(first, VERTICES, 2).selectExpr("id AS src", "-id AS value")
-    with sql_settings(spark, static_plans):
-        rows = lookup(edges, some, "src", how).select(F.spark_partition_id(), "*").collect()
+    configure(static_plans)
+    rows = lookup(edges, some, "src", how).select(F.spark_partition_id(), "*").collect()
     assert Counter(row[1:] for row in rows) == bag(edges.join(some, "src", how))
     assert max(Counter(row[0] for row in rows).values()) < EDGES / 10
 

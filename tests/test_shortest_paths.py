@@ -104,9 +104,9 @@ def test_more_sources_than_fit_one_block(spark, either_kind_of_burst):
     }
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
-def test_percentiles_are_costs_of_the_right_rank(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_percentiles_are_costs_of_the_right_rank(spark, data, tables):
+    data_dir = data[tables]
     exact = sql_rows(paths_sql.DISTANCE_TABLE, data_dir)
     rows = paths.approx_distance_quantiles(spark, data_dir).collect()
     assert sorted(row.source for row in rows) == sorted({source for source, *_ in exact})
@@ -127,9 +127,9 @@ def test_betweenness_from_more_sources_than_fit_one_block(spark):
     assert positive == pytest.approx(dict(brute_force.betweenness(edges, sources)))
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
-def test_betweenness_of_the_network(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_betweenness_of_the_network(spark, data, tables):
+    data_dir = data[tables]
     sources = [source for (source,) in sql_rows("FROM net_sources", data_dir)]
     exact = brute_force.betweenness(sql_rows("FROM net_edges", data_dir), sources)
     everyone = [vertex for vertex, *_ in sql_rows(paths_sql.FULL_PATH_TREE, data_dir)]
@@ -137,9 +137,9 @@ def test_betweenness_of_the_network(spark, request, tables):
     assert found == pytest.approx({vertex: exact[vertex] for vertex in everyone})
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
-def test_faulty_components_of_the_network(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_faulty_components_of_the_network(spark, data, tables):
+    data_dir = data[tables]
     expected = brute_force.faulty_components(sql_rows("FROM net_edges", data_dir))
     assert by_id(paths.negative_cycle_check(spark, data_dir), "component") == expected
 

@@ -6,7 +6,7 @@ import pytest
 
 from edgeloom.session import in_session, side_session
 from edgeloom.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder, stage
-from tests.support import bag, ids, sql_settings
+from tests.support import bag, ids
 
 
 def session_without_folder(master):
@@ -36,12 +36,12 @@ def test_a_local_session_is_given_a_folder():
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
-def test_a_side_session_inherits_settings_and_leaves_no_trace(spark):
-    with sql_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
-        before = spark.conf.getAll
-        side = side_session(spark, {"spark.sql.shuffle.partitions": "3"})
-        moved = in_session(ids(spark, 1), side)
-        assert spark.conf.getAll == before
+def test_a_side_session_inherits_settings_and_leaves_no_trace(spark, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
+    before = spark.conf.getAll
+    side = side_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    moved = in_session(ids(spark, 1), side)
+    assert spark.conf.getAll == before
     assert side.conf.get("spark.sql.session.timeZone") == "Asia/Kolkata"
     assert moved.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
     assert bag(moved) == {(1,): 1}

@@ -112,7 +112,7 @@ class BenchmarkIndex:
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[BenchmarkIndex]:
     """Index the items block by block; there is always a first block."""
     items, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), text_bytes()).distinct()
+    rows = benchmark.select(F.col("item_id").cast("string"), text_bytes())
     for item_id, text in rows.toLocalIterator():
         if size >= block_bytes:
             yield BenchmarkIndex(items, window)

@@ -18,14 +18,18 @@ def hash_rows(*columns: np.ndarray) -> np.ndarray:
     state = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
         state += column.astype(np.int64, copy=False).view(np.uint64)
-        state ^= state >> 30
         state *= _MIX_FIRST
-        state ^= state >> 27
-        state *= _MIX_SECOND
+        state ^= state >> 32
+    state *= _MIX_SECOND
     state ^= state >> 31
     return state.view(np.int64)
 
 
+def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
+    """Spread 64-bit hashes evenly from 0 to below ``buckets``, without a division."""
+    return (hashes.view(np.uint64) >> 33).view(np.int64) * buckets >> 31
+
+
 def bounds_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each of some consecutive segments starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -83,6 +87,25 @@ def group_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, bounds
 
 
+def first_equal_rows(*columns: np.ndarray) -> np.ndarray:
+    """For each row, the number of the first row that equals it.
+
+    A hash table finds most; the rows whose slot went to a different one try again in the next.
+    """
+    rows, hashes = np.arange(len(columns[0])), hash_rows(*columns)
+    firsts = rows.copy()
+    while len(rows):
+        slots = bucket_of(hashes, 2 * len(rows))
+        table = np.full(2 * len(rows), len(rows), np.int32)
+        np.minimum.at(table, slots, np.arange(len(rows), dtype=np.int32))
+        holders = table[slots].astype(np.int64)
+        firsts[rows] = rows[holders]
+        misses = np.flatnonzero(np.any([column[holders] != column for column in columns], axis=0))
+        rows, hashes = rows[misses], hash_rows(hashes[misses])
+        columns = [column[misses] for column in columns]
+    return firsts
+
+
 def sum_by(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in ascending order, and the sum of each of ``values`` per key."""
     order = np.argsort(keys)

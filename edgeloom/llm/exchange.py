@@ -7,9 +7,10 @@ sends to one shard travel as a single compressed row, a *packet*.
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -18,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.arrays import Columns, in_heaps, run_bounds, stable_order
+from edgeloom.llm.arrays import Columns, bounds_of, in_heaps, stable_order
 from edgeloom.llm.tasks import Batches, map_batches
 
 PACKETS = "shard INT, packet BINARY"
@@ -27,12 +28,18 @@ PACKETS = "shard INT, packet BINARY"
 HEAP_RECORDS = 1 << 20
 FAN_OUT = 1024
 
+# Starting a task costs about as much as one shard, so a task works through several.
+SHARDS_PER_TASK = 8
+
+# In a packet's header: the bytes per value and the number of values of a column.
+_COLUMN_SHAPE = struct.Struct("<BI")
+
 Tables = Iterator[list[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Exchange:
-    """A shuffle of integer records into ``shards`` tasks.
+    """A shuffle of integer records into ``shards``, each of which fits in memory.
 
     With more shards than ``fan_out``, records go to a range of shards first and are dealt again
     from there, so packets stay large however many tasks there are.
@@ -47,6 +54,11 @@ class Exchange:
         least = int(spark.conf.get("spark.sql.shuffle.partitions"))
         return cls(max(least, math.ceil(records / per_shard)))
 
+    def tasks(self, spark: SparkSession) -> int:
+        """The number of tasks that share the shards."""
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(min(self.shards, partitions), math.ceil(self.shards / SHARDS_PER_TASK))
+
     def deal(self, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         """In a task: address each record to its shard. The first column should be about sorted."""
         return _deal(shards, columns, self._spans()[0])
@@ -68,10 +80,11 @@ class Exchange:
         arrived = packets.withColumn("turn", F.lit(len(turns)))
         for part in turns:
             arrived = arrived.unionByName(part)
-        arrived = arrived.repartitionById(self.shards, F.col("shard"))
-        if turns:
-            arrived = arrived.sortWithinPartitions("turn")
-        return map_shards(arrived, work, schema)
+        return map_shards(self._deliver(arrived, "turn"), work, schema)
+
+    def _deliver(self, packets: DataFrame, *order: str) -> DataFrame:
+        placed = packets.repartitionById(self.tasks(packets.sparkSession), F.col("shard"))
+        return placed.sortWithinPartitions("shard", *order)
 
     def _spans(self) -> list[int]:
         """The number of shards that a packet stands for, in each leg of its way."""
@@ -89,8 +102,7 @@ class Exchange:
 
         lowest = F.col("shard") * span
         relay = lowest + F.spark_partition_id() % F.least(F.lit(span), self.shards - lowest)
-        routed = packets.withColumn("shard", relay).repartitionById(self.shards, F.col("shard"))
-        return map_shards(routed, deal_again, PACKETS)
+        return map_shards(self._deliver(packets.withColumn("shard", relay)), deal_again, PACKETS)
 
 
 def map_shards(
@@ -99,33 +111,38 @@ def map_shards(
     """Run ``work(shard, tables)`` on packets where they are."""
 
     def run(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
-        for shard, own in groupby(rows, itemgetter(0)):
-            yield from work(shard, (unpack(packet.as_py()) for _, packet in own))
+        for shard, own in groupby(unpacked(batches), itemgetter(0)):
+            yield from work(shard, map(itemgetter(1), own))
 
     return map_batches(packets.select("shard", "packet"), run, schema)
 
 
+def unpacked(batches: Batches) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The shard and the columns of each packet."""
+    for batch in batches:
+        for shard, packet in zip(batch["shard"].to_pylist(), batch["packet"]):
+            yield shard, unpack(packet.as_py())
+
+
 def stored(shard: int, *columns: np.ndarray) -> pa.RecordBatch:
     """One packet that holds a whole table of ``shard``."""
     return _packets([shard], [pack(*columns)])
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns. The first is stored as differences."""
-    return _compress(columns, np.array([0, len(columns[0])]))[0]
+    """Compress integer columns, which may differ in length. The first is stored as differences."""
+    planes = [_planes(np.diff(columns[0], prepend=0)), *map(_planes, columns[1:])]
+    return _compress(planes, zstandard.ZstdCompressor(1))
 
 
 def unpack(packet: bytes) -> list[np.ndarray]:
     """The columns in a packet, as 64-bit integers."""
-    widths = packet[1 : 1 + packet[0]]
-    content = zstandard.decompress(packet[1 + len(widths) :])
-    planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), -1))
-    columns = []
-    for width in widths:
-        digits = np.zeros((len(content) // sum(widths), 8), np.uint8)
+    end = 1 + packet[0] * _COLUMN_SHAPE.size
+    content, columns = np.frombuffer(zstandard.decompress(packet[end:]), np.uint8), []
+    for width, length in _COLUMN_SHAPE.iter_unpack(packet[1:end]):
+        digits = np.zeros((length, 8), np.uint8)
         for place in range(width):
-            digits[:, place] = next(planes)
+            digits[:, place], content = content[:length], content[length:]
         columns.append(digits.view("<i8").ravel())
     np.cumsum(columns[0], out=columns[0])
     return columns
@@ -134,9 +151,17 @@ def unpack(packet: bytes) -> list[np.ndarray]:
 def _deal(shards: np.ndarray, columns: Columns, span: int) -> pa.RecordBatch:
     if span > 1:
         shards, columns = shards // span, [*columns, shards]
-    order = stable_order(shards)
-    bounds = run_bounds(shards[order])
-    return _packets(shards[order[bounds[:-1]]], _compress((c[order] for c in columns), bounds))
+    order, sizes = stable_order(shards), np.bincount(shards)
+    bounds, first = bounds_of(sizes[sizes > 0]), columns[0][order]
+    differences = np.diff(first, prepend=0)
+    differences[bounds[:-1]] = first[bounds[:-1]]
+    planes = [_planes(differences), *(_planes(column[order]) for column in columns[1:])]
+    compressor = zstandard.ZstdCompressor(1)
+    packets = [
+        _compress([column[:, start:end] for column in planes], compressor)
+        for start, end in pairwise(bounds.tolist())
+    ]
+    return _packets(np.flatnonzero(sizes), packets)
 
 
 def _packets(shards: Iterable[int], packets: list[bytes]) -> pa.RecordBatch:
@@ -145,24 +170,17 @@ def _packets(shards: Iterable[int], packets: list[bytes]) -> pa.RecordBatch:
     )
 
 
-def _compress(columns: Iterable[np.ndarray], bounds: np.ndarray) -> list[bytes]:
-    """One packet per segment. Like bytes of a column are stored together and coded on their own."""
-    planes, widths = [], []
-    for column in columns:
-        values = np.ascontiguousarray(column, "<i8")
-        if not widths and len(values):
-            heads = values[bounds[:-1]]
-            values = np.diff(values, prepend=0)
-            values[bounds[:-1]] = heads
-        widths.append(max(1, (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8))
-        digits = values.view(np.uint8).reshape(-1, 8)
-        planes += [np.ascontiguousarray(digits[:, place]) for place in range(widths[-1])]
-
-    header, compressor, packets = bytes([len(widths), *widths]), zstandard.ZstdCompressor(1), []
-    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        stream, parts = compressor.compressobj((end - start) * len(planes)), [header]
-        for plane in planes:
-            parts.append(stream.compress(plane[start:end]))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        packets.append(b"".join([*parts, stream.flush()]))
-    return packets
+def _planes(column: np.ndarray) -> np.ndarray:
+    """A row of the lowest bytes of all values, a row of the next, and so on as far as needed."""
+    values = np.ascontiguousarray(column, "<i8")
+    width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T[:width])
+
+
+def _compress(columns: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
+    """Each row of like bytes is a block of its own, and so gets its own code."""
+    stream = compressor.compressobj(sum(planes.size for planes in columns))
+    parts = [bytes([len(columns)]), *(_COLUMN_SHAPE.pack(*planes.shape) for planes in columns)]
+    for plane in chain.from_iterable(columns):
+        parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])

@@ -1,9 +1,9 @@
 """Ranking the suffixes of many passages by their first bytes, with distributed prefix doubling.
 
-The first eight bytes of a suffix are its first rank. Each round pairs a position's rank with the
+The first eight bytes of a suffix are its first rank. Each step pairs a position's rank with the
 rank at a growing offset, sorts the pairs across the cluster, and gives equal pairs one new rank:
 the least position that has the pair. A suffix whose rank is unique leaves the work for good, and
-the last round ends exactly at the length that matters.
+the last step ends exactly at the length that matters.
 
 Passages lie in blocks, with similar ones together. A block sends each different pair once, so a
 string that a third of all documents share costs one record per block.
@@ -11,8 +11,8 @@ string that a third of all documents share costs one record per block.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,154 +22,187 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.arrays import (
     bounds_of,
+    bucket_of,
     bytes_of,
     concatenate,
+    first_equal_rows,
     group_rows,
     hash_rows,
     in_heaps,
     merge_spans,
-    owners_of,
-    ranges,
     run_bounds,
 )
-from edgeloom.llm.exchange import HEAP_RECORDS, PACKETS, Exchange, Tables, map_shards, stored
+from edgeloom.llm.exchange import HEAP_RECORDS, PACKETS, Exchange, Tables, stored, unpacked
 from edgeloom.llm.scratch import Scratch
-from edgeloom.llm.shared_passages import doubling_offsets, leading_bytes
+from edgeloom.llm.shared_passages import leading_bytes
 from edgeloom.llm.tasks import Batches, all_slices, map_batches
 
+BLOCK_BYTES = 1 << 19
+
 # A position is the number of a block, followed by this many bits for the place in it.
 _PLACE_BITS = 24
+_FIRST_DEPTH = 8
 
 SPANS = "text_id LONG, start LONG, end LONG"
 
 
 def repeated_spans(
-    passages: DataFrame, length: int, scratch: Scratch, block_bytes: int = HEAP_RECORDS
+    passages: DataFrame, length: int, scratch: Scratch, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``SPANS`` that cover each window of ``length`` bytes which a smaller ``doc_id`` has too.
 
     The spans of one passage are apart; those of neighbouring passages may overlap.
     """
-    spark, depth = passages.sparkSession, min(8, length)
-    total = passages.agg(F.sum(F.length("content"))).first()[0] or 0
-    sorting = Exchange.sized(spark, total)
-    blocks = scratch.table(_pack_blocks(passages, sorting.shards, depth, block_bytes))
-    returning = Exchange(1 + (blocks.agg(F.max("shard")).first()[0] or 0))
-    *offsets, last = list(doubling_offsets(depth, length)) or [0]
-    for offset in offsets:
-        blocks = scratch.table(_Round(depth, offset, length, sorting, returning).run(blocks))
-        depth += offset
-    return _Round(depth, last, length, sorting, returning).run(blocks)
+    spark = passages.sparkSession
+    sorting = Exchange.sized(spark, passages.agg(F.sum(F.length("content"))).first()[0] or 0)
+    step = _Step(min(_FIRST_DEPTH, length), length, sorting, sorting)
+    blocks = scratch.table(step.first_blocks(passages, sorting.tasks(spark), block_bytes))
+    step = replace(step, returning=Exchange(1 + (blocks.agg(F.max("shard")).first()[0] or 0)))
+    while not step.is_last:
+        blocks, step = scratch.table(step.run(blocks)), step.following
+    return step.run(blocks)
 
 
-@dataclass(frozen=True)
-class _Round:
-    """Takes ranks of ``depth`` bytes to ranks of ``depth + offset``.
+class _Block(NamedTuple):
+    """Passages, each followed by a byte that belongs to none, and two run-length coded columns.
 
-    A block is a table with a row per byte: its offset in its text, the text's id, the ``doc_id``,
-    whether a suffix that is not yet unique starts there, and a value. The value is the byte itself
-    before the first round, and afterwards how far the rank lies before the position.
+    ``values`` are at first the bytes, and then how far a position's rank lies before it. ``twins``
+    say how far before it in the block its pair comes first, and are -1 for a finished suffix.
     """
 
+    sizes: np.ndarray
+    text_ids: np.ndarray
+    doc_ids: np.ndarray
+    starts: np.ndarray
+    values: np.ndarray
+    twins: np.ndarray
+
+    @classmethod
+    def of(cls, columns: list[np.ndarray]) -> _Block:
+        *layout, values, value_runs, twins, twin_runs = columns
+        if len(value_runs):
+            values = np.repeat(values, value_runs)
+        return cls(*layout, values, np.repeat(twins - 1, twin_runs))
+
+    def packet(self, number: int) -> pa.RecordBatch:
+        is_text = self.values.dtype == np.uint8
+        values = (self.values, self.sizes[:0]) if is_text else _as_runs(self.values)
+        return stored(number, *self[:4], *values, *_as_runs(self.twins + 1))
+
+
+@dataclass(frozen=True)
+class _Step:
+    """Takes ranks of ``depth`` bytes to ranks of twice as many, but no more than ``length``."""
+
     depth: int
-    offset: int
     length: int
     sorting: Exchange
     returning: Exchange
 
-    @cached_property
+    @property
+    def offset(self) -> int:
+        return min(self.depth, self.length - self.depth)
+
+    @property
     def is_last(self) -> bool:
-        """The last round asks for the least ``doc_id`` with a pair, and not the least position."""
+        """The last step asks for the least ``doc_id`` with a pair, and not the least position."""
         return self.depth + self.offset == self.length
 
+    @property
+    def following(self) -> _Step:
+        return replace(self, depth=self.depth + self.offset)
+
+    def first_blocks(self, passages: DataFrame, tasks: int, block_bytes: int) -> DataFrame:
+        """Sort passages by their likeness and pack them."""
+
+        def pack(batches: Batches) -> Batches:
+            for serial, (content, *columns) in enumerate(all_slices(batches, block_bytes)):
+                data, bounds = bytes_of(content)
+                sizes = np.diff(bounds)
+                alive = np.arange(len(data)) + self.depth < np.repeat(bounds[1:], sizes)
+                twins = self._twins(leading_bytes(data, self.depth).view(np.int64), alive)
+                block = _Block(sizes, *(column.to_numpy() for column in columns), data, twins)
+                yield block.packet(serial * tasks + TaskContext.get().partitionId())
+
+        order = ["likeness", "text_id", "start"]
+        ordered = passages.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        apart = ordered.select(F.concat("content", F.lit(b"\0")), "text_id", "doc_id", "start")
+        return map_batches(apart, pack, PACKETS)
+
     def run(self, blocks: DataFrame) -> DataFrame:
-        """The blocks for the next round or, from the last, the repeated spans."""
-        pairs = map_shards(blocks, self._send, PACKETS)
+        """The blocks for the following step or, from the last, the repeated spans."""
+        pairs = map_batches(blocks, self._send, PACKETS)
         answers = self.sorting.gather(pairs, self._rerank, PACKETS)
         schema = SPANS if self.is_last else PACKETS
         return self.returning.gather(answers, self._receive, schema, [blocks])
 
-    def _pairs(self, number: int, block: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """The places that are still in the work, their two ranks, and what they would be named."""
-        offsets, text_ids, doc_ids, alive, values = block
-        origin = number << _PLACE_BITS
-        if self.depth <= 8:
-            ranks = leading_bytes(values.astype(np.uint8), self.depth).view(np.int64)
+    def _twins(self, ranks: np.ndarray, alive: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(alive[: len(alive) - self.offset] & alive[self.offset :])
+        twins = np.full(len(alive), -1, np.int32)
+        firsts = first_equal_rows(ranks[places], ranks[places + self.offset])
+        twins[places] = places - places[firsts]
+        return twins
+
+    def _pairs(self, number: int, block: _Block) -> list[np.ndarray]:
+        """The position and both ranks of each different pair of a block."""
+        heads, origin = np.flatnonzero(block.twins == 0), number << _PLACE_BITS
+        both = heads, heads + self.offset
+        if self.depth <= _FIRST_DEPTH:
+            leading = leading_bytes(block.values.astype(np.uint8), self.depth).view(np.int64)
+            columns = [origin + heads, *(leading[places] for places in both)]
         else:
-            ranks = origin + np.arange(len(values)) - values
-        here, there = slice(0, len(values) - self.offset), slice(self.offset, None)
-        stretches = _stretches(offsets, text_ids)
-        places = np.flatnonzero(alive[here] & alive[there] & (stretches[here] == stretches[there]))
-        names = doc_ids[places] if self.is_last else origin + places
-        return places, ranks[places], ranks[places + self.offset], names
-
-    def _send(self, number: int, tables: Tables) -> Batches:
-        places, left, right, names = self._pairs(number, next(tables))
-        order, bounds = group_rows(left, right)
-        heads = order[bounds[:-1]]
-        names[heads] = np.minimum.reduceat(names[order], bounds[:-1])
-        heads.sort()
-        left, right = left[heads], right[heads]
-        columns = [(number << _PLACE_BITS) + places[heads], left, right]
-        columns += [names[heads]] if self.is_last else []
-        yield self.sorting.deal(hash_rows(right, left) % self.sorting.shards, *columns)
+            columns = [origin + heads, *(origin + places - block.values[places] for places in both)]
+        return [*columns, _least_doc_ids(block)[heads]] if self.is_last else columns
+
+    def _send(self, batches: Batches) -> Batches:
+        pairs = (self._pairs(number, _Block.of(block)) for number, block in unpacked(batches))
+        for positions, left, right, *doc_ids in in_heaps(pairs, HEAP_RECORDS // 2):
+            shards = bucket_of(hash_rows(right, left), self.sorting.shards)
+            yield self.sorting.deal(shards, positions, left, right, *doc_ids)
 
     def _rerank(self, _: int, tables: Tables) -> Batches:
         """Tell every block whose pair another block has too the least name of that pair."""
         positions, left, right, *doc_ids = concatenate(tables)
-        names = doc_ids[0] if self.is_last else positions
         order, bounds = group_rows(left, right)
         sizes = np.diff(bounds)
-        least, shared = np.empty_like(names), np.empty(len(names), bool)
-        least[order] = np.repeat(np.minimum.reduceat(names[order], bounds[:-1]), sizes)
-        shared[order] = np.repeat(sizes > 1, sizes)
-        positions = positions[shared]
-        yield self.returning.deal(positions >> _PLACE_BITS, positions, least[shared])
+        tied, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        names = (doc_ids[0] if self.is_last else positions).copy()
+        names[tied] = np.repeat(np.minimum.reduceat(names[tied], bounds_of(sizes)[:-1]), sizes)
+        tied.sort()
+        yield self.returning.deal(positions[tied] >> _PLACE_BITS, positions[tied], names[tied])
 
     def _receive(self, number: int, tables: Tables) -> Batches:
-        block, origin = next(tables), number << _PLACE_BITS
-        offsets, text_ids, doc_ids = block[:3]
-        places, left, right, names = self._pairs(number, block)
-        least, answered = np.zeros(len(offsets), np.int64), np.zeros(len(offsets), bool)
-        least[places] = names
-        for positions, lesser in tables:
-            least[positions - origin], answered[positions - origin] = lesser, True
-
-        order, bounds = group_rows(left, right)
-        members, sizes = places[order], np.diff(bounds)
-        least[members] = np.repeat(np.minimum.reduceat(least[members], bounds[:-1]), sizes)
+        block, origin = _Block.of(next(tables)), number << _PLACE_BITS
+        places = np.arange(len(block.twins))
+        heads = places - np.maximum(block.twins, 0)
+        names = _least_doc_ids(block) if self.is_last else origin + places
+        tied = np.zeros(len(places), bool)
+        for positions, least in in_heaps(tables, HEAP_RECORDS):
+            names[positions - origin], tied[positions - origin] = least, True
+        names = names[heads]
         if self.is_last:
-            found = places[least[places] < names]
-            stretches = _stretches(offsets, text_ids)[found]
-            _, first, end = merge_spans(stretches, found, found + self.length)
-            spans = [text_ids[first], offsets[first], offsets[first] + end - first]
-            yield pa.record_batch(spans, ["text_id", "start", "end"])
+            yield self._spans(block, np.flatnonzero(names < np.repeat(block.doc_ids, block.sizes)))
         else:
-            alive = np.zeros(len(offsets), bool)
-            alive[members] = np.repeat((sizes > 1) | answered[members[bounds[:-1]]], sizes)
-            values = alive * (origin + np.arange(len(offsets)) - least)
-            yield stored(number, offsets, text_ids, doc_ids, alive, values)
-
-
-def _stretches(offsets: np.ndarray, text_ids: np.ndarray) -> np.ndarray:
-    """Number the runs of bytes in a block that follow each other in one text."""
-    return owners_of(run_bounds(text_ids, offsets - np.arange(len(offsets))))
-
-
-def _pack_blocks(passages: DataFrame, partitions: int, depth: int, block_bytes: int) -> DataFrame:
-    def by_byte(batches: Batches) -> Tables:
-        for content, *columns in all_slices(batches, max(1, block_bytes // 8)):
-            data, bounds = bytes_of(content)
-            sizes = np.diff(bounds)
-            text_ids, doc_ids, starts = (column.to_numpy() for column in columns)
-            alive = np.arange(len(data)) + depth <= np.repeat(bounds[1:], sizes)
-            owners = owners_of(bounds)
-            yield [ranges(starts, sizes), text_ids[owners], doc_ids[owners], alive, data]
-
-    def pack(batches: Batches) -> Batches:
-        for serial, block in enumerate(in_heaps(by_byte(batches), block_bytes)):
-            yield stored(serial * partitions + TaskContext.get().partitionId(), *block)
-
-    order = ["likeness", "text_id", "start"]
-    ordered = passages.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    return map_batches(ordered.select("content", "text_id", "doc_id", "start"), pack, PACKETS)
+            tied[heads[block.twins > 0]] = True
+            twins = self.following._twins(names, tied[heads])
+            yield block._replace(values=origin + places - names, twins=twins).packet(number)
+
+    def _spans(self, block: _Block, windows: np.ndarray) -> pa.RecordBatch:
+        bounds, runs = bounds_of(block.sizes), run_bounds(windows - np.arange(len(windows)))
+        first, end = windows[runs[:-1]], windows[runs[1:] - 1] + self.length
+        passages, first, end = merge_spans(np.searchsorted(bounds, first, "right") - 1, first, end)
+        shift = block.starts[passages] - bounds[passages]
+        spans = [block.text_ids[passages], first + shift, end + shift]
+        return pa.record_batch(spans, ["text_id", "start", "end"])
+
+
+def _least_doc_ids(block: _Block) -> np.ndarray:
+    """Each place's ``doc_id``; where a pair comes first, the least of all that have the pair."""
+    doc_ids, later = np.repeat(block.doc_ids, block.sizes), np.flatnonzero(block.twins > 0)
+    np.minimum.at(doc_ids, later - block.twins[later], doc_ids[later])
+    return doc_ids
+
+
+def _as_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bounds = run_bounds(values)
+    return values[bounds[:-1]], np.diff(bounds)

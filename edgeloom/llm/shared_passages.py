@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.arrays import (
     bounds_of,
+    bucket_of,
     bytes_of,
     concatenate,
+    first_equal_rows,
     group_rows,
     hash_rows,
     in_heaps,
@@ -36,7 +38,8 @@ PASSAGES = "text_id LONG, doc_id LONG, start LONG, content BINARY, likeness LONG
 # A longer run of windows is cut into several passages.
 MAX_PASSAGE_WINDOWS = 1 << 14
 
-# An anchor that one task sees this often counts as shared, and need not meet its like in a shard.
+# An anchor that one task sees this often counts as shared. Only its first record goes to the shard
+# of that anchor, as a witness for other tasks; the rest are spread evenly.
 _CROWDED = 4
 _SLICE_BYTES = 1 << 17
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -58,8 +61,11 @@ def shared_passages(texts: DataFrame, length: int, scratch: Scratch) -> DataFram
             for content, ids in all_slices(batches, _SLICE_BYTES)
         )
         for ids, starts, sizes, hashes in in_heaps(slices, HEAP_RECORDS):
-            crowded = _group_sizes(hashes) >= _CROWDED
-            shards = (hashes + crowded * hash_rows(ids, starts)) % exchange.shards
+            firsts = first_equal_rows(hashes)
+            crowded = np.bincount(firsts)[firsts] >= _CROWDED
+            spared = np.flatnonzero(crowded & (firsts < np.arange(len(firsts))))
+            shards = bucket_of(hashes, exchange.shards)
+            shards[spared] = bucket_of(hash_rows(ids[spared], starts[spared]), exchange.shards)
             yield exchange.deal(shards, ids, starts, sizes, hashes & mask, crowded)
 
     def answer(_: int, tables: Tables) -> Batches:
@@ -70,7 +76,8 @@ def shared_passages(texts: DataFrame, length: int, scratch: Scratch) -> DataFram
         shared = crowded > 0
         shared[order[np.repeat(several, np.diff(bounds))]] = True
         ids = ids[shared]
-        yield exchange.deal(hash_rows(ids) % exchange.shards, ids, starts[shared], sizes[shared])
+        shards = bucket_of(hash_rows(ids), exchange.shards)
+        yield exchange.deal(shards, ids, starts[shared], sizes[shared])
 
     def unite(_: int, tables: Tables) -> Batches:
         ids, starts, sizes = concatenate(tables)
@@ -135,13 +142,6 @@ def _anchor_runs(texts: pa.LargeBinaryArray, ids: np.ndarray, length: int) -> li
     return [ids[owners], starts - bounds[owners], sizes, hash_rows(anchors[starts])]
 
 
-def _group_sizes(values: np.ndarray) -> np.ndarray:
-    order, bounds = group_rows(values)
-    sizes = np.empty(len(values), np.int64)
-    sizes[order] = np.repeat(np.diff(bounds), np.diff(bounds))
-    return sizes
-
-
 def _cut_passages(
     texts: pa.LargeBinaryArray, ids: pa.Array, doc_ids: pa.Array, runs: pa.ListArray, length: int
 ) -> pa.RecordBatch:
@@ -159,6 +159,6 @@ def _cut_passages(
         "doc_id": doc_ids.take(owners),
         "start": starts,
         "content": texts_of(content, places).cast(pa.binary()),
-        "likeness": np.minimum.reduceat(own_anchors, bounds_of(windows)[:-1]).view(np.int64),
+        "likeness": hash_rows(np.minimum.reduceat(own_anchors, bounds_of(windows)[:-1])),
     }
     return pa.record_batch(columns)

@@ -18,8 +18,7 @@ from edgeloom.llm.arrays import (
     texts_of,
 )
 from edgeloom.llm.columns import attach, text_bytes, text_digest, unused_name
-from edgeloom.llm.exchange import HEAP_RECORDS
-from edgeloom.llm.prefix_doubling import repeated_spans
+from edgeloom.llm.prefix_doubling import BLOCK_BYTES, repeated_spans
 from edgeloom.llm.scratch import Scratch, settle
 from edgeloom.llm.shared_passages import shared_passages
 from edgeloom.llm.tasks import annotate
@@ -29,7 +28,7 @@ _REMAINS = f"n_bytes LONG, n_removed LONG, removed_spans {_SPAN_LIST}, kept_byte
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, length: int = 50, block_bytes: int = HEAP_RECORDS
+    docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which a document with a smaller
     id has too. Strings are judged on the input, may overlap, and never cross documents.
@@ -37,14 +36,14 @@ def remove_repeated_substrings(
     This adds ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` (from 0, without the
     ``end``) and ``kept_bytes``, which is binary because a cut may fall inside a character. Hashes
     only rule out what is unique; whatever is removed has been compared byte for byte, or is a copy
-    of a whole text by its SHA-256. ``block_bytes`` is the most text that a task ranks at once.
+    of a whole text by its SHA-256. ``block_bytes`` is about the most text that a task ranks at once.
 
     A null text is empty. A document with a null id neither loses bytes nor costs others any. Rows
     with one id, repeated or not, do not count against each other, nor do repeats inside one text.
     An empty table gives an empty result, and columns named like a result are replaced.
     """
-    if not 0 < length <= block_bytes <= 4 * HEAP_RECORDS:
-        raise ValueError(f"expected 0 < length <= block_bytes <= {4 * HEAP_RECORDS}")
+    if not 0 < length <= block_bytes <= 16 * BLOCK_BYTES:
+        raise ValueError(f"expected 0 < length <= block_bytes <= {16 * BLOCK_BYTES}")
     doc_id, found = F.col("doc_id").cast("long"), unused_name(docs)
     with Scratch(docs.sparkSession) as scratch:
         with Scratch(docs.sparkSession) as search:

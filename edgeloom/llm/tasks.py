@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import uuid
@@ -9,10 +10,10 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import SparkContext
@@ -52,6 +53,7 @@ def annotate(
     arrow_type = to_arrow_type(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _settle_in()
         for batch in batches:
             for columns in text_slices(batch.flatten(), slice_bytes):
                 yield compute(*columns).cast(arrow_type)
@@ -65,8 +67,13 @@ def annotate(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
+
+    def run(batches: Batches) -> Batches:
+        _settle_in()
+        return function(batches)
+
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def text_slices(columns: list[pa.Array], size: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
@@ -113,6 +120,12 @@ def published_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     files.move(draft, f"{folder}/{name}")
 
 
+@cache
+def _settle_in() -> None:
+    """A worker collects its garbage after every task; spare it the modules that it has loaded."""
+    gc.freeze()
+
+
 def _add_sources(archive: zipfile.ZipFile, package: Traversable, path: str) -> None:
     for entry in package.iterdir():
         if entry.is_dir():

@@ -5,10 +5,22 @@ import os
 import pytest
 
 from edgeloom import build_session
+from edgeloom.operators import spreading
 from tests import odd_tables
 from tests.side_by_side import SideBySide
 
 
+class DataFolders(dict):
+    """The folders that the tests write, and those below ``TEST_DATA_DIR`` once a test asks."""
+
+    GIVEN = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip(f"set TEST_DATA_DIR to the folder that holds {self.GIVEN[name]}")
+        return os.path.join(os.environ["TEST_DATA_DIR"], self.GIVEN[name])
+
+
 def pytest_configure(config):
     config.pluginmanager.register(SideBySide())
 
@@ -35,12 +47,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data(spark, tmp_path_factory):
     """Data folders by name."""
-    return {
-        "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
-        "medium": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "odd": odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.ROWS),
-        "empty": odd_tables.write(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return DataFolders(
+        odd=odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.ROWS),
+        empty=odd_tables.write(tmp_path_factory.mktemp("empty"), {}),
+    )
+
+
+@pytest.fixture(params=["whole state", "changes only"])
+def either_kind_of_burst(request, monkeypatch):
+    """Run a test as small graphs run, and once more as large, nearly settled ones do."""
+    if request.param == "changes only":
+        monkeypatch.setattr(spreading, "MIN_RESTING_ROWS", 0)
+        monkeypatch.setattr(spreading, "MIN_RESTING_SHARE", 0)
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,12 @@ ROWS_PER_SALT = 2_000_000
 COUNTED_SHARE = 0.001
 MAX_SALTED_KEYS = 100_000
 
+# A table of narrow rows is broadcast if it is counted and has no more than this.
+MAX_BROADCAST_ROWS = 500_000
+
+# In a join of many rows to many, about this many of each side with one key meet in one place.
+ROWS_PER_CELL = 1_000
+
 _KEY_HASH, _SALT = "_key_hash", "_salt"
 
 
@@ -49,6 +56,39 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Count a narrow, materialised ``table``, and have joins broadcast it if it is small.
+
+    The other side of such a join is then only scanned; adaptive execution would shuffle it first.
+    """
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a ``key`` may have many rows on both sides. Each is read twice.
+
+    The rows of a key are laid out as a grid, so that tasks are alike in the rows that they *make*.
+    Adaptive execution could only balance the bytes that they read.
+    """
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias(name))
+
+    sizes = checkpoint(counted(left, "_rows").join(counted(right, "_columns"), key))
+    made = sizes.agg(F.sum(F.col("_rows").cast("double") * F.col("_columns"))).first()[0] or 0
+    least = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil(made / (30 * ROWS_PER_CELL**2)))
+
+    def in_cells(rows: DataFrame, own: str, across: str) -> DataFrame:
+        line = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col(own) / ROWS_PER_CELL))
+        crossing = F.explode(F.sequence(F.lit(0), F.ceil(F.col(across) / ROWS_PER_CELL) - 1))
+        placed = lookup(rows, sizes, key).withColumn(own, line).withColumn(across, crossing)
+        return placed.repartition(tasks, *sizes.columns)
+
+    cells = in_cells(left, "_rows", "_columns"), in_cells(right, "_columns", "_rows")
+    return DataFrame.join(*cells, sizes.columns).drop("_rows", "_columns")
+
+
 def with_end_properties(
     edges: DataFrame, vertices: DataFrame, how: str = "inner", lanes: Sequence[str] = ()
 ) -> DataFrame:

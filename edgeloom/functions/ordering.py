@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,15 @@ def best_first(score: str, tie_breaker: str) -> list[Column]:
     return [F.isnull(score), -F.round(score, SCORE_DECIMALS), F.col(tie_breaker)]
 
 
+def by_field(name: str) -> Callable[[Column, Column], Column]:
+    """An ``array_sort`` comparator on one field of structs, whose others need not be comparable."""
+
+    def compare(one: Column, other: Column) -> Column:
+        return F.when(one[name] < other[name], -1).when(one[name] > other[name], 1).otherwise(0)
+
+    return compare
+
+
 def nulls_last_key(columns: Sequence[str]) -> Column:
     """A struct of ``columns`` that compares them in turn, with null after every value."""
     fields = []

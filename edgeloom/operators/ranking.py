@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.functions.ordering import best_first
+from edgeloom.functions.ordering import best_first, by_field
 
 TOP = 10
 
@@ -15,8 +15,9 @@ TOP = 10
 def top_k_vertices(vertices: DataFrame, score: str, k: int = TOP) -> DataFrame:
     """The ``k`` vertices with the highest ``score``, then smallest id, with their ``position``."""
     leaders = vertices.orderBy(*best_first(score, "id")).limit(k)
-    entry = F.struct(*best_first(score, "id"), F.struct("*").alias("vertex"))
-    board = leaders.agg(F.sort_array(F.collect_list(entry))["vertex"].alias("board"))
+    entry = F.struct(F.struct(*best_first(score, "id")).alias("key"), F.struct("*").alias("vertex"))
+    in_order = F.array_sort(F.collect_list(entry), by_field("key"))
+    board = leaders.agg(in_order["vertex"].alias("board"))
     places = board.select(F.posexplode("board").alias("index", "vertex"))
     return places.select((F.col("index") + 1).cast("long").alias("position"), "vertex.*")
 

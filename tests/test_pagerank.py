@@ -80,3 +80,9 @@ def test_consecutive_rows_are_linked_even_in_a_crowded_group(spark, configure, m
     lines = table(spark, rows + [(5, None, 1), (5, 1, None)], "basket INT, line INT, part INT")
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert bag(consecutive_edges(lines, "basket", "line", "part", max_window_rows)) == expected
+
+
+def test_leaders_may_have_properties_that_cannot_be_compared(spark):
+    vertices = spark.range(5).selectExpr("id", "id % 2 AS score", "map('id', id) AS tags")
+    leaders = top_k_vertices(vertices, "score", 3).select("position", "tags").collect()
+    assert list(map(tuple, leaders)) == [(1, {"id": 1}), (2, {"id": 3}), (3, {"id": 0})]

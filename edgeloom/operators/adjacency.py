@@ -7,9 +7,11 @@ updates. A burst of supersteps runs as one Spark job, with one checkpoint at its
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ MIN_PARTITION_ROWS = 20_000
 USUAL_PARTITION_ROWS = 2_000_000
 MAX_PARTITION_ROWS = 30_000_000
 
+# Those are rows of this size; a wider one counts as several.
+NARROW_ROW_BYTES = 32
+
 # A vertex is a hub if it has more edges than an average partition, within these limits.
 MIN_HUB_DEGREE = 1_000
 MAX_HUB_DEGREE = 100_000
@@ -42,6 +47,10 @@ _LOOP_SETTINGS = {
     # Equal supersteps, even of different loops, share one generated class that is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Sketches and lists merge in a hash table; by default all messages are sorted after 128 keys.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    # Later supersteps of a burst read the shuffles of queries that have already ended.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false",
 }
 
 
@@ -68,16 +77,23 @@ class Adjacency:
     and the work of a task. Use it in a ``with`` block to release the cache.
 
     Partitions are sized for a state of ``state_rows`` rows, which matters if many vertices are on
-    no edge, and for ``lane_count`` messages along each edge.
+    no edge, and for ``lane_count`` messages along each edge, all of about ``row_bytes``.
     """
 
-    def __init__(self, edges: DataFrame, state_rows: int = 0, lane_count: int = 1) -> None:
-        self._spark = edges.sparkSession
+    def __init__(
+        self,
+        edges: DataFrame,
+        state_rows: int = 0,
+        lane_count: int = 1,
+        row_bytes: int = NARROW_ROW_BYTES,
+    ) -> None:
+        self._spark, self._patch = edges.sparkSession, None
         self.edges = checkpoint(edges.dropna(subset=["src", "dst"]))
         degrees = self.edges.groupBy("src").agg(F.count("*").alias("degree"))
         totals = degrees.agg(F.zeroifnull(F.sum("degree")), F.zeroifnull(F.max("degree")))
         self.edge_count, largest = totals.first()
-        self.partitions = partition_count(self._spark, self.edge_count * lane_count + state_rows)
+        narrow_rows = (self.edge_count * lane_count + state_rows) * row_bytes // NARROW_ROW_BYTES
+        self.partitions = partition_count(self._spark, narrow_rows)
         self._loop_session = side_session(
             self._spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}
         )
@@ -112,6 +128,55 @@ class Adjacency:
         Every row comes out at least once with a null ``edge``. Rows that satisfy the SQL
         condition ``sending`` also come out once per edge that leaves their ``id``.
         """
+        rows = self._along_lists(state, sending)
+        if self._patch is None:
+            return rows
+        removed, added = self._patch
+        is_removed = F.expr("id = _patched AND edge.dst = _patched_dst")
+        kept = rows.join(removed, is_removed, "left_anti").select(*state.columns, "edge")
+        further = state.where(sending).join(added, F.expr("id = _patched")).drop("_patched")
+        return kept.unionByName(further)
+
+    def patched(self, removed: DataFrame, added: DataFrame) -> Adjacency:
+        """A view of these lists without the ``(src, dst)`` pairs ``removed``, and then with the
+        edges ``added``. Both are broadcast, so the caller must have counted them.
+        """
+        view, added = copy.copy(self), added.select(self.edges.columns)
+        view.edges = self.edges.join(F.broadcast(removed), ["src", "dst"], "left_anti")
+        view.edges = view.edges.unionByName(added)
+        edge = F.struct(*added.drop("src").columns).alias("edge")
+        view._patch = (
+            F.broadcast(removed.toDF("_patched", "_patched_dst")),
+            F.broadcast(added.select(F.col("src").alias("_patched"), edge)),
+        )
+        return view
+
+    def meet_targets(self, rows: DataFrame, state: DataFrame) -> DataFrame:
+        """Join rows of ``fan_out`` to the other columns of the ``state`` of their ``edge.dst``.
+
+        This shuffles the rows. A vertex that very many edges lead to is copied to several places.
+        """
+        matches = "edge.dst = _target"
+        state = state.withColumnRenamed("id", "_target")
+        if self._crowded_targets is not None:
+            copies = F.coalesce("_copies", F.lit(1))
+            rows = rows.join(self._crowded_targets, F.expr("edge.dst = _crowded"), "left")
+            rows = rows.withColumn("_wanted_copy", F.pmod(F.xxhash64("id", "edge.dst"), copies))
+            state = state.join(self._crowded_targets, F.expr("_target = _crowded"), "left")
+            state = state.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+            matches += " AND _wanted_copy = _copy"
+        return rows.join(state.drop("_crowded", "_copies").hint("shuffle_hash"), F.expr(matches))
+
+    @cached_property
+    def _crowded_targets(self) -> DataFrame | None:
+        """The vertices with more in-edges than a partition has: fewer than there are partitions."""
+        limit = max(math.ceil(self.edge_count / self.partitions), MIN_HUB_DEGREE)
+        crowded = self.edges.groupBy("dst").count().where(F.col("count") > limit)
+        copies = F.ceil(F.col("count") * _SHARDS_PER_HUB_DEGREE / limit)
+        crowded = checkpoint(crowded.select("dst", copies).toDF("_crowded", "_copies"))
+        return None if crowded.isEmpty() else F.broadcast(crowded)
+
+    def _along_lists(self, state: DataFrame, sending: str) -> DataFrame:
         matches = "id = _src"
         if self._hubs is not None:
             shards = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
@@ -143,9 +208,11 @@ class Adjacency:
         """
         return self.in_loop(state).checkpoint(eager=False)
 
-    def save(self, state: DataFrame) -> DataFrame:
+    def save(
+        self, state: DataFrame, cut: Callable[[DataFrame], DataFrame] = checkpoint
+    ) -> DataFrame:
         """Run the supersteps behind ``state`` and checkpoint it, partitioned like the lists."""
-        return in_session(checkpoint(self.in_loop(state)), self._spark)
+        return in_session(cut(self.in_loop(state)), self._spark)
 
     def repeat(
         self, superstep: Callable[[DataFrame], DataFrame], state: DataFrame, times: int

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import itertools
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import Graph
+from edgeloom.functions.dependencies import columns_read, fields_read
+from edgeloom.functions.ordering import by_field
+from edgeloom.graph import Graph, reversed_edges
 from edgeloom.operators.adjacency import Adjacency
-from edgeloom.operators.joins import lookup, triplets
+from edgeloom.operators.joins import triplets, with_end_properties
 from edgeloom.workspace import cut_self_join, stage
 
 
@@ -22,23 +24,38 @@ from edgeloom.workspace import cut_self_join, stage
 class VertexProgram:
     """The rules of one superstep.
 
-    ``send_if`` and ``message`` see a triplet as ``src.*``, ``edge.*`` and ``dst.*``. ``merge``
-    aggregates the ``msg`` and ``src`` columns of one receiver. ``update`` maps vertex columns to
-    their new values, and sees the old ones and the merged ``msg``.
+    ``send_if`` and ``message`` see a triplet as ``src.*``, ``edge.*`` and ``dst.*``. A message goes
+    ``to`` the edge's dst, to its src, or to both, each on its own. The rules therefore also see the
+    ends as ``sender.*`` and ``receiver.*``, and ``along``, which is true for a message to the dst.
+    An edge takes part if its ``active`` end, either end or both ends have just received.
+
+    ``merge`` aggregates the ``msg`` and ``src`` (the sender) columns of one receiver. ``update``
+    maps vertex columns to their new values, and sees the old ones and the merged ``msg``. With an
+    ``initial_message``, it is first applied to every vertex.
     """
 
     send_if: Column
     message: Column
     merge: Column
     update: Mapping[str, Column]
+    initial_message: Column | None = None
+    to: Literal["dst", "src", "both"] = "dst"
+    active: Literal["src", "dst", "either", "both"] = "src"
+
+    def __post_init__(self) -> None:
+        if self.to not in ("dst", "src", "both"):
+            raise ValueError(f"messages go to 'dst', 'src' or 'both', not {self.to!r}")
+        if self.active not in ("src", "dst", "either", "both"):
+            raise ValueError(f"active is 'src', 'dst', 'either' or 'both', not {self.active!r}")
 
 
 class Trace(NamedTuple):
     """The audit tables of a run.
 
     ``updates`` has ``(superstep, id, old_value, msg, new_value)``: every vertex in superstep 0,
-    which changes nothing, and the receivers in each later one. ``sends`` has ``(superstep, src,
-    dst, src_value, dst_value, msg)`` for every message, also those that lose the merge.
+    where only an initial message changes anything, and the receivers in each later one. ``sends``
+    has ``(superstep, src, dst, src_value, dst_value, msg)``, from sender to receiver, for every
+    message, also those that lose the merge.
     """
 
     updates: DataFrame
@@ -47,7 +64,7 @@ class Trace(NamedTuple):
 
 def send_messages(graph: Graph, send_if: Column, message: Column) -> DataFrame:
     """One ``(src, dst, msg)`` row per edge whose triplet satisfies ``send_if``."""
-    return _messages(triplets(graph).where(send_if), message)
+    return _messages(_with_roles(triplets(graph), "dst").where(send_if), message)
 
 
 def aggregate_messages(messages: DataFrame, /, **merges: Column) -> DataFrame:
@@ -63,9 +80,7 @@ def update_vertices(
 
     All rules see the state before the update. The added column ``received`` marks the receivers.
     """
-    unknown = sorted(set(update) - set(vertices.columns))
-    if unknown:
-        raise ValueError(f"cannot update {unknown}: the vertices have {vertices.columns}")
+    _require_known(vertices, update)
     received = F.isnotnull("_received")
     updated = {name: F.when(received, rule).otherwise(F.col(name)) for name, rule in update.items()}
     joined = vertices.join(inboxes.withColumn("_received", F.lit(True)), "id", "left")
@@ -75,9 +90,15 @@ def update_vertices(
 def pregel(graph: Graph, program: VertexProgram, max_supersteps: int | None = None) -> Graph:
     """Run ``program`` until nothing is sent, or return the state after ``max_supersteps``.
 
-    All vertices send in the first superstep; later only those that have just received.
+    All edges take part in the first superstep. Properties that no rule uses stay out of the loop.
+    If the sender is the active end and the rules do not read the receiver, a superstep shuffles
+    only merged messages; otherwise it also shuffles the edges that take part.
     """
-    (state,) = deque(_states(graph, program, max_supersteps), maxlen=1)
+    run = _Run(graph, program)
+    (state,) = deque(run.states(max_supersteps), maxlen=1)
+    resting = run.vertices.drop(*state.drop("id").columns)
+    if resting.columns != ["id"]:
+        state = resting.join(state, "id", "left")
     return Graph(state.select(graph.vertices.columns), graph.edges)
 
 
@@ -85,59 +106,139 @@ def superstep_trace(
     graph: Graph, program: VertexProgram, watch: str, max_supersteps: int | None = None
 ) -> Trace:
     """Run ``program`` like ``pregel``, recording what happens to the vertex column ``watch``."""
-    messages = send_messages(graph, program.send_if, program.message)
+    messages = _messages(_with_roles(triplets(graph), program.to), program.message)
     message_type = aggregate_messages(messages, msg=program.merge).schema["msg"].dataType
     # Each vertex remembers what it held and heard, so the states alone tell the whole story.
     at_first = {"_old": F.col(watch), "_msg": F.lit(None).cast(message_type)}
     remember = {"_old": F.col(watch), "_msg": F.col("msg")}
     recording = replace(program, update={**program.update, **remember})
-    remembering = Graph(graph.vertices.withColumns(at_first), graph.edges)
-
-    updates, sends = [], []
-    for number, state in enumerate(_states(remembering, recording, max_supersteps)):
-        superstep, receivers = F.lit(number).cast("long"), state.where("received")
-        updates.append(receivers.select(superstep, "id", "_old", "_msg", watch))
-        senders = receivers.limit(0) if number == max_supersteps else receivers
-        sending = triplets(Graph(state, graph.edges), senders).where(program.send_if)
-        ends = ("src.id", "dst.id", f"src.{watch}", f"dst.{watch}")
-        sends.append(sending.select(superstep, *ends, program.message))
+    run = _Run(Graph(graph.vertices.withColumns(at_first), graph.edges), recording)
+    receipts = (
+        state.where("received").withColumn("superstep", F.lit(number).cast("long"))
+        for number, state in enumerate(run.states(max_supersteps))
+    )
+    history = reduce(DataFrame.unionByName, receipts)
+    updates = history.select("superstep", "id", "_old", "_msg", watch)
+    sends = _sends(history.drop("received", "_old", "_msg"), graph.edges, program, watch)
     return Trace(
-        _stacked(updates, "superstep", "id", "old_value", "msg", "new_value"),
-        _stacked(sends, "superstep", "src", "dst", "src_value", "dst_value", "msg"),
+        updates.toDF("superstep", "id", "old_value", "msg", "new_value"),
+        sends if max_supersteps is None else sends.where(F.col("superstep") < max_supersteps),
     )
 
 
-def _states(
-    graph: Graph, program: VertexProgram, max_supersteps: int | None
-) -> Iterator[DataFrame]:
-    """Yield the vertices, with ``received``, at the start and after every superstep."""
-    if max_supersteps is not None and max_supersteps < 0:
-        raise ValueError("max_supersteps must not be negative")
-    state = stage(graph.vertices.withColumn("received", F.lit(True)))
-    with Adjacency(graph.edges, state.count()) as adjacency:
-        for superstep in itertools.count():
-            yield state
-            if superstep == max_supersteps or state.where("received").isEmpty():
-                return
-            sending = _active_triplets(adjacency, state).where(program.send_if)
-            inboxes = aggregate_messages(_messages(sending, program.message), msg=program.merge)
-            state = update_vertices(state.drop("received"), inboxes, program.update)
-            state = cut_self_join(state, superstep + 1)
-
-
-def _active_triplets(adjacency: Adjacency, state: DataFrame) -> DataFrame:
-    """The triplets of the edges that leave a receiver. The other edges stay where they are."""
-    vertex = F.struct(*state.drop("received").columns)
-    senders = state.where("received").select("id", vertex.alias("src"))
-    leaving = adjacency.fan_out(senders).where(F.isnotnull("edge"))
-    edge = F.col("edge").withField("src", F.col("id"))
-    leaving = leaving.select("src", edge.alias("edge"), F.col("edge.dst").alias("id"))
-    return lookup(leaving, state.select("id", vertex.alias("dst")), "id")
+class _Run:
+    """A program on a graph, reduced to the columns that its rules use.
 
+    Each edge is listed under its *near* end, the one whose activity makes it take part, and under
+    both ends if either will do. The state of the *far* end is fetched only if that is needed.
+    """
 
-def _messages(sending: DataFrame, message: Column) -> DataFrame:
-    return sending.select("src.id", "dst.id", message).toDF("src", "dst", "msg")
+    def __init__(self, graph: Graph, program: VertexProgram) -> None:
+        _require_known(graph.vertices, program.update)
+        self._program, self.vertices = program, stage(graph.vertices)
+        read = fields_read(
+            {"src": self.vertices, "edge": graph.edges, "dst": self.vertices},
+            lambda rows: _with_roles(rows, program.to).select(program.send_if, program.message),
+        )
+        messages = _messages(_with_roles(triplets(graph), program.to), program.message)
+        inboxes = aggregate_messages(messages, msg=program.merge)
+        updating = columns_read(self.vertices.join(inboxes, "id"), program.update.values())
+        used = {"id", *read["src"], *read["dst"], *updating, *program.update}
+        self._columns = [name for name in self.vertices.columns if name in used]
+
+        self._near = {"either": ("src", "dst"), "dst": ("dst",)}.get(program.active, ("src",))
+        self._needs_far = bool(
+            {program.to, program.active} != {"src", "dst"} or read[program.to] - {"id"}
+        )
+        self._properties = sorted(read["edge"] - {"src", "dst"})
+        edges = graph.edges.select("src", "dst", *self._properties)
+        listed = [edges if end == "src" else reversed_edges(edges) for end in self._near]
+        if len(listed) > 1:
+            listed = [part.withColumn("_own", F.lit(part is edges)) for part in listed]
+        self._edges = reduce(DataFrame.union, listed)
+
+    def states(self, max_supersteps: int | None) -> Iterator[DataFrame]:
+        """Yield the vertices, with ``received``, at the start and after every superstep."""
+        if max_supersteps is not None and max_supersteps < 0:
+            raise ValueError("max_supersteps must not be negative")
+        state, program = self.vertices.select(self._columns), self._program
+        if program.initial_message is not None:
+            state = state.withColumn("msg", program.initial_message).withColumns({**program.update})
+        state = state.select(*self._columns, F.lit(True).alias("received"))
+        with Adjacency(self._edges, self.vertices.count()) as adjacency:
+            for superstep in itertools.count():
+                yield state
+                if superstep == max_supersteps or not state.where("received").count():
+                    return
+                state = self._superstep(adjacency, state)
+                state = adjacency.save(state, lambda rows: cut_self_join(rows, superstep + 1))
+
+    def _superstep(self, adjacency: Adjacency, state: DataFrame) -> DataFrame:
+        program = self._program
+        sending = _with_roles(self._active_triplets(adjacency, state), program.to)
+        messages = _messages(sending.where(program.send_if), program.message)
+        inboxes = aggregate_messages(messages, msg=program.merge)
+        return update_vertices(state.drop("received"), inboxes, program.update)
+
+    def _active_triplets(self, adjacency: Adjacency, state: DataFrame) -> DataFrame:
+        vertex = F.struct(*self._columns)
+        leaving = adjacency.fan_out(state.where("received").select("id", vertex.alias("near")))
+        rows = leaving.where(F.isnotnull("edge")).select("id", "near", "edge")
+        if self._needs_far:
+            rows = adjacency.meet_targets(rows, state.select("id", vertex.alias("far"), "received"))
+        else:
+            rows = rows.withColumn("far", F.col("near").withField("id", F.col("edge.dst")))
+
+        from_src = F.col("edge._own") if len(self._near) > 1 else F.lit(self._near == ("src",))
+        if self._program.active == "both":
+            rows = rows.where("received")
+        elif self._program.active == "either":
+            rows = rows.where(from_src | ~F.col("received"))
+        near, far = F.col("near"), F.col("far")
+        src, dst = F.when(from_src, near).otherwise(far), F.when(from_src, far).otherwise(near)
+        properties = (F.col("edge")[name].alias(name) for name in self._properties)
+        edge = F.struct(F.col("src.id").alias("src"), F.col("dst.id").alias("dst"), *properties)
+        return rows.withColumns({"src": src, "dst": dst}).select("src", edge.alias("edge"), "dst")
+
+
+def _with_roles(rows: DataFrame, to: str) -> DataFrame:
+    """Add ``along``, ``sender`` and ``receiver`` to triplets, once per way that messages go."""
+    along = F.explode(F.lit([True, False])) if to == "both" else F.lit(to == "dst")
+    roles = {"sender": F.expr("if(along, src, dst)"), "receiver": F.expr("if(along, dst, src)")}
+    return rows.withColumn("along", along).withColumns(roles)
 
 
-def _stacked(tables: list[DataFrame], *names: str) -> DataFrame:
-    return reduce(DataFrame.union, (table.toDF(*names) for table in tables))
+def _messages(sending: DataFrame, message: Column) -> DataFrame:
+    return sending.select("sender.id", "receiver.id", message).toDF("src", "dst", "msg")
+
+
+def _sends(history: DataFrame, edges: DataFrame, program: VertexProgram, watch: str) -> DataFrame:
+    """Replay all supersteps in one pass over the edges. A vertex has one entry per receipt."""
+    entry = F.struct("superstep", F.struct(*history.drop("superstep").columns).alias("vertex"))
+    in_order = F.array_sort(F.collect_list(entry), by_field("superstep"))
+    packed = edges.select("src", "dst", F.struct("*").alias("edge"))
+    ends = with_end_properties(packed, history.groupBy("id").agg(in_order.alias("past")))
+    receipts = F.col("src_past.superstep"), F.col("dst_past.superstep")
+    active = {
+        "src": receipts[0],
+        "dst": receipts[1],
+        "either": F.array_union(*receipts),
+        "both": F.array_intersect(*receipts),
+    }[program.active]
+
+    def held_then(end: str) -> Column:
+        so_far = F.filter(f"{end}_past", lambda past: past["superstep"] <= F.col("superstep"))
+        return F.element_at(so_far, -1)["vertex"].alias(end)
+
+    moments = ends.withColumn("superstep", F.explode(active))
+    then = moments.select("superstep", held_then("src"), "edge", held_then("dst"))
+    sending = _with_roles(then, program.to).where(program.send_if)
+    seen = ("sender.id", "receiver.id", f"sender.{watch}", f"receiver.{watch}")
+    sends = sending.select("superstep", *seen, program.message)
+    return sends.toDF("superstep", "src", "dst", "src_value", "dst_value", "msg")
+
+
+def _require_known(vertices: DataFrame, names: Sequence[str] | Mapping[str, Column]) -> None:
+    unknown = sorted(set(names) - set(vertices.columns))
+    if unknown:
+        raise ValueError(f"cannot update {unknown}: the vertices have {vertices.columns}")

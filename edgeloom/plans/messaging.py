@@ -90,7 +90,7 @@ def pregel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def superstep_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit a vertex program: each update in five supersteps of a cheapest-cost search."""
+    """Audit a vertex program: each update of a cheapest-cost search, until nothing is sent."""
     seeds = source_seeds(inputs.main_source(spark, data_dir), "dist")
     vertices = inputs.network_ids(spark, data_dir).join(seeds, "id", "left")
     offer, held = F.col("src.dist") + F.col("edge.weight"), F.col("dst.dist")
@@ -101,7 +101,7 @@ def superstep_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         update={"dist": F.col("msg")},
     )
     network = Graph(vertices, read_table(spark, data_dir, "net_edges"))
-    return messaging.superstep_trace(network, program, "dist", PROGRAM_SUPERSTEPS).updates
+    return messaging.superstep_trace(network, program, "dist").updates
 
 
 def propagate_max(spark: SparkSession, data_dir: str) -> DataFrame:

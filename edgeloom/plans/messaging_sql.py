@@ -73,7 +73,7 @@ COST_UPDATES = f"""
         FROM states LEFT JOIN (
             SELECT dst, min(dist + weight) AS offer
             FROM net_edges JOIN states ON id = src GROUP BY dst) ON dst = id
-        WHERE superstep < 5)
+        WHERE (SELECT bool_or(superstep = 0 OR dist IS DISTINCT FROM old_value) FROM states))
     SELECT superstep, id, old_value, CASE WHEN superstep > 0 THEN dist END AS msg, dist AS new_value
     FROM states WHERE superstep = 0 OR dist IS DISTINCT FROM old_value"""
 

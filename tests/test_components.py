@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.support import by_id, graph_of, sql_graph
 
 
-def test_a_long_chain_is_contracted_instead_of_walked(spark):
+def test_a_long_chain_is_contracted_instead_of_walked(spark, either_kind_of_burst):
     names = [f"v{number:05d}" for number in range(3000)]
     pairs = list(zip(names[1:], names)) + [("x", "y"), ("z", "z")]
     found = connected_components(graph_of(spark, ["alone"], pairs, "STRING"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from edgeloom import Graph
 from edgeloom.operators import messaging, propagation
 from edgeloom.operators.messaging import VertexProgram
+from edgeloom.plans import messaging as queries
+from edgeloom.plans import paths
 from edgeloom.sources import schemas
 from tests import brute_force
 from tests.examples import VALUE_EDGES, VALUES
@@ -98,7 +100,7 @@ def test_values_move_only_downstream(spark, values, edges, expected):
     assert by_id(propagation.propagate_max(graph), "value") == dict(enumerate(expected, start=1))
 
 
-def test_origins_are_the_nearest_holders_of_the_maximum(spark):
+def test_origins_are_the_nearest_holders_of_the_maximum(spark, either_kind_of_burst):
     pairs = brute_force.random_pairs(1, 60, 80)
     values = {vertex: vertex % 4 for vertex in range(60)}
     upstream = brute_force.successors((dst, src) for src, dst in pairs)
@@ -109,3 +111,54 @@ def test_origins_are_the_nearest_holders_of_the_maximum(spark):
         expected[vertex] = (values[origin], origin, distance)
     origins = propagation.max_value_origins(valued(spark, list(values.items()), pairs))
     assert by_id(origins, "value", "origin", "hops") == expected
+
+
+def simulated(values, pairs, to, active, supersteps):
+    """The values and the sends of the program in the test below, worked out edge by edge."""
+    values, received, sends = {vertex: own + 1 for vertex, own in values.items()}, set(values), []
+    for superstep in range(supersteps):
+        inboxes = Counter()
+        for src, dst in (pair for pair in pairs if set(pair) <= values.keys()):
+            ends = [src in received, dst in received]
+            takes_part = {"src": ends[0], "dst": ends[1], "either": any(ends), "both": all(ends)}
+            ways = {"dst": [(src, dst)], "src": [(dst, src)], "both": [(src, dst), (dst, src)]}
+            for sender, receiver in ways[to] if takes_part[active] else []:
+                if values[sender] % 3 == 0:
+                    inboxes[receiver] += src + 1
+                    seen = values[sender], values[receiver]
+                    sends.append((superstep, sender, receiver, *seen, src + 1))
+        received = set(inboxes)
+        values = {vertex: own + inboxes[vertex] for vertex, own in values.items()}
+    return values, Counter(sends)
+
+
+@pytest.mark.parametrize("active", ["src", "dst", "either", "both"])
+@pytest.mark.parametrize("to", ["dst", "src", "both"])
+def test_an_initial_message_and_every_direction(spark, to, active):
+    values, pairs = {vertex: vertex for vertex in range(28)}, brute_force.random_pairs(2, 30, 90)
+    program = VertexProgram(
+        send_if=F.col("sender.value") % 3 == 0,
+        message=F.col("edge.src") + F.col("edge.weight"),
+        merge=F.sum("msg"),
+        update={"value": (F.col("value") + F.col("msg")).cast("int")},
+        initial_message=F.lit(1).cast("long"),
+        to=to,
+        active=active,
+    )
+    graph = valued(spark, list(values.items()), pairs)
+    trace = messaging.superstep_trace(graph, program, "value", 3)
+    final = trace.updates.groupBy("id").agg(F.max_by("new_value", "superstep").alias("value"))
+    assert (by_id(final, "value"), bag(trace.sends)) == simulated(values, pairs, to, active, 3)
+
+
+def test_properties_that_no_rule_uses_come_back_unchanged(spark):
+    graph = valued(spark, VALUES, VALUE_EDGES)
+    tagged = Graph(graph.vertices.withColumn("tags", F.create_map(F.lit("id"), "id")), graph.edges)
+    final = messaging.pregel(tagged, maximum_program()).vertices
+    assert by_id(final, "value", "tags") == {vertex: (9, {"id": vertex}) for vertex, _ in VALUES}
+
+
+def test_the_traced_search_ends_at_the_shortest_distances(spark, data):
+    updates = queries.superstep_trace(spark, data["small"])
+    final = updates.groupBy("id").agg(F.max_by("new_value", "superstep").alias("dist")).dropna()
+    assert by_id(final, "dist") == by_id(paths.shortest_distances(spark, data["small"]), "dist")

@@ -7,12 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from edgeloom.graph import Graph, reversed_edges
 from edgeloom.operators import adjacency as adjacency_module
-from edgeloom.operators import joins
+from edgeloom.operators import joins, messaging
 from edgeloom.operators.adjacency import BURST, Adjacency, receiver, sent
 from edgeloom.operators.joins import lookup
+from edgeloom.operators.messaging import VertexProgram
 from edgeloom.operators.ranking import top_k_per_group, top_k_vertices
 from edgeloom.operators.shortest_paths import shortest_path_tree
+from edgeloom.workspace import checkpoint
 from tests import brute_force
 from tests.support import bag, by_id, ids, weighted
 
@@ -60,6 +63,48 @@ def test_a_hub_costs_one_more_shuffle_of_the_state_and_none_of_the_edges(spark,
     assert plan.count("InMemoryTableScan") == 2 and plan.count("ENSURE_REQUIREMENTS") == 2
 
 
+def superstep_plans(graph, program, monkeypatch, capsys):
+    plans = []
+
+    def explaining(state, _):
+        plans.append(plan_of(state, capsys))
+        return checkpoint(state)
+
+    monkeypatch.setattr(messaging, "cut_self_join", explaining)
+    return messaging.pregel(graph, program, 2).vertices, plans
+
+
+def test_a_program_that_ignores_receivers_shuffles_only_merged_messages(spark, monkeypatch, capsys):
+    ring = spark.range(1000).selectExpr("id AS src", "(id + 1) % 1000 AS dst", "'x' AS unused")
+    vertices = spark.range(1000).selectExpr("id", "id AS value", "'y' AS unused")
+    program = VertexProgram(F.lit(True), F.col("src.value"), F.sum("msg"), {"value": F.col("msg")})
+    _, (_, plan) = superstep_plans(Graph(vertices, ring), program, monkeypatch, capsys)
+    _, shuffled = plan.split("InMemoryRelation")[0].split("Exchange")
+    assert "partial_sum" in shuffled.splitlines()[1] and "unused" not in plan
+
+
+def test_a_crowded_receiver_is_read_from_several_copies(spark, lopsided, monkeypatch, capsys):
+    edges, vertices = reversed_edges(lopsided), spark.range(VERTICES).withColumn("n", F.lit(0))
+    program = VertexProgram(F.col("dst.n") == 0, F.lit(1), F.count("*"), {"n": F.col("msg")})
+    final, plans = superstep_plans(Graph(vertices, edges), program, monkeypatch, capsys)
+    assert "_wanted_copy" in plans[0]
+    assert bag(final.where("n > 0")) == bag(edges.groupBy("dst").count())
+
+
+def test_wide_messages_get_more_partitions(lopsided, monkeypatch):
+    monkeypatch.setattr(adjacency_module, "MAX_PARTITION_ROWS", EDGES)
+    with Adjacency(lopsided, row_bytes=2048) as adjacency:
+        assert adjacency.partitions == 2048 // adjacency_module.NARROW_ROW_BYTES
+
+
+def test_a_join_of_many_to_many_spreads_the_rows_that_it_makes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_CELL", 20)
+    left, right = (spark.range(300).selectExpr("id div 250 AS key", f"id AS {own}") for own in "ab")
+    rows = joins.join_many(left, right, "key").select(F.spark_partition_id(), "*").collect()
+    assert Counter(row[1:] for row in rows) == bag(left.join(right, "key"))
+    assert max(Counter(row[0] for row in rows).values()) < len(rows) / 4
+
+
 def test_a_burst_writes_one_checkpoint(spark, lopsided):
     state = spark.range(VERTICES).withColumn("senders", F.lit(0))
     with Adjacency(lopsided) as adjacency:

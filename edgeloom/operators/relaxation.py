@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.errors import NegativeCycleError
+from edgeloom.graph import reversed_edges
 from edgeloom.operators.adjacency import Adjacency
 from edgeloom.operators.joins import with_end_properties
 from edgeloom.operators.spreading import (
@@ -60,6 +61,18 @@ def cheapest_edges(edges: DataFrame) -> DataFrame:
     return usable.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
 
 
+def cheapest_both_ways(edges: DataFrame) -> DataFrame:
+    """Per ordered pair, the least weight from ``src`` (``outward``) and to it (``homeward``)."""
+    usable = edges.select("src", "dst", "weight").dropna()
+    outward = usable.withColumnRenamed("weight", "outward")
+    homeward = reversed_edges(usable).withColumnRenamed("weight", "homeward")
+    return (
+        outward.unionByName(homeward, allowMissingColumns=True)
+        .groupBy("src", "dst")
+        .agg(F.min("outward").alias("outward"), F.min("homeward").alias("homeward"))
+    )
+
+
 def cost_rule(costs: Sequence[Cost], lanes: Sequence[str] = ()) -> Rule:
     """The rule under which each of ``costs`` falls to the least total weight."""
     offers = {cost.label: cost.amount() + F.col("edge")[cost.weight] for cost in costs}

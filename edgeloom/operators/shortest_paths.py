@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import reversed_edges
+from edgeloom.functions.report import PATH_SEPARATOR
 from edgeloom.operators.joins import attach_labels, lookup
 from edgeloom.operators.relaxation import (
     Cost,
     Settled,
+    cheapest_both_ways,
     cheapest_edges,
     cost_rule,
     settle_costs,
@@ -60,10 +61,15 @@ def shortest_path_tree(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return checkpoint(tree_of(settled))
 
 
-def with_labelled_paths(tree: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to a path tree each vertex's ``label`` and its ``path`` of labels, source first."""
+def with_labelled_paths(
+    tree: DataFrame, labels: DataFrame, separator: str | None = PATH_SEPARATOR
+) -> DataFrame:
+    """Add to a path tree each vertex's ``label`` and its ``path`` of labels, source first.
+
+    Without a ``separator`` the path is a list.
+    """
     labelled = attach_labels(tree, labels)
-    paths = reconstruct_paths(labelled.withColumnRenamed("pred", "parent"))
+    paths = reconstruct_paths(labelled.withColumnRenamed("pred", "parent"), separator, "impossible")
     return labelled.join(paths.select("id", "path"), "id")
 
 
@@ -89,16 +95,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def round_trip_costs(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, dist_out, dist_back, round_trip)``; both directions share one run."""
-    usable = edges.select("src", "dst", "weight").dropna()
-    outward = usable.withColumnRenamed("weight", "outward")
-    homeward = reversed_edges(usable).withColumnRenamed("weight", "homeward")
-    both = (
-        outward.unionByName(homeward, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(F.min("outward").alias("outward"), F.min("homeward").alias("homeward"))
-    )
     costs = [Cost("dist_out", "outward"), Cost("dist_back", "homeward")]
-    settled = settle_costs(both, source_seeds(sources, "dist_out", "dist_back"), costs)
+    seeds = source_seeds(sources, "dist_out", "dist_back")
+    settled = settle_costs(cheapest_both_ways(edges), seeds, costs)
     both_ways = (F.col("dist_out") + F.col("dist_back")).alias("round_trip")
     return settled.state.select("id", "dist_out", "dist_back", both_ways)
 

@@ -7,7 +7,7 @@ about ``log2(d)`` self-joins. The pointers crowd on the roots as they go, which
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from typing import Literal
 
@@ -16,37 +16,58 @@ from pyspark.sql import functions as F
 
 from edgeloom.errors import CycleError
 from edgeloom.functions.report import PATH_SEPARATOR
-from edgeloom.operators.joins import lookup
-from edgeloom.workspace import cut_self_join
+from edgeloom.operators.joins import MAX_BROADCAST_ROWS, lookup
+from edgeloom.workspace import checkpoint, cut_self_join
 
 
 def reconstruct_paths(
-    forest: DataFrame, separator: str = PATH_SEPARATOR, on_cycle: Literal["fail", "null"] = "fail"
+    forest: DataFrame,
+    separator: str | None = PATH_SEPARATOR,
+    on_cycle: Literal["fail", "null", "impossible"] = "fail",
 ) -> DataFrame:
     """Expand ``(id, parent, label)`` rows into ``(id, root, hops, path)``.
 
-    A root has a null parent. ``path`` joins the labels from the root to the vertex. All three
-    results are null if the chain meets a parent that has no row. If it meets a cycle,
-    ``on_cycle`` chooses between a ``CycleError`` and nulls.
+    A root has a null parent. ``path`` joins the labels from the root to the vertex, or lists them
+    if there is no ``separator``. All three results are null if the chain meets a parent that has
+    no row. If it meets a cycle, ``on_cycle`` chooses between a ``CycleError`` and nulls.
+
+    Cycles are found first, on the pointers alone, since a path around one would double in every
+    pass. A caller who knows them to be 'impossible' saves that search.
     """
-    if on_cycle not in ("fail", "null"):
-        raise ValueError(f"on_cycle must be 'fail' or 'null', not {on_cycle!r}")
+    if on_cycle not in ("fail", "null", "impossible"):
+        raise ValueError(f"on_cycle must be 'fail', 'null' or 'impossible', not {on_cycle!r}")
+    circling = forest.select("id").limit(0)
+    if on_cycle != "impossible":
+        forest = checkpoint(forest.select("id", "parent", "label"))
+        circling = circling_vertices(forest)
+        if on_cycle == "fail":
+            _refuse_cycles(circling)
+        forest = forest.join(circling, "id", "left_anti")
+
     segments = forest.select(
         "id",
         "parent",
         F.col("id").alias("root"),
         F.lit(0).cast("long").alias("hops"),
-        F.col("label").alias("path"),
+        (F.array("label") if separator is None else F.col("label")).alias("path"),
     )
+    between = [] if separator is None else [F.lit(separator)]
     extended = {
         "root": F.col("above.root"),
         "hops": F.col("above.hops") + F.col("hops") + 1,
-        "path": F.concat("above.path", F.lit(separator), "path"),
+        "path": F.concat("above.path", *between, "path"),
     }
-    finished, circling = _climb(segments, extended)
-    if on_cycle == "fail" and (example := circling.first()):
-        raise CycleError(f"the parents of vertex {example.id!r} run in a circle")
-    return finished.drop("parent").unionByName(circling, allowMissingColumns=True)
+    return fold_to_roots(segments, extended).unionByName(circling, allowMissingColumns=True)
+
+
+def fold_to_roots(forest: DataFrame, extended: Mapping[str, Column]) -> DataFrame:
+    """Combine the columns in ``extended`` along the whole chain from each ``id`` to its root.
+
+    Each rule joins a stretch of the chain to the stretch ``above`` it, and must be associative.
+    """
+    finished, circling = _climb(forest.select("id", "parent", *extended), extended)
+    _refuse_cycles(circling)
+    return finished.drop("parent")
 
 
 def circling_vertices(pointers: DataFrame) -> DataFrame:
@@ -55,33 +76,44 @@ def circling_vertices(pointers: DataFrame) -> DataFrame:
 
 
 def subtree_sizes(forest: DataFrame) -> DataFrame:
-    """For each ``id``, the ``size`` of its subtree, itself included.
+    """For each ``id``, the ``size`` of its subtree, itself included."""
+    return over_subtrees(forest.withColumn("size", F.lit(1).cast("long")), size=F.sum)
+
+
+def over_subtrees(forest: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
+    """For each ``id``, the named columns merged over its subtree, such as by ``F.sum``.
 
-    Every parent must have a row. After ``k`` passes ``size`` counts the descendants fewer than
+    Every parent must have a row. After ``k`` passes a row stands for the descendants fewer than
     ``2**k`` edges below, and ``parent`` is the ancestor exactly ``2**k`` edges above.
     """
-    state = forest.select("id", "parent", F.lit(1).cast("long").alias("size"))
+    state = forest.select("id", "parent", *merges)
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
     climbing_before = None
     for iteration in itertools.count():
         state = cut_self_join(state, iteration)
         climbing = state.dropna(subset="parent")
         climbing_now = climbing.count()
         if climbing_now == 0:
-            return state.select("id", "size")
+            return state.select("id", *merges)
         if climbing_now == climbing_before:
-            raise CycleError(f"the parents of vertex {climbing.first().id!r} run in a circle")
+            _refuse_cycles(climbing)
         climbing_before = climbing_now
 
         ancestors = state.select(F.col("id").alias("parent"), F.col("parent").alias("ancestor"))
-        jumped = lookup(state, ancestors, "parent", "left").select("id", "ancestor", "size")
-        handed_up = climbing.select(F.col("parent").alias("id"), "size")
+        jumped = lookup(state, ancestors, "parent", "left").select("id", "ancestor", *merges)
+        handed_up = climbing.select(F.col("parent").alias("id"), *merges)
         state = (
             jumped.unionByName(handed_up, allowMissingColumns=True)
             .groupBy("id")
-            .agg(F.max("ancestor").alias("parent"), F.sum("size").alias("size"))
+            .agg(F.max("ancestor").alias("parent"), *merged)
         )
 
 
+def _refuse_cycles(circling: DataFrame) -> None:
+    if example := circling.first():
+        raise CycleError(f"the parents of vertex {example.id!r} run in a circle")
+
+
 def _climb(segments: DataFrame, extended: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Join each segment to the segment ``above`` it until it has no parent left.
 
@@ -95,12 +127,16 @@ def _climb(segments: DataFrame, extended: Mapping[str, Column]) -> tuple[DataFra
         climbing = segments.where(F.isnotnull("parent"))
         climbing_now = climbing.count()
         if climbing_now in (0, climbing_before):
-            return reduce(DataFrame.union, finished), climbing.select("id")
+            circling = climbing.select("id").where(F.lit(climbing_now > 0))
+            return reduce(DataFrame.union, finished), circling
         climbing_before = climbing_now
 
         everything = reduce(DataFrame.union, finished[:-1], segments)
         above = F.struct("parent", *extended).alias("above")
         ancestors = everything.select(F.col("id").alias("parent"), above)
+        if climbing_now <= MAX_BROADCAST_ROWS:
+            wanted = F.broadcast(climbing.select("parent"))
+            ancestors = ancestors.join(wanted, "parent", "left_semi")
         segments = lookup(climbing, ancestors, "parent", "left").select(
             "id", "above.parent", *(value.alias(name) for name, value in extended.items())
         )

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgeloom import CycleError
 from edgeloom.operators import trees
@@ -57,3 +58,24 @@ def test_subtree_sizes_count_every_descendant(spark):
 def test_subtree_sizes_refuse_a_cycle(spark):
     with pytest.raises(CycleError):
         trees.subtree_sizes(table(spark, WITH_CYCLES, FOREST))
+
+
+def test_a_path_as_a_list_keeps_labels_with_commas_apart(spark):
+    rows = [(1, None, "a, b"), (2, 1, ""), (3, 2, "c"), (4, 99, "d"), (5, 5, "e")]
+    paths = by_id(trees.reconstruct_paths(table(spark, rows, FOREST), None, "null"), "path")
+    assert paths == {1: ["a, b"], 2: ["a, b", ""], 3: ["a, b", "", "c"], 4: None, 5: None}
+
+
+def test_rows_that_lead_into_a_cycle_never_hold_a_path(spark, monkeypatch):
+    chain = [(vertex, vertex - 1 if vertex else None, "x") for vertex in range(100)]
+    circling = [(vertex, 100, "y" * 50) for vertex in range(100, 1100)]
+    sizes, cut = [], trees.cut_self_join
+
+    def measuring(rows, iteration):
+        if "path" in rows.columns:
+            sizes.append(rows.agg(F.sum(F.length("path"))).first()[0])
+        return cut(rows, iteration)
+
+    monkeypatch.setattr(trees, "cut_self_join", measuring)
+    paths = trees.reconstruct_paths(table(spark, chain + circling, FOREST), on_cycle="null")
+    assert max(sizes) <= paths.agg(F.sum(F.length("path"))).first()[0]

@@ -5,10 +5,11 @@ Listing all routes costs ``in-degree * out-degree`` per middle, which a hub make
 hub adds the same to every pair that it joins, so two ordinary vertices need not be paired through
 it. Each keeps the short list of its hubs, and comparing two lists completes their count. Pairs
 that nothing but hubs join differ only in their hubs and in a tie-break, so the few that can be
-among the best are read off ranked shortlists.
+among the best are read off ranked shortlists, one for each set of hubs. That work is linear in the
+number of vertices.
 
-The routes of a start or target that is itself very well connected are still listed, so the work
-grows fastest where many such vertices surround one hub.
+Two kinds of vertex are still matched with all that shares a hub with them, in evenly split joins:
+a start with very many edges, and a list of hubs too long to go through its subsets.
 """
 
 from __future__ import annotations
@@ -20,14 +21,18 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.adjacency import partition_count
 from edgeloom.operators.degrees import end_degrees
-from edgeloom.operators.joins import lookup, with_end_properties
+from edgeloom.operators.joins import join_many, lookup, with_end_properties
 from edgeloom.operators.ranking import TOP, top_k_per_group
 from edgeloom.workspace import checkpoint
 
-# A start or a target with more edges than this is not ordinary, and a vertex with more
-# edges or routes through it than the square of this is a hub.
+# A start with more edges than this is not ordinary, nor is a target with more hubs. A vertex with
+# more edges or routes through it than the square of this is a hub.
 HUB_DEGREE = 500
 
+# A list of hubs is taken apart into its subsets if those are no more than there are lists to match
+# it with; but always up to the first length, and never beyond the second.
+SHORT_LIST, LONG_LIST = 12, 20
+
 
 def suggest_neighbours(edges: DataFrame, k: int = TOP, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """``(src, dst, shared, position)``: for each vertex the ``k`` it has most two-step routes to.
@@ -63,9 +68,11 @@ def two_step_pairs(
     if hub_count == 0:
         return _count_routes(edges, [_arriving(spread_out).join(_leaving(edges), "middle")], extra)
 
-    steps = checkpoint(with_end_properties(spread_out, vertices))
+    from_hubs = lookup(edges, vertices.where("hub").select(F.col("id").alias("src")), "src")
+    hubs_before = from_hubs.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("hub_count"))
+    steps = checkpoint(with_end_properties(spread_out, vertices.join(hubs_before, "id", "left")))
     ordinary_start = F.col("src_out_degree") <= hub_degree
-    ordinary_target = F.col("dst_in_degree") <= hub_degree
+    ordinary_target = F.col("dst_hub_count") <= hub_degree
     routes = _routes_to_list(steps, ordinary_start, ordinary_target)
 
     # A shortlist must still hold k entries without the start itself and its own targets.
@@ -74,9 +81,7 @@ def two_step_pairs(
     starts = checkpoint(starts.agg(_sorted_list("dst").alias("src_hubs"), needed))
     targets = steps.where(F.col("src_hub") & ordinary_target).groupBy("dst")
     targets = checkpoint(_with_bonus(targets.agg(_sorted_list("src").alias("dst_hubs")), bonuses))
-    longest = starts.agg(F.max("needed")).first()[0] or k
-    extra.append(_best_through_one_hub(starts, targets, longest))
-    extra.append(_best_through_several_hubs(starts, targets, longest))
+    extra.append(_best_through_hubs(starts, targets))
 
     pairs = lookup(_count_routes(edges, routes, extra), starts, "src", "left")
     pairs = lookup(pairs, targets, "dst", "left")
@@ -92,8 +97,8 @@ def _routes_to_list(
     busy_targets = _leaving(steps.where(from_hub & ~ordinary_target))
     return [
         _arriving(steps.where(~to_hub)).join(_leaving(steps.where(~from_hub)), "middle"),
-        lookup(_leaving(steps.where(from_hub)), busy_starts, "middle"),
-        lookup(_arriving(steps.where(to_hub & ordinary_start)), busy_targets, "middle"),
+        join_many(_leaving(steps.where(from_hub)), busy_starts, "middle"),
+        join_many(_arriving(steps.where(to_hub & ordinary_start)), busy_targets, "middle"),
     ]
 
 
@@ -126,38 +131,66 @@ def _count_routes(
     return counted.where(~F.col("joined") & (F.col("src") != F.col("dst"))).drop("joined")
 
 
-def _best_through_one_hub(starts: DataFrame, targets: DataFrame, longest: int) -> DataFrame:
-    """Pair each start with the leading targets of each of its hubs."""
-    by_hub = targets.withColumn("hub", F.explode("dst_hubs"))
-    shortlists = _shortlists(by_hub, "hub", F.col("bonus"), longest)
-    return _read_off(starts.withColumn("hub", F.explode("src_hubs")), shortlists, "hub")
-
+def _best_through_hubs(starts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pair each start with the targets that lead by shared hubs and bonus.
 
-def _best_through_several_hubs(starts: DataFrame, targets: DataFrame, longest: int) -> DataFrame:
-    """Pair each start with the leading targets among those that share two or more of its hubs.
-
-    Vertices with the same hubs are interchangeable here, so only distinct lists are matched, and
-    a list of hubs can only place its targets if its very best one makes the shortlist.
+    Vertices with the same hubs are interchangeable here, so only distinct lists are matched.
     """
-    pairs = _hub_pairs(starts, "src_hubs"), _hub_pairs(targets, "dst_hubs")
-    matches = lookup(*pairs, ["one", "other"]).select("src_hubs", "dst_hubs").distinct()
-    leaders = checkpoint(_shortlists(targets, "dst_hubs", F.col("bonus"), longest))
-
-    def shortlist(lists: DataFrame, members: DataFrame) -> DataFrame:
-        met = lookup(lists.select("src_hubs", "dst_hubs"), members.drop("position"), "dst_hubs")
-        return _shortlists(met, "src_hubs", _shared_hubs() + F.col("bonus"), longest)
+    lists = checkpoint(starts.groupBy("src_hubs").agg(F.max("needed").alias("needed")))
+    list_count, longest = lists.agg(F.count("*"), F.zeroifnull(F.max("needed"))).first()
+    leaders = checkpoint(_shortlists(targets, "dst_hubs", "bonus", longest))
+    limit = min(max(SHORT_LIST, list_count.bit_length() - 1), LONG_LIST)
+    short_start, short_target = F.size("src_hubs") <= limit, F.size("dst_hubs") <= limit
+    offers = (
+        _offers_by_subset(lists.where(short_start), leaders.where(short_target), longest)
+        .union(_offers_by_hub(lists.where(short_start), leaders.where(~short_target)))
+        .union(_offers_by_hub(lists.where(~short_start), leaders))
+    )
+    return _read_off(starts, _shortlists(offers, "src_hubs", "score", longest), "src_hubs")
 
-    placed = shortlist(matches, leaders.where(F.col("position") == 1))
-    return _read_off(starts, shortlist(placed, leaders), "src_hubs")
 
+def _offers_by_subset(lists: DataFrame, targets: DataFrame, longest: int) -> DataFrame:
+    """``(src_hubs, dst, score)`` from the shortlist of every subset of a start's hubs.
 
-def _hub_pairs(vertices: DataFrame, hubs: str) -> DataFrame:
-    ones = vertices.select(hubs).distinct().withColumn("one", F.explode(hubs))
-    return ones.withColumn("other", F.explode(hubs)).where(F.col("one") < F.col("other"))
+    One of a start's best targets also leads among all that have the hubs which the two share. A
+    shortlist that is long enough by itself sets a bar, and only entries that reach it are read.
+    """
+    offered = _subsets(targets, "dst_hubs").withColumn("score", F.size("subset") + F.col("bonus"))
+    entry = F.struct((-F.col("score")).alias("rank"), "dst")
+    shortlists = _shortlists(offered.select("subset", "dst", "score"), "subset", "score", longest)
+    shortlists = checkpoint(shortlists.groupBy("subset").agg(_sorted_list(entry).alias("entries")))
+
+    asked = _subsets(lists, "src_hubs")
+    bar = F.min(F.get("entries", (F.col("needed") - 1).cast("int"))).alias("bar")
+    bars = lookup(asked, shortlists, "subset").groupBy("src_hubs").agg(bar)
+    reaching = F.filter("entries", lambda entry: F.isnull("bar") | (entry <= F.col("bar")))
+    read = lookup(_subsets(checkpoint(bars), "src_hubs"), shortlists, "subset")
+    offers = read.select("src_hubs", F.inline(reaching)).groupBy("src_hubs", "dst")
+    return offers.agg((-F.min("rank")).alias("score"))
+
+
+def _offers_by_hub(lists: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(src_hubs, dst, score)`` for all that share a hub, found under the first such hub."""
+    asking = lists.select("src_hubs", F.explode("src_hubs").alias("hub"))
+    offering = targets.select("dst", "dst_hubs", "bonus", F.explode("dst_hubs").alias("hub"))
+    first_shared = F.array_min(F.array_intersect("src_hubs", "dst_hubs"))
+    met = join_many(asking, offering, "hub").where(F.col("hub") == first_shared)
+    return met.select("src_hubs", "dst", (_shared_hubs() + F.col("bonus")).alias("score"))
+
+
+def _subsets(rows: DataFrame, hubs: str) -> DataFrame:
+    """Repeat each row for every ``subset`` of its list of hubs, but the empty one."""
+    count = F.expr(f"shiftleft(1L, size({hubs})) - 1")
+    tasks = partition_count(rows.sparkSession, rows.agg(F.zeroifnull(F.sum(count))).first()[0])
+    masked = rows.repartition(tasks, *rows.columns).withColumn(
+        "mask", F.explode(F.sequence(F.lit(1), count))
+    )
+    subset = F.filter(hubs, lambda _, index: F.getbit("mask", index) == 1)
+    return masked.select(*rows.columns, subset.alias("subset"))
 
 
-def _shortlists(targets: DataFrame, key: str, score: Column, longest: int) -> DataFrame:
-    return top_k_per_group(targets, [key], [score.desc(), F.asc("dst")], longest)
+def _shortlists(targets: DataFrame, key: str, score: str, longest: int) -> DataFrame:
+    return top_k_per_group(targets, [key], [F.desc(score), F.asc("dst")], longest)
 
 
 def _read_off(starts: DataFrame, shortlists: DataFrame, key: str) -> DataFrame:
@@ -166,8 +199,8 @@ def _read_off(starts: DataFrame, shortlists: DataFrame, key: str) -> DataFrame:
     return found.select("src", "dst")
 
 
-def _sorted_list(name: str) -> Column:
-    return F.sort_array(F.collect_list(name))
+def _sorted_list(member: Column | str) -> Column:
+    return F.sort_array(F.collect_list(member))
 
 
 def _shared_hubs() -> Column:

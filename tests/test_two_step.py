@@ -1,12 +1,15 @@
 """Two-step suggestions and triangles stay exact, and cheap, around hubs."""
 
 import random
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from edgeloom import Graph
 from edgeloom.graph import undirected_edges
+from edgeloom.operators import two_step
 from edgeloom.operators.triangles import common_neighbours, triangle_counts
 from edgeloom.operators.two_step import suggest_neighbours, two_step_pairs
 from tests import brute_force
@@ -52,6 +55,46 @@ def test_a_bonus_changes_which_pairs_are_found_but_not_their_counts(spark):
     assert found == {pair: counts[pair] for pair in found}
 
 
+def fans_of_many_hubs(count):
+    """Ties in both directions between 30 hubs and fans, each of whom has about six of them."""
+    generator = random.Random(count)
+    fans = [pair for pair in product(range(30, 30 + count), range(30)) if generator.random() < 0.2]
+    return fans + [(hub, fan) for fan, hub in fans]
+
+
+def rows_made(spark, action):
+    """What ``action`` returns, and how many rows all its joins and explosions made."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    bus.waitUntilEmpty()
+    first = store.executionsList().last().executionId() + 1
+    result, total = action(), 0
+    bus.waitUntilEmpty()
+    for number in range(first, store.executionsList().last().executionId() + 1):
+        described = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+        made = re.findall(r"<b>(?:\w*Join|Generate)[^\n]*?output rows: ([\d,]+)", described)
+        total += sum(int(count.replace(",", "")) for count in made)
+    return result, total
+
+
+def test_varied_lists_of_hubs_cost_in_proportion_to_the_fans(spark):
+    def suggest(pairs):
+        edges = graph_of(spark, [], pairs).edges
+        assert edges.count() == len(pairs)
+        return rows_made(spark, lambda: suggest_neighbours(edges, hub_degree=50).collect())
+
+    found, fewer = suggest(pairs := fans_of_many_hubs(1000))
+    counts = brute_force.two_step_counts(pairs)
+    best = brute_force.best_per_source(counts, 10)
+    assert sorted(map(tuple, found)) == sorted((*pair, counts[pair], best[pair]) for pair in best)
+    assert len(found) < fewer < suggest(fans_of_many_hubs(2000))[1] < 2.5 * fewer
+
+
+def test_long_lists_of_hubs_are_matched_exactly_too(spark, monkeypatch):
+    monkeypatch.setattr(two_step, "LONG_LIST", 2)
+    test_suggestions_do_not_depend_on_what_counts_as_a_hub(spark, 8)
+
+
 @pytest.fixture
 def two_celebrities(spark):
     """Vertices 0 and 1 are joined to each other and to the same 50,000 fans."""

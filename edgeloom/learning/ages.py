@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.ages import OLDEST, YOUNGEST, plausible_age
 from edgeloom.graph import Graph, reversed_edges
+from edgeloom.learning.celebrities import neighbour_weights
 from edgeloom.learning.linear import LinearScore, cross_fit, half_of
 from edgeloom.operators.joins import lookup
 from edgeloom.operators.social import FRIEND
@@ -16,6 +17,9 @@ from edgeloom.workspace import checkpoint
 # The guess when there are no known ages to learn from.
 DEFAULT_AGE = 40.0
 
+# In a prediction, contacts among whom there is no friend count as this share of a friend.
+_FRIENDLESS_SAY = 0.1
+
 
 def predict_ages(graph: Graph) -> DataFrame:
     """``(id, known_age, predicted_age)`` for every person of a well-formed social graph.
@@ -24,41 +28,50 @@ def predict_ages(graph: Graph) -> DataFrame:
     the persons trains a model on its own members alone, which then predicts for the other half.
     So a person's age reaches their own prediction neither as a label nor through a neighbour,
     and the error against the known ages is an honest one.
+
+    A model thus learns from half of each person's contacts, and is only ever asked about a half: a
+    prediction is the mean over both, by the friends in each. Celebrities count for little.
     """
     known_age = plausible_age(F.col("age")).alias("known_age")
     persons = checkpoint(graph.vertices.select("id", known_age, half_of("id").alias("half")))
     contacts = checkpoint(_contacts(graph.edges, persons))
 
-    within_half = contacts.where(half_of("id") == half_of("contact"))
-    examples = checkpoint(_with_features(persons, within_half))
-    features = [name for name in examples.columns if name not in persons.columns]
+    halves = persons.withColumn("contact_half", F.explode(F.lit([False, True])))
+    views = checkpoint(_with_features(halves, contacts))
+    features = [name for name in views.columns if name not in halves.columns]
     estimate = cross_fit(
         LinearRegression(regParam=0.01),
-        examples.withColumnRenamed("known_age", "label"),
+        views.where("half = contact_half").withColumnRenamed("known_age", "label"),
         features,
         LinearScore(DEFAULT_AGE, {}),
     )
-    predicted = F.least(F.greatest(estimate, F.lit(YOUNGEST)), F.lit(OLDEST)).alias("predicted_age")
-    return _with_features(persons, contacts).select("id", "known_age", predicted)
+    mean = _weighted_mean(estimate, 1 / F.col("doubt") - 1 + _FRIENDLESS_SAY)
+    predicted = F.least(F.greatest(mean, F.lit(YOUNGEST)), F.lit(OLDEST)).alias("predicted_age")
+    return views.groupBy("id", "known_age").agg(predicted)
 
 
 def _contacts(ties: DataFrame, persons: DataFrame) -> DataFrame:
-    """``(id, contact, is_friend, age)`` for the contacts, in either direction, of known age."""
+    """``(id, contact, is_friend, age, weight)`` for contacts, either way, of known age."""
     either_way = ties.unionByName(reversed_edges(ties)).where(F.col("src") != F.col("dst"))
     pairs = either_way.groupBy(F.col("src").alias("id"), F.col("dst").alias("contact"))
     pairs = pairs.agg(F.some(F.col("relationship").eqNullSafe(FRIEND)).alias("is_friend"))
-    ages = persons.select("id", "known_age").dropna()
-    return lookup(pairs, ages.toDF("contact", "age"), "contact")
+    weights = neighbour_weights(pairs := checkpoint(pairs))
+    ages = persons.select("id", "known_age").dropna().join(weights, "id")
+    return lookup(pairs, ages.toDF("contact", "age", "weight"), "contact")
+
+
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))
 
 
 def _with_features(persons: DataFrame, contacts: DataFrame) -> DataFrame:
-    friend_age = F.when(F.col("is_friend"), F.col("age"))
+    friend_age, weight = F.when(F.col("is_friend"), F.col("age")), F.col("weight")
     # The exact median keeps one counter per distinct age, however many friends there are.
-    summaries = contacts.groupBy("id").agg(
-        F.count(friend_age).alias("friends"),
-        F.median(friend_age).alias("friend_median"),
-        F.avg(friend_age).alias("friend_mean"),
-        F.avg("age").alias("contact_mean"),
+    summaries = contacts.groupBy("id", half_of("contact").alias("contact_half")).agg(
+        F.sum(F.when(F.col("is_friend"), weight)).alias("friends"),
+        F.percentile(friend_age, 0.5, F.ceil(100 * weight)).alias("friend_median"),
+        _weighted_mean(friend_age, weight).alias("friend_mean"),
+        _weighted_mean(F.col("age"), weight).alias("contact_mean"),
     )
     doubt = 1 / (1 + F.zeroifnull("friends"))
     friendless = F.isnull("friend_mean").cast("double")
@@ -73,4 +86,4 @@ def _with_features(persons: DataFrame, contacts: DataFrame) -> DataFrame:
         "alone": F.isnull("contact_mean").cast("double"),
     }
     named = [feature.alias(name) for name, feature in features.items()]
-    return persons.join(summaries, "id", "left").select(*persons.columns, *named)
+    return persons.join(summaries, ["id", "contact_half"], "left").select(*persons.columns, *named)

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import undirected_edges
-from edgeloom.operators.adjacency import Adjacency, own, receiver, sent
+from edgeloom.learning.celebrities import neighbour_weights
+from edgeloom.operators.adjacency import Adjacency, own, receiver
+from edgeloom.operators.joins import lookup
+from edgeloom.workspace import checkpoint
 
 DIMENSIONS = 16
 
@@ -26,16 +29,19 @@ def embed_vertices(edges: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
 
     This is a spectral embedding by subspace iteration. Random vectors are repeatedly averaged
     over neighbourhoods, which keeps only what varies slowly along edges, and then whitened, which
-    keeps the dimensions from all learning the same thing.
+    keeps the dimensions from all learning the same thing. Celebrities count little in an average.
 
     The last dimension is the same for all before scaling. The neighbours of a celebrity point
     every way and cancel out, which leaves the celebrity on that axis, fairly close to everyone.
     """
     names = [f"x{index}" for index in range(dimensions - 1)]
-    members = F.count("edge") + 1
-    averages = [((own(name) + F.sum(sent(F.col(name)))) / members).alias(name) for name in names]
+    weight = F.col("edge.weight")
+    members = F.sum(weight) + 1
+    averages = [((own(name) + F.sum(weight * F.col(name))) / members).alias(name) for name in names]
     noise = [(F.xxhash64(F.lit(name), "id") / 2.0**63).alias(name) for name in names]
-    with Adjacency(undirected_edges(edges)) as adjacency:
+    pairs = checkpoint(undirected_edges(edges))
+    weights = neighbour_weights(pairs.withColumnRenamed("src", "id")).toDF("src", "weight")
+    with Adjacency(lookup(pairs, weights, "src")) as adjacency:
 
         def smooth(state: DataFrame) -> DataFrame:
             return adjacency.fan_out(state).groupBy(receiver()).agg(*averages)

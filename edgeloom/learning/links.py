@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph, reversed_edges, simple_edges
 from edgeloom.learning.linear import LinearScore, fit, probability
 from edgeloom.operators.degrees import vertex_degrees
-from edgeloom.operators.joins import with_end_properties
-from edgeloom.operators.ranking import TOP, top_k_per_group, top_k_vertices
+from edgeloom.operators.joins import lookup, with_end_properties
+from edgeloom.operators.numbering import numbered
+from edgeloom.operators.ranking import TOP, top_k_per_group
 from edgeloom.operators.two_step import two_step_pairs
 from edgeloom.workspace import checkpoint
 
@@ -20,6 +21,9 @@ HIDE_ONE_IN = 10
 
 _PAIR = ["src", "dst"]
 
+# A hub's favourites are listed in runs of this many, by different tasks.
+_PLACES_PER_RUN = 1_000
+
 # The features with their least weights. A route must count for something, so that the search
 # among two-step pairs finds the very pairs that the model scores highest.
 _LEAST_WEIGHTS = {
@@ -37,7 +41,8 @@ def propose_links(graph: Graph, k: int = TOP) -> DataFrame:
     """``(id, candidate, score, position)``: the ``k`` likeliest missing links of every vertex.
 
     The candidates of a vertex are all vertices two steps away, all that link to it, and the most
-    linked of the graph. ``score`` is the modelled chance that a pair like this is a hidden link.
+    linked that it does not link to yet; no other vertex could score higher. ``score`` is the
+    modelled chance that a pair like this is a hidden link.
     """
     graph = Graph(checkpoint(graph.vertices.select("id")), checkpoint(simple_edges(graph.edges)))
     model = _learn(graph, k)
@@ -63,19 +68,26 @@ def _learn(graph: Graph, k: int) -> LinearScore:
 
 def _candidates(graph: Graph, model: LinearScore, k: int) -> DataFrame:
     """Unlinked pairs with their features, among them each vertex's best ``k`` under ``model``."""
-    vertices = vertex_degrees(graph).select(
-        "id", F.log1p("in_degree").alias("popularity"), F.log1p("out_degree").alias("activity")
-    )
-    vertices = checkpoint(vertices)
+    logs = {"popularity": F.log1p("in_degree"), "activity": F.log1p("out_degree")}
+    vertices = checkpoint(vertex_degrees(graph).withColumns(logs).select("id", "out_degree", *logs))
     in_routes = model.weights["dst_popularity"] / model.weights["shared"]
     bonuses = vertices.select("id", F.col("popularity") * in_routes).toDF("dst", "bonus")
 
-    most_linked = [row.id for row in top_k_vertices(vertices, "popularity", k + 1).collect()]
-    favourites = F.explode(F.lit(most_linked)).alias("dst")
     back_links = reversed_edges(graph.edges)
-    also = vertices.select(F.col("id").alias("src"), favourites).unionByName(back_links)
+    also = _favourites(vertices, bonuses, k).unionByName(back_links)
 
     pairs = two_step_pairs(graph.edges, k, bonuses, also)
     pairs = pairs.join(back_links.withColumn("links_back", F.lit(1.0)), _PAIR, "left")
     described = with_end_properties(pairs.fillna({"links_back": 0.0}), vertices)
     return described.select(*_PAIR, *_LEAST_WEIGHTS)
+
+
+def _favourites(vertices: DataFrame, bonuses: DataFrame, k: int) -> DataFrame:
+    """Pair each vertex with enough of the most popular that ``k`` remain without its own links."""
+    ranking = numbered(bonuses, [F.desc("bonus"), "dst"], "place")
+    last = F.col("out_degree") + k
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_RUN)))
+    runs = vertices.withColumn("first", firsts).repartition("id", "first")
+    run = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_RUN - 1))
+    wanted = runs.select(F.col("id").alias("src"), F.explode(run).alias("place"))
+    return lookup(wanted, ranking, "place").select(_PAIR)

@@ -1,19 +1,25 @@
 """The models are accurate on rows that they have not seen, and cope with tiny graphs."""
 
+import math
 import random
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from edgeloom import Graph
+from edgeloom.learning import links
 from edgeloom.learning.ages import predict_ages
+from edgeloom.learning.linear import LinearScore
 from edgeloom.learning.links import propose_links
 from edgeloom.learning.relationships import predict_relationships
 from edgeloom.plans import inputs, inputs_sql, models
+from edgeloom.sources.tables import table_path
+from edgeloom.workspace import new_folder
 from tests import brute_force
 from tests.support import by_id, graph_of, sql_graph
 
@@ -25,8 +31,21 @@ def chance_of_outscoring(higher, lower):
     return wins / (len(higher) * len(lower))
 
 
-def test_predicted_ages_beat_the_median(spark, data):
-    known = models.age_prediction(spark, data["medium"]).dropna(subset="known_age").collect()
+def with_celebrities(spark, data_dir, count):
+    """A folder with the same persons, and ``count`` more whom a third of all befriend."""
+    raw, folder = inputs.raw_social(spark, data_dir), new_folder(spark, "celebrities")
+    stars = spark.range(count).selectExpr("'star' || id AS dst", "'' AS name", "int(9 + 9 * id)")
+    ties = raw.vertices.crossJoin(stars.select("dst")).where("pmod(hash(id, dst), 3) = 0")
+    raw.vertices.union(stars).write.parquet(table_path(folder, "social_vertices"))
+    edges = raw.edges.union(ties.selectExpr("id", "dst", "'friend'"))
+    edges.write.parquet(table_path(folder, "social_edges"))
+    return folder
+
+
+@pytest.mark.parametrize("celebrities", [0, 9])
+def test_predicted_ages_beat_the_median(spark, data, celebrities):
+    folder = with_celebrities(spark, data["medium"], celebrities)
+    known = models.age_prediction(spark, folder).dropna(subset="known_age").collect()
     median = statistics.median(row.known_age for row in known)
     error = statistics.mean(abs(row.known_age - row.predicted_age) for row in known)
     assert error <= 0.75 * statistics.mean(abs(row.known_age - median) for row in known)
@@ -69,10 +88,12 @@ def test_a_pairs_own_relationship_does_not_reach_its_prediction(spark, data):
     assert friend.p_friend == pytest.approx(follow.p_friend)
 
 
-def test_friends_lie_closer_together_than_strangers(spark, data):
-    _, pairs = sql_graph(inputs_sql.SOCIAL_GRAPH, data["medium"], "relationship = 'friend'")
-    friends = brute_force.neighbours(pairs)
-    vectors = by_id(models.vertex_embeddings(spark, data["medium"]), "embedding")
+@pytest.mark.parametrize("celebrities", [0, 9])
+def test_friends_lie_closer_together_than_strangers(spark, data, celebrities):
+    folder = with_celebrities(spark, data["medium"], celebrities)
+    ties = inputs.social_graph(spark, folder).edges.where("relationship = 'friend'")
+    friends = brute_force.neighbours(ties.select("src", "dst").collect())
+    vectors = by_id(models.vertex_embeddings(spark, folder), "embedding")
     generator, persons = random.Random(13), sorted(vectors)
     drawn = (generator.sample(persons, 2) for _ in range(20_000))
     strangers = [(one, other) for one, other in drawn if other not in friends[one]]
@@ -96,6 +117,20 @@ def test_proposals_find_more_withheld_links_than_popularity_does(spark, data):
     assert len(proposed & withheld) >= 1.25 * len(by_popularity & withheld)
 
 
+def test_a_vertex_that_links_to_all_favourites_still_gets_its_best_ten(spark, monkeypatch):
+    weights = {"shared": 0.7, "links_back": 0.4, "dst_popularity": 1.0}
+    monkeypatch.setattr(links, "_learn", lambda *_: LinearScore(0.0, weights))
+    pairs = {(src, dst) for src in range(11, 41) for dst in range(11)}
+    pairs |= {(src, dst) for src, dst in brute_force.random_pairs(17, 55, 60) if src != dst}
+    routes, linkers = brute_force.two_step_counts(pairs), Counter(dst for _, dst in pairs)
+    scores = {
+        (src, dst): 0.7 * routes[src, dst] + 0.4 * ((dst, src) in pairs) + math.log1p(linkers[dst])
+        for src, dst in set(permutations(range(55), 2)) - pairs
+    }
+    found = propose_links(graph_of(spark, range(55), sorted(pairs))).collect()
+    assert {row[:2]: row.position for row in found} == brute_force.best_per_source(scores, 10)
+
+
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 class TestTinyGraphs:
     def test_every_person_gets_a_plausible_age(self, spark, data, tables):

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators.changes import is_valid_change
-from edgeloom.operators.shortest_paths import first_source, shortest_distances
+from edgeloom.operators.changes import is_valid_change, moved_distances
+from edgeloom.operators.shortest_paths import first_source
 from edgeloom.sources import schemas
-from edgeloom.sources.store import Store
+from edgeloom.sources.store import Store, Update
 from edgeloom.sources.tables import read_parquet
-from edgeloom.stored_network import StoredNetwork
+from edgeloom.stored_network import StoredNetwork, current_distances, current_edges
 
 
 def merge_edge_changes(spark: SparkSession, *, edges: str, changes: str, store: str) -> DataFrame:
@@ -21,12 +21,12 @@ def merge_edge_changes(spark: SparkSession, *, edges: str, changes: str, store:
     stored = Store(spark, store)
     if "distances" in stored:
         raise ValueError(f"{store} holds distances, which only update-distances keeps in step")
-    network = StoredNetwork(stored, read_parquet(spark, edges, schemas.EDGES))
     log = read_parquet(spark, changes, schemas.EDGE_CHANGES)
-
     quarantine = stored.with_stored("quarantine", log.where(~is_valid_change())).distinct()
-    stored.commit({**network.after(log), "quarantine": quarantine})
-    return network.edges()
+    update = Update(stored, {"quarantine": quarantine})
+    StoredNetwork(read_parquet(spark, edges, schemas.EDGES)).merge(log, update)
+    update.commit()
+    return current_edges(stored)
 
 
 def update_distances(
@@ -34,16 +34,22 @@ def update_distances(
 ) -> DataFrame:
     """Apply a log of changes to the stored distances, and list the vertices whose cost moved.
 
-    An empty store first gets the distances over ``edges`` from the smallest source.
+    A store first gets the distances from the smallest source, unless it has those already. It
+    starts as ``edges``.
     """
     stored = Store(spark, store)
-    network = StoredNetwork(stored, read_parquet(spark, edges, schemas.EDGES))
     source = first_source(read_parquet(spark, sources, schemas.SOURCES))
     log = read_parquet(spark, changes, schemas.EDGE_CHANGES)
-    if "distances" not in stored:
-        stored.commit({"distances": shortest_distances(network.edges(), source).drop("hops")})
-
-    before = stored.table("distances").toDF("id", "old_dist")
-    stored.commit(network.with_distances_after(log, source))
-    both = before.join(stored.table("distances").toDF("id", "new_dist"), "id", "full")
-    return both.where(~F.col("old_dist").eqNullSafe(F.col("new_dist")))
+    with StoredNetwork(read_parquet(spark, edges, schemas.EDGES)) as network:
+        network.measure(source, first := Update(stored))
+        first.commit()
+        before = current_distances(stored)
+        network.take_in(log, source, second := Update(stored))
+        second.commit()
+    return moved_distances(before, current_distances(stored))
+
+
+def unused_parts(spark: SparkSession, *, store: str) -> DataFrame:
+    """List the folders that earlier runs left in a store and that no table needs any more."""
+    paths = Store(spark, store).unused_parts()
+    return spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")).alias("path"))

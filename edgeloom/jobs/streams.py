@@ -16,6 +16,7 @@ from edgeloom.sources import schemas
 from edgeloom.sources.store import Store
 from edgeloom.sources.tables import read_network, read_parquet, watch_parquet
 from edgeloom.sources.text import parse_edges, parse_vertices, watch_lines
+from edgeloom.stored_network import StoredNetwork, current_distances
 from edgeloom.streaming.edges import keep_distances, keep_edge_states, stored_edge_states
 from edgeloom.streaming.links import keep_degrees, keep_resolved_links, stored_degrees
 from edgeloom.streaming.messages import keep_hourly_inboxes, keep_maxima, stored_hourly_inboxes
@@ -61,8 +62,9 @@ def distances(
     """Keep the cheapest costs from the smallest source current as changes arrive."""
     log = watch_parquet(spark, changes, schemas.EDGE_CHANGES)
     source = first_source(read_parquet(spark, sources, schemas.SOURCES))
-    catch_up(keep_distances(log, read_parquet(spark, edges, schemas.EDGES), source, store), every)
-    return Store(spark, store).table("distances")
+    with StoredNetwork(read_parquet(spark, edges, schemas.EDGES)) as network:
+        catch_up(keep_distances(log, network, source, store), every)
+    return current_distances(Store(spark, store))
 
 
 def hourly_inboxes(

@@ -6,21 +6,28 @@ A change has a ``change_id``, a ``changed_at`` time, a ``kind``, a pair ``src``,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.joins import lookup
-from edgeloom.operators.relaxation import Cost, cheapest_edges, settle_costs, tight_edges
+from edgeloom.operators.adjacency import Adjacency
+from edgeloom.operators.joins import MAX_BROADCAST_ROWS, lookup, measured
+from edgeloom.operators.relaxation import Cost, cheapest_edges, cost_rule, relax, tight_edges
 from edgeloom.operators.shortest_paths import source_seeds
-from edgeloom.operators.spreading import reachable
+from edgeloom.operators.spreading import LEAST, Rule, advance, last, start
 from edgeloom.workspace import checkpoint
 
 UPSERT, DELETE = "upsert", "delete"
 PAIR = ["src", "dst"]
 
 # Each broken edge puts a whole subtree in doubt. Past this share of the reached vertices,
-# finding the subtrees takes longer than the distances that it would save.
-MAX_BROKEN_SHARE = 0.01
+# hardly any old distance is left to save.
+MAX_BROKEN_SHARE = 0.25
+
+# Up to this many changed pairs are broadcast and laid over edges that are already partitioned.
+MAX_PATCHED_PAIRS = MAX_BROADCAST_ROWS
 
 
 def is_valid_change() -> Column:
@@ -56,6 +63,30 @@ def apply_changes(edges: DataFrame, winners: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts, allowMissingColumns=True)
 
 
+@contextmanager
+def with_changes(network: Adjacency, winners: DataFrame | None) -> Iterator[Adjacency]:
+    """The cheapest edges in ``network`` after ``winners``. Few changes leave the edges in place."""
+    winners = None if winners is None else checkpoint(winners)
+    if winners is None or not (count := winners.count()):
+        yield network
+    elif count <= MAX_PATCHED_PAIRS:
+        yield network.patched(winners.select(PAIR), edge_states(winners).dropna(subset="weight"))
+    else:
+        with Adjacency(cheapest_edges(apply_changes(network.edges, winners))) as changed:
+            yield changed
+
+
+def distances_over(network: Adjacency, sources: DataFrame) -> DataFrame:
+    """``(id, dist)`` from nothing, over edges that are already partitioned."""
+    return _relaxed(network, source_seeds(sources, "dist"))
+
+
+def moved_distances(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(id, old_dist, new_dist)`` where the two differ; null is out of reach."""
+    both = old.toDF("id", "old_dist").join(new.toDF("id", "new_dist"), "id", "full")
+    return both.where(~F.col("old_dist").eqNullSafe(F.col("new_dist")))
+
+
 def refresh_distances(
     distances: DataFrame,
     edges: DataFrame,
@@ -63,24 +94,63 @@ def refresh_distances(
     sources: DataFrame,
     max_broken_share: float = MAX_BROKEN_SHARE,
 ) -> DataFrame:
-    """Turn the ``(id, dist)`` of ``edges`` into those of ``apply_changes(edges, winners)``.
+    """Turn the ``(id, dist)`` of ``edges`` into those of ``apply_changes(edges, winners)``."""
+    with Adjacency(cheapest_edges(edges)) as before, with_changes(before, winners) as after:
+        return repair_distances(distances, before, after, winners, sources, max_broken_share)
+
+
+def repair_distances(
+    distances: DataFrame,
+    before: Adjacency,
+    after: Adjacency,
+    winners: DataFrame,
+    sources: DataFrame,
+    max_broken_share: float = MAX_BROKEN_SHARE,
+) -> DataFrame:
+    """Like ``refresh_distances``, given the network ``before`` and ``after`` the ``winners``.
 
-    An old distance is still the cost of a real path, or above it, unless it lies downstream of
-    an edge of a cheapest path that was removed or made dearer. Relaxation restarts from all the
-    others, so its later supersteps touch only what the changes affect.
+    An old distance from the same ``sources`` is still the cost of a real path, or above it, unless
+    it lies downstream of an edge of a cheapest path that was removed or made dearer. Only the tails
+    of changed edges and the border of that region send again.
     """
     distances = distances.select("id", "dist")
-    repriced = edge_states(winners).select(*PAIR, F.col("weight").alias("new_weight"))
-    worsened = lookup(edges.select(*PAIR, "weight"), repriced, PAIR).where(
+    repriced = checkpoint(edge_states(winners).select(*PAIR, F.col("weight").alias("new_weight")))
+    worsened = lookup(before.edges, measured(repriced), PAIR).where(
         F.isnull("new_weight") | (F.col("new_weight") > F.col("weight"))
     )
     broken = checkpoint(tight_edges(worsened, distances).select("dst").distinct().toDF("id"))
     broken_count = broken.count()
+    if broken_count > max_broken_share * distances.count():
+        return distances_over(after, sources)
+
+    senders = repriced.dropna().select("src")
+    if broken_count:
+        in_doubt = _downstream_on_cheapest_paths(before, distances, broken)
+        border = lookup(after.edges, measured(in_doubt.toDF("dst")), "dst", "left_semi")
+        senders = senders.union(border.select("src"))
+        distances = distances.join(in_doubt, "id", "left_anti")
+    trusted = source_seeds(sources, "dist").union(distances)
+    rows = trusted.unionByName(senders.toDF("id"), allowMissingColumns=True).groupBy("id")
+    seeds = rows.agg(F.min("dist").alias("dist"), F.some(F.isnull("dist")).alias("active"))
+    return _relaxed(after, seeds.dropna())
+
+
+def _relaxed(network: Adjacency, seeds: DataFrame) -> DataFrame:
+    rule = cost_rule([Cost()])
+    return last(relax(network, start(seeds, rule), [Cost()], rule)).state.select("id", "dist")
+
+
+def _downstream_on_cheapest_paths(
+    network: Adjacency, distances: DataFrame, broken: DataFrame
+) -> DataFrame:
+    """Spread doubt as an offer of the old cost, which wins exactly where it ties with that cost."""
+
+    def claim(dist: Column, trusted: Column) -> Column:
+        return F.struct(dist.alias("dist"), trusted.alias("trusted")).alias("claim")
 
-    seeds = source_seeds(sources, "dist")
-    if broken_count <= max_broken_share * distances.count():
-        in_doubt = reachable(tight_edges(edges, distances), broken) if broken_count else broken
-        trusted = distances.join(in_doubt, "id", "left_anti")
-        seeds = seeds.union(trusted).groupBy("id").agg(F.min("dist").alias("dist"))
-    settled = settle_costs(cheapest_edges(apply_changes(edges, winners)), seeds, [Cost()])
-    return settled.state.select("id", "dist")
+    rule = Rule({"claim": claim(F.col("claim.dist") + F.col("edge.weight"), F.lit(False))}, LEAST)
+    marked = distances.join(broken.withColumn("broken", F.lit(True)), "id", "left")
+    intact = F.isnull("broken")
+    seeds = marked.select("id", claim(F.col("dist"), intact), (~intact).alias("active"))
+    settled = last(advance(network, start(seeds, rule), rule)).state
+    return settled.where(~F.col("claim.trusted")).select("id")

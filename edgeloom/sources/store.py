@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from edgeloom.sources.files import Folder
 
+# A table that has been appended to this often is rewritten in one piece.
+MAX_PARTS = 32
+
 _COMMITS = "commits"
 
 
@@ -23,7 +27,7 @@ class Store:
     """The tables and notes of the latest commit in a folder, which need not exist yet.
 
     There may be one writer at a time. It clears away what it wrote itself once two newer commits
-    have replaced that, and never touches the files of an earlier run.
+    have replaced that, and never touches the files of an earlier run; ``unused_parts`` lists those.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -60,6 +64,12 @@ class Store:
         """In how many commits the rows of a table were written."""
         return len(self._commit["tables"][name]["parts"]) if name in self else 0
 
+    def unused_parts(self) -> list[str]:
+        """The folders that no table needs any more. They may be deleted while no job runs."""
+        present = {f"tables/{name}" for name in self._folder.names("tables")}
+        unused = present - _files_of(self._commit, self.version)
+        return [f"{self._folder.path}/{part}" for part in sorted(unused)]
+
     def commit(
         self,
         replace: Mapping[str, DataFrame] | None = None,
@@ -96,6 +106,37 @@ class Store:
         return int(published[-1].removesuffix(".json")) if published else 0
 
 
+@dataclass
+class Update:
+    """The changes that one batch makes to a store."""
+
+    store: Store
+    replaced: dict[str, DataFrame] = field(default_factory=dict)
+    appended: dict[str, DataFrame] = field(default_factory=dict)
+
+    def replace(self, **tables: DataFrame) -> None:
+        """Give tables new contents."""
+        self.replaced.update(tables)
+
+    def add(
+        self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows to a table, so that a batch writes no more than it brings.
+
+        Now and then the table is rewritten instead, through ``condense`` if there is one.
+        """
+        if self.store.part_count(name) < MAX_PARTS:
+            self.appended[name] = rows
+        else:
+            everything = self.store.with_stored(name, rows)
+            self.replaced[name] = condense(everything) if condense else everything
+
+    def commit(self, **notes: Any) -> None:
+        """Make all these changes, and record ``notes``, in one step; nothing if there are none."""
+        if self.replaced or self.appended or notes:
+            self.store.commit(self.replaced, self.appended, **notes)
+
+
 def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"
 

@@ -1,44 +1,143 @@
 """A stored network that takes in edge changes, in batch jobs and streams alike.
 
-Beside ``edges`` the store keeps ``winners``, the change that counts for each edited pair. With
-it, changes may come in any order and any number of times.
+An update appends about as many rows as it brings, and rewrites nothing. The store keeps
+
+- ``edges``, as they were when changes were last folded in, and the ``pending`` changes since;
+- ``winners``, every change that has counted for its pair, so that changes may come in any order
+  and any number of times;
+- ``distances``, each cost with the ``version`` that set it and null once a vertex is out of reach,
+  and the ``sources`` that they are measured from.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from edgeloom.operators.changes import apply_changes, refresh_distances, winning_changes
-from edgeloom.operators.shortest_paths import shortest_distances
-from edgeloom.sources.store import Store
+from edgeloom.operators import changes as edits
+from edgeloom.operators.adjacency import Adjacency
+from edgeloom.operators.changes import PAIR, apply_changes, winning_changes, with_changes
+from edgeloom.operators.joins import lookup, measured
+from edgeloom.operators.relaxation import cheapest_edges
+from edgeloom.sources.store import Store, Update
 from edgeloom.workspace import checkpoint
 
 
-@dataclass(frozen=True)
+def current_edges(store: Store) -> DataFrame:
+    """The edges of a stored network, with all changes that it has taken in."""
+    if "pending" not in store:
+        return store.table("edges")
+    return apply_changes(store.table("edges"), winning_changes(store.table("pending")))
+
+
+def current_distances(store: Store) -> DataFrame:
+    """``(id, dist)`` for the vertices of a stored network that its sources reach."""
+    latest = store.table("distances").groupBy("id").agg(F.max_by("dist", "version").alias("dist"))
+    return latest.dropna()
+
+
 class StoredNetwork:
-    """The network in ``store``, which is ``snapshot`` until the first changes are committed."""
+    """Plans updates of a network that is ``snapshot`` until its store has edges of its own.
+
+    Inside a ``with`` block the edges are partitioned once for any number of updates.
+    """
+
+    def __init__(self, snapshot: DataFrame) -> None:
+        self._snapshot = snapshot
+        self._lists, self._adjacency, self._users = ExitStack(), None, 0
 
-    store: Store
-    snapshot: DataFrame
+    def __enter__(self) -> StoredNetwork:
+        self._users += 1
+        return self
 
-    def edges(self) -> DataFrame:
-        """The current edges."""
-        return self.store.table("edges") if "edges" in self.store else self.snapshot
+    def __exit__(self, *_error: object) -> None:
+        self._users -= 1
+        if not self._users:
+            self._release()
 
-    def after(self, changes: DataFrame) -> dict[str, DataFrame]:
-        """What the tables ``edges`` and ``winners`` become with further changes."""
-        contenders = self.store.with_stored("winners", winning_changes(changes))
+    def merge(self, changes: DataFrame, update: Update) -> None:
+        """Fold ``changes`` into the table ``edges`` at once."""
+        contenders = update.store.with_stored("winners", winning_changes(changes))
         winners = checkpoint(winning_changes(contenders))
-        return {"edges": apply_changes(self.edges(), winners), "winners": winners}
-
-    def with_distances_after(self, changes: DataFrame, sources: DataFrame) -> dict[str, DataFrame]:
-        """The tables of ``after``, and the ``distances`` from ``sources`` that go with them."""
-        tables = self.after(changes)
-        if "distances" in self.store:
-            before = self.store.table("distances")
-            distances = refresh_distances(before, self.edges(), tables["winners"], sources)
+        update.replace(edges=apply_changes(self._folded(update.store), winners), winners=winners)
+
+    def measure(self, sources: DataFrame, update: Update) -> None:
+        """Compute the distances anew, unless the store has those from exactly these ``sources``."""
+        store = update.store
+        if not _is_measured_from(store, sources):
+            with self, with_changes(self._partitioned(store), _pending(store)) as network:
+                _start_over(update, edits.distances_over(network, sources), sources)
+
+    def take_in(self, changes: DataFrame, sources: DataFrame, update: Update) -> None:
+        """Add the ``changes`` that count, and the distances from ``sources`` that they move."""
+        store = update.store
+        fresh, earlier = checkpoint(_beating_stored(changes, store)), _pending(store)
+        pending = checkpoint(winning_changes(store.with_stored("pending", fresh)))
+        with self, with_changes(self._partitioned(store), pending) as after:
+            if _is_measured_from(store, sources):
+                old = checkpoint(current_distances(store))
+                with with_changes(self._partitioned(store), earlier) as before:
+                    new = edits.repair_distances(old, before, after, fresh, sources)
+                moved = edits.moved_distances(old, new).select("id", "new_dist")
+                update.add("distances", _versioned(moved, store), _latest_versions)
+            else:
+                _start_over(update, edits.distances_over(after, sources), sources)
+
+        update.add("winners", fresh, winning_changes)
+        if pending.count() > edits.MAX_PATCHED_PAIRS:
+            folded = apply_changes(self._folded(store), pending)
+            update.replace(edges=folded, pending=pending.limit(0))
+            self._release()
         else:
-            distances = shortest_distances(tables["edges"], sources).drop("hops")
-        return {**tables, "distances": distances}
+            update.add("pending", fresh, winning_changes)
+            if "edges" not in store:
+                update.replace(edges=self._snapshot)
+
+    def _folded(self, store: Store) -> DataFrame:
+        return store.table("edges") if "edges" in store else self._snapshot
+
+    def _partitioned(self, store: Store) -> Adjacency:
+        if self._adjacency is None:
+            usable = cheapest_edges(self._folded(store))
+            self._adjacency = self._lists.enter_context(Adjacency(usable))
+        return self._adjacency
+
+    def _release(self) -> None:
+        self._adjacency = None
+        self._lists.close()
+
+
+def _pending(store: Store) -> DataFrame | None:
+    return winning_changes(store.table("pending")) if "pending" in store else None
+
+
+def _beating_stored(changes: DataFrame, store: Store) -> DataFrame:
+    """The changes that win their pair, also against all that came before."""
+    arrived = winning_changes(changes)
+    if "winners" not in store:
+        return arrived
+    arrived = checkpoint(arrived)
+    rivals = checkpoint(lookup(store.table("winners"), measured(arrived), PAIR, "left_semi"))
+    return winning_changes(arrived.unionByName(rivals)).subtract(rivals)
+
+
+def _is_measured_from(store: Store, sources: DataFrame) -> bool:
+    if "sources" not in store:
+        return False
+    stored, wanted = store.table("sources"), sources.select("id")
+    return stored.subtract(wanted).union(wanted.subtract(stored)).isEmpty()
+
+
+def _start_over(update: Update, distances: DataFrame, sources: DataFrame) -> None:
+    update.replace(distances=_versioned(distances, update.store), sources=sources.select("id"))
+
+
+def _versioned(distances: DataFrame, store: Store) -> DataFrame:
+    return distances.toDF("id", "dist").withColumn("version", F.lit(store.version).cast("long"))
+
+
+def _latest_versions(distances: DataFrame) -> DataFrame:
+    latest = F.max_by("dist", "version").alias("dist"), F.max("version").alias("version")
+    return distances.groupBy("id").agg(*latest).dropna()

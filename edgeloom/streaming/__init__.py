@@ -2,5 +2,6 @@
 
 Each ``keep_*`` function takes streaming DataFrames and a store path, and returns a
 ``DataStreamWriter``: choose a trigger and start it. After a stop, call it again with the same
-store, and it goes on without losing or doubling input.
+store, and it goes on without losing or doubling input. All that a stream remembers is in the
+store; none keeps state per key on the executors.
 """

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.operators.changes import edge_states, winning_changes
-from edgeloom.sources.store import Store
+from edgeloom.sources.store import Store, Update
 from edgeloom.stored_network import StoredNetwork
-from edgeloom.streaming.sink import Update, into_store
+from edgeloom.streaming.sink import into_store
 
 
 def keep_edge_states(changes: DataFrame, store: str) -> DataStreamWriter:
@@ -17,10 +17,10 @@ def keep_edge_states(changes: DataFrame, store: str) -> DataStreamWriter:
     There is no watermark: a change of any age may still win, or has to lose against a delete.
     """
 
-    def plan(winners: DataFrame, update: Update) -> None:
-        update.add("winners", winners, winning_changes)
+    def plan(batch: DataFrame, update: Update) -> None:
+        update.add("winners", winning_changes(batch), winning_changes)
 
-    return into_store(winning_changes(changes), store, plan)
+    return into_store(changes, store, plan)
 
 
 def stored_edge_states(spark: SparkSession, store: str) -> DataFrame:
@@ -29,11 +29,16 @@ def stored_edge_states(spark: SparkSession, store: str) -> DataFrame:
 
 
 def keep_distances(
-    changes: DataFrame, edges: DataFrame, sources: DataFrame, store: str
+    changes: DataFrame, edges: DataFrame | StoredNetwork, sources: DataFrame, store: str
 ) -> DataStreamWriter:
-    """Keep the tables ``edges`` and ``distances`` current, starting from ``edges``."""
-
-    def plan(batch: DataFrame, update: Update) -> None:
-        update.replace(**StoredNetwork(update.store, edges).with_distances_after(batch, sources))
+    """Keep a stored network and its distances current, starting from ``edges``.
 
-    return into_store(changes, store, plan)
+    Pass those as an open ``StoredNetwork`` to have them partitioned once and not for every batch.
+    Distances that the store has from other sources are replaced right away.
+    """
+    network = edges if isinstance(edges, StoredNetwork) else StoredNetwork(edges)
+    restart = Update(Store(changes.sparkSession, store))
+    if "distances" in restart.store:
+        network.measure(sources, restart)
+        restart.commit()
+    return into_store(changes, store, lambda batch, update: network.take_in(batch, sources, update))

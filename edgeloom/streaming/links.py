@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from edgeloom.graph import edge_ends
 from edgeloom.operators.degrees import end_degrees
-from edgeloom.operators.joins import with_end_properties
-from edgeloom.sources.store import Store
-from edgeloom.streaming.sink import Update, into_store
+from edgeloom.operators.joins import lookup, measured, with_end_properties
+from edgeloom.sources.store import Store, Update
+from edgeloom.streaming.sink import into_store
 from edgeloom.workspace import checkpoint
 
 _LINK = ["src", "dst", "delivery"]
 
 
 def keep_degrees(links: DataFrame, store: str) -> DataStreamWriter:
-    """Count the ``(src, dst)`` links at every id. A batch stores only the counts that it raises."""
+    """Count the ``(src, dst)`` links at every id. A batch stores only what it adds."""
     return into_store(
-        end_degrees(links), store, lambda raised, update: update.add("degrees", raised, _highest)
+        links, store, lambda batch, update: update.add("degrees", end_degrees(batch), _summed)
     )
 
 
 def stored_degrees(spark: SparkSession, store: str) -> DataFrame:
     """The current ``(id, in_degree, out_degree)`` of ``keep_degrees``."""
-    return _highest(Store(spark, store).table("degrees"))
+    return _summed(Store(spark, store).table("degrees"))
 
 
 def keep_resolved_links(articles: DataFrame, links: DataFrame, store: str) -> DataStreamWriter:
@@ -39,35 +40,67 @@ def keep_resolved_links(articles: DataFrame, links: DataFrame, store: str) -> Da
     return into_store(arrivals, store, _resolve)
 
 
-def _highest(degrees: DataFrame) -> DataFrame:
+def waiting_links(store: Store) -> DataFrame:
+    """The links of ``keep_resolved_links`` that still lack an article."""
+    return _unresolved(store.table("waiting"), store.table("articles"))
+
+
+def _summed(degrees: DataFrame) -> DataFrame:
     return degrees.groupBy("id").agg(
-        F.max("in_degree").alias("in_degree"), F.max("out_degree").alias("out_degree")
+        F.sum("in_degree").alias("in_degree"), F.sum("out_degree").alias("out_degree")
     )
 
 
 def _resolve(arrivals: DataFrame, update: Update) -> None:
+    """Append what is new. A link stays in ``waiting`` until that table is next condensed, but is
+    looked at again only when one of its ends arrives for the first time, so it is released once.
+    """
     store, arrivals = update.store, checkpoint(arrivals)
-    new_articles = arrivals.dropna(subset="id").select("id", "delivery")
-    articles = store.with_stored("articles", new_articles).groupBy("id")
-    articles = checkpoint(articles.agg(F.min("delivery").alias("delivery")))
-    pending = store.with_stored("waiting", arrivals.dropna(subset=["src", "dst"]).select(_LINK))
-
-    # A delivery that was overtaken can make links ready earlier than they were stored as.
-    restate = "articles" in store and _any_earlier(articles, store.table("articles"))
-    if restate:
-        pending = pending.union(store.table("edges").select(_LINK))
-
-    ends = checkpoint(with_end_properties(pending, articles, "left"))
+    arrived = checkpoint(_first_deliveries(arrivals.dropna(subset="id")))
+    links = arrivals.dropna(subset=["src", "dst"]).select(_LINK)
+    known = store.with_stored("articles", arrived.limit(0))
+    compared = arrived.join(_among(known, arrived).toDF("id", "before"), "id", "left")
+    news = checkpoint(compared.where(F.isnull("before") | (F.col("delivery") < F.col("before"))))
+    articles = known.union(news.drop("before"))
+
+    due = links.withColumn("is_new", F.lit(True))
+    if "waiting" in store:
+        awaited = _touching(store.table("waiting"), news.where(F.isnull("before")))
+        due = checkpoint(due.union(awaited.withColumn("is_new", F.lit(False))))
+    at_ends = _among(articles, checkpoint(edge_ends(due).distinct()))
+    ends = checkpoint(with_end_properties(due, at_ends, "left"))
     ready = F.isnotnull("src_delivery") & F.isnotnull("dst_delivery")
-    ready_delivery = F.greatest("delivery", "src_delivery", "dst_delivery").alias("ready_delivery")
-    released = ends.where(ready).select(*_LINK, ready_delivery)
-    update.replace(articles=articles, waiting=ends.where(~ready).select(_LINK))
-    if restate:
-        update.replace(edges=released)
-    else:
+    released, waiting = _released(ends.where(ready)), ends.where(~ready & F.col("is_new"))
+
+    update.add("articles", news.drop("before"), _first_deliveries)
+    update.add("waiting", waiting.select(_LINK), lambda rows: _unresolved(rows, articles))
+    if news.dropna(subset="before").isEmpty():
         update.add("edges", released)
+    else:
+        # A delivery that was overtaken can make links ready earlier than they were stored as.
+        restated = with_end_properties(store.table("edges"), _first_deliveries(articles))
+        update.replace(edges=_released(restated).union(released))
+
+
+def _first_deliveries(articles: DataFrame) -> DataFrame:
+    return articles.groupBy("id").agg(F.min("delivery").alias("delivery"))
+
+
+def _among(articles: DataFrame, ids: DataFrame) -> DataFrame:
+    return _first_deliveries(lookup(articles, measured(ids.select("id")), "id", "left_semi"))
+
+
+def _touching(links: DataFrame, ids: DataFrame) -> DataFrame:
+    marks = measured(ids.select("id", F.lit(True).alias("hit")))
+    marked = with_end_properties(links, marks, "left")
+    return marked.where(F.col("src_hit") | F.col("dst_hit")).select(_LINK)
+
+
+def _released(ends: DataFrame) -> DataFrame:
+    ready_delivery = F.greatest("delivery", "src_delivery", "dst_delivery")
+    return ends.select(*_LINK, ready_delivery.alias("ready_delivery"))
 
 
-def _any_earlier(articles: DataFrame, before: DataFrame) -> bool:
-    both = articles.join(before.withColumnRenamed("delivery", "before"), "id")
-    return not both.where(F.col("delivery") < F.col("before")).isEmpty()
+def _unresolved(links: DataFrame, articles: DataFrame) -> DataFrame:
+    ends = with_end_properties(links, _first_deliveries(articles), "left")
+    return ends.where(F.isnull("src_delivery") | F.isnull("dst_delivery")).select(_LINK)

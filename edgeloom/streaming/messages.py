@@ -10,25 +10,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.operators.adjacency import Adjacency
 from edgeloom.operators.propagation import raise_values
-from edgeloom.sources.store import Store
-from edgeloom.streaming.sink import Update, into_store
+from edgeloom.sources.store import Store, Update
+from edgeloom.streaming.sink import into_store
 from edgeloom.workspace import checkpoint
 
 MAX_DELAY = timedelta(hours=24)
 
 
 def keep_hourly_inboxes(
-    messages: DataFrame, store: str, max_delay: timedelta = MAX_DELAY, log_disorder: str = "1 day"
+    messages: DataFrame, store: str, max_delay: timedelta = MAX_DELAY
 ) -> DataStreamWriter:
     """Merge the messages to each vertex per UTC hour of ``sent_at``.
 
     A message without ``sent_at``, or logged more than ``max_delay`` after it, goes to the table
-    ``set_aside``. The stream must be in ``logged_at`` order, give or take ``log_disorder``. The
-    watermark follows that column, because a sender's wrong clock must not close other windows.
+    ``set_aside``. Every message is counted or set aside exactly once, however late its file comes:
+    there is no watermark, and the ids seen so far are kept in the store.
     """
 
     def plan(batch: DataFrame, update: Update) -> None:
-        batch = checkpoint(batch)
+        batch = _unseen(batch, update.store)
         delay = F.unix_micros("logged_at") - F.unix_micros("sent_at")
         in_time = delay.isNotNull() & (delay <= max_delay // timedelta(microseconds=1))
         inboxes = batch.where(in_time).select(
@@ -40,8 +40,10 @@ def keep_hourly_inboxes(
         )
         update.add("inboxes", _merge_inboxes(inboxes), _merge_inboxes)
         update.add("set_aside", batch.where(~in_time))
+        seen = batch.select("message_id", "logged_at")
+        update.add("seen", seen, lambda everything: everything.sort("logged_at"))
 
-    return into_store(_first_copies(messages.withWatermark("logged_at", log_disorder)), store, plan)
+    return into_store(messages, store, plan)
 
 
 def stored_hourly_inboxes(spark: SparkSession, store: str) -> DataFrame:
@@ -67,15 +69,19 @@ def keep_maxima(
     return into_store(messages, store, plan)
 
 
-def _first_copies(rows: DataFrame) -> DataFrame:
-    """Emit each distinct row once, in the batch that first brings it.
+def _unseen(batch: DataFrame, store: Store) -> DataFrame:
+    """The messages of a batch, each once, that no earlier batch has brought.
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of
-    them does not land on one task. ``current_timestamp`` is the time of the batch.
+    Copies agree in ``logged_at``, so only that span of the table ``seen`` is read.
     """
-    stamped = rows.withColumn("batch", F.current_timestamp())
-    seen = stamped.groupBy(rows.columns).agg((F.min("batch") == F.max("batch")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    batch = checkpoint(batch.distinct())
+    if "seen" not in store:
+        return batch
+    span = batch.agg(*(F.unix_micros(end("logged_at")) for end in (F.min, F.max))).first()
+    in_span = F.col("logged_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
+    seen = store.table("seen").where(in_span | F.isnull("logged_at")).toDF("seen_id", "seen_at")
+    is_copy = F.expr("message_id <=> seen_id AND logged_at <=> seen_at")
+    return checkpoint(batch.join(seen, is_copy, "left_anti"))
 
 
 def _merge_inboxes(inboxes: DataFrame) -> DataFrame:

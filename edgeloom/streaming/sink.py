@@ -4,46 +4,16 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from edgeloom.sources.store import Store
-
-# A table that has been appended to this often is rewritten in one piece.
-MAX_PARTS = 32
+from edgeloom.sources.store import Store, Update
 
 # PySpark sets up its callbacks on the first ``foreachBatch``, which two threads must not share.
 _REGISTERING = threading.Lock()
 
 
-@dataclass
-class Update:
-    """The changes that one batch makes to a store."""
-
-    store: Store
-    replaced: dict[str, DataFrame] = field(default_factory=dict)
-    appended: dict[str, DataFrame] = field(default_factory=dict)
-
-    def replace(self, **tables: DataFrame) -> None:
-        """Give tables new contents."""
-        self.replaced.update(tables)
-
-    def add(
-        self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Add rows to a table, so that a batch writes no more than it brings.
-
-        Now and then the table is rewritten instead, through ``condense`` if there is one.
-        """
-        if self.store.part_count(name) < MAX_PARTS:
-            self.appended[name] = rows
-        else:
-            everything = self.store.with_stored(name, rows)
-            self.replaced[name] = condense(everything) if condense else everything
-
-
 def into_store(
     stream: DataFrame, path: str, plan: Callable[[DataFrame, Update], None]
 ) -> DataStreamWriter:
@@ -64,7 +34,7 @@ def into_store(
             return
         update = Update(store)
         plan(batch, update)
-        store.commit(update.replaced, update.appended, batch=number)
+        update.commit(batch=number)
 
     with _REGISTERING:
         writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)

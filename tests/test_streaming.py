@@ -3,16 +3,22 @@
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgeloom.jobs import run_job
+from edgeloom.operators import changes
 from edgeloom.operators.adjacency import Adjacency
 from edgeloom.sources import schemas
+from edgeloom.sources import store as store_module
 from edgeloom.sources.store import Store
-from edgeloom.streaming import edges, links, messages, sink
+from edgeloom.stored_network import StoredNetwork, current_distances, current_edges
+from edgeloom.streaming import edges, links, messages
 from edgeloom.streaming.sink import catch_up
+from tests import brute_force
 from tests.examples import ROADS
 from tests.odd_tables import at
 from tests.support import bag, by_id, graph_of, ids, parquet, table, text_file, weighted
@@ -63,6 +69,7 @@ def test_degrees_survive_a_crash(spark, store, tmp_path, crash):
     catch_up(links.keep_degrees(inbox.receive(("c", "a", 3)), store))
     degrees = by_id(links.stored_degrees(spark, store), "out_degree", "in_degree")
     assert degrees == {"a": (2, 1), "b": (1, 3), "c": (1, 0)}
+    assert not Path(store, "progress", "state").exists()
 
 
 def test_a_job_with_an_interval_takes_in_files_until_it_is_stopped(spark, store, tmp_path):
@@ -105,12 +112,13 @@ def test_links_wait_across_a_crash_and_are_released_once(spark, store, tmp_path,
     assert released() == {("a", "b", 1, 5): 2, ("b", "b", 6, 6): 1}
     catch_up(writer([("b", 2)], []))
     assert released() == {("a", "b", 1, 2): 2, ("b", "b", 6, 6): 1}
+    assert bag(links.waiting_links(Store(spark, store))) == {("a", "never", 1): 1}
 
 
 def test_a_late_upsert_does_not_revive_an_edge_even_after_compaction(
     spark, store, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(sink, "MAX_PARTS", 2)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     inbox = Inbox(spark, tmp_path / "in", schemas.EDGE_CHANGES)
     for change in [
         (2, at(500), at(500), "delete", 1, 2, 9),
@@ -122,6 +130,7 @@ def test_a_late_upsert_does_not_revive_an_edge_even_after_compaction(
     states = bag(edges.stored_edge_states(spark, store))
     assert states == Counter([(1, 2, 2, False, None), (2, 3, 4, True, None)])
     assert Store(spark, store).part_count("winners") <= 2
+    assert not Path(store, "progress", "state").exists()
 
 
 def test_messages_count_once_across_batches_and_crashes(spark, store, tmp_path, crash):
@@ -161,5 +170,73 @@ def test_a_batch_that_closes_a_negative_cycle_keeps_the_last_distances(spark, st
     with pytest.raises(StreamingQueryException, match="negative cost"):
         catch_up(edges.keep_distances(closing, *network))
     stored = Store(spark, store)
-    assert by_id(stored.table("distances"), "dist") == {1: 0, 2: 4, 3: 2, 4: 14, 6: 25}
-    assert stored.table("edges").count() == len(ROADS) - 1
+    assert by_id(current_distances(stored), "dist") == {1: 0, 2: 4, 3: 2, 4: 14, 6: 25}
+    assert current_edges(stored).count() == len(ROADS) - 1
+
+
+def test_a_file_that_comes_days_out_of_order_loses_no_message(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", schemas.MESSAGES)
+    early, timeless = (1, at(0), at(1), 9, 2, 5), (2, None, at(1), 9, 2, 1)
+    delayed = [early, timeless, (3, at(0), at(2), 9, 2, 7), (4, at(0), at(30), 9, 2, 0)]
+    for batch in [early, timeless], [(5, at(99), at(99), 9, 3, 1)], [], delayed:
+        catch_up(messages.keep_hourly_inboxes(inbox.receive(*batch), store))
+    assert by_id(messages.stored_hourly_inboxes(spark, store), "messages") == {2: 2, 3: 1}
+    assert bag(Store(spark, store).table("set_aside").select("message_id")) == {(2,): 1, (4,): 1}
+
+
+def rows_written(store, writer):
+    """Run a stream, and count the rows that it writes to each table."""
+    before = set(Path(store).glob("tables/*/*.parquet"))
+    catch_up(writer)
+    written = Counter()
+    for file in set(Path(store).glob("tables/*/*.parquet")) - before:
+        written[file.parent.name.partition("-")[0]] += pq.read_metadata(file).num_rows
+    return +written
+
+
+def test_a_batch_of_one_article_writes_only_it_and_its_links(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    articles = Inbox(spark, tmp_path / "articles", "id STRING, delivery INT")
+    arriving = Inbox(spark, tmp_path / "links", LINKS)
+
+    def writer(new_articles, new_links=()):
+        streams = articles.receive(*new_articles), arriving.receive(*new_links)
+        return links.keep_resolved_links(*streams, store)
+
+    catch_up(writer([(str(n), 1) for n in range(50)], [("0", str(n), 1) for n in range(99)]))
+    assert rows_written(store, writer([("50", 2)])) == {"articles": 1, "edges": 1}
+    catch_up(writer([("51", 3)]))
+    stored = Store(spark, store)
+    assert [stored.table(name).count() for name in ("edges", "waiting")] == [52, 47]
+
+
+def test_a_batch_of_one_change_writes_only_it_and_the_costs_that_move(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", schemas.EDGE_CHANGES)
+    with StoredNetwork(weighted(spark, ROADS)) as network:
+        arguments = network, ids(spark, 1), store
+        catch_up(edges.keep_distances(inbox.receive(), *arguments))
+        dearer = inbox.receive((1, at(1), at(1), "upsert", 4, 6, 12))
+        written = rows_written(store, edges.keep_distances(dearer, *arguments))
+    assert written == {"winners": 1, "pending": 1, "distances": 1}
+
+
+def test_distances_stay_right_when_changes_are_folded_in(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_PATCHED_PAIRS", 12)
+    inbox = Inbox(spark, tmp_path / "in", schemas.EDGE_CHANGES)
+    weights = {(src, dst): weight for src, dst, weight in brute_force.random_weighted(18, 20, 90)}
+
+    def as_edges():
+        return [(*pair, weight) for pair, weight in weights.items()]
+
+    with StoredNetwork(weighted(spark, as_edges())) as network:
+        for day in range(4):
+            tree = brute_force.path_tree(as_edges(), 1)
+            edits = [(tree[vertex][2], vertex, None) for vertex in list(tree)[5:7]]
+            edits += brute_force.random_weighted(day, 20, 3)
+            weights.update({(src, dst): weight for src, dst, weight in edits})
+            log = [(n, at(day), at(day), "upsert", *edit) for n, edit in enumerate(edits, 9 * day)]
+            catch_up(edges.keep_distances(inbox.receive(*log), network, ids(spark, 1), store))
+            stored = Store(spark, store)
+            assert by_id(current_distances(stored), "dist") == brute_force.distances(as_edges(), 1)
+    assert bag(current_edges(stored).drop("change_id")) == Counter(as_edges())
+    assert stored.table("pending").count() <= 5

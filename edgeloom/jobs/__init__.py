@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.jobs import articles, maintenance, reports, resumable, streams
+from edgeloom.jobs import articles, exports, maintenance, reports, resumable, streams
 
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "max-value": reports.max_value,
@@ -14,6 +14,11 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "shortest-paths": reports.shortest_paths,
     "social-graph": reports.social_graph,
     "article-rank": reports.article_rank,
+    "alternative-routes": exports.alternative_routes,
+    "adoption-cascade": exports.adoption_cascade,
+    "export-subgraph": exports.subgraph,
+    "edge-history": exports.edge_history,
+    "edges-at": exports.edges_at,
     "load-articles": articles.load_articles,
     "merge-deliveries": articles.merge_deliveries,
     "refresh-ranks": articles.refresh_ranks,
@@ -21,6 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "path-tree": resumable.path_tree,
     "merge-edge-changes": maintenance.merge_edge_changes,
     "update-distances": maintenance.update_distances,
+    "unused-parts": maintenance.unused_parts,
     "watch-degrees": streams.link_degrees,
     "watch-links": streams.resolved_links,
     "watch-edges": streams.edge_states,

@@ -15,7 +15,7 @@ from edgeloom.graph import Graph, edge_ends, simple_edges, undirected_edges
 from edgeloom.operators.adjacency import BURST
 from edgeloom.operators.cleaning import edges_among
 from edgeloom.operators.joins import lookup, with_end_properties
-from edgeloom.operators.spreading import LEAST, Rule, spread, spread_both_ways
+from edgeloom.operators.spreading import GREATEST, LEAST, Rule, spread, spread_both_ways
 from edgeloom.workspace import checkpoint, stage
 
 
@@ -51,6 +51,18 @@ def strong_components(graph: Graph) -> DataFrame:
     return grouped.unionByName(alone.join(grouped, "id", "left_anti"))
 
 
+def dependency_layers(graph: Graph) -> DataFrame:
+    """``(id, component, layer)``: an order in which every edge between two strong components leads
+    to a higher layer. A component's layer is the most such edges on any path to it.
+    """
+    components = stage(strong_components(graph).drop("size"))
+    ends = with_end_properties(graph.edges.select("src", "dst"), components)
+    between = simple_edges(ends.select("src_component", "dst_component").toDF("src", "dst"))
+    seeds = components.where("id = component").select("id", F.lit(0).cast("long").alias("layer"))
+    layers = spread(between, seeds, Rule({"layer": F.col("layer") + 1}, GREATEST))
+    return lookup(components, layers.select(F.col("id").alias("component"), "layer"), "component")
+
+
 def mark_traps(components: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``trap`` to strong components: true if one has an edge inside and none leaving it."""
     ends = with_end_properties(edges.select("src", "dst"), components.select("id", "component"))

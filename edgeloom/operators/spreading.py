@@ -42,6 +42,7 @@ class Choice:
 
 LEAST = Choice(F.min, operator.lt)
 GREATEST = Choice(F.max, operator.gt)
+LEAST_OF_EARLIEST = Choice(F.min, lambda offered, held: F.lit(False))
 SUM_OF_EARLIEST = Choice(F.sum, lambda offered, held: F.lit(False))
 
 

@@ -57,6 +57,12 @@ def reconstruct_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.reconstruct_paths(forest, on_cycle="null")
 
 
+def alternative_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A main and a fallback route to every destination, as lists of labels."""
+    paths = inputs.network_paths(data_dir, "edges", "sources", "labels")
+    return run_job(spark, "alternative-routes", **paths, output=new_folder(spark, "routes"))
+
+
 def nearest_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with the source that reaches it most cheaply."""
     nearest = shortest_paths.nearest_sources(*_from_all_sources(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Queries that rank vertices by PageRank."""
+"""Queries that rank vertices by the edges between them."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from edgeloom.functions.ages import age_band
 from edgeloom.functions.ordering import best_first
 from edgeloom.graph import Graph
 from edgeloom.jobs import run_job
+from edgeloom.operators import hits
 from edgeloom.operators import pagerank as ranks
 from edgeloom.operators.cleaning import edges_among
 from edgeloom.operators.ranking import top_k_per_group, top_k_vertices
@@ -45,6 +46,11 @@ def top_network_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_vertices(ranks.pagerank(_whole_network(spark, data_dir)), "pagerank")
 
 
+def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article as a hub, which links to good articles, and as an authority, one of those."""
+    return hits.hubs_and_authorities(inputs.article_graph(spark, data_dir))
+
+
 def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the network in two runs; the first stops after ten of the twenty iterations."""
     paths = inputs.network_paths(data_dir, "vertices", "edges")

@@ -85,3 +85,19 @@ LARGEST_FLOWS = f"""
                AS position,
            flow
     FROM flows QUALIFY position <= 10"""
+
+HUBS_AND_AUTHORITIES = f"""
+    WITH RECURSIVE {ARTICLE_GRAPH},
+    flows AS (SELECT 0 AS turn, src, dst FROM edges UNION ALL SELECT 1, dst, src FROM edges),
+    scores(step, id, score) AS (
+        SELECT 0, id, 1::DOUBLE FROM vertices
+        UNION ALL
+        SELECT step + 1, dst, sum(score) FROM scores JOIN flows ON src = id AND turn = step % 2
+        WHERE step < 40 GROUP BY step, dst),
+    scaled AS (
+        SELECT step, id, (SELECT count(*) FROM vertices)
+               * score / sum(score) OVER (PARTITION BY step) AS score
+        FROM scores)
+    SELECT id, coalesce(max(score) FILTER (step = 40), 0) AS hub,
+           coalesce(max(score) FILTER (step = 39), 0) AS authority
+    FROM scaled GROUP BY id"""

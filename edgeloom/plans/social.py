@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from edgeloom.graph import undirected_edges
+from edgeloom.graph import Graph, undirected_edges
+from edgeloom.jobs import run_job
 from edgeloom.operators import communities, social, triangles
+from edgeloom.operators.motifs import Link, Pattern, find_motifs
 from edgeloom.operators.two_step import suggest_neighbours
 from edgeloom.plans.inputs import distinct_persons, social_graph
+from edgeloom.sources.tables import table_path
+from edgeloom.workspace import new_folder, stage
 
 
 def neighbour_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +50,48 @@ def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each person, the ten friends of friends with whom they share the most friends."""
     friends = undirected_edges(social.friendships(social_graph(spark, data_dir)).edges)
     return suggest_neighbours(friends).toDF("id", "candidate", "shared_friends", "position")
+
+
+def motif_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of three friends, and those who follow, with an older friend, one who ignores both."""
+    friend, follow = (f"relationship = '{kind}'" for kind in (social.FRIEND, social.FOLLOW))
+    ring = Pattern(
+        required=[Link("a", "b", friend), Link("b", "c", friend), Link("c", "a", friend)],
+        conditions={"a b": F.expr("a.id < b.id"), "a c": F.expr("a.id < c.id")},
+    )
+    shared = Pattern(
+        required=[Link("a", "b", friend), Link("a", "c", follow), Link("b", "c", follow)],
+        forbidden=[Link("c", "a"), Link("c", "b")],
+        conditions={"a b": F.expr("a.age < b.age")},
+    )
+    graph = social_graph(spark, data_dir)
+    graph = Graph(stage(graph.vertices), stage(graph.edges))
+    matches = [
+        find_motifs(graph, pattern).select(F.lit(name).alias("pattern"), "*")
+        for name, pattern in (("friend_ring", ring), ("shared_follow", shared))
+    ]
+    return DataFrame.union(*matches)
+
+
+def adoption_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each person adopts an offer that the young take first, and others once half have."""
+    return run_job(spark, "adoption-cascade", **_job_paths(spark, data_dir))
+
+
+def subgraph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who follows whom among the adults, stored as numbered adjacency lists."""
+    return run_job(
+        spark,
+        "export-subgraph",
+        **_job_paths(spark, data_dir),
+        person_condition="age BETWEEN 18 AND 120",
+        tie_condition=f"relationship = '{social.FOLLOW}'",
+    )
+
+
+def _job_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return {
+        "persons": table_path(data_dir, "social_vertices"),
+        "ties": table_path(data_dir, "social_edges"),
+        "output": new_folder(spark, "social"),
+    }

@@ -71,3 +71,52 @@ FRIEND_SUGGESTIONS = f"""
     SELECT src AS id, dst AS candidate, shared AS shared_friends,
            row_number() OVER (PARTITION BY src ORDER BY shared DESC, dst) AS position
     FROM candidates ANTI JOIN friends USING (src, dst) QUALIFY position <= 10"""
+
+MOTIFS = f"""
+    WITH {SOCIAL_GRAPH},
+    ties AS (SELECT DISTINCT * FROM edges WHERE src <> dst),
+    friend AS (SELECT src, dst FROM ties WHERE relationship = 'friend'),
+    follow AS (SELECT src, dst FROM ties WHERE relationship = 'follow')
+    SELECT 'friend_ring' AS pattern, ab.src AS a, ab.dst AS b, bc.dst AS c
+    FROM friend ab JOIN friend bc ON bc.src = ab.dst
+    JOIN friend ca ON ca.src = bc.dst AND ca.dst = ab.src
+    WHERE a < b AND a < c
+    UNION ALL
+    SELECT 'shared_follow', a.id, b.id, ac.dst
+    FROM friend ab JOIN vertices a ON a.id = ab.src JOIN vertices b ON b.id = ab.dst
+    JOIN follow ac ON ac.src = a.id JOIN follow bc ON bc.src = b.id AND bc.dst = ac.dst
+    ANTI JOIN ties ca ON ca.src = ac.dst AND ca.dst = a.id
+    ANTI JOIN ties cb ON cb.src = ac.dst AND cb.dst = b.id
+    WHERE a.age < b.age"""
+
+ADOPTIONS = f"""
+    WITH RECURSIVE {_FRIENDS},
+    influences AS (
+        SELECT src AS id, dst AS influencer FROM friends
+        UNION SELECT src, dst FROM edges WHERE relationship = 'follow' AND src <> dst),
+    counts AS (
+        SELECT id, count(influencer) AS influencers
+        FROM vertices LEFT JOIN influences USING (id) GROUP BY id),
+    adopters(id, adopted_round, convinced_by) USING KEY (id) AS (
+        SELECT id, 0::BIGINT, 0::BIGINT FROM vertices WHERE age BETWEEN 18 AND 29
+        UNION ALL
+        SELECT i.id, max(a.adopted_round) + 1, count(*)
+        FROM influences i JOIN recurring.adopters a ON a.id = influencer
+        JOIN counts c ON c.id = i.id
+        WHERE i.id NOT IN (SELECT id FROM recurring.adopters) AND EXISTS (FROM adopters)
+        GROUP BY i.id, influencers HAVING 2 * count(*) >= influencers)
+    SELECT * FROM counts LEFT JOIN adopters USING (id)"""
+
+ADULT_FOLLOW_LISTS = f"""
+    WITH {SOCIAL_GRAPH},
+    adults AS (SELECT * FROM vertices WHERE age BETWEEN 18 AND 120),
+    staying AS (
+        SELECT src, dst FROM edges WHERE relationship = 'follow'
+        AND src IN (SELECT id FROM adults) AND dst IN (SELECT id FROM adults)),
+    numbered AS (
+        SELECT *, row_number() OVER (ORDER BY id) - 1 AS vertex_no FROM adults
+        WHERE id IN (SELECT src FROM staying UNION SELECT dst FROM staying)),
+    lists AS (
+        SELECT src AS id, list(vertex_no ORDER BY vertex_no) AS targets
+        FROM staying JOIN numbered ON id = dst GROUP BY src)
+    SELECT numbered.*, coalesce(targets, []) AS targets FROM numbered LEFT JOIN lists USING (id)"""

@@ -75,3 +75,16 @@ OFFERED_MAXIMA = f"""
         FROM vertices LEFT JOIN net_messages ON dst = id GROUP BY id),
     {maximum_history("offered")}
     SELECT id, max(value) AS value FROM history GROUP BY id"""
+
+EDGE_VERSIONS = """
+    WITH counted AS (
+        SELECT * REPLACE (make_timestamp(epoch_us(changed_at)) AS changed_at) FROM edge_changes
+        WHERE kind IN ('upsert', 'delete') AND src IS NOT NULL AND dst IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY src, dst, changed_at ORDER BY change_id DESC) = 1),
+    firsts AS (SELECT src, dst, min(changed_at) AS valid_to FROM counted GROUP BY src, dst)
+    SELECT src, dst, weight, change_id, changed_at AS valid_from,
+           lead(changed_at) OVER (PARTITION BY src, dst ORDER BY changed_at) AS valid_to
+    FROM counted QUALIFY kind = 'upsert'
+    UNION ALL
+    SELECT src, dst, weight, NULL, NULL, valid_to
+    FROM net_edges LEFT JOIN firsts USING (src, dst)"""

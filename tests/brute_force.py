@@ -142,3 +142,60 @@ def best_per_source(scores, k):
         if taken[src] <= k:
             positions[src, dst] = taken[src]
     return positions
+
+
+def dependency_layers(vertices, pairs):
+    """``{id: (component, layer)}``, by raising layers until every edge leads upward."""
+    component = {vertex: name for vertex, (name, _) in strong_components(vertices, pairs).items()}
+    between = {(component[a], component[b]) for a, b in pairs if component[a] != component[b]}
+    layers = Counter()
+    while late := [(src, dst) for src, dst in between if layers[dst] <= layers[src]]:
+        for src, dst in late:
+            layers[dst] = max(layers[dst], layers[src] + 1)
+    return {vertex: (name, layers[name]) for vertex, name in component.items()}
+
+
+def spanning_forest(edges):
+    """``(id_a, id_b, weight, tree)`` rows, taking each link in order unless it closes a cycle."""
+    links = sorted((weight, min(a, b), max(a, b)) for a, b, weight in edges if weight is not None)
+    tree, taken = {end: end for _, *ends in links for end in ends}, []
+    for weight, a, b in links:
+        if tree[a] != tree[b]:
+            kept, lost = sorted((tree[a], tree[b]))
+            tree = {vertex: kept if name == lost else name for vertex, name in tree.items()}
+            taken.append((a, b, weight))
+    return [(*link, tree[link[0]]) for link in taken]
+
+
+def cut_vertices(pairs):
+    """``{id: (pieces, cut_off)}``, by removing one vertex after the other."""
+    around, found = neighbours(pairs), {}
+    for vertex in list(around):
+        own, around[vertex], seen, sizes = around[vertex], set(), set(), []
+        for start in own:
+            if start not in seen:
+                piece = hops_from(start, around)
+                seen.update(piece)
+                sizes.append(len(piece) - 1)
+        around[vertex] = own
+        if len(sizes) > 1:
+            found[vertex] = len(sizes), sum(sizes) - max(sizes)
+    return found
+
+
+def alternative_routes(edges, source):
+    """``(id, position, first_hop, cost, path of ids)`` rows, from one search per first hop."""
+    offers = defaultdict(list)
+    for hop in successors(edges)[source] - {source}:
+        allowed = [e for e in edges if e[1] != source and (e[0] != source or e[1] == hop)]
+        tree = path_tree(allowed, source)
+        for vertex in tree.keys() - {source}:
+            path = [vertex]
+            while path[0] != source:
+                path.insert(0, tree[path[0]][2])
+            offers[vertex].append((*tree[vertex][:2], hop, path))
+    return [
+        (vertex, position, hop, cost, path)
+        for vertex, routes in offers.items()
+        for position, (cost, _, hop, path) in enumerate(sorted(routes)[:2], 1)
+    ]

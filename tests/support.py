@@ -14,7 +14,7 @@ from edgeloom import Graph
 from edgeloom.sources import schemas
 from edgeloom.sources.tables import TABLE_SCHEMAS, table_path
 
-SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
+SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<bigint>"}
 
 
 def arrow_table(rows, schema):

@@ -1,6 +1,7 @@
 """Whole jobs: what they write, and how they behave when stopped or run again."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from edgeloom.jobs.articles import open_articles
 from edgeloom.operators.adjacency import Adjacency
 from edgeloom.sources import schemas
 from edgeloom.sources.store import Store
+from edgeloom.stored_network import current_distances
 from tests import brute_force, examples
 from tests.odd_tables import at
 from tests.support import bag, by_id, parquet, text_file
@@ -236,3 +238,25 @@ def test_stored_distances_follow_one_log_after_another(spark, roads, store, tmp_
     with pytest.raises(ValueError, match="holds distances"):
         changes = str(tmp_path / "first")
         run_job(spark, "merge-edge-changes", edges=roads["edges"], changes=changes, store=store)
+
+
+@pytest.mark.parametrize("job", ["update-distances", "watch-distances"])
+def test_stored_distances_start_over_from_another_source(spark, store, tmp_path, job):
+    edges = parquet(tmp_path / "e", [(2, 5, 100), (5, 6, 1), (6, 7, 1)], schemas.EDGES)
+    parquet(tmp_path / "log" / "1", [(1, at(1), at(1), "delete", 8, 9, None)], schemas.EDGE_CHANGES)
+    for name, rows in {"first": [(5,)], "second": [(2,), (5,)]}.items():
+        sources = parquet(tmp_path / name, rows, schemas.SOURCES)
+        run_job(spark, job, edges=edges, sources=sources, changes=f"{tmp_path}/log", store=store)
+    assert by_id(current_distances(Store(spark, store)), "dist") == {2: 0, 5: 100, 6: 101, 7: 102}
+    unused = run_job(spark, "unused-parts", store=store).collect()
+    assert [Path(row.path).name.partition("-")[0] for row in unused] == ["distances", "sources"]
+
+
+def test_a_stored_history_opens_as_the_graph_of_any_moment(spark, tmp_path):
+    log = [(1, at(1), at(9), "upsert", 1, 2, 5), (2, at(2), at(2), "delete", 1, 2, None)]
+    edges = parquet(tmp_path / "e", [(1, 2, 1), (1, 2, 1), (2, 3, 9)], schemas.EDGES)
+    changes, output = parquet(tmp_path / "c", log, schemas.EDGE_CHANGES), f"{tmp_path}/history"
+    run_job(spark, "edge-history", edges=edges, changes=changes, output=output)
+    for hour, weights in enumerate([[1, 1, 9], [5, 9], [9]]):
+        then = run_job(spark, "edges-at", versions=output, moment=at(hour).isoformat())
+        assert sorted(row.weight for row in then.collect()) == weights

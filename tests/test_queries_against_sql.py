@@ -75,6 +75,7 @@ QUERIES = [
     (ranks.weighted_pagerank, ranks_sql.WEIGHTED_RANKS),
     (ranks.top_persons_by_age_band, ranks_sql.TOP_PERSONS_BY_AGE_BAND),
     (ranks.rank_contributors, ranks_sql.LARGEST_FLOWS),
+    (ranks.hubs_and_authorities, ranks_sql.HUBS_AND_AUTHORITIES),
     (structure.connected_components, structure_sql.CONNECTED_COMPONENTS),
     (social.neighbour_age_stats, social_sql.AUDIENCE_AGES),
     (social.mutual_relationships, social_sql.MUTUAL_RELATIONSHIPS),
@@ -82,7 +83,11 @@ QUERIES = [
     (social.label_communities, social_sql.LABEL_COMMUNITIES),
     (social.triangle_counts, social_sql.TRIANGLE_COUNTS),
     (social.friend_suggestions, social_sql.FRIEND_SUGGESTIONS),
+    (social.motif_search, social_sql.MOTIFS),
+    (social.adoption_cascade, social_sql.ADOPTIONS),
+    (social.subgraph_export, social_sql.ADULT_FOLLOW_LISTS),
     (updates.edge_changes_merge, updates_sql.MERGED_EDGES),
+    (updates.edge_history, updates_sql.EDGE_VERSIONS),
     (updates.article_upsert, updates_sql.CURRENT_ARTICLES),
     (updates.distances_after_changes, updates_sql.MOVED_DISTANCES),
     (updates.pagerank_refresh, updates_sql.RANKS_BEFORE_AND_AFTER),

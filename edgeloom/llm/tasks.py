@@ -100,6 +100,7 @@ def supply_library(spark: SparkSession) -> None:
             _add_sources(archive, resources.files("edgeloom"), "edgeloom")
         folder, name = Folder(spark, new_folder(spark, "code")), f"edgeloom-{uuid.uuid4().hex}.zip"
         folder.publish_bytes(name, content.getvalue())
+        folder.remove_at_exit(name)
         spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
         _supplied.add(spark.sparkContext)
 

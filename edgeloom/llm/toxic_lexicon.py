@@ -29,6 +29,9 @@ LEAST_WEIGHT = 3.0
 LEAST_EVIDENCE = 12.0
 _VOTES_PER_TEXT = 3
 
+# A longer text than this has no more say, so that a few long ones cannot make their words abusive.
+_FULL_SAY_BYTES = 4000
+
 SLICE_BYTES = 2 << 20
 
 ABUSE, VIOLENCE, QUOTE, STOP = map(ALPHABET.index, ("abuse", "violence", "quote", "stop"))
@@ -89,7 +92,9 @@ def learn_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
     Entries are proposed by their votes, then weighed by the words for which they are the longest
     match. That drops a short stem which looked abusive only thanks to a longer one.
     """
-    sizes = dict(examples.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
+    size = F.octet_length("text")
+    say = _FULL_SAY_BYTES / F.greatest(size, F.lit(_FULL_SAY_BYTES))
+    sizes = dict(examples.groupBy("toxic").agg(F.sum(size * say)).collect())
     if not (sizes.get(True) and sizes.get(False)):
         return seed_lexicon()
     share = sizes[True] / (sizes[True] + sizes[False])
@@ -97,7 +102,8 @@ def learn_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
     weight = F.log1p(toxic / share) - F.log1p(clean / (1 - share))
 
     def tallies(count: Callable[[Batches], Batches]) -> DataFrame:
-        parts = map_batches(examples, count, "entry STRING, toxic LONG, clean LONG")
+        weighed = examples.select("text", "toxic", say)
+        parts = map_batches(weighed, count, "entry STRING, toxic DOUBLE, clean DOUBLE")
         return parts.groupBy("entry").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
 
     votes = toxic + clean
@@ -126,7 +132,7 @@ def _entries_of(vocabulary: pa.Array) -> Iterator[pa.Array]:
 
 
 def _count_votes(batches: Batches) -> Batches:
-    for texts, labels in all_slices(batches, 2 * SLICE_BYTES):
+    for texts, labels, says in all_slices(batches, 2 * SLICE_BYTES):
         words, vocabulary = tokenize(texts)
         distinct, _ = _runs(words.owners * len(vocabulary) + words.codes)
         owners, codes = np.divmod(distinct, len(vocabulary))
@@ -135,17 +141,17 @@ def _count_votes(batches: Batches) -> Batches:
             size = len(numbered.dictionary)
             keys, forms = _runs(owners * size + numbered.indices.to_numpy()[codes])
             is_toxic = labels.to_numpy(zero_copy_only=False)[keys // size]
-            votes = np.minimum(forms, _VOTES_PER_TEXT)
+            votes = np.minimum(forms, _VOTES_PER_TEXT) * says.to_numpy()[keys // size]
             yield _tally(numbered.dictionary, keys % size, votes, is_toxic)
 
 
 def _count_matches(batches: Batches, lexicon: Lexicon) -> Batches:
-    for texts, labels in all_slices(batches, SLICE_BYTES):
+    for texts, labels, says in all_slices(batches, SLICE_BYTES):
         words, vocabulary = tokenize(texts)
         entries = lexicon.match(vocabulary)[words.codes]
-        found = np.flatnonzero(entries >= 0)
-        is_toxic = labels.to_numpy(zero_copy_only=False)[words.owners[found]]
-        yield _tally(lexicon.entries, entries[found], np.ones(len(found)), is_toxic)
+        owners = words.owners[entries >= 0]
+        is_toxic = labels.to_numpy(zero_copy_only=False)[owners]
+        yield _tally(lexicon.entries, entries[entries >= 0], says.to_numpy()[owners], is_toxic)
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +165,7 @@ def _tally(
     entries: pa.Array, numbers: np.ndarray, votes: np.ndarray, is_toxic: np.ndarray
 ) -> pa.RecordBatch:
     toxic, clean = (
-        np.bincount(numbers, votes * chosen, len(entries)).astype(np.int64)
+        np.bincount(numbers, votes * chosen, len(entries)).astype(np.float64)
         for chosen in (is_toxic, ~is_toxic)
     )
     batch = pa.record_batch({"entry": entries.cast(pa.string()), "toxic": toxic, "clean": clean})

@@ -56,7 +56,7 @@ ODD_ROWS = [
 
 def documents(spark, rows):
     """A table of ``(doc_id, text)`` rows, or of longer ones with their language and source."""
-    return table(spark, [(*row, "en", "a")[:4] if len(row) == 2 else row for row in rows], DOCUMENTS)
+    return table(spark, [(*row, "en", "a")[:4] for row in rows], DOCUMENTS)
 
 
 def with_clashes(rows):

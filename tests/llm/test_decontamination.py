@@ -63,7 +63,7 @@ def test_the_search_skips_no_occurrence(length):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 120])
 def test_hits_equal_brute_force_with_one_block_or_several(spark, block_bytes):
     rng = random.Random(0)
-    quoting = [f"{prose(i, rng.randrange(400))} {prose(1, rng.randrange(30))}" for i in range(20, 50)]
+    quoting = [f"{prose(20 + i, rng.randrange(400))} {prose(1, i)}" for i in range(30)]
     borders = ["x left", "right x", "one" + " x" * 19, "one" + " x" * 20]
     rows = [*ODD_ROWS, *enumerate(quoting + borders, 100)]
     docs, benchmark = documents(spark, rows).coalesce(2), table(spark, ITEMS, BENCHMARK)

@@ -74,7 +74,11 @@ def test_the_piece_round_trip_equals_the_library(spark, data):
 def test_toxicity_is_right_on_held_out_documents(spark, data):
     held_out = queries.toxicity_scores(spark, data["large"]).where("held_out")
     rejected = rate_by_label(spark, data["large"], held_out, "toxic", "predicted")
-    assert rejected[1] > 0.95 and rejected[0] < 0.01
+    assert rejected[1] > 0.9 and rejected[0] < 0.01
+    # Some texts of low quality are labelled toxic, but junk has replaced all their abusive words.
+    intact = queries.read_table(spark, data["large"], "labels").where("quality = 1")
+    held_out = held_out.join(intact, "doc_id", "left_semi")
+    assert rate_by_label(spark, data["large"], held_out, "toxic", "predicted")[1] > 0.95
 
 
 def test_perplexity_tells_held_out_documents_apart(spark, data):
@@ -90,9 +94,10 @@ def test_repetition_rules_keep_good_documents_that_are_long_enough(spark, data):
 
 
 def test_the_decisions_of_every_pipeline_stage_take_effect(spark):
-    good, question, notice = [prose(seed, 300) for seed in range(12)], prose(50, 40), "We use cookies"
+    good, question = [prose(seed, 300) for seed in range(12)], prose(50, 40)
+    notice, leak = "We use cookies", f"{prose(51, 99)} {question}"
     # The insult is made up for the test.
-    bad = ["You stupid idiot!", notice, edited(good[0], 0, 1), good[1], f"{prose(51, 99)} {question}"]
+    bad = ["You stupid idiot!", notice, edited(good[0], 0, 1), good[1], leak]
     texts = [f"{notice}\n{text}" for text in good] + bad
     folder = new_folder(spark, "corpus")
     tables = {

@@ -18,7 +18,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 @pytest.mark.parametrize(
-    "name, by_word, end_id, width", [(WORD_TOKENIZER, True, 2, 2), (BYTE_TOKENIZER, False, 70_000, 4)]
+    "name, by_word, end_id, width",
+    [(WORD_TOKENIZER, True, 2, 2), (BYTE_TOKENIZER, False, 70_000, 4)],
 )
 def test_the_files_hold_the_ids_of_whole_texts_in_order(spark, name, by_word, end_id, width):
     rows = [*ODD_ROWS, *((1000 - i, prose(i, i)) for i in range(60))]

@@ -37,7 +37,8 @@ CASES = [
 
 def test_every_page_comes_back_and_copies_are_stored_once(spark):
     path, pages = new_folder(spark, "with space"), table(spark, [page for page, _ in CASES], PAGES)
-    manifest = write_archives(with_clashes(pages), path, captured_at=datetime(2024, 5, 6, tzinfo=UTC))
+    captured_at = datetime(2024, 5, 6, tzinfo=UTC)
+    manifest = write_archives(with_clashes(pages), path, captured_at=captured_at)
     resolved = resolve_revisits(read_archives(spark, path))
     assert rows_of(resolved, "page_id", "payload", "record_type", "refers_to") == Counter(
         (page_id, (html or "").encode(), "revisit" if original else "response", original)

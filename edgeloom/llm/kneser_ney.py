@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.arrays import (
     bounds_of,
+    bucket_of,
     concatenate,
     hash_rows,
     in_heaps,
@@ -153,7 +154,7 @@ def parted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def shard_of(pairs: np.ndarray, shards: int) -> np.ndarray:
     """Where all that is known about a pair of words is kept: at most one entry per third word."""
-    return hash_rows(pairs) % shards
+    return bucket_of(hash_rows(pairs), shards)
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,11 +7,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.llm import kneser_ney
-from edgeloom.llm.arrays import bounds_of, in_heaps, owners_of, run_bounds, sum_by
+from edgeloom.llm.arrays import bounds_of, bucket_of, in_heaps, owners_of, run_bounds, sum_by
 from edgeloom.llm.exchange import HEAP_RECORDS, PACKETS, Exchange, Tables
 from edgeloom.llm.kneser_ney import (
     BEGIN,
@@ -153,7 +153,7 @@ def _ask(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFrame
             shard = shard_of(joined(v, w), shards)
             now = np.flatnonzero(copies[shard])
             shard, keys = shard[now], keys[now]
-            yield [first_task[shard] + keys % copies[shard], keys, u[now], v[now], w[now]]
+            yield [first_task[shard] + bucket_of(keys, copies[shard]), keys, u[now], v[now], w[now]]
 
     def ask(batches: Batches) -> Batches:
         for heap in in_heaps(addressed(batches), HEAP_RECORDS):
@@ -164,7 +164,7 @@ def _ask(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFrame
         for keys, u, v, w in in_heaps(shard.questions_in(tables), HEAP_RECORDS // 2):
             units = np.rint(shard.surprise(u, v, w) / _UNIT).astype(np.int64)
             sums = sum_by(keys, units, (w != BEGIN).astype(np.int64))
-            yield exchange.deal(sums[0] % exchange.shards, *sums)
+            yield exchange.deal(bucket_of(sums[0], exchange.shards), *sums)
 
     def add_up(_: int, tables: Tables) -> Batches:
         for heap in in_heaps(tables, HEAP_RECORDS):
@@ -182,10 +182,9 @@ def _ask(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFrame
 
 
 def _thresholds(scored: DataFrame, quantile: float) -> DataFrame:
-    """``(language, threshold)`` from a histogram, so that no task sorts a whole language."""
-    step = (F.floor(F.log("perplexity") * THRESHOLD_STEPS) + 1).alias("step")
-    histogram = scored.where(F.col("perplexity").isNotNull()).groupBy("language", step).count()
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    enough = histogram.withColumn("share", share).where(F.col("share") >= quantile)
-    return enough.groupBy("language").agg(F.exp(F.min("step") / THRESHOLD_STEPS).alias("threshold"))
+    """``(language, threshold)``. The aggregate keeps one counter per step and merges before the
+    shuffle, so no task sorts a whole language.
+    """
+    steps = scored.withColumn("step", F.floor(F.log("perplexity") * THRESHOLD_STEPS) + 1)
+    step = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step)")
+    return steps.groupBy("language").agg(F.exp(step / THRESHOLD_STEPS).alias("threshold"))

@@ -22,6 +22,7 @@ from edgeloom.llm.token_files import read_token_files, write_token_files
 from edgeloom.llm.token_ids import tokenizer_file
 from edgeloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from edgeloom.llm.warc import read_archives, resolve_revisits, write_archives
+from edgeloom.operators.joins import measured
 from edgeloom.sources.tables import table_path
 from edgeloom.workspace import new_folder
 
@@ -59,7 +60,7 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~is_held_out())
-    trusted = docs.join(good.select("doc_id"), "doc_id", "left_semi")
+    trusted = docs.join(measured(good.select("doc_id")), "doc_id", "left_semi")
     return classify_quality(docs, trusted).withColumn("held_out", is_held_out())
 
 

@@ -36,7 +36,7 @@ from edgeloom.llm.arrays import (
     sum_by,
 )
 from edgeloom.llm.exchange import HEAP_RECORDS, PACKETS, Exchange, Tables, map_shards, stored
-from edgeloom.llm.scratch import Scratch, freeing_shuffles
+from edgeloom.llm.scratch import Scratch
 from edgeloom.llm.tasks import Batches, all_slices, map_batches
 from edgeloom.llm.words import Words, folding
 
@@ -276,7 +276,7 @@ def _lower_orders(lifts: DataFrame, size: int) -> LowerOrders:
             yield pa.record_batch([seen, *sums], ["word", *measures])
 
     schema = ", ".join(f"{name} LONG" for name in ["word", *measures])
-    with Scratch(lifts.sparkSession) as scratch, freeing_shuffles(lifts.sparkSession):
+    with Scratch(lifts.sparkSession) as scratch:
         tallies = map_shards(lifts, tally, schema).groupBy("word").agg(*map(_total, measures))
         tallies = scratch.table(tallies)
         discounts = estimate_discounts(*tallies.agg(*map(_total, measures[:4])).first())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -103,8 +103,9 @@ class Similarity:
 
         The ``first`` texts are compared with the rest or, if that is none, with each other. Texts
         that are already connected are not compared, so near copies take about one check each.
+        The sets are built only once a candidate has survived.
         """
-        sets = _ShingleSets(*self._shingles(Words.split(texts, _FOLDING)))
+        sets = cache(lambda: _ShingleSets(*self._shingles(Words.split(texts, _FOLDING))))
         in_bands = signatures[:, : self.bands * self.band_rows].reshape(-1, self.band_rows)
         bands, groups = hash_rows(*in_bands.T).reshape(len(texts), -1), groups.copy()
         for one in range(first):
@@ -113,7 +114,8 @@ class Similarity:
             others = others[(bands[others] == bands[one]).any(axis=1)]
             if len(others):
                 others = others[self.survivors(signatures[one], signatures[others])]
-                others = others[sets.alike(one, others, self.percent)]
+            if len(others):
+                others = others[sets().alike(one, others, self.percent)]
                 merged = np.unique(groups[np.append(others, one)])
                 groups[np.isin(groups, merged)] = merged[0]
         return groups

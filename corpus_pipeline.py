@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns that they were given. Nulls,
-repeated rows and empty tables are treated as the operator behind each stage describes.
+that the stage before it kept. All but the last return the columns that they were given, whatever
+further ones are called. Texts of any length are taken whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,34 +20,51 @@ from edgeloom.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity grammar, fitted to the folder's labels, rejects."""
+    """Drop the documents that the toxicity grammar, fitted to the folder's labels, rejects.
+
+    Null and empty texts get the least score, and copies share their fate.
+    """
     scored = score_toxicity(_wrapped(docs, "text"), queries.toxicity_model(spark, docs, sf_dir))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select("document.*")
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had nothing else."""
+    """Remove the lines that many sources share, and the documents that had nothing else.
+
+    Null and empty texts and repeated rows stay, a null source counts as none, and ``n_chars``
+    follows a text that changes.
+    """
     cleaned = remove_boilerplate(_wrapped(docs, "doc_id", "source", "text", blank="text"))
-    emptied = (F.size("removed_lines") > 0) & (F.btrim("text", F.lit(WHITE_SPACE)) == "")
-    document = F.col("document").withField("text", F.col("text"))
-    document = document.withField("n_chars", F.length("text").cast("long"))
+    changed = F.size("removed_lines") > 0
+    emptied = changed & (F.btrim("text", F.lit(WHITE_SPACE)) == "")
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("document.n_chars"))
+    document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.where(~emptied).select(document.alias("document")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Repeated rows become one. A text without words is a group of its own, and a null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words come from the folder's benchmark."""
+    """Drop the documents in which a twentieth of the words come from the folder's benchmark.
+
+    Null and empty texts stay, and copies share their fate.
+    """
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
     checked = find_contamination(_wrapped(docs, "text"), benchmark)
     return checked.where(~F.col("contaminated")).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, token_ids, lossless)``; the last says if the ids decode to the text."""
+    """``(doc_id, n_tokens, token_ids, lossless)``; the last says if the ids decode to the text.
+
+    Every row gives one row. A null or empty text gives the begin and end ids alone.
+    """
     model = tokenizer_file(queries.PIECE_MODEL)
     encoded = pieces.encode(docs.select("doc_id", "text"), model, with_decoded=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))

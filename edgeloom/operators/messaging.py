@@ -92,7 +92,7 @@ def pregel(graph: Graph, program: VertexProgram, max_supersteps: int | None = No
 
     All edges take part in the first superstep. Properties that no rule uses stay out of the loop.
     If the sender is the active end and the rules do not read the receiver, a superstep shuffles
-    only merged messages; otherwise it also shuffles the edges that take part.
+    only the senders and the merged messages; otherwise also the edges that take part.
     """
     run = _Run(graph, program)
     (state,) = deque(run.states(max_supersteps), maxlen=1)

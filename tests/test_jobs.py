@@ -249,7 +249,7 @@ def test_stored_distances_start_over_from_another_source(spark, store, tmp_path,
         run_job(spark, job, edges=edges, sources=sources, changes=f"{tmp_path}/log", store=store)
     assert by_id(current_distances(Store(spark, store)), "dist") == {2: 0, 5: 100, 6: 101, 7: 102}
     unused = run_job(spark, "unused-parts", store=store).collect()
-    assert [Path(row.path).name.partition("-")[0] for row in unused] == ["distances", "sources"]
+    assert {Path(row.path).name.partition("-")[0] for row in unused} == {"distances", "sources"}
 
 
 def test_a_stored_history_opens_as_the_graph_of_any_moment(spark, tmp_path):

@@ -74,13 +74,15 @@ def superstep_plans(graph, program, monkeypatch, capsys):
     return messaging.pregel(graph, program, 2).vertices, plans
 
 
-def test_a_program_that_ignores_receivers_shuffles_only_merged_messages(spark, monkeypatch, capsys):
+def test_a_program_that_ignores_receivers_shuffles_no_edges(spark, monkeypatch, capsys):
     ring = spark.range(1000).selectExpr("id AS src", "(id + 1) % 1000 AS dst", "'x' AS unused")
     vertices = spark.range(1000).selectExpr("id", "id AS value", "'y' AS unused")
     program = VertexProgram(F.lit(True), F.col("src.value"), F.sum("msg"), {"value": F.col("msg")})
     _, (_, plan) = superstep_plans(Graph(vertices, ring), program, monkeypatch, capsys)
-    _, shuffled = plan.split("InMemoryRelation")[0].split("Exchange")
-    assert "partial_sum" in shuffled.splitlines()[1] and "unused" not in plan
+    _, messages, *senders = plan.split("InMemoryTableScan")[0].split("Exchange")
+    assert "partial_sum" in messages.splitlines()[1] and "explode(_edges" in messages
+    assert len(senders) <= 1 and all(part.startswith(" hashpartitioning(id") for part in senders)
+    assert "edge" not in "".join(senders) and "unused" not in plan
 
 
 def test_a_crowded_receiver_is_read_from_several_copies(spark, lopsided, monkeypatch, capsys):

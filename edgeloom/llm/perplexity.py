@@ -92,7 +92,7 @@ class _Shard:
         self._take_backoffs(nothing, nothing)
 
     def questions_in(self, tables: Tables) -> Tables:
-        """Take in the model's tables, which come first and are narrower, and pass on the others."""
+        """Take in the model's tables, which come first and are narrower; pass on the rest."""
         takers = {2: self._take_backoffs, 3: self._take_lifts}
         for table in tables:
             if len(table) in takers:

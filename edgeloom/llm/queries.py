@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgeloom.llm import pieces
 from edgeloom.llm.boilerplate import remove_boilerplate
@@ -29,7 +30,7 @@ from edgeloom.workspace import new_folder
 TABLE_SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "benchmark": "item_id BIGINT, text STRING",
+    "benchmark": "item_id STRING, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
@@ -40,8 +41,10 @@ TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the corpus tables of a data folder."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read the known columns of a corpus table, whichever kind of integer its files use."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    fields = StructType.fromDDL(TABLE_SCHEMAS[name])
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
 
 def is_held_out() -> Column:

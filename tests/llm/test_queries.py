@@ -103,7 +103,7 @@ def test_the_decisions_of_every_pipeline_stage_take_effect(spark):
     tables = {
         "documents": [(i, text, "en", f"site {i}", len(text)) for i, text in enumerate(texts)],
         "labels": [],
-        "benchmark": [(1, question)],
+        "benchmark": [("1", question)],
     }
     for name, rows in tables.items():
         table(spark, rows, queries.TABLE_SCHEMAS[name]).write.parquet(table_path(folder, name))

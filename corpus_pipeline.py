@@ -7,9 +7,12 @@ further ones are called. Texts of any length are taken whole, and an empty table
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom import build_session
 from edgeloom.llm import pieces, queries
 from edgeloom.llm.boilerplate import WHITE_SPACE, remove_boilerplate
 from edgeloom.llm.decontamination import find_contamination
@@ -99,3 +102,16 @@ def _wrapped(docs: DataFrame, *inputs: str, blank: str | None = None) -> DataFra
     if blank:
         document = document.withField(blank, F.lit(None).cast("string"))
     return docs.select(*inputs, document.alias("document"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="where to write the ids as Parquet; must not exist yet")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,8 +1,8 @@
 """A pytest plugin that runs independent tests side by side.
 
-A Spark job on a few rows leaves most cores idle. A test that needs nothing but its parameters and
-the shared fixtures is therefore started early, on a thread, and reports when its turn comes. All
-other tests, such as those that patch something, run afterwards and alone.
+A Spark job on a few rows leaves most cores idle. A test that needs nothing but its parameters, the
+shared fixtures and files of its own is therefore started early, on a thread, and reports when its
+turn comes. All other tests, such as those that patch something, run afterwards and alone.
 """
 
 import inspect
@@ -10,9 +10,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-THREADS = 5
+THREADS = 6
 SHARED_FIXTURES = {"spark", "data"}
 
+# Fixtures that only write below a test's own ``tmp_path``, and need no cleaning up.
+FILE_FIXTURES = {"tmp_path", "store", "roads", "labels", "files"}
+
 
 class SideBySide:
     def __init__(self):
@@ -28,27 +31,38 @@ class SideBySide:
             return None
         if not self._started:
             shared = {name: pyfuncitem.funcargs[name] for name in SHARED_FIXTURES}
+            folders = pyfuncitem.funcargs["tmp_path_factory"]
             for test in filter(_is_independent, pyfuncitem.session.items):
                 known = shared | _parameters(test)
-                arguments = {name: known[name] for name in _argument_names(test)}
-                self._started[test] = self._pool.submit(test.obj, **arguments)
+                if "tmp_path" in test.fixturenames:
+                    known["tmp_path"] = folders.mktemp("test")
+                self._started[test] = self._pool.submit(_call, test.obj, test.module, known)
         self._started[pyfuncitem].result()
         return True
 
     def pytest_itemcollected(self, item):
         if _is_independent(item):
-            item.fixturenames.extend(SHARED_FIXTURES.difference(item.fixturenames))
+            needed = {*SHARED_FIXTURES, "tmp_path_factory"}
+            item.fixturenames.extend(needed.difference(item.fixturenames))
 
     def pytest_sessionfinish(self):
         self._pool.shutdown(cancel_futures=True)
 
 
 def _is_independent(test):
-    return _argument_names(test) <= SHARED_FIXTURES | _parameters(test).keys()
+    return _argument_names(test.obj) <= SHARED_FIXTURES | FILE_FIXTURES | _parameters(test).keys()
+
+
+def _argument_names(function):
+    return set(inspect.signature(function).parameters)
 
 
-def _argument_names(test):
-    return set(inspect.signature(test.obj).parameters)
+def _call(function, module, known):
+    """Call a test or a fixture, after those fixtures of its module that are not ``known`` yet."""
+    for name in _argument_names(function):
+        if name not in known:
+            known[name] = _call(inspect.unwrap(getattr(module, name)), module, known)
+    return function(**{name: known[name] for name in _argument_names(function)})
 
 
 def _parameters(test):

@@ -90,7 +90,8 @@ def test_a_job_with_an_interval_takes_in_files_until_it_is_stopped(spark, store,
             wait_for_batch(1)
         finally:
             for query in spark.streams.active:
-                query.stop()
+                if str(tmp_path) in str(query.recentProgress):
+                    query.stop()
     assert by_id(running.result(), "out_links", "in_links") == {"a": (2, 0), "b": (0, 2)}
 
 

@@ -53,6 +53,11 @@ def data(spark, tmp_path_factory):
     )
 
 
+@pytest.fixture
+def alone():
+    """A test that asks for this runs while no other does."""
+
+
 @pytest.fixture(params=["whole state", "changes only"])
 def either_kind_of_burst(request, monkeypatch):
     """Run a test as small graphs run, and once more as large, nearly settled ones do."""

@@ -72,7 +72,7 @@ def test_degrees_survive_a_crash(spark, store, tmp_path, crash):
     assert not Path(store, "progress", "state").exists()
 
 
-def test_a_job_with_an_interval_takes_in_files_until_it_is_stopped(spark, store, tmp_path):
+def test_a_job_with_an_interval_takes_in_files_until_it_is_stopped(spark, store, tmp_path, alone):
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
         while Store(spark, store).notes.get("batch") != number:
@@ -90,8 +90,7 @@ def test_a_job_with_an_interval_takes_in_files_until_it_is_stopped(spark, store,
             wait_for_batch(1)
         finally:
             for query in spark.streams.active:
-                if str(tmp_path) in str(query.recentProgress):
-                    query.stop()
+                query.stop()
     assert by_id(running.result(), "out_links", "in_links") == {"a": (2, 0), "b": (0, 2)}
 
 

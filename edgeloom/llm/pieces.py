@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -42,7 +43,7 @@ def encode(
     model = _share_model(docs, model_path)
 
     def run(texts: pa.LargeBinaryArray) -> pa.StructArray:
-        codec = load_codec(model.value)
+        codec = model.value.codec
         ids, bounds = codec.encode(texts)
         decoded = {"decoded": codec.decode(ids, bounds)} if with_decoded else {}
         return structs_of(**id_columns(ids, bounds, packed), **decoded)
@@ -62,7 +63,7 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
     def run(lists: pa.Array) -> pa.Array:
         bounds = lists.offsets.to_numpy()
         ids = lists.flatten().to_numpy()
-        return load_codec(model.value).decode(ids, bounds - bounds[0]).cast(pa.string())
+        return model.value.codec.decode(ids, bounds - bounds[0]).cast(pa.string())
 
     supply_library(rows.sparkSession)
     ids = F.array_compact(F.coalesce("token_ids", F.array()).cast("array<int>"))
@@ -132,10 +133,15 @@ class PieceCodec:
         return ids
 
 
-@lru_cache(maxsize=1)
-def load_codec(model: bytes) -> PieceCodec:
-    """The codec of a serialised model, built once per process."""
-    return PieceCodec(ModelProto.FromString(model))
+@dataclass(frozen=True)
+class _SharedModel:
+    """A broadcast model. A worker builds its codec once, and drops both when other work comes."""
+
+    content: bytes
+
+    @cached_property
+    def codec(self) -> PieceCodec:
+        return PieceCodec(ModelProto.FromString(self.content))
 
 
 def _share_model(rows: DataFrame, model_path: str) -> Broadcast:
@@ -155,7 +161,7 @@ def _share_model(rows: DataFrame, model_path: str) -> Broadcast:
     }
     if found := [fault for fault, present in faults.items() if present]:
         raise ValueError(f"{model_path} is not supported: it {' and '.join(found)}")
-    return rows.sparkSession.sparkContext.broadcast(content)
+    return rows.sparkSession.sparkContext.broadcast(_SharedModel(content))
 
 
 def _surface(piece: _Piece, unknown: str) -> bytes:

@@ -2,6 +2,8 @@
 
 Every pass lets each row jump twice as far as the one before, so a forest of depth ``d`` takes
 about ``log2(d)`` self-joins. The pointers crowd on the roots as they go, which ``lookup`` absorbs.
+The shallowest unfinished row of a tree always finishes in the next pass, so a pass that finishes
+none has only cycles left.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from edgeloom.errors import CycleError
 from edgeloom.functions.report import PATH_SEPARATOR
 from edgeloom.operators.joins import MAX_BROADCAST_ROWS, lookup
-from edgeloom.workspace import checkpoint, cut_self_join
+from edgeloom.workspace import checkpoint, cut_self_join, stage
+
+_JUMPS_PER_PASS = 3
 
 
 def reconstruct_paths(
@@ -65,14 +69,47 @@ def fold_to_roots(forest: DataFrame, extended: Mapping[str, Column]) -> DataFram
 
     Each rule joins a stretch of the chain to the stretch ``above`` it, and must be associative.
     """
-    finished, circling = _climb(forest.select("id", "parent", *extended), extended)
-    _refuse_cycles(circling)
-    return finished.drop("parent")
+    segments, finished, climbing_before = forest.select("id", "parent", *extended), [], None
+    for iteration in itertools.count():
+        segments = cut_self_join(segments, iteration)
+        finished.append(segments.where(F.isnull("parent")))
+        climbing = segments.where(F.isnotnull("parent"))
+        climbing_now = climbing.count()
+        if climbing_now == 0:
+            return reduce(DataFrame.union, finished).drop("parent")
+        if climbing_now == climbing_before:
+            _refuse_cycles(climbing)
+        climbing_before = climbing_now
+
+        everything = reduce(DataFrame.union, finished[:-1], segments)
+        above = F.struct("parent", *extended).alias("above")
+        ancestors = everything.select(F.col("id").alias("parent"), above)
+        if climbing_now <= MAX_BROADCAST_ROWS:
+            wanted = F.broadcast(climbing.select("parent"))
+            ancestors = ancestors.join(wanted, "parent", "left_semi")
+        segments = lookup(climbing, ancestors, "parent", "left").select(
+            "id", "above.parent", *(value.alias(name) for name, value in extended.items())
+        )
 
 
 def circling_vertices(pointers: DataFrame) -> DataFrame:
-    """The ``id`` of every row whose chain of parents never ends."""
-    return _climb(pointers.select("id", "parent"), {})[1]
+    """The ``id`` of every row whose chain of parents never ends.
+
+    A row drops out once a jump takes it past the end of its chain. The rows are so narrow that it
+    pays to jump several times per pass.
+    """
+    climbing, climbing_before = pointers.select("id", "parent").dropna(subset="parent"), None
+    while True:
+        climbing = stage(climbing)
+        climbing_now = climbing.count()
+        if climbing_now in (0, climbing_before):
+            return climbing.select("id")
+        climbing_before = climbing_now
+
+        jumps = climbing.toDF("parent", "ancestor")
+        jumps = F.broadcast(jumps) if climbing_now <= MAX_BROADCAST_ROWS else jumps
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = lookup(climbing, jumps, "parent").drop("parent").toDF("id", "parent")
 
 
 def subtree_sizes(forest: DataFrame) -> DataFrame:
@@ -112,31 +149,3 @@ def over_subtrees(forest: DataFrame, **merges: Callable[[str], Column]) -> DataF
 def _refuse_cycles(circling: DataFrame) -> None:
     if example := circling.first():
         raise CycleError(f"the parents of vertex {example.id!r} run in a circle")
-
-
-def _climb(segments: DataFrame, extended: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """Join each segment to the segment ``above`` it until it has no parent left.
-
-    Returns the finished rows, and the ids that never finish. The shallowest unfinished row of a
-    tree always finishes in the next pass, so a pass that finishes none has only cycles left.
-    """
-    finished, climbing_before = [], None
-    for iteration in itertools.count():
-        segments = cut_self_join(segments, iteration)
-        finished.append(segments.where(F.isnull("parent")))
-        climbing = segments.where(F.isnotnull("parent"))
-        climbing_now = climbing.count()
-        if climbing_now in (0, climbing_before):
-            circling = climbing.select("id").where(F.lit(climbing_now > 0))
-            return reduce(DataFrame.union, finished), circling
-        climbing_before = climbing_now
-
-        everything = reduce(DataFrame.union, finished[:-1], segments)
-        above = F.struct("parent", *extended).alias("above")
-        ancestors = everything.select(F.col("id").alias("parent"), above)
-        if climbing_now <= MAX_BROADCAST_ROWS:
-            wanted = F.broadcast(climbing.select("parent"))
-            ancestors = ancestors.join(wanted, "parent", "left_semi")
-        segments = lookup(climbing, ancestors, "parent", "left").select(
-            "id", "above.parent", *(value.alias(name) for name, value in extended.items())
-        )

@@ -85,8 +85,8 @@ def _components(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Da
         named = lookup(sketches, lookup(grouped, names, "group"), "digest", "left")
         doc_id = F.col("key.doc_id")
         name = F.coalesce("name", doc_id)
-        verdict = [name.alias("component_id"), doc_id.eqNullSafe(name).alias("kept")]
-        return settle(named.select(doc_id, "n_shingles", *verdict, "key", "group"))
+        outcome = [name.alias("component_id"), doc_id.eqNullSafe(name).alias("kept")]
+        return settle(named.select(doc_id, "n_shingles", *outcome, "key", "group"))
 
 
 def _sketch(similarity: Similarity, texts: pa.LargeBinaryArray) -> pa.StructArray:

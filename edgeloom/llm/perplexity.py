@@ -35,7 +35,7 @@ THRESHOLD_STEPS = 1000
 
 # A shard that is asked much more than the average is copied, and so is any that would get more
 # questions than this. The load is estimated on a share of the documents; it only shapes the plan.
-MAX_QUESTIONS_PER_TASK = 50_000_000
+MAX_QUESTIONS_PER_COPY = 10_000_000
 _ESTIMATED_SHARE = 0.02
 
 
@@ -126,7 +126,7 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: i
 
 
 def _copies(texts: DataFrame, model: TrigramModel) -> np.ndarray:
-    """The number of tasks that share the questions to each shard."""
+    """The number of copies that share the questions to each shard."""
     vocabulary, shards = model.vocabulary, model.shards
 
     def count(batches: Batches) -> Batches:
@@ -138,8 +138,8 @@ def _copies(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     counts = map_batches(sample, count, "shard LONG, n LONG").groupBy("shard").sum("n").toArrow()
     load = np.zeros(shards)
     load[counts[0].to_numpy()] = counts[1].to_numpy() / _ESTIMATED_SHARE
-    per_task = min(1 + 2 * load.mean(), MAX_QUESTIONS_PER_TASK)
-    return np.maximum(1, np.ceil(load / per_task)).astype(np.int64)
+    per_copy = min(1 + 2 * load.mean(), MAX_QUESTIONS_PER_COPY)
+    return np.maximum(1, np.ceil(load / per_copy)).astype(np.int64)
 
 
 def _ask(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFrame:

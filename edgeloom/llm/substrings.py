@@ -36,7 +36,7 @@ def remove_repeated_substrings(
     This adds ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` (from 0, without the
     ``end``) and ``kept_bytes``, which is binary because a cut may fall inside a character. Hashes
     only rule out what is unique; whatever is removed has been compared byte for byte, or is a copy
-    of a whole text by its SHA-256. ``block_bytes`` is about the most text that a task ranks at once.
+    of a whole text by its SHA-256. ``block_bytes`` is about the text that a task ranks at once.
 
     A null text is empty. A document with a null id neither loses bytes nor costs others any. Rows
     with one id, repeated or not, do not count against each other, nor do repeats inside one text.

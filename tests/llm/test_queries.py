@@ -53,6 +53,16 @@ def test_a_query_equals_its_sql(spark, data, query):
         assert bag(result) == Counter(stated.fetchall())
 
 
+def test_archived_pages_report_the_full_payload_of_a_revisit(spark):
+    html, folder = "é" * 50, new_folder(spark, "pages")
+    pages = table(spark, [(2, "b", html), (1, "a", html)], queries.TABLE_SCHEMAS["pages"])
+    pages.write.parquet(table_path(folder, "pages"))
+    digest = hashlib.sha256(html.encode()).hexdigest()
+    assert bag(queries.archived_pages(spark, folder)) == Counter(
+        [(1, 100, digest, "response", None), (2, 100, digest, "revisit", 1)]
+    )
+
+
 def test_the_token_file_index_equals_the_library(spark, data):
     tokenizer, expected, start = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER)), [], 0
     for doc_id, text in texts_of(spark, data["medium"]):

@@ -17,13 +17,16 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from edgeloom.llm.arrays import bytes_of, run_bounds, structs_of, texts_of
 from edgeloom.llm.prefix_table import PrefixTable
-from edgeloom.llm.tasks import annotate, supply_library
-from edgeloom.llm.token_ids import TOKENIZER_SLICE_BYTES, id_columns, ids_schema
+from edgeloom.llm.tasks import annotate, hand_back_memory, supply_library
+from edgeloom.llm.token_ids import id_columns, ids_schema
 from edgeloom.llm.words import WordCache, Words
 
 # The character that stands for a space inside a piece.
 SPACE = "\u2581"
 
+_SLICE_BYTES = 2 << 20
+_CACHE_BYTES = 32 << 20
+
 _Piece = ModelProto.SentencePiece
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -43,13 +46,14 @@ def encode(
     model = _share_model(docs, model_path)
 
     def run(texts: pa.LargeBinaryArray) -> pa.StructArray:
+        hand_back_memory()
         codec = model.value.codec
         ids, bounds = codec.encode(texts)
         decoded = {"decoded": codec.decode(ids, bounds)} if with_decoded else {}
         return structs_of(**id_columns(ids, bounds, packed), **decoded)
 
     schema = ids_schema(packed) + (", decoded STRING" if with_decoded else "")
-    return annotate(docs, run, schema, slice_bytes=TOKENIZER_SLICE_BYTES)
+    return annotate(docs, run, schema, slice_bytes=_SLICE_BYTES)
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:
@@ -79,7 +83,7 @@ class PieceCodec:
         self._prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
         self._ids = {p.piece: number for number, p in enumerate(pieces) if p.type == _Piece.NORMAL}
         self._table = PrefixTable({p.piece: p.score for p in pieces if p.type == _Piece.NORMAL})
-        self._cache = WordCache(lambda words: [self._word_ids(word) for word in words])
+        self._cache = WordCache(lambda words: list(map(self._word_ids, words)), _CACHE_BYTES)
 
         self._kinds = np.array([piece.type for piece in pieces], np.uint8)
         surfaces = [_surface(piece, settings.unk_surface) for piece in pieces]

@@ -57,7 +57,7 @@ def annotate(
         for batch in batches:
             for columns in text_slices(batch.flatten(), slice_bytes):
                 yield compute(*columns).cast(arrow_type)
-        _hand_back_memory()
+        hand_back_memory()
 
     # Marked as not deterministic only so that a filter on the result cannot make it run twice.
     function = F.arrow_udf(run, fields).asNondeterministic()
@@ -91,6 +91,12 @@ def all_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[list[pa.Ar
         yield from text_slices(batch.columns, size)
 
 
+def hand_back_memory() -> None:
+    """Return what the allocators would keep for a worker, even while it is idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed there."""
     with _supplying:
@@ -122,12 +128,6 @@ def published_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     files.move(draft, f"{folder}/{name}")
 
 
-def _hand_back_memory() -> None:
-    """Return what the allocators would keep for a worker, even while it is idle."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
-
-
 @cache
 def _settle_in() -> None:
     """A worker collects its garbage after every task; spare it the modules that it has loaded."""

@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from edgeloom.llm.arrays import bounds_of, run_bounds
 from edgeloom.llm.scratch import freeing_shuffles
 from edgeloom.llm.tasks import Batches, all_slices, locate, map_batches, published_file
-from edgeloom.llm.token_ids import TOKENIZER_SLICE_BYTES, id_columns, ids_schema
+from edgeloom.llm.token_ids import id_columns, ids_schema
 from edgeloom.llm.words import WordCache, Words
 from edgeloom.sources.files import Folder
 from edgeloom.workspace import write_table
@@ -40,6 +40,9 @@ _SHARDS = "shard INT, id_bytes INT, n_docs LONG, n_null_ids LONG, n_tokens LONG"
 _IDS_PER_BATCH = 1 << 21
 _SPACING_PROBE = " It's  a\tprobe,\n\n42 times\r\n\u0301 over! "
 
+# The tokenizer sees each distinct word of a slice once, so it gains from large slices.
+_SLICE_BYTES = 4 << 20
+
 Encoder = Callable[[pa.LargeBinaryArray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -70,7 +73,7 @@ def write_token_files(
     arrow_schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
 
     def write(batches: Batches) -> Batches:
-        slices = all_slices(batches, TOKENIZER_SLICE_BYTES)
+        slices = all_slices(batches, _SLICE_BYTES)
         if (first := next(slices, None)) is not None:
             encoder = _load_encoder(shared.value, by_word)
             row = _write_shard(uri, chain([first], slices), encoder, end_id, id_bytes)

@@ -9,9 +9,6 @@ import pyarrow as pa
 
 from edgeloom.llm.arrays import lists_of, texts_of
 
-# Tokenizers look at each distinct word of a slice once, so they gain from large slices.
-TOKENIZER_SLICE_BYTES = 4 << 20
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default in ``$TOKENIZER_DIR``."""

@@ -13,8 +13,8 @@ from edgeloom.operators.adjacency import BURST, Adjacency
 from edgeloom.operators.pagerank import (
     DAMPING,
     ITERATIONS,
+    RankAdjacency,
     iterate_ranks,
-    rank_shares,
     rescale,
     uniform_ranks,
 )
@@ -46,7 +46,7 @@ def network_rank(
     ranks = stored.table("state")
     count = ranks.count()
     goal = iterations if stop_after is None else min(stop_after, iterations)
-    with Adjacency(rank_shares(graph.edges), count) as adjacency:
+    with RankAdjacency(graph.edges, count) as adjacency:
         while (done := stored.notes["steps"]) < goal:
             steps = min(BURST, goal - done)
             ranks = iterate_ranks(adjacency, ranks, steps, damping)

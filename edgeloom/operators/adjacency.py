@@ -69,6 +69,11 @@ def sent(message: Column) -> Column:
     return F.when(F.isnotnull("edge"), message)
 
 
+def edge_list(*fields: str) -> Column:
+    """An aggregate that lists edges. The null at its end is the row a vertex passes to itself."""
+    return F.array_append(F.collect_list(F.struct(*fields)), F.lit(None)).alias("_edges")
+
+
 class Adjacency:
     """Cached lists of out-edges, hash-partitioned and sorted by their source.
 
@@ -89,7 +94,7 @@ class Adjacency:
     ) -> None:
         self._spark, self._patch = edges.sparkSession, None
         self.edges = checkpoint(edges.dropna(subset=["src", "dst"]))
-        degrees = self.edges.groupBy("src").agg(F.count("*").alias("degree"))
+        degrees = self.edges.groupBy("src").agg(F.count("*").alias("degree"), *self._hub_totals())
         totals = degrees.agg(F.zeroifnull(F.sum("degree")), F.zeroifnull(F.max("degree")))
         self.edge_count, largest = totals.first()
         narrow_rows = (self.edge_count * lane_count + state_rows) * row_bytes // NARROW_ROW_BYTES
@@ -101,17 +106,15 @@ class Adjacency:
         hub_degree = min(max(self.edge_count // self.partitions, MIN_HUB_DEGREE), MAX_HUB_DEGREE)
         rows, keys, self._hubs = self.edges, ["src"], None
         if largest > hub_degree:
-            shards = F.ceil(F.col("degree") * _SHARDS_PER_HUB_DEGREE / hub_degree).alias("_shards")
-            hubs = checkpoint(degrees.where(F.col("degree") > hub_degree).select("src", shards))
+            shards = F.ceil(F.col("degree") * _SHARDS_PER_HUB_DEGREE / hub_degree)
+            hubs = degrees.where(F.col("degree") > hub_degree).withColumn("_shards", shards)
+            hubs = checkpoint(hubs.drop("degree"))
             rows, keys = _deal_into_shards(rows, hubs), ["src", "_list_shard"]
-            by_id = hubs.toDF("id", "_shards").repartition(self.partitions, "id")
+            by_id = hubs.selectExpr("src AS id", "_shards").repartition(self.partitions, "id")
             self._hubs = self.in_loop(by_id).persist()
 
-        edge = F.struct(*(name for name in edges.columns if name != "src"))
-        # The null at the end of a list stands for the row that a vertex passes to itself.
-        edge_list = F.array_append(F.collect_list(edge), F.lit(None)).alias("_edges")
-        grouped = rows.repartition(self.partitions, *keys).groupBy(*keys)
-        lists = grouped.agg(edge_list).sortWithinPartitions(*keys)
+        placed = rows.repartition(self.partitions, *keys)
+        lists = self._gather(placed, keys).sortWithinPartitions(*keys)
         self.lists = self.in_loop(lists.withColumnRenamed("src", "_src")).persist()
 
     def __enter__(self) -> Adjacency:
@@ -167,6 +170,14 @@ class Adjacency:
             matches += " AND _wanted_copy = _copy"
         return rows.join(state.drop("_crowded", "_copies").hint("shuffle_hash"), F.expr(matches))
 
+    def _hub_totals(self) -> list[Column]:
+        """Aggregates over all edges of a hub, which ``_gather`` then finds on each of them."""
+        return []
+
+    def _gather(self, placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One ``edge_list`` per value of the ``keys`` by which the edges are already ``placed``."""
+        return placed.groupBy(*keys).agg(edge_list(*self.edges.drop("src").columns))
+
     @cached_property
     def _crowded_targets(self) -> DataFrame | None:
         """The vertices with more in-edges than a partition has: fewer than there are partitions."""

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.ordering import best_first
 from edgeloom.graph import Graph
-from edgeloom.operators.adjacency import BURST, Adjacency, own, receiver
-from edgeloom.operators.joins import lookup
+from edgeloom.operators.adjacency import BURST, Adjacency, edge_list, own, receiver
+from edgeloom.operators.joins import lookup, measured
 from edgeloom.operators.ranking import TOP, top_k_per_group, top_k_vertices
 from edgeloom.workspace import checkpoint
 
@@ -30,6 +30,26 @@ ITERATIONS = 20
 _EXTRAPOLATED_BURST = 3
 
 
+class RankAdjacency(Adjacency):
+    """Lists along which a vertex passes ``edge.amount / out_total`` of its rank.
+
+    The one shuffle that gathers the lists also merges parallel edges and adds up the totals. Only
+    a hub, whose edges lie in several lists, is told its total beforehand.
+    """
+
+    def __init__(self, edges: DataFrame, state_rows: int = 0, weight: str | None = None) -> None:
+        super().__init__(_amounts(edges, weight), state_rows)
+
+    def _hub_totals(self) -> list[Column]:
+        return [F.sum("amount").alias("hub_total")]
+
+    def _gather(self, placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        told = [name for name in placed.columns if name == "hub_total"]
+        pairs = placed.groupBy(*keys, "dst", *told).agg(F.sum("amount").alias("amount"))
+        total = F.coalesce(*map(F.max, told), F.sum("amount")).alias("out_total")
+        return pairs.groupBy(*keys).agg(edge_list("dst", "amount"), total)
+
+
 def pagerank(
     graph: Graph, damping: float = DAMPING, iterations: int = ITERATIONS, weight: str | None = None
 ) -> DataFrame:
@@ -39,7 +59,7 @@ def pagerank(
     """
     vertices = checkpoint(graph.vertices)
     count = vertices.count()
-    with Adjacency(rank_shares(graph.edges, weight), count) as adjacency:
+    with RankAdjacency(graph.edges, count, weight) as adjacency:
         ranks = iterate_ranks(adjacency, uniform_ranks(vertices), iterations, damping)
     return vertices.join(rescale(ranks, count), "id")
 
@@ -52,7 +72,7 @@ def personalized_pagerank(
     Rank starts at the sources and returns only to them, so it is 0 out of their reach.
     """
     seeds = sources.select("id", F.lit(1.0).alias("pagerank"), F.lit(1.0).alias("base")).distinct()
-    with Adjacency(rank_shares(graph.edges)) as adjacency:
+    with RankAdjacency(graph.edges) as adjacency:
         superstep = _superstep(adjacency, {"pagerank": damping}, personal=True)
         ranks = adjacency.repeat(superstep, checkpoint(seeds), iterations)
     total = ranks.agg(F.sum("pagerank")).first()[0] or 1.0
@@ -74,7 +94,7 @@ def converged_pagerank(
         raise ValueError("tolerance must be positive")
     vertices = checkpoint(graph.vertices)
     count = vertices.count()
-    with Adjacency(rank_shares(graph.edges), count) as adjacency:
+    with RankAdjacency(graph.edges, count) as adjacency:
         superstep = _superstep(adjacency, {"pagerank": damping, "floor": damping})
         first = uniform_ranks(vertices).withColumn("floor", F.lit(0.0))
         first = adjacency.repeat(superstep, first, BURST)
@@ -101,7 +121,7 @@ def pagerank_sweep(graph: Graph, dampings: Sequence[float], iterations: Sequence
     columns = {f"rank{index}": damping for index, damping in enumerate(dampings)}
     state = checkpoint(graph.vertices.select("id", *(F.lit(1.0).alias(name) for name in columns)))
     count, results = state.count(), []
-    with Adjacency(rank_shares(graph.edges), count) as adjacency:
+    with RankAdjacency(graph.edges, count) as adjacency:
         superstep = _superstep(adjacency, columns)
         for done, wanted in itertools.pairwise([0, *sorted(set(iterations))]):
             state = adjacency.repeat(superstep, state, wanted - done)
@@ -117,35 +137,28 @@ def rank_contributors(edges: DataFrame, ranks: DataFrame, k: int = TOP) -> DataF
     """``(target, contributor, position, flow)``: the ``k`` largest flows into the top ``k``."""
     targets = top_k_vertices(ranks, "pagerank", k).select(F.col("id").alias("dst"))
     senders = ranks.select(F.col("id").alias("src"), "pagerank")
-    into_targets = lookup(rank_shares(edges), targets, "dst", "left_semi")
-    flows = into_targets.join(senders, "src").select(
+    amounts = _amounts(edges)
+    totals = amounts.groupBy("src").agg(F.sum("amount").alias("out_total"))
+    into_targets = lookup(amounts, measured(checkpoint(targets)), "dst", "left_semi")
+    pairs = into_targets.groupBy("src", "dst").agg(F.sum("amount").alias("amount"))
+    flows = pairs.join(totals.join(senders, "src"), "src").select(
         F.col("dst").alias("target"),
         F.col("src").alias("contributor"),
-        (F.col("pagerank") * F.col("share")).alias("flow"),
+        (F.col("pagerank") * (F.col("amount") / F.col("out_total"))).alias("flow"),
     )
     largest = top_k_per_group(flows, ["target"], best_first("flow", "contributor"), k)
     return largest.select("target", "contributor", "position", "flow")
 
 
-def rank_shares(edges: DataFrame, weight: str | None = None) -> DataFrame:
-    """``(src, dst, share)``: the part of its rank that ``src`` passes to ``dst``."""
-    amount = F.col(weight) if weight else F.lit(1)
-    carrying = edges.dropna(subset=["src", "dst"]).where(amount > 0)
-    pairs = carrying.groupBy("src", "dst").agg(F.sum(amount.cast("double")).alias("amount"))
-    totals = pairs.groupBy("src").agg(F.sum("amount").alias("total"))
-    share = F.col("amount") / F.col("total")
-    return lookup(pairs, totals, "src").select("src", "dst", share.alias("share"))
-
-
 def uniform_ranks(vertices: DataFrame) -> DataFrame:
     """The ``(id, pagerank)`` state before the first iteration."""
     return vertices.select("id", F.lit(1.0).alias("pagerank"))
 
 
 def iterate_ranks(
-    adjacency: Adjacency, ranks: DataFrame, iterations: int, damping: float = DAMPING
+    adjacency: RankAdjacency, ranks: DataFrame, iterations: int, damping: float = DAMPING
 ) -> DataFrame:
-    """Advance unscaled ``(id, pagerank)`` over the adjacency of ``rank_shares``."""
+    """Advance unscaled ``(id, pagerank)`` by so many ``iterations``."""
     return adjacency.repeat(_superstep(adjacency, {"pagerank": damping}), ranks, iterations)
 
 
@@ -162,16 +175,24 @@ def rescale(ranks: DataFrame, vertex_count: int) -> DataFrame:
     return ranks.withColumns({name: F.col(name) * factor for name, factor in factors.items()})
 
 
+def _amounts(edges: DataFrame, weight: str | None = None) -> DataFrame:
+    """``(src, dst, amount)`` for the edges that carry rank: 1 each, or a positive ``weight``."""
+    amount = (F.col(weight) if weight else F.lit(1)).cast("double")
+    carrying = edges.dropna(subset=["src", "dst"]).where(amount > 0)
+    return carrying.select("src", "dst", amount.alias("amount"))
+
+
 def _superstep(
-    adjacency: Adjacency, dampings: Mapping[str, float], personal: bool = False
+    adjacency: RankAdjacency, dampings: Mapping[str, float], personal: bool = False
 ) -> Callable[[DataFrame], DataFrame]:
     """One iteration of each rank column; a ``personal`` run carries a ``base`` per vertex."""
     if not all(0 <= damping < 1 for damping in dampings.values()):
         raise ValueError("damping must be at least 0 and less than 1")
     base = F.coalesce(own("base"), F.lit(0.0)) if personal else F.lit(1.0)
     columns = [base.alias("base")] if personal else []
+    share = F.col("edge.amount") / F.col("out_total")
     for name, damping in dampings.items():
-        inflow = F.coalesce(F.sum(F.col(name) * F.col("edge.share")), F.lit(0.0))
+        inflow = F.coalesce(F.sum(F.col(name) * share), F.lit(0.0))
         columns.append(((1 - damping) * base + damping * inflow).alias(name))
     key = receiver()
     return lambda state: adjacency.fan_out(state).groupBy(key).agg(*columns)

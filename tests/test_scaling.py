@@ -13,6 +13,7 @@ from edgeloom.operators import joins, messaging
 from edgeloom.operators.adjacency import BURST, Adjacency, receiver, sent
 from edgeloom.operators.joins import lookup
 from edgeloom.operators.messaging import VertexProgram
+from edgeloom.operators.pagerank import RankAdjacency
 from edgeloom.operators.ranking import top_k_per_group, top_k_vertices
 from edgeloom.operators.shortest_paths import shortest_path_tree
 from edgeloom.workspace import checkpoint
@@ -63,6 +64,14 @@ def test_a_hub_costs_one_more_shuffle_of_the_state_and_none_of_the_edges(spark,
     assert plan.count("InMemoryTableScan") == 2 and plan.count("ENSURE_REQUIREMENTS") == 2
 
 
+def test_rank_lists_and_their_totals_come_from_one_shuffle(lopsided, capsys):
+    with RankAdjacency(lopsided.union(lopsided)) as adjacency:
+        assert plan_of(adjacency.lists, capsys).count("Exchange hashpartitioning") == 1
+        assert adjacency.lists.where("_src = 0").count() > 1
+        totals = adjacency.lists.select("_src", "out_total").distinct()
+        assert bag(totals) == bag(lopsided.groupBy("src").agg(2.0 * F.count("*")))
+
+
 def superstep_plans(graph, program, monkeypatch, capsys):
     plans = []
 

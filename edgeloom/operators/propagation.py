@@ -6,9 +6,8 @@ Values move only from ``src`` to ``dst``, and null means that a vertex has no va
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from edgeloom.graph import Graph, simple_edges
 from edgeloom.operators.adjacency import Adjacency
@@ -17,9 +16,10 @@ from edgeloom.operators.joins import with_end_properties
 from edgeloom.operators.messaging import Trace
 from edgeloom.operators.spreading import (
     GREATEST,
-    LEAST,
+    LEAST_OF_EARLIEST,
     Rule,
     advance,
+    hops_of,
     last,
     spread,
     spread_history,
@@ -84,23 +84,17 @@ def summarise_maxima(propagated: DataFrame) -> DataFrame:
 def max_value_origins(graph: Graph) -> DataFrame:
     """``(id, value, origin, hops)``: each propagated maximum and the nearest vertex it came from.
 
-    The smallest id wins among equally near origins.
+    The smallest id wins among equally near origins. Values settle first. A maximum passes only
+    through vertices that end with it, so origins then spread over the edges between equal values.
     """
-    integral = isinstance(graph.vertices.schema["value"].dataType, IntegralType)
-    # Both reverse the order and undo themselves; the first cannot overflow.
-    flip = F.bitwise_not if integral else F.negative
-
-    def claim(rank: Column, hops: Column, origin: Column) -> Column:
-        return F.struct(rank.alias("rank"), hops.cast("long").alias("hops"), origin.alias("origin"))
-
-    own_claim = claim(flip("value"), F.lit(0), F.col("id"))
-    passed_on = claim(F.col("claim.rank"), F.col("claim.hops") + 1, F.col("claim.origin"))
-    has_value = F.isnotnull("value")
-    seeds = graph.vertices.select(
-        "id", F.when(has_value, own_claim).alias("claim"), has_value.alias("active")
-    )
-    settled = spread(simple_edges(graph.edges), seeds, Rule({"claim": passed_on}, LEAST))
-    return settled.select("id", flip("claim.rank").alias("value"), "claim.origin", "claim.hops")
+    maxima = checkpoint(propagate_max(graph))
+    values = maxima.select("id", "value")
+    ends = with_end_properties(simple_edges(graph.edges), values)
+    level = ends.where(F.col("src_value") == F.col("dst_value")).select("src", "dst")
+    seeds = maxima.where(F.col("value") == F.col("start_value")).withColumn("origin", F.col("id"))
+    rule = Rule({"origin": F.col("origin")}, LEAST_OF_EARLIEST, count_hops=True)
+    explained = values.join(spread(level, seeds, rule), "id", "left")
+    return explained.select("id", "value", "origin", F.col(hops_of("origin")).alias("hops"))
 
 
 def trace_max_propagation(graph: Graph) -> Trace:

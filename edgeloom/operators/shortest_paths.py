@@ -20,6 +20,7 @@ from edgeloom.operators.relaxation import (
     cheapest_edges,
     cost_rule,
     settle_costs,
+    tight_edges,
     with_predecessors,
     zero_cost,
 )
@@ -83,14 +84,19 @@ def hop_limited_distances(edges: DataFrame, sources: DataFrame, max_hops: int) -
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(id, source, dist)``: the source that reaches a vertex most cheaply, smallest on a tie."""
-    cost = Cost("nearest", field="dist")
-    at_home = F.struct("dist", F.col("id").alias("source"))
-    seeds = source_seeds(sources, "dist").withColumn("nearest", at_home)
-    offer = F.struct((cost.amount() + F.col("edge.weight")).alias("dist"), "nearest.source")
-    rule = Rule({"nearest": offer}, LEAST, count_hops=True)
-    settled = settle_costs(cheapest_edges(edges), seeds, [cost], rule)
-    return settled.state.select("id", "nearest.source", "nearest.dist")
+    """``(id, source, dist)``: the source that reaches a vertex most cheaply, smallest on a tie.
+
+    Costs settle first. The ids of the sources then spread over the few edges that lie on cheapest
+    paths, so every message is a single value and numbers merge without a sort.
+    """
+    seeds = source_seeds(sources, "dist")
+    settled = settle_costs(cheapest_edges(edges), seeds, [Cost()])
+    distances = settled.state.select("id", "dist")
+    # A source that another one reaches at a negative cost starts no cheapest path.
+    unbeaten = seeds.join(distances, ["id", "dist"]).withColumn("source", F.col("id"))
+    cheapest = tight_edges(settled.edges, distances).select("src", "dst")
+    nearest = spread(cheapest, unbeaten, Rule({"source": F.col("source")}, LEAST))
+    return nearest.join(distances, "id").select("id", "source", "dist")
 
 
 def round_trip_costs(edges: DataFrame, sources: DataFrame) -> DataFrame:

@@ -144,3 +144,10 @@ def test_a_sound_component_downstream_of_a_faulty_one_is_not_blamed(spark):
     edges = faulty + zero_ring + [(3, 400, 0), (420, 500, 0), (500, 500, -1)]
     found = by_id(faulty_components(weighted(spark, edges)), "component")
     assert found == {**dict.fromkeys(range(1, 300), 1), 500: 500}
+
+
+def test_the_nearest_source_of_a_source_may_be_another_one(spark):
+    edges = [(5, 1, -2), (1, 7, 3), (2, 3, 0), (3, 2, 0), (3, 8, 4), (5, 8, 4), (9, 8, 1)]
+    nearest = shortest_paths.nearest_sources(weighted(spark, edges), ids(spark, 1, 2, 3, 5, 6))
+    expected = {1: (5, -2), 2: (2, 0), 3: (2, 0), 5: (5, 0), 6: (6, 0), 7: (5, 1), 8: (2, 4)}
+    assert by_id(nearest, "source", "dist") == expected

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 _BREAK = b"\r\n"
 
+# HTTP/1.1 (RFC 9112), where a bare line feed may end a line too: the end of a head, the header of a
+# body in chunks, and the line before a chunk with its size.
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
+_IN_CHUNKS = re.compile(rb"\ntransfer-encoding:[^\n]*\bchunked\s*\n", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
+
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those header ``fields`` that are not None, and the length of its block."""
@@ -48,6 +55,24 @@ def http_head(payload_bytes: int) -> bytes:
 
 
 def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
-    """A response's block without its HTTP head, if it has one."""
-    is_http = fields.get("content-type", "").lower().startswith("application/http")
-    return block.partition(_BREAK * 2)[2] if is_http else block
+    """A response's block without its HTTP head, if it has one, and without the sizes of chunks."""
+    if not fields.get("content-type", "").lower().startswith("application/http"):
+        return block
+    if not (gap := _END_OF_HEAD.search(block)):
+        return b""
+    body = block[gap.end() :]
+    return _join_chunks(body) if _IN_CHUNKS.search(block, 0, gap.end()) else body
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """The data of all chunks, as far as they were captured.
+
+    Some crawlers join the chunks but keep the header, so a body that begins with no size stays.
+    """
+    chunks, position = [], 0
+    while line := _CHUNK_SIZE.match(body, position):
+        position = min(line.end() + int(line[1], 16), len(body))
+        chunks.append(body[line.end() : position])
+        if not chunks[-1]:
+            break
+    return b"".join(chunks) if chunks else body

@@ -10,7 +10,7 @@ import pytest
 
 from edgeloom.llm.tasks import locate
 from edgeloom.llm.warc import read_archives, resolve_revisits, write_archives
-from edgeloom.llm.warc_records import format_record, parse_records
+from edgeloom.llm.warc_records import format_record, parse_records, payload_of
 from edgeloom.workspace import new_folder
 from tests.llm.corpus import rows_of, with_clashes
 from tests.support import table
@@ -82,3 +82,21 @@ def test_folded_headers_are_read_and_damage_is_an_error():
     for damaged in (record[:-6], record[:20], b"junk\r\n" + record):
         with pytest.raises(ValueError):
             list(parse_records(io.BytesIO(damaged)))
+
+
+@pytest.mark.parametrize(
+    "body, payload",
+    [
+        (b"3\r\n<p>\r\nA;note=1\r\n1\r\n\r\n2</p>\r\n0\r\nTag: x\r\n\r\n", b"<p>1\r\n\r\n2</p>"),
+        (b"3\n<p>\n0\n\n", b"<p>"),
+        (b"0\r\n\r\n", b""),
+        (b"3\r\n<p>\r\nffffffffffffffffff\r\ncut o", b"<p>cut o"),
+        (b"<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
+    ],
+)
+def test_the_chunks_of_a_response_are_joined(body, payload):
+    fields, status = {"content-type": "application/http; msgtype=response"}, b"HTTP/1.1 200 OK"
+    assert payload_of(fields, status + b"\r\nTransfer-Encoding: Chunked\r\n\r\n" + body) == payload
+    assert payload_of(fields, status + b"\ntransfer-encoding: chunked\nA: b\n\n" + body) == payload
+    mention = b"\nTransfer-Encoding: chunked\r\n\r\n" + body
+    assert payload_of(fields, status + b"\r\n\r\n" + mention) == mention

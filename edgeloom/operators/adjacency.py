@@ -13,8 +13,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from edgeloom.operators.joins import lookup
 from edgeloom.session import in_session, side_session
@@ -40,6 +41,12 @@ MAX_BROADCAST_HUBS = 200_000
 # Shards are this many times smaller than a hub, so a few may share a partition without harm.
 _SHARDS_PER_HUB_DEGREE = 4
 
+# The cache keeps lists in batches with known ranges of ids. From this many batches on, it pays to
+# name the senders of a superstep, if there are at most so many, and to skip the other batches.
+MIN_BATCHES_TO_SKIP = 100
+MAX_NAMED_SENDERS = 1_000
+_BATCHES_PER_NAMED_SENDER = 4
+
 _LOOP_SETTINGS = {
     # A checkpoint remembers its partitioning only if its plan was fixed in advance.
     "spark.sql.adaptive.enabled": "false",
@@ -95,8 +102,9 @@ class Adjacency:
         self._spark, self._patch = edges.sparkSession, None
         self.edges = checkpoint(edges.dropna(subset=["src", "dst"]))
         degrees = self.edges.groupBy("src").agg(F.count("*").alias("degree"), *self._hub_totals())
-        totals = degrees.agg(F.zeroifnull(F.sum("degree")), F.zeroifnull(F.max("degree")))
-        self.edge_count, largest = totals.first()
+        totals = degrees.agg(*(F.zeroifnull(total("degree")) for total in (F.sum, F.max, F.count)))
+        self.edge_count, largest, list_count = totals.first()
+        self.few_senders = _senders_worth_naming(self.edges, list_count)
         narrow_rows = (self.edge_count * lane_count + state_rows) * row_bytes // NARROW_ROW_BYTES
         self.partitions = partition_count(self._spark, narrow_rows)
         self._loop_session = side_session(
@@ -115,6 +123,9 @@ class Adjacency:
 
         placed = rows.repartition(self.partitions, *keys)
         lists = self._gather(placed, keys).sortWithinPartitions(*keys)
+        if self.few_senders:
+            # Every partition spans all ids, so a batch must also tell in which one it lies.
+            lists = lists.withColumn("_place", self._place(keys))
         self.lists = self.in_loop(lists.withColumnRenamed("src", "_src")).persist()
 
     def __enter__(self) -> Adjacency:
@@ -154,6 +165,21 @@ class Adjacency:
         )
         return view
 
+    def leaving(self, senders: DataFrame) -> Adjacency:
+        """A view that reads one batch for each list of the ids in ``senders``, and no others.
+
+        If those lists are more than ``few_senders``, it is this adjacency itself.
+        """
+        ids = senders.select(F.col("id").try_cast(self.edges.schema["src"].dataType).alias("id"))
+        keys = ids if self._hubs is None else self._once_per_shard(ids).select("id", "_shard")
+        wanted = self.in_loop(keys.select(self._place(keys.columns), "id"))
+        named = wanted.take(self.few_senders + 1)
+        if len(named) > self.few_senders:
+            return self
+        view = copy.copy(self)
+        view.lists = self.lists.where(_is_one_of(named))
+        return view
+
     def meet_targets(self, rows: DataFrame, state: DataFrame) -> DataFrame:
         """Join rows of ``fan_out`` to the other columns of the ``state`` of their ``edge.dst``.
 
@@ -190,13 +216,19 @@ class Adjacency:
     def _along_lists(self, state: DataFrame, sending: str) -> DataFrame:
         matches = "id = _src"
         if self._hubs is not None:
-            shards = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
-            state = state.join(self._hubs.hint("shuffle_hash"), "id", "left")
-            state = state.withColumn("_shard", shards)
+            state = self._once_per_shard(state)
             matches += " AND _shard = _list_shard"
         joined = state.join(self.lists, F.expr(matches), "left")
         return joined.selectExpr("*", f"explode_outer(if({sending}, _edges, NULL)) AS edge")
 
+    def _once_per_shard(self, state: DataFrame) -> DataFrame:
+        shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
+        return state.join(self._hubs.hint("shuffle_hash"), "id", "left").withColumn("_shard", shard)
+
+    def _place(self, keys: Sequence[str]) -> Column:
+        """The number of the partition that holds the list with these ``keys``."""
+        return F.pmod(F.hash(*keys), F.lit(self.partitions))
+
     def in_loop(self, rows: DataFrame) -> DataFrame:
         """The same rows, to be planned around the partitions of the lists."""
         return in_session(rows, self._loop_session)
@@ -243,6 +275,25 @@ def partition_count(spark: SparkSession, rows: int) -> int:
     return max(2, busy_cores, usual, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
+def _senders_worth_naming(edges: DataFrame, list_count: int) -> int:
+    batch_rows = int(edges.sparkSession.conf.get("spark.sql.inMemoryColumnarStorage.batchSize"))
+    batches = list_count // batch_rows
+    has_ranges = isinstance(edges.schema["src"].dataType, IntegralType | StringType)
+    if not has_ranges or batches < MIN_BATCHES_TO_SKIP:
+        return 0
+    return min(MAX_NAMED_SENDERS, batches // _BATCHES_PER_NAMED_SENDER)
+
+
+def _is_one_of(named: Sequence[Row]) -> Column:
+    """True for the lists in ``named``, rows of ``(place, id)``. Halving keeps the tree shallow."""
+    if half := len(named) // 2:
+        return _is_one_of(named[:half]) | _is_one_of(named[half:])
+    if not named:
+        return F.isnull("_src")
+    place, vertex = named[0]
+    return (F.col("_place") == place) & (F.col("_src") == vertex)
+
+
 def _deal_into_shards(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Deal by row number, which parts even equal edges and is stable on a checkpoint."""
     numbered = edges.withColumn("_row", F.monotonically_increasing_id())

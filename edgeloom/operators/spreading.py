@@ -113,6 +113,7 @@ def advance(
         steps = BURST if max_steps is None else min(BURST, max_steps - progress.steps)
         resting = progress.size - progress.active
         quiet = resting >= max(MIN_RESTING_ROWS, MIN_RESTING_SHARE * progress.size)
+        supersteps.names_senders = progress.active <= adjacency.few_senders
         run_burst = supersteps.on_changes if quiet else supersteps.on_everything
         progress = Progress.measure(run_burst(progress.state, steps), progress.steps + steps)
         yield progress
@@ -181,10 +182,14 @@ def spread_both_ways(edges: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 class _Supersteps:
-    """The expressions of a rule's superstep, built once and applied in bursts."""
+    """The expressions of a rule's superstep, built once and applied in bursts.
+
+    While ``names_senders`` is set, a superstep reads only its senders' lists. The first one that
+    has too many senders for that clears it.
+    """
 
     def __init__(self, adjacency: Adjacency, rule: Rule) -> None:
-        self._adjacency = adjacency
+        self._adjacency, self.names_senders = adjacency, False
         self._keys = ["id", *rule.lanes]
         self._receivers = [receiver(), *rule.lanes]
         self._held = [*rule.offers, *(hops_of(label) for label in rule.offers if rule.count_hops)]
@@ -230,5 +235,9 @@ class _Supersteps:
         return self._inboxes(state).select(*self._keys, *self._updated)
 
     def _inboxes(self, state: DataFrame, *more: Column) -> DataFrame:
-        messages = self._adjacency.fan_out(state, "active")
+        adjacency = self._adjacency
+        if self.names_senders:
+            adjacency = adjacency.leaving(state.where("active"))
+            self.names_senders = adjacency is not self._adjacency
+        messages = adjacency.fan_out(state, "active")
         return messages.groupBy(*self._receivers).agg(*self._gathered, *more)

@@ -15,7 +15,7 @@ from edgeloom.operators.joins import lookup
 from edgeloom.operators.messaging import VertexProgram
 from edgeloom.operators.pagerank import RankAdjacency
 from edgeloom.operators.ranking import top_k_per_group, top_k_vertices
-from edgeloom.operators.shortest_paths import shortest_path_tree
+from edgeloom.operators.shortest_paths import shortest_distances, shortest_path_tree
 from edgeloom.workspace import checkpoint
 from tests import brute_force
 from tests.support import bag, by_id, ids, weighted
@@ -72,6 +72,43 @@ def test_rank_lists_and_their_totals_come_from_one_shuffle(lopsided, capsys):
         assert bag(totals) == bag(lopsided.groupBy("src").agg(2.0 * F.count("*")))
 
 
+def test_few_senders_read_few_batches_of_lists(spark, configure):
+    configure({"spark.sql.inMemoryColumnarStorage.batchSize": "5"})
+    ring = spark.range(VERTICES).selectExpr("id AS src", f"(id + 1) % {VERTICES} AS dst")
+    senders = spark.range(0, VERTICES, VERTICES // adjacency_module.MAX_NAMED_SENDERS)
+    with Adjacency(ring) as adjacency:
+        assert adjacency.leaving(senders.union(spark.range(1))) is adjacency
+        lists = adjacency.leaving(senders).lists
+        assert Counter(row[:1] for row in lists.collect()) == bag(senders)
+        scan = lists._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < scan.metrics().apply("numOutputRows").value() <= 5 * senders.count()
+
+
+@pytest.mark.parametrize("id_type", ["BIGINT", "STRING"])
+def test_a_search_that_narrows_and_widens_names_only_few_senders(
+    spark, configure, monkeypatch, either_kind_of_burst, id_type
+):
+    configure({"spark.sql.inMemoryColumnarStorage.batchSize": "10"})
+    leaving, narrowed = Adjacency.leaving, []
+
+    def recording(adjacency, senders):
+        view = leaving(adjacency, senders)
+        narrowed.append(view is not adjacency)
+        return view
+
+    monkeypatch.setattr(Adjacency, "leaving", recording)
+    leaves = range(100, 2100)
+    pairs = [(0, 1), *((1, leaf) for leaf in leaves), *((leaf, 3) for leaf in leaves[:1500])]
+    pairs += [(vertex, vertex + 1) for vertex in range(3, 11)]
+    edges = weighted(spark, [(src, dst, 2) for src, dst in pairs])
+    edges = edges.withColumns({end: F.col(end).cast(id_type) for end in ("src", "dst")})
+    found = shortest_distances(edges, ids(spark, 0).select(F.col("id").cast(id_type)))
+    expected = {vertex: (2 * vertex, vertex) for vertex in (0, 1, *range(3, 12))}
+    expected |= dict.fromkeys(leaves, (4, 2))
+    assert by_id(found.withColumn("id", F.col("id").cast("long")), "dist", "hops") == expected
+    assert narrowed == [True, True, False, *[True] * BURST]
+
+
 def superstep_plans(graph, program, monkeypatch, capsys):
     plans = []
 

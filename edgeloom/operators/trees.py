@@ -68,7 +68,12 @@ def fold_to_roots(forest: DataFrame, extended: Mapping[str, Column]) -> DataFram
     """Combine the columns in ``extended`` along the whole chain from each ``id`` to its root.
 
     Each rule joins a stretch of the chain to the stretch ``above`` it, and must be associative.
+    Once few rows are left, a pass costs more than its joins, so they jump several times in each.
     """
+    after_jump = [
+        F.when(F.isnull("parent"), F.col(name)).otherwise(value).alias(name)
+        for name, value in extended.items()
+    ]
     segments, finished, climbing_before = forest.select("id", "parent", *extended), [], None
     for iteration in itertools.count():
         segments = cut_self_join(segments, iteration)
@@ -84,12 +89,13 @@ def fold_to_roots(forest: DataFrame, extended: Mapping[str, Column]) -> DataFram
         everything = reduce(DataFrame.union, finished[:-1], segments)
         above = F.struct("parent", *extended).alias("above")
         ancestors = everything.select(F.col("id").alias("parent"), above)
+        segments, jumps = climbing, 1
         if climbing_now <= MAX_BROADCAST_ROWS:
             wanted = F.broadcast(climbing.select("parent"))
-            ancestors = ancestors.join(wanted, "parent", "left_semi")
-        segments = lookup(climbing, ancestors, "parent", "left").select(
-            "id", "above.parent", *(value.alias(name) for name, value in extended.items())
-        )
+            ancestors, jumps = ancestors.join(wanted, "parent", "left_semi"), _JUMPS_PER_PASS
+        for _ in range(jumps):
+            joined = lookup(segments, ancestors, "parent", "left")
+            segments = joined.select("id", "above.parent", *after_jump)
 
 
 def circling_vertices(pointers: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had nothing else.
 
+    Copies of a document count as one source, so they keep their body for the next stage to judge.
     Null and empty texts and repeated rows stay, a null source counts as none, and ``n_chars``
     follows a text that changes.
     """

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.llm.columns import attach, row_key
+from edgeloom.llm.minhash import Similarity
+from edgeloom.llm.near_duplicates import groups_by_key
 from edgeloom.llm.scratch import Scratch, settle
 from edgeloom.operators.joins import lookup
 
@@ -16,6 +18,12 @@ WHITE_SPACE = " \t\n\v\f\r"
 # A line whose estimate lies within this many standard errors of the threshold is counted exactly.
 _DOUBTFUL_ERRORS = 6
 
+# Word pairs, unlike longer shingles, also hold together copies with an edit in most of their lines.
+_COPIES = Similarity(width=2)
+
+# Shared lines that make up this much of a text, and are longer than a few notices, are its body.
+BODY_PERCENT, BODY_BYTES = 80, 400
+
 
 def remove_boilerplate(
     docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10
@@ -24,7 +32,12 @@ def remove_boilerplate(
 
     Lines end at a line feed and are compared without the white space around them. A line that one
     site repeats, however often, stays, and so do blank lines. ``removed_lines`` is added, with the
-    numbers from 0 of the lines that went. A text that loses all its lines becomes empty.
+    numbers from 0 of the lines that went.
+
+    Copying a document does not make its lines boilerplate: of exact and near copies, which share
+    80% of their word pairs, only the first that has a line counts its site. A text also stays whole
+    if it would lose its body, that is ``BODY_PERCENT`` of its bytes and at least ``BODY_BYTES``. A
+    shorter text that loses all its lines becomes empty.
 
     A null text stays null. A null site counts as no site, but its documents are cleaned too. Null
     and repeated ids and repeated rows all stay, and a column named like the result is replaced.
@@ -32,8 +45,9 @@ def remove_boilerplate(
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.table(_lines(docs, site))
         widespread = scratch.table(_widespread(lines, min_sites, sketch_bits, scratch))
-        numbers = F.array_sort(F.collect_set("number")).alias("removed_lines")
-        removals = settle(lookup(lines, widespread, "line").groupBy("key").agg(numbers))
+        shared = scratch.table(lookup(lines, widespread, "line"))
+        boilerplate = scratch.table(_spread_without_copies(docs, shared, min_sites, scratch))
+        removals = settle(_removals(lookup(shared, boilerplate, "line")))
     removed = F.col("removed_lines")
     text = F.when(removed.isNull(), F.col("text")).otherwise(_without(F.col("text"), removed))
     numbers = F.coalesce(removed, F.array().cast("array<int>"))
@@ -41,10 +55,15 @@ def remove_boilerplate(
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """``(key, site, number, line)`` for each line that is not blank, with site and line hashed."""
-    hashed_site = F.when(F.col(site).isNotNull(), F.xxhash64(site))
-    keyed = docs.select(row_key().alias("key"), hashed_site.alias("site"), "text")
-    lines = keyed.select("key", "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    """``(key, site, text_bytes, number, line, bytes)`` for each line that is not blank, hashed.
+
+    Both sizes count a line feed after every line.
+    """
+    text_bytes = (F.octet_length("text").cast("long") + 1).alias("text_bytes")
+    keyed = docs.select(row_key().alias("key"), F.col(site).alias("site"), text_bytes, "text")
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    lines = keyed.select("key", "site", "text_bytes", numbered)
+    lines = lines.withColumn("bytes", F.octet_length("line") + 1)
     bare = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.col("line") != "")
     return bare.withColumn("line", F.unhex(F.substring(F.sha2("line", 256), 1, 32)))
 
@@ -54,7 +73,8 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scr
     and they decide all lines but those near the threshold.
     """
     margin = max(1.0, _DOUBTFUL_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites")
+    hashed_site = F.when(F.col("site").isNotNull(), F.xxhash64("site"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed_site, sketch_bits)).alias("sites")
     sites = F.col("sites")
     possible = scratch.table(lines.groupBy("line").agg(estimate).where(sites >= min_sites - margin))
     certain = sites > min_sites + margin
@@ -63,6 +83,31 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scr
     return possible.where(certain).union(counted.where(sites >= min_sites)).select("line")
 
 
+def _spread_without_copies(
+    docs: DataFrame, shared: DataFrame, min_sites: int, scratch: Scratch
+) -> DataFrame:
+    """The ``shared`` lines that are still on enough sites when each group of copies counts once.
+
+    Only the documents that hold such a line are compared.
+    """
+    keys = shared.select("key").distinct()
+    holders = scratch.table(attach(docs.select("doc_id", "text"), row_key(), keys, "left_semi"))
+    grouped = lookup(shared.dropna(subset="site"), groups_by_key(holders, _COPIES), "key")
+    first_site = F.min(F.struct("key.doc_id", "site"))["site"].alias("site")
+    firsts = grouped.groupBy("line", "group").agg(first_site)
+    counted = firsts.groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    return counted.where(F.col("sites") >= min_sites).select("line")
+
+
+def _removals(found: DataFrame) -> DataFrame:
+    """``(key, removed_lines)`` for the texts in which the lines ``found`` are not the body."""
+    lines = F.array_sort(F.collect_set(F.struct("number", "bytes"))).alias("lines")
+    lost = F.aggregate("lines.bytes", F.lit(0).cast("long"), lambda total, size: total + size)
+    body = (lost >= BODY_BYTES) & (100 * lost >= BODY_PERCENT * F.col("text_bytes"))
+    texts = found.groupBy("key", "text_bytes").agg(lines)
+    return texts.where(~body).select("key", F.col("lines.number").alias("removed_lines"))
+
+
 def _without(text: Column, numbers: Column) -> Column:
     """``text`` without the lines whose ascending ``numbers`` are given, in linear time."""
 

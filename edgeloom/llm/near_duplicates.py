@@ -62,6 +62,11 @@ def drop_near_duplicates(
     return distinct.join(keys.toDF(key), key, "left_semi").drop(key)
 
 
+def groups_by_key(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(key, group)`` for each ``row_key``; the group of a text without words is null."""
+    return _components(docs, similarity, BLOCK_BYTES).select("key", "group").distinct()
+
+
 def _components(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     keyed = docs.select(row_key().alias("key"), text_digest().alias("digest"), "text")
     weight = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _TEXTS_PER_BLOCK))

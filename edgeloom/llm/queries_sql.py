@@ -83,7 +83,7 @@ CONTAMINATION = f"""
            n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
     FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
 
-BOILERPLATE_REMOVALS = r"""
+BOILERPLATE_REMOVALS = rf"""
     WITH split AS (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents),
     numbered AS (
         SELECT doc_id, source, unnest(range(len(parts))) AS number, unnest(parts) AS line
@@ -91,13 +91,25 @@ BOILERPLATE_REMOVALS = r"""
     lines AS (
         SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
         FROM numbered),
-    spread AS (
-        SELECT bare, bare <> '' AND count(DISTINCT source) >= 10 AS removed
-        FROM lines GROUP BY bare),
+    widespread AS (
+        SELECT bare FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 10),
+    shared AS (SELECT * FROM lines SEMI JOIN widespread USING (bare)),
+    holders AS (SELECT * FROM documents SEMI JOIN shared USING (doc_id)),
+    copies AS ({NEAR_DUPLICATE_GROUPS.replace("documents", "holders")}),
+    firsts AS (
+        SELECT bare, first(source ORDER BY doc_id, source) AS source
+        FROM shared JOIN copies USING (doc_id)
+        WHERE source IS NOT NULL GROUP BY bare, component_id),
+    boilerplate AS (SELECT bare FROM firsts GROUP BY bare HAVING count(DISTINCT source) >= 10),
+    marked AS (SELECT *, bare IN (FROM boilerplate) AS common, strlen(line) + 1 AS size FROM lines),
+    judged AS (
+        SELECT *, sum(if(common, size, 0)) OVER own AS lost, sum(size) OVER own AS total,
+               common AND NOT (lost >= 400 AND 100 * lost >= 80 * total) AS removed
+        FROM marked WINDOW own AS (PARTITION BY doc_id)),
     cleaned AS (
         SELECT doc_id, count(*) FILTER (removed) AS n_removed,
                coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT removed), '') AS text
-        FROM lines JOIN spread USING (bare) GROUP BY doc_id)
+        FROM judged GROUP BY doc_id)
     SELECT doc_id, cleaned.text, coalesce(n_removed, 0) AS n_removed
     FROM documents LEFT JOIN cleaned USING (doc_id)"""
 

@@ -3,12 +3,12 @@
 from collections import Counter, defaultdict
 
 from edgeloom.llm.boilerplate import WHITE_SPACE, remove_boilerplate
-from tests.llm.corpus import ODD_ROWS, documents, rows_of, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, with_clashes
 
 
 def expected(rows, min_sites):
-    sites = defaultdict(set)
-    for _, text, _, site in rows:
+    sites, first_copies = defaultdict(set), {text: site for _, text, _, site in reversed(rows)}
+    for text, site in first_copies.items():
         for line in (text or "").split("\n"):
             sites[line.strip(WHITE_SPACE)].add(site)
     common = {line for line, own in sites.items() if line and len(own - {None}) >= min_sites}
@@ -37,13 +37,19 @@ def test_only_lines_of_many_sites_go(spark):
 
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [1, 50, *range(290, 311), 900]
-    rows = [
-        (site, "\n".join(f"on {n} sites" for n in spreads if site < n), "en", f"s{site}")
-        for site in range(900)
-    ]
+    shared = ["\n".join(f"on {n} sites" for n in spreads if site < n) for site in range(900)]
+    rows = [(i, f"{lines}\n{prose(i, 100)}", "en", f"s{i}") for i, lines in enumerate(shared)]
     cleaned = remove_boilerplate(documents(spark, rows), min_sites=300, sketch_bits=6)
     assert rows_of(cleaned, "doc_id", "text", "removed_lines") == expected(rows, 300)
 
 
+def test_a_text_that_many_different_pages_quote_keeps_its_body(spark):
+    article = "\n".join(prose(seed, 40) for seed in range(4))
+    own = {i: prose(100 + i, 300) for i in range(1, 13)}
+    rows = [(i, f"{article}\n{text}", "en", f"s{i}") for i, text in own.items()]
+    cleaned = remove_boilerplate(documents(spark, [(0, article), *rows]))
+    assert dict(cleaned.select("doc_id", "text").collect()) == {0: article, **own}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []

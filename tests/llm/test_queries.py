@@ -124,6 +124,19 @@ def test_the_decisions_of_every_pipeline_stage_take_effect(spark):
     )
 
 
+def test_a_text_copied_to_many_sources_leaves_one_whole_document(spark):
+    long, short = "\n".join(prose(seed, 40) for seed in range(8)), prose(9, 20)
+    near = [long.replace(prose(i % 8, 40), edited(prose(i % 8, 40), i, 1)) for i in range(24)]
+    others = [prose(100 + i, 80) for i in range(12)]
+    texts = [f"{text}\nWe use cookies" for text in [long] * 12 + near + [short] * 12 + others]
+    rows = [(i, text, "en", f"site {i % 12}", len(text)) for i, text in enumerate(texts)]
+    docs = table(spark, rows, queries.TABLE_SCHEMAS["documents"])
+    for keep in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_each_group):
+        docs = stage(keep(spark, docs, ""))
+    wanted = [(0, long), (36, short), *enumerate(others, 48)]
+    assert rows_of(docs, "doc_id", "text") == Counter(wanted)
+
+
 @pytest.mark.parametrize("rows, left", [(ODD_ROWS, 11), ([], 0)], ids=["odd", "empty"])
 def test_the_pipeline_stages_take_any_rows_and_keep_all_columns(spark, data, rows, left):
     docs = with_clashes(documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")))

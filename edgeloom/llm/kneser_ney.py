@@ -8,13 +8,16 @@ discounts in a context::
 
 ``P(w | v)`` and ``P(w)`` have the same form, but count the different words that come before. The
 second line lets one visit to the shard of the pair ``v w`` settle a word: that shard knows the
-lift, the words before the pair, and the backoff that the *next* word owes. Only figures per word,
-for a vocabulary of bounded size, are ever collected or broadcast.
+lift, the words before the pair, and the backoffs that the *next* word owes.
+
+Every word keeps its own counts. A bounded cache of frequent words, which get short numbers, is all
+that is collected or broadcast. Any other word goes by its 64-bit hash, and its figures are joined
+to the shards that mention it. All pairs that end in such a word share a shard, so ``P(w)`` is at
+hand even for a pair that was never seen.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,48 +36,51 @@ from edgeloom.llm.arrays import (
     owners_of,
     ranges,
     run_bounds,
+    stable_order,
     sum_by,
 )
 from edgeloom.llm.exchange import HEAP_RECORDS, PACKETS, Exchange, Tables, map_shards, stored
 from edgeloom.llm.scratch import Scratch
 from edgeloom.llm.tasks import Batches, all_slices, map_batches
 from edgeloom.llm.words import Words, folding
+from edgeloom.operators.joins import lookup
 
-# Word numbers. The words of the vocabulary follow these three, the most frequent first.
+# Word numbers. The cached words follow these three, the most frequent first.
 BEGIN, END, UNKNOWN = range(3)
 
-# Three word numbers make one 64-bit key.
-WORD_BITS = 21
-MAX_VOCABULARY = (1 << WORD_BITS) - 3
+# The numbers from 0 to below this are set aside for the cache; all others are hashes.
+_SHORT_NUMBERS = 1 << 30
 
 # The discounts of the counts 0, 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 _FOLDING = folding(b'.,;:"()')
 _SLICE_BYTES = 2 << 20
+_MEASURES = ("n1", "n2", "n3", "n4", "pairs", "total", "before")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Word ``numbers`` by ascending word hash, and how many different words had no room."""
+    """The ``numbers`` of the cached words by ascending hash, and how many words there are."""
 
     hashes: np.ndarray
     numbers: np.ndarray
-    left_out: int
+    n_distinct: int
 
     @property
     def size(self) -> int:
-        """One more than the greatest word number."""
+        """One more than the greatest number of a cached word."""
         return len(self.numbers) + UNKNOWN + 1
 
     def trigrams(self, texts: pa.LargeBinaryArray) -> list[np.ndarray]:
         """``(text, u, v, w)`` for the begin, each word and the end of each text that has words."""
         words = Words.split(texts, _FOLDING)
-        slots, known = find(self.hashes, words.vocabulary_hashes())
-        numbers = np.full(len(slots), UNKNOWN, np.int32)
-        numbers[known] = self.numbers[slots[known]]
+        hashes = words.vocabulary_hashes()
+        slots, cached = find(self.hashes, hashes)
+        numbers = np.where(is_hashed(hashes), hashes, ~hashes)
+        numbers[cached] = self.numbers[slots[cached]]
         bounds = bounds_of(words.counts + 4)
-        padded = np.full(bounds[-1], BEGIN, np.int32)
+        padded = np.full(bounds[-1], BEGIN, np.int64)
         padded[ranges(bounds[:-1] + 3, words.counts)] = numbers[words.codes]
         padded[bounds[1:] - 1] = END
         sizes = np.where(words.counts > 0, words.counts + 2, 0)
@@ -96,40 +102,56 @@ class LowerOrders:
         kept = count - self.discounts[np.minimum(count, 3)]
         return (kept + self.spare[v] * self.unigram[w]) / self.total[v]
 
+    def backoff(self, v: np.ndarray) -> np.ndarray:
+        """``P(w | v) / P(w)`` for any ``w`` that never follows ``v``."""
+        return self.spare[v].astype(np.float64) / self.total[v]
+
+    def extended(self, figures: np.ndarray) -> LowerOrders:
+        """With further words at the end, given as rows of ``P(w)``, totals and spare counts."""
+        own = (self.unigram, self.total, self.spare)
+        return LowerOrders(*concatenate([own, figures]), self.discounts)
+
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """One packet per shard in ``lifts`` (v w, u, lift) and in ``backoffs`` (u v, backoff)."""
+    """One packet per shard in ``words`` (hashed word, figures), in ``lifts`` (v, w, number of
+    words before the pair; u, lift) and in ``backoffs`` (u, v, backoff).
+    """
 
     vocabulary: Broadcast
     lower_orders: Broadcast
+    words: DataFrame
     lifts: DataFrame
     backoffs: DataFrame
     shards: int
 
 
-def train(trusted: DataFrame, keep: Scratch, max_vocabulary: int = 1 << 20) -> TrigramModel:
+def train(trusted: DataFrame, keep: Scratch, cached_words: int = 1 << 20) -> TrigramModel:
     """Count every trigram of every ``text`` in ``trusted``. The model lasts as long as ``keep``.
 
-    Words are split at white space and plain punctuation, with A-Z lower-cased. The rarest share
-    the number of unknown words, as far as needed to stay within ``max_vocabulary``. Texts without
-    words are passed over; with no text at all, every word is equally likely.
+    Words are split at white space and plain punctuation, with A-Z lower-cased. At most
+    ``cached_words`` are broadcast, which has no bearing on any probability. Texts without words
+    are passed over; with no text at all, every word is equally likely.
     """
-    if not 0 <= max_vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"the vocabulary can hold at most {MAX_VOCABULARY} words")
+    if not 0 <= cached_words < _SHORT_NUMBERS - UNKNOWN:
+        raise ValueError(f"cached_words must be from 0 to below {_SHORT_NUMBERS - UNKNOWN}")
     spark = trusted.sparkSession
     with Scratch(spark) as scratch:
         with Scratch(spark) as reading:
             texts = reading.table(trusted.select("text"))
-            vocabulary, n_words = _choose_vocabulary(texts, max_vocabulary, reading)
+            vocabulary, n_words = _choose_vocabulary(texts, cached_words, reading)
             shared = spark.sparkContext.broadcast(vocabulary)
             exchange = Exchange.sized(spark, n_words)
             counts = scratch.table(_count_trigrams(texts, shared, exchange))
         discounts = _trigram_discounts(counts)
         lifts = keep.table(_lifts(counts, discounts, exchange))
         backoffs = keep.table(_backoffs(counts, discounts))
-    lower_orders = spark.sparkContext.broadcast(_lower_orders(lifts, vocabulary.size))
-    return TrigramModel(shared, lower_orders, lifts, backoffs, exchange.shards)
+    with Scratch(spark) as scratch:
+        tallies = scratch.table(_word_tallies(lifts))
+        figures, cache = _lower_orders(tallies, vocabulary, scratch)
+        words = keep.table(_hashed_words(tallies, figures, exchange))
+    lower_orders = spark.sparkContext.broadcast(cache)
+    return TrigramModel(shared, lower_orders, words, lifts, backoffs, exchange.shards)
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -142,19 +164,14 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def joined(words: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The key of ``words``, one number or a key itself, followed by ``word``."""
-    return words.astype(np.int64, copy=False) << WORD_BITS | word
+def is_hashed(words: np.ndarray) -> np.ndarray:
+    """Which words are not in the cache."""
+    return words.view(np.uint64) >= _SHORT_NUMBERS
 
 
-def parted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``joined``."""
-    return keys >> WORD_BITS, keys & ((1 << WORD_BITS) - 1)
-
-
-def shard_of(pairs: np.ndarray, shards: int) -> np.ndarray:
-    """Where all that is known about a pair of words is kept: at most one entry per third word."""
-    return bucket_of(hash_rows(pairs), shards)
+def shard_of(v: np.ndarray, w: np.ndarray, shards: int) -> np.ndarray:
+    """Where all that is known about a pair is kept, and about ``w`` if it is not in the cache."""
+    return bucket_of(hash_rows(np.where(is_hashed(w), UNKNOWN, v), w), shards)
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +192,7 @@ def trigram_slices(batches: Batches, vocabulary: Vocabulary) -> Iterator[list[np
 
 
 def _choose_vocabulary(texts: DataFrame, limit: int, scratch: Scratch) -> tuple[Vocabulary, int]:
-    """All words from the least count on that leaves at most ``limit``, and the number of words."""
+    """A cache of at most ``limit`` of the most frequent words, and the number of all words."""
 
     def slices(batches: Batches) -> Tables:
         for (some,) in all_slices(batches, _SLICE_BYTES):
@@ -195,31 +212,50 @@ def _choose_vocabulary(texts: DataFrame, limit: int, scratch: Scratch) -> tuple[
     chosen = counts.where(F.col("n") > too_rare).toArrow()
     by_count = chosen.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
     order = np.argsort(by_count).astype(np.int32)
-    vocabulary = Vocabulary(by_count[order], order + UNKNOWN + 1, int(kinds.sum()) - len(order))
+    vocabulary = Vocabulary(by_count[order], order + UNKNOWN + 1, int(kinds.sum()))
     return vocabulary, int(times @ kinds)
 
 
+def _order(*columns: np.ndarray) -> np.ndarray:
+    """The order of rows of words: cached ones by their number, then the others by their hash."""
+    order = np.arange(len(columns[0]))
+    for column in reversed(columns):
+        ranks = column[order]
+        hashed = is_hashed(ranks)
+        ranks[hashed] = _SHORT_NUMBERS + np.unique(ranks[hashed], return_inverse=True)[1]
+        order = order[stable_order(ranks)]
+    return order
+
+
+def _summed(u: np.ndarray, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct trigrams in order, and the sum of the counts of each."""
+    order = _order(u, v, w)
+    words = [u[order], v[order], w[order]]
+    heads = run_bounds(*words)[:-1]
+    return [*(column[heads] for column in words), np.add.reduceat(counts[order], heads)]
+
+
 def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, exchange: Exchange) -> DataFrame:
-    """One packet of ``(u v, w, count)`` for each shard of ``u v``."""
+    """One packet of ``(u, v, w, count)`` for each shard of ``u v``."""
 
     def count(batches: Batches) -> Batches:
-        for u, v, w in in_heaps(trigram_slices(batches, vocabulary.value), HEAP_RECORDS):
-            keys, counts = np.unique(joined(joined(u, v), w)[w != BEGIN], return_counts=True)
-            contexts, w = parted(keys)
-            yield exchange.deal(shard_of(contexts, exchange.shards), *parted(contexts), w, counts)
+        for heap in in_heaps(trigram_slices(batches, vocabulary.value), HEAP_RECORDS):
+            u, v, w = (words[heap[2] != BEGIN] for words in heap)
+            u, v, w, counts = _summed(u, v, w, np.ones(len(w), np.int64))
+            yield exchange.deal(shard_of(u, v, exchange.shards), u, v, w, counts)
 
     def add_up(shard: int, tables: Tables) -> Batches:
-        total = [np.zeros(0, np.int64)] * 2
-        for u, v, w, counts in in_heaps(tables, HEAP_RECORDS):
-            total = sum_by(*concatenate([total, [joined(joined(u, v), w), counts]]))
-        yield stored(shard, *parted(total[0]), total[1])
+        total = [np.zeros(0, np.int64)] * 4
+        for heap in in_heaps(tables, HEAP_RECORDS):
+            total = _summed(*concatenate([total, heap]))
+        yield stored(shard, *total)
 
     return exchange.gather(map_batches(texts, count, PACKETS), add_up, PACKETS)
 
 
 def _trigram_discounts(counts: DataFrame) -> np.ndarray:
     def tally(_: int, tables: Tables) -> Batches:
-        for _, _, times in tables:
+        for *_, times in tables:
             found = np.bincount(np.minimum(times, 5), minlength=6)
             yield pa.record_batch({f"n{k}": found[k : k + 1] for k in range(1, 5)})
 
@@ -228,79 +264,111 @@ def _trigram_discounts(counts: DataFrame) -> np.ndarray:
 
 
 def _context_masses(
-    contexts: np.ndarray, counts: np.ndarray, discounts: np.ndarray
+    u: np.ndarray, v: np.ndarray, counts: np.ndarray, discounts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bounds of each context, the discount of each trigram, and the spare count per context."""
-    bounds, discount = run_bounds(contexts), discounts[np.minimum(counts, 3)]
+    bounds, discount = run_bounds(u, v), discounts[np.minimum(counts, 3)]
     return bounds, discount, np.add.reduceat(discount, bounds[:-1])
 
 
 def _lifts(counts: DataFrame, discounts: np.ndarray, exchange: Exchange) -> DataFrame:
     def send(_: int, tables: Tables) -> Batches:
-        for contexts, w, times in tables:
-            bounds, discount, spare = _context_masses(contexts, times, discounts)
+        for u, v, w, times in tables:
+            bounds, discount, spare = _context_masses(u, v, times, discounts)
             lift = _float_bits((times - discount) / np.repeat(spare, np.diff(bounds)))
-            u, v = parted(contexts)
-            yield exchange.deal(shard_of(joined(v, w), exchange.shards), u, v, w, lift)
+            yield exchange.deal(shard_of(v, w, exchange.shards), u, v, w, lift)
 
     def store(shard: int, tables: Tables) -> Batches:
         u, v, w, lift = concatenate(tables)
-        keys = joined(joined(v, w), u)
-        order = np.argsort(keys)
-        yield stored(shard, *parted(keys[order]), lift[order])
+        order = _order(v, w, u)
+        bounds = run_bounds(v[order], w[order])
+        heads = order[bounds[:-1]]
+        yield stored(shard, v[heads], w[heads], np.diff(bounds), u[order], lift[order])
 
     return exchange.gather(map_shards(counts, send, PACKETS), store, PACKETS)
 
 
 def _backoffs(counts: DataFrame, discounts: np.ndarray) -> DataFrame:
     def store(shard: int, tables: Tables) -> Batches:
-        for contexts, _, times in tables:
-            bounds, _, spare = _context_masses(contexts, times, discounts)
-            backoff = spare / np.add.reduceat(times, bounds[:-1])
-            yield stored(shard, contexts[bounds[:-1]], _float_bits(backoff))
+        for u, v, _, times in tables:
+            bounds, _, spare = _context_masses(u, v, times, discounts)
+            heads = bounds[:-1]
+            backoff = spare / np.add.reduceat(times, heads)
+            yield stored(shard, u[heads], v[heads], _float_bits(backoff))
 
     return map_shards(counts, store, PACKETS)
 
 
-def _lower_orders(lifts: DataFrame, size: int) -> LowerOrders:
-    """Sum the pairs of all shards by their first and by their second word."""
-    measures = ["n1", "n2", "n3", "n4", "pairs", "total", "before"]
+def _word_tallies(lifts: DataFrame) -> DataFrame:
+    """For each shard and each word in it, sums over the pairs that begin or end with the word."""
+    names = ["shard", "word", *_MEASURES]
 
-    def tally(_: int, tables: Tables) -> Batches:
-        for pairs, _, _ in tables:
-            bounds = run_bounds(pairs)
-            (v, w), counts = parted(pairs[bounds[:-1]]), np.diff(bounds)
+    def tally(shard: int, tables: Tables) -> Batches:
+        for v, w, counts, u, _ in tables:
+            seen, codes = np.unique(np.concatenate([v, w, u[is_hashed(u)]]), return_inverse=True)
+            v, w, _ = np.split(codes, [len(counts), 2 * len(counts)])
             words = [*(v[counts == k] for k in range(1, 5)), v, np.repeat(v, counts), w]
-            seen = np.union1d(v, w)
-            sums = [np.bincount(some, minlength=size)[seen] for some in words]
-            yield pa.record_batch([seen, *sums], ["word", *measures])
-
-    schema = ", ".join(f"{name} LONG" for name in ["word", *measures])
-    with Scratch(lifts.sparkSession) as scratch:
-        tallies = map_shards(lifts, tally, schema).groupBy("word").agg(*map(_total, measures))
-        tallies = scratch.table(tallies)
-        discounts = estimate_discounts(*tallies.agg(*map(_total, measures[:4])).first())
-        _, once, twice, more = discounts.tolist()
-        n1, n2 = F.col("n1"), F.col("n2")
-        spared = once * n1 + twice * n2 + more * (F.col("pairs") - n1 - n2)
-        table = tallies.select("word", "total", spared, "before").toArrow()
-
-    words, totals, spares, before = (column.to_numpy() for column in table.columns)
-    total, spare, counts = np.ones(size, np.float32), np.ones(size, np.float32), np.zeros(size, int)
-    contexts = totals > 0
-    total[words[contexts]], spare[words[contexts]] = totals[contexts], spares[contexts]
-    counts[words] = before
-    return LowerOrders(_unigram(counts).astype(np.float32), total, spare, discounts)
-
-
-def _unigram(counts: np.ndarray) -> np.ndarray:
-    """``P(w)``; what the discounts spare is shared evenly by all word numbers but the begin."""
-    uniform = np.full(len(counts), 1 / (len(counts) - 1))
-    if not counts.any():
-        return uniform
-    discounts = estimate_discounts(*(np.count_nonzero(counts == k) for k in range(1, 5)))
-    discount = discounts[np.minimum(counts, 3)]
-    return (counts - discount + math.fsum(discount) * uniform) / counts.sum()
+            sums = [np.bincount(some, minlength=len(seen)) for some in words]
+            yield pa.record_batch([np.full(len(seen), shard), seen, *sums], names)
+
+    return map_shards(lifts, tally, ", ".join(f"{name} LONG" for name in names))
+
+
+def _lower_orders(
+    tallies: DataFrame, vocabulary: Vocabulary, scratch: Scratch
+) -> tuple[DataFrame, LowerOrders]:
+    """``(word, unigram, total, spare)`` for all words, and the same figures of the cached ones."""
+    sums = scratch.table(tallies.groupBy("word").agg(*map(_total, _MEASURES)))
+    discounts = estimate_discounts(*sums.agg(*map(_total, _MEASURES[:4])).first())
+    _, once, twice, more = discounts.tolist()
+    n1, n2 = F.col("n1"), F.col("n2")
+    spared = once * n1 + twice * n2 + more * (F.col("pairs") - n1 - n2)
+    unigram, unseen = _unigram(sums, vocabulary.n_distinct)
+    figures = sums.select(
+        "word",
+        unigram.alias("unigram"),
+        F.greatest("total", F.lit(1)).alias("total"),
+        F.when(F.col("total") > 0, spared).otherwise(1.0).alias("spare"),
+    )
+    cached = figures.where(F.col("word").between(0, vocabulary.size - 1)).toArrow()
+    words, *values = (column.to_numpy() for column in cached.columns)
+    cache = np.ones((3, vocabulary.size), np.float32)
+    cache[0] = unseen
+    cache[:, words] = values
+    return figures, LowerOrders(*cache, discounts)
+
+
+def _unigram(sums: DataFrame, n_distinct: int) -> tuple[Column, float]:
+    """``P(w)``, and its value for a word never seen. What the discounts spare is shared evenly by
+    all words, the end and the unknown word.
+    """
+    before, uniform = F.col("before"), 1 / (n_distinct + 2)
+    classes = [*(before == k for k in range(1, 5)), before > 2]
+    n1, n2, n3, n4, above, total = sums.agg(*map(F.count_if, classes), _total("before")).first()
+    if not total:
+        return F.lit(uniform), uniform
+    _, once, twice, more = discounts = estimate_discounts(n1, n2, n3, n4).tolist()
+    unseen = (once * n1 + twice * n2 + more * above) * uniform / total
+    discount = F.get(F.lit(discounts), F.least(before, F.lit(3)).cast("int"))
+    return (before - discount) / total + unseen, unseen
+
+
+def _hashed_words(tallies: DataFrame, figures: DataFrame, exchange: Exchange) -> DataFrame:
+    """One packet for each shard that mentions words outside the cache, with their figures."""
+
+    def send(batches: Batches) -> Batches:
+        tables = ([column.to_numpy() for column in batch.columns] for batch in batches)
+        for shards, words, *values in in_heaps(tables, HEAP_RECORDS):
+            yield exchange.deal(shards, words, *map(_float_bits, values))
+
+    def store(shard: int, tables: Tables) -> Batches:
+        words, *values = concatenate(tables)
+        order = np.argsort(words)
+        yield stored(shard, words[order], np.concatenate([column[order] for column in values]))
+
+    mentions = tallies.where(~F.col("word").between(0, _SHORT_NUMBERS - 1)).select("shard", "word")
+    found = lookup(mentions, figures, "word").select("shard", *figures.columns)
+    return exchange.gather(map_batches(found, send, PACKETS), store, PACKETS)
 
 
 def _float_bits(values: np.ndarray) -> np.ndarray:

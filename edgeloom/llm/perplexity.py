@@ -19,7 +19,7 @@ from edgeloom.llm.kneser_ney import (
     LowerOrders,
     TrigramModel,
     find,
-    joined,
+    is_hashed,
     shard_of,
     trigram_slices,
 )
@@ -43,13 +43,14 @@ def classify_quality(
     docs: DataFrame,
     trusted: DataFrame,
     keep_quantile: float = 0.87,
-    max_vocabulary: int = 1 << 20,
+    cached_words: int = 1 << 20,
     passes: int = 4,
 ) -> DataFrame:
     """``(doc_id, lang, perplexity, threshold, kept)`` under a model of all texts in ``trusted``.
 
     The ``threshold`` of a language is the ``keep_quantile`` of the perplexities of all its
-    documents, and a document is kept if it is not above that, so ties stay together.
+    documents, and a document is kept if it is not above that, so ties stay together. Every
+    trusted word has its own counts; ``cached_words`` only bounds how many are broadcast.
 
     A null text, or one without words, has no perplexity, plays no part in the quantile and is not
     kept. A null ``lang`` is a language of its own. Repeated rows and null or repeated ids are all
@@ -59,7 +60,7 @@ def classify_quality(
         raise ValueError("keep_quantile must be above 0 and at most 1")
     keyed = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "text").alias("key"))
     with Scratch(docs.sparkSession) as scratch:
-        model = kneser_ney.train(trusted, scratch, max_vocabulary)
+        model = kneser_ney.train(trusted, scratch, cached_words)
         found = perplexities(keyed.select("text", "key"), model, scratch, passes)
         scored = settle(lookup(keyed.drop("text"), found, "key", "left").drop("key"))
     scored = scored.withColumn("language", F.struct("lang"))
@@ -83,17 +84,21 @@ def perplexities(texts: DataFrame, model: TrigramModel, scratch: Scratch, passes
 
 
 class _Shard:
-    """The trigrams that end in some pairs of words, and the backoffs of the same pairs."""
+    """The trigrams that end in some pairs of words, and the backoffs of the same pairs.
 
-    def __init__(self, lower_orders: LowerOrders, left_out: int) -> None:
-        self._lower_orders, self._left_out = lower_orders, left_out
+    The hashed words in them are numbered after the cached ones, so that two numbers make a key.
+    """
+
+    def __init__(self, lower_orders: LowerOrders) -> None:
         nothing = np.zeros(0, np.int64)
-        self._take_lifts(nothing, nothing, nothing)
-        self._take_backoffs(nothing, nothing)
+        self._lower_orders, self._n_cached = lower_orders, len(lower_orders.unigram)
+        self._hashed = nothing
+        self._take_lifts(*[nothing] * 5)
+        self._take_backoffs(*[nothing] * 3)
 
     def questions_in(self, tables: Tables) -> Tables:
-        """Take in the model's tables, which come first and are narrower; pass on the rest."""
-        takers = {2: self._take_backoffs, 3: self._take_lifts}
+        """Take in the model's tables, which come first and have other widths; pass on the rest."""
+        takers = {2: self._take_words, 3: self._take_backoffs, 5: self._take_lifts}
         for table in tables:
             if len(table) in takers:
                 takers[len(table)](*table)
@@ -101,21 +106,48 @@ class _Shard:
                 yield table
 
     def surprise(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-        """The negative log of the factors that each word adds to the probability of its text."""
-        pairs = joined(v, w)
-        before = _look_up(self._pairs, self._before, pairs, 0)
-        lift = _look_up(self._trigrams, self._lifts, joined(pairs, u), 0)
-        own = np.where(w == BEGIN, 1, lift + self._lower_orders.bigram(v, w, before))
-        own[w == UNKNOWN] /= self._left_out + 1
-        return -np.log(own * _look_up(self._contexts, self._backoffs, pairs, 1))
+        """The negative log of the factors that each word adds to the probability of its text.
+
+        A word pays its own backoff ahead for the next. That of ``v`` is therefore divided out,
+        which leaves just ``P(w)`` of a pair never seen, whether or not this shard knows ``v``.
+        """
+        lower, (u, v, w) = self._lower_orders, map(self._numbered, (u, v, w))
+        pairs = _joined(v, w)
+        slots, seen = find(self._pairs, pairs)
+        before, lift, backoff = np.zeros(len(w), np.int64), np.zeros(len(w)), lower.backoff(w)
+        before[seen] = self._before[slots[seen]]
+        lift[seen] = _look_up(self._trigrams, self._lifts, _joined(slots[seen], u[seen]), 0)
+        own = np.where(w == BEGIN, 1, (lift + lower.bigram(v, w, before)) / lower.backoff(v))
+        return -np.log(own * backoff * _look_up(self._contexts, self._backoffs, pairs, 1))
+
+    def _numbered(self, words: np.ndarray) -> np.ndarray:
+        numbers, hashed = words.copy(), np.flatnonzero(is_hashed(words))
+        slots, known = find(self._hashed, words[hashed])
+        numbers[hashed] = np.where(known, self._n_cached + slots, UNKNOWN)
+        return numbers
+
+    def _take_words(self, words: np.ndarray, figures: np.ndarray) -> None:
+        self._hashed = words
+        self._lower_orders = self._lower_orders.extended(_floats(figures).reshape(3, -1))
+
+    def _take_lifts(
+        self, v: np.ndarray, w: np.ndarray, before: np.ndarray, u: np.ndarray, lifts: np.ndarray
+    ) -> None:
+        self._pairs, self._before = _joined(self._numbered(v), self._numbered(w)), before
+        self._trigrams = _joined(owners_of(bounds_of(before)), self._numbered(u))
+        self._lifts = _floats(lifts)
+
+    def _take_backoffs(self, u: np.ndarray, v: np.ndarray, backoffs: np.ndarray) -> None:
+        self._contexts = _joined(self._numbered(u), self._numbered(v))
+        self._backoffs = _floats(backoffs)
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first << 32 | second
 
-    def _take_lifts(self, pairs: np.ndarray, u: np.ndarray, lifts: np.ndarray) -> None:
-        bounds = run_bounds(pairs)
-        self._pairs, self._before = pairs[bounds[:-1]], np.diff(bounds)
-        self._trigrams, self._lifts = joined(pairs, u), lifts.astype(np.int32).view(np.float32)
 
-    def _take_backoffs(self, contexts: np.ndarray, backoffs: np.ndarray) -> None:
-        self._contexts, self._backoffs = contexts, backoffs.astype(np.int32).view(np.float32)
+def _floats(bits: np.ndarray) -> np.ndarray:
+    return bits.astype(np.int32).view(np.float32)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: int) -> np.ndarray:
@@ -131,7 +163,7 @@ def _copies(texts: DataFrame, model: TrigramModel) -> np.ndarray:
 
     def count(batches: Batches) -> Batches:
         for _, v, w in in_heaps(trigram_slices(batches, vocabulary.value), HEAP_RECORDS):
-            asked = np.unique(shard_of(joined(v, w), shards), return_counts=True)
+            asked = np.unique(shard_of(v, w, shards), return_counts=True)
             yield pa.record_batch(list(asked), ["shard", "n"])
 
     sample = texts.select("text").sample(_ESTIMATED_SHARE, seed=0)
@@ -150,7 +182,7 @@ def _ask(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFrame
 
     def addressed(batches: Batches) -> Iterator[list[np.ndarray]]:
         for u, v, w, keys in trigram_slices(batches, vocabulary.value):
-            shard = shard_of(joined(v, w), shards)
+            shard = shard_of(v, w, shards)
             now = np.flatnonzero(copies[shard])
             shard, keys = shard[now], keys[now]
             yield [first_task[shard] + bucket_of(keys, copies[shard]), keys, u[now], v[now], w[now]]
@@ -160,7 +192,7 @@ def _ask(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFrame
             yield exchange.deal(*heap)
 
     def answer(_: int, tables: Tables) -> Batches:
-        shard = _Shard(lower_orders.value, vocabulary.value.left_out)
+        shard = _Shard(lower_orders.value)
         for keys, u, v, w in in_heaps(shard.questions_in(tables), HEAP_RECORDS // 2):
             units = np.rint(shard.surprise(u, v, w) / _UNIT).astype(np.int64)
             sums = sum_by(keys, units, (w != BEGIN).astype(np.int64))
@@ -175,7 +207,7 @@ def _ask(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataFrame
     tasks = F.broadcast(texts.sparkSession.createDataFrame(routes))
     first = [
         part.join(tasks, "shard").select(F.col("task").alias("shard"), "packet")
-        for part in (model.lifts, model.backoffs)
+        for part in (model.words, model.lifts, model.backoffs)
     ]
     answers = exchange.gather(map_batches(texts, ask, PACKETS), answer, PACKETS, first)
     return exchange.gather(answers, add_up, "key LONG, surprise LONG, n_scored LONG")

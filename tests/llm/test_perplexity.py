@@ -16,11 +16,8 @@ def words_of(text):
 
 
 class TextbookModel:
-    def __init__(self, texts, max_vocabulary):
-        counts = Counter(word for text in texts for word in words_of(text))
-        too_rare = max(sorted(counts.values(), reverse=True)[max_vocabulary:], default=0)
-        self.known = {word for word, count in counts.items() if count > too_rare}
-        self.left_out = len(counts) - len(self.known)
+    def __init__(self, texts):
+        self.known = {word for text in texts for word in words_of(text)}
         grams = Counter(gram for text in texts for gram in self.trigrams(text))
         self.counts, self.discounts = {}, {}
         self.totals, self.spares = Counter(), defaultdict(float)
@@ -54,24 +51,22 @@ class TextbookModel:
         return (kept + self.spares[context] * lower) / self.totals[context]
 
     def perplexity(self, text):
-        logs = [
-            math.log(self.probability(gram) / (self.left_out + 1 if gram[2] == "unknown" else 1))
-            for gram in self.trigrams(text)
-        ]
+        logs = [math.log(self.probability(gram)) for gram in self.trigrams(text)]
         return math.exp(-sum(logs) / len(logs)) if logs else None
 
 
-def test_perplexities_and_thresholds_equal_the_textbook(spark):
+@pytest.mark.parametrize("cached_words", [0, 250, 1 << 20])
+def test_perplexities_and_thresholds_equal_the_textbook(spark, cached_words):
     trusted = [(seed, prose(seed, 200, 300)) for seed in range(50, 100)] + [(1, None), (2, "")]
     rows = [*ODD_ROWS, *((s, prose(s, 200, 300 + 9 * s), "ab"[s % 2], "a") for s in range(90, 130))]
-    model = TextbookModel([text for _, text in trusted], 250)
-    assert model.left_out and model.discounts[3] != FALLBACK_DISCOUNTS
+    model = TextbookModel([text for _, text in trusted])
+    assert len(model.known) > 250 and model.discounts[3] != FALLBACK_DISCOUNTS
     for context in [("begin", "begin"), (b"w1", b"w2"), ("unknown", b"w1")]:
         outcomes = [*model.known, "end", "unknown"]
         assert sum(model.probability((*context, word)) for word in outcomes) == pytest.approx(1)
 
-    docs = with_clashes(documents(spark, rows))
-    found = classify_quality(docs, documents(spark, trusted), 0.75, 250, passes=2).collect()
+    docs, good = with_clashes(documents(spark, rows)), documents(spark, trusted)
+    found = classify_quality(docs, good, 0.75, cached_words, passes=2).collect()
     wanted = [(row[0], row[2], model.perplexity(row[1])) for row in rows]
 
     def order(row):

@@ -26,7 +26,7 @@ BODY_PERCENT, BODY_BYTES = 80, 400
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10
+    docs: DataFrame, site: str = "source", min_sites: int = 3, sketch_bits: int = 10
 ) -> DataFrame:
     """Remove from every ``text`` the lines that stand on at least ``min_sites`` different sites.
 

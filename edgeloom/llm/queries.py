@@ -145,7 +145,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share, and how many went."""
+    """Each text without the lines that three or more sources share, and how many went."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"))
 

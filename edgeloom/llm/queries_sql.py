@@ -92,7 +92,7 @@ BOILERPLATE_REMOVALS = rf"""
         SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
         FROM numbered),
     widespread AS (
-        SELECT bare FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 10),
+        SELECT bare FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 3),
     shared AS (SELECT * FROM lines SEMI JOIN widespread USING (bare)),
     holders AS (SELECT * FROM documents SEMI JOIN shared USING (doc_id)),
     copies AS ({NEAR_DUPLICATE_GROUPS.replace("documents", "holders")}),
@@ -100,7 +100,7 @@ BOILERPLATE_REMOVALS = rf"""
         SELECT bare, first(source ORDER BY doc_id, source) AS source
         FROM shared JOIN copies USING (doc_id)
         WHERE source IS NOT NULL GROUP BY bare, component_id),
-    boilerplate AS (SELECT bare FROM firsts GROUP BY bare HAVING count(DISTINCT source) >= 10),
+    boilerplate AS (SELECT bare FROM firsts GROUP BY bare HAVING count(DISTINCT source) >= 3),
     marked AS (SELECT *, bare IN (FROM boilerplate) AS common, strlen(line) + 1 AS size FROM lines),
     judged AS (
         SELECT *, sum(if(common, size, 0)) OVER own AS lost, sum(size) OVER own AS total,

@@ -103,6 +103,22 @@ def test_repetition_rules_keep_good_documents_that_are_long_enough(spark, data):
     assert kept[1] > 0.95 and kept[0] < kept[1]
 
 
+def test_licence_lines_go_even_if_only_a_few_sources_have_them(spark, data):
+    licences = {
+        "All rights reserved.",
+        "Licensed under CC BY-NC 4.0.",
+        "Licensed under the Apache License, Version 2.0.",
+        "Released under the MIT License.",
+        "This work is licensed under the GNU General Public License, version 3.",
+    }
+
+    def licences_in(rows):
+        return licences & {line.strip() for row in rows for line in row.text.split("\n")}
+
+    assert licences_in(texts_of(spark, data["medium"])) == licences
+    assert not licences_in(queries.boilerplate_removals(spark, data["medium"]).collect())
+
+
 def test_the_decisions_of_every_pipeline_stage_take_effect(spark):
     good, question = [prose(seed, 300) for seed in range(12)], prose(50, 40)
     notice, leak = "We use cookies", f"{prose(51, 99)} {question}"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import pickle
 import string
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +20,19 @@ from pyspark.sql import functions as F
 from edgeloom.llm.arrays import group_rows, lists_of, ranges, structs_of
 from edgeloom.llm.columns import attach, text_bytes, text_digest, unused_name
 from edgeloom.llm.scratch import settle
-from edgeloom.llm.tasks import annotate
+from edgeloom.llm.tasks import Batches, annotate, locate, map_batches, published_file
 from edgeloom.llm.words import Words, folding
 from edgeloom.llm.wu_manber import PatternTable
+from edgeloom.sources.files import Folder
+from edgeloom.workspace import new_folder
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _FOLDING = folding(bytes(byte for byte in range(128) if byte not in _ALPHANUMERIC))
 _HITS = "n_words LONG, hit_words ARRAY<INT>, item_ids ARRAY<STRING>"
 
+# The last block of a task is seldom full but takes a whole scan, so a task builds several.
+_BLOCKS_PER_TASK = 8
+
 
 def find_contamination(
     docs: DataFrame,
@@ -42,15 +50,16 @@ def find_contamination(
     - ``item_ids``: the items with a pattern that occurs, as sorted, distinct strings.
     - ``contaminated``: some words, and at least ``min_hit_percent`` of all, are hit.
 
-    The benchmark is broadcast in blocks of ``block_bytes`` plus one item. Each block takes one
-    scan of the documents, and with a single block they are not shuffled.
+    Tasks index the benchmark in blocks of ``block_bytes`` plus one item, and write them to the
+    shared folder, which PyArrow must be able to reach. Each block takes one scan of the documents,
+    and with a single block they are not shuffled.
 
     Null and empty texts have no words, on either side. An item with a null id hits but is not
     listed, repeated items count once, and an empty benchmark hits nothing. Repeated documents
     stay, their ids play no part, and columns named like a result are replaced.
     """
-    blocks = _blocks(benchmark, window, block_bytes)
-    found = _scan(docs, next(blocks))
+    first, *blocks = _write_blocks(benchmark, window, block_bytes)
+    found = _scan(docs, first)
     texts = docs.select(text_digest().alias("key"), "text")
     further = [_settled_hits(texts, block) for block in blocks]
     if further:
@@ -109,26 +118,59 @@ class BenchmarkIndex:
         )
 
 
-def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[BenchmarkIndex]:
-    """Index the items block by block; there is always a first block."""
+def _write_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> list[str]:
+    """The addresses of the indexed blocks, which last as long as the application."""
+    spark = benchmark.sparkSession
+    path = new_folder(spark, "benchmark")
+    parent, own_name = path.rsplit("/", 1)
+    folder_uri = Folder(spark, path).uri
+
+    def build(batches: Batches) -> Batches:
+        for items in _blocks(batches, block_bytes):
+            name = f"{uuid.uuid4().hex}.index"
+            with published_file(folder_uri, name) as stream:
+                pickle.dump(BenchmarkIndex(items, window), stream)
+            yield pa.record_batch({"block": [f"{folder_uri}/{name}"]})
+
+    rows = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
+    sizes = rows.agg(*(F.sum(F.octet_length(name)) for name in rows.columns)).first()
+    tasks = math.ceil(sum(size or 0 for size in sizes) / max(1, _BLOCKS_PER_TASK * block_bytes))
+    # An item without words hits nothing, and gives even an empty benchmark a first block.
+    rows = rows.union(spark.range(1, numPartitions=1).select(F.lit(None), F.lit(b"")))
+    try:
+        written = map_batches(rows.repartition(max(1, tasks)), build, "block STRING").collect()
+    finally:
+        Folder(spark, parent).remove_at_exit(own_name)
+    return [row.block for row in written]
+
+
+def _blocks(batches: Batches, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The items of a task, block by block."""
     items, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), text_bytes())
-    for item_id, text in rows.toLocalIterator():
-        if size >= block_bytes:
-            yield BenchmarkIndex(items, window)
-            items, size = [], 0
-        items.append((item_id, bytes(text)))
-        size += len(text) + len(item_id or "")
-    yield BenchmarkIndex(items, window)
+    for batch in batches:
+        for item_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+            items.append((item_id, text))
+            size += len(text) + len(item_id or "")
+            if size >= block_bytes:
+                yield items
+                items, size = [], 0
+    if items:
+        yield items
+
+
+@lru_cache(maxsize=1)
+def _load(block: str) -> BenchmarkIndex:
+    files, path = locate(block)
+    with files.open_input_stream(path, compression=None) as stream:
+        return pickle.loads(stream.read())
 
 
-def _scan(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    return annotate(docs, lambda texts: shared.value.hits(texts), _HITS)
+def _scan(docs: DataFrame, block: str) -> DataFrame:
+    return annotate(docs, lambda texts: _load(block).hits(texts), _HITS)
 
 
-def _settled_hits(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    hits = _scan(texts, index).where(F.size("hit_words") > 0)
+def _settled_hits(texts: DataFrame, block: str) -> DataFrame:
+    hits = _scan(texts, block).where(F.size("hit_words") > 0)
     return settle(hits.select("key", "hit_words", "item_ids").distinct())
 
 

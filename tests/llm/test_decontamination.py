@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from edgeloom.llm.decontamination import find_contamination
+from edgeloom.llm.decontamination import BenchmarkIndex, find_contamination
 from edgeloom.llm.wu_manber import PatternTable
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, with_clashes
 from tests.support import table
@@ -73,6 +73,13 @@ def test_hits_equal_brute_force_with_one_block_or_several(spark, block_bytes):
     )
 
 
+def test_only_tasks_index_the_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(BenchmarkIndex, "__init__", lambda *_: pytest.fail("built outside a task"))
+    docs, benchmark = documents(spark, [(1, "left right")]), table(spark, ITEMS, BENCHMARK)
+    found = find_contamination(docs, benchmark, block_bytes=40)
+    assert rows_of(found, *RESULTS) == {(1, *expected("left right", ITEMS)): 1}
+
+
 def test_empty_tables_hit_nothing(spark):
     nothing, benchmark = table(spark, [], BENCHMARK), table(spark, ITEMS, BENCHMARK)
     assert find_contamination(documents(spark, []), benchmark).collect() == []

@@ -1,66 +1,5 @@
 """Intermediate tables of jobs that must not hold many copies of a corpus on disk."""
 
-from __future__ import annotations
+from edgeloom.scratch import SHUFFLE_CLEANUP, Scratch, freeing_shuffles, settle
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-
-from edgeloom.sources.files import Folder
-from edgeloom.workspace import new_folder, stage, write_table
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_lock = threading.Lock()
-_writers: Counter[SparkSession] = Counter()
-_own_setting: dict[SparkSession, str] = {}
-
-
-class Scratch:
-    """Tables in the shared folder that are removed at the end of a ``with`` block."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        parent, self._name = new_folder(spark, "scratch").rsplit("/", 1)
-        self._parent, self._tables = Folder(spark, parent), 0
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._parent.remove(self._name)
-
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows``, free the shuffle files that made them, and open the result."""
-        self._tables += 1
-        with freeing_shuffles(rows.sparkSession):
-            return write_table(rows, f"{self._parent.path}/{self._name}/{self._tables}")
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Like ``Scratch.table``, for a result that must last as long as the application."""
-    with freeing_shuffles(rows.sparkSession):
-        return stage(rows)
-
-
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have queries delete their shuffle files when they end, not at some later garbage collection.
-
-    The session gets its own setting back when the last such block in any thread has ended.
-    """
-    with _lock:
-        if not _writers[spark]:
-            _own_setting[spark] = spark.conf.get(SHUFFLE_CLEANUP)
-            spark.conf.set(SHUFFLE_CLEANUP, "true")
-        _writers[spark] += 1
-    try:
-        yield
-    finally:
-        with _lock:
-            _writers[spark] -= 1
-            if not _writers[spark]:
-                del _writers[spark]
-                spark.conf.set(SHUFFLE_CLEANUP, _own_setting.pop(spark))
+__all__ = ["SHUFFLE_CLEANUP", "Scratch", "freeing_shuffles", "settle"]

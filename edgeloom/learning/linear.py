@@ -36,7 +36,8 @@ def fit(
     if lowest == highest:
         return default
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    model = estimator.fit(labelled.select("label", vector.alias("features")))
+    weight = [estimator.getWeightCol()] if estimator.isSet("weightCol") else []
+    model = estimator.fit(labelled.select("label", vector.alias("features"), *weight))
     return LinearScore(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
 

@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph, reversed_edges, simple_edges
 from edgeloom.learning.linear import LinearScore, fit, probability
 from edgeloom.operators.degrees import vertex_degrees
-from edgeloom.operators.joins import lookup, with_end_properties
+from edgeloom.operators.joins import ENDS, lookup, measured, with_end_properties
 from edgeloom.operators.numbering import numbered
 from edgeloom.operators.ranking import TOP, top_k_per_group
 from edgeloom.operators.two_step import two_step_pairs
+from edgeloom.scratch import settle
 from edgeloom.workspace import checkpoint
 
 # One link in this many is hidden while the model learns what a missing link looks like.
 HIDE_ONE_IN = 10
 
+# Equal examples are merged into weighted rows, none of which holds more than one in so many.
+EXAMPLE_ROWS = 500_000
+
 _PAIR = ["src", "dst"]
 
 # A hub's favourites are listed in runs of this many, by different tasks.
@@ -44,42 +48,97 @@ def propose_links(graph: Graph, k: int = TOP) -> DataFrame:
     linked that it does not link to yet; no other vertex could score higher. ``score`` is the
     modelled chance that a pair like this is a hidden link.
     """
-    graph = Graph(checkpoint(graph.vertices.select("id")), checkpoint(simple_edges(graph.edges)))
-    model = _learn(graph, k)
-    scored = _candidates(graph, model, k).select(*_PAIR, model.column().alias("log_odds"))
-    return top_k_per_group(scored, ["src"], [F.desc("log_odds"), F.asc("dst")], k).select(
-        F.col("src").alias("id"),
-        F.col("dst").alias("candidate"),
+    hidden = F.pmod(F.xxhash64(*_PAIR), F.lit(HIDE_ONE_IN)) == 0
+    edges = settle(simple_edges(graph.edges).withColumn("hidden", hidden))
+    codes, kinds = _codes(graph.vertices, edges)
+    ends = with_end_properties(edges, codes.select("id", "code"))
+    coded = Graph(
+        codes.where("declared").select(F.col("code").alias("id")),
+        settle(ends.select("src_code", "dst_code", "hidden").toDF(*edges.columns)),
+    )
+    model = _learn(coded, kinds, k)
+    scored = _candidates(coded, kinds, model, k).select(*_PAIR, model.column().alias("log_odds"))
+    best = settle(top_k_per_group(scored, ["src"], [F.desc("log_odds"), F.asc("dst")], k))
+    return with_end_properties(best, codes.select("code", "id").toDF("id", "name")).select(
+        F.col("src_name").alias("id"),
+        F.col("dst_name").alias("candidate"),
         probability(F.col("log_odds")).alias("score"),
         "position",
     )
 
 
-def _learn(graph: Graph, k: int) -> LinearScore:
-    """Hide some links, and fit a logistic regression that picks them out among the candidates."""
-    hidden = F.pmod(F.xxhash64(*_PAIR), F.lit(HIDE_ONE_IN)) == 0
-    candidates = _candidates(Graph(graph.vertices, graph.edges.where(~hidden)), _UNTRAINED, k)
-    answers = graph.edges.where(hidden).withColumn("label", F.lit(1.0))
-    examples = candidates.join(answers, _PAIR, "left").fillna({"label": 0.0})
+def _codes(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
+    """``(id, code, declared)`` for all vertices and edge ends, and the number of *kinds*.
+
+    Vertices of one kind have equal degrees, with and without the hidden links. Codes sort like the
+    ids and leave the kind as their remainder, so the many candidate pairs get their features from
+    a small table of kinds instead of being shuffled to both their vertices.
+    """
+    ends = edges.select(F.posexplode(F.array(*_PAIR)).alias("end", "id"), "hidden")
+    rows = ends.unionByName(vertices.select("id").dropna(), allowMissingColumns=True)
+    traits = {"declared": F.some(F.isnull("end"))}
+    for index, end in enumerate(ENDS):
+        traits[f"as_{end}"] = F.count_if(F.col("end") == index)
+        traits[f"as_hidden_{end}"] = F.count_if((F.col("end") == index) & F.col("hidden"))
+    described = settle(rows.groupBy("id").agg(*(traits[name].alias(name) for name in traits)))
+    kinds = checkpoint(numbered(described.drop("id").distinct(), list(traits), "kind"))
+    count = max(kinds.count(), 1)
+    placed = lookup(numbered(described, ["id"], "place"), measured(kinds), list(traits))
+    code = (F.col("place") * count + F.col("kind")).alias("code")
+    return settle(placed.select("id", code, "declared")), count
+
+
+def _learn(graph: Graph, kinds: int, k: int) -> LinearScore:
+    """Fit a logistic regression that picks out the ``hidden`` links among the candidates."""
+    visible = Graph(graph.vertices, graph.edges.where(~F.col("hidden")))
+    answers = graph.edges.where("hidden").select(*_PAIR, F.lit(1.0).alias("label"))
+    examples = _merged(_candidates(visible, kinds, _UNTRAINED, k, answers).drop(*_PAIR))
     bounds = DenseMatrix(1, len(_LEAST_WEIGHTS), list(_LEAST_WEIGHTS.values()))
-    estimator = LogisticRegression(regParam=1e-4, tol=1e-4, lowerBoundsOnCoefficients=bounds)
-    return fit(estimator, checkpoint(examples.drop(*_PAIR)), list(_LEAST_WEIGHTS), _UNTRAINED)
+    estimator = LogisticRegression(
+        regParam=1e-4, tol=1e-4, lowerBoundsOnCoefficients=bounds, weightCol="copies"
+    )
+    return fit(estimator, examples, list(_LEAST_WEIGHTS), _UNTRAINED)
 
 
-def _candidates(graph: Graph, model: LinearScore, k: int) -> DataFrame:
-    """Unlinked pairs with their features, among them each vertex's best ``k`` under ``model``."""
+def _merged(examples: DataFrame) -> DataFrame:
+    """All ``examples``, as rows that each stand for some number of equal ``copies``.
+
+    MLlib reads weights as reliabilities when it standardises features, so a few very heavy rows
+    would not give the model that their copies give. Many light ones do.
+    """
+    counted = settle(examples.groupBy(examples.columns).count())
+    most = (counted.agg(F.sum("count")).first()[0] or 0) // EXAMPLE_ROWS or 1
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(most)))
+    copies = F.least(F.col("count") - F.col("first"), F.lit(most)).alias("copies")
+    return checkpoint(counted.withColumn("first", firsts).select(*examples.columns, copies))
+
+
+def _candidates(
+    graph: Graph, kinds: int, model: LinearScore, k: int, answers: DataFrame | None = None
+) -> DataFrame:
+    """Unlinked pairs with their features, among them each vertex's best ``k`` under ``model``.
+
+    The ids are ``_codes``. Further columns of ``answers`` are added, as 0 for all other pairs.
+    """
     logs = {"popularity": F.log1p("in_degree"), "activity": F.log1p("out_degree")}
     vertices = checkpoint(vertex_degrees(graph).withColumns(logs).select("id", "out_degree", *logs))
     in_routes = model.weights["dst_popularity"] / model.weights["shared"]
     bonuses = vertices.select("id", F.col("popularity") * in_routes).toDF("dst", "bonus")
 
-    back_links = reversed_edges(graph.edges)
+    back_links = reversed_edges(graph.edges.select(_PAIR))
     also = _favourites(vertices, bonuses, k).unionByName(back_links)
-
-    pairs = two_step_pairs(graph.edges, k, bonuses, also)
-    pairs = pairs.join(back_links.withColumn("links_back", F.lit(1.0)), _PAIR, "left")
-    described = with_end_properties(pairs.fillna({"links_back": 0.0}), vertices)
-    return described.select(*_PAIR, *_LEAST_WEIGHTS)
+    marks = back_links.withColumn("links_back", F.lit(1.0))
+    if answers is not None:
+        marks = marks.unionByName(answers, allowMissingColumns=True)
+
+    pairs = two_step_pairs(graph.edges, k, bonuses, also, marks=marks)
+    pairs = pairs.fillna(0.0, marks.drop(*_PAIR).columns)
+    features = vertices.select((F.col("id") % kinds).alias("kind"), *logs).distinct()
+    features = measured(checkpoint(features))
+    for end, name in (("src", "activity"), ("dst", "popularity")):
+        feature = features.select("kind", F.col(name).alias(f"{end}_{name}"))
+        pairs = lookup(pairs.withColumn("kind", F.col(end) % kinds), feature, "kind").drop("kind")
+    return pairs
 
 
 def _favourites(vertices: DataFrame, bonuses: DataFrame, k: int) -> DataFrame:

@@ -33,6 +33,9 @@ HUB_DEGREE = 500
 # it with; but always up to the first length, and never beyond the second.
 SHORT_LIST, LONG_LIST = 12, 20
 
+# The targets' lists of hubs are broadcast if they have at most this many entries in all.
+MAX_BROADCAST_ENTRIES = 200_000
+
 
 def suggest_neighbours(edges: DataFrame, k: int = TOP, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """``(src, dst, shared, position)``: for each vertex the ``k`` it has most two-step routes to.
@@ -50,11 +53,13 @@ def two_step_pairs(
     bonuses: DataFrame | None = None,
     also: DataFrame | None = None,
     hub_degree: int = HUB_DEGREE,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """``(src, dst, shared)`` for unjoined pairs, among them the best ``k`` of every ``src``.
 
     The best have the largest ``shared + bonus``, then the smallest ``dst``, where ``bonuses`` is
     an optional ``(dst, bonus)`` table of all targets. The pairs in ``also`` are counted as well.
+    ``marks`` has further columns for some pairs, which are added without another shuffle.
     """
     edges = checkpoint(edges.select("src", "dst"))
     routes_through = F.col("in_degree").cast("double") * F.col("out_degree")
@@ -66,7 +71,8 @@ def two_step_pairs(
     spread_out = edges.repartition(partition_count(edges.sparkSession, route_count), "src", "dst")
     extra = [] if also is None else [also.select("src", "dst")]
     if hub_count == 0:
-        return _count_routes(edges, [_arriving(spread_out).join(_leaving(edges), "middle")], extra)
+        routes = [_arriving(spread_out).join(_leaving(edges), "middle")]
+        return _count_routes(edges, routes, extra, marks)
 
     from_hubs = lookup(edges, vertices.where("hub").select(F.col("id").alias("src")), "src")
     hubs_before = from_hubs.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("hub_count"))
@@ -83,9 +89,12 @@ def two_step_pairs(
     targets = checkpoint(_with_bonus(targets.agg(_sorted_list("src").alias("dst_hubs")), bonuses))
     extra.append(_best_through_hubs(starts, targets))
 
-    pairs = lookup(_count_routes(edges, routes, extra), starts, "src", "left")
-    pairs = lookup(pairs, targets, "dst", "left")
-    return pairs.select("src", "dst", (F.col("shared") + _shared_hubs()).alias("shared"))
+    if targets.select(F.explode("dst_hubs")).count() <= MAX_BROADCAST_ENTRIES:
+        targets = F.broadcast(targets)
+    counted = _count_routes(edges, routes, extra, marks)
+    # Starts come last, so that a caller can cut the pairs of each to the best before they move on.
+    pairs = lookup(lookup(counted, targets, "dst", "left"), starts, "src", "left")
+    return pairs.withColumn("shared", F.col("shared") + _shared_hubs()).select(counted.columns)
 
 
 def _routes_to_list(
@@ -117,16 +126,23 @@ def _with_bonus(targets: DataFrame, bonuses: DataFrame | None) -> DataFrame:
 
 
 def _count_routes(
-    edges: DataFrame, routes: Sequence[DataFrame], extra: Sequence[DataFrame]
+    edges: DataFrame,
+    routes: Sequence[DataFrame],
+    extra: Sequence[DataFrame],
+    marks: DataFrame | None,
 ) -> DataFrame:
     """Count ``routes`` per unjoined pair. The ``extra`` pairs get a row even without a route."""
     rows = edges.withColumn("role", F.lit("edge"))
     for role, tables in (("route", routes), ("extra", extra)):
         for table in tables:
             rows = rows.unionByName(table.select("src", "dst", F.lit(role).alias("role")))
+    if marks is not None:
+        # A pair that is only marked has no role, so ``joined`` is null and it gets no row.
+        rows = rows.unionByName(marks, allowMissingColumns=True)
     counted = rows.groupBy("src", "dst").agg(
         F.count_if(F.col("role") == "route").alias("shared"),
         F.some(F.col("role") == "edge").alias("joined"),
+        *(F.max(name).alias(name) for name in rows.drop("src", "dst", "role").columns),
     )
     return counted.where(~F.col("joined") & (F.col("src") != F.col("dst"))).drop("joined")
 

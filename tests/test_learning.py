@@ -164,3 +164,20 @@ class TestTinyGraphs:
         assert all(row.id != row.candidate and row[:2] not in pairs for row in rows)
         for one, following in zip(rows, rows[1:]):
             assert one.id != following.id or one.score >= following.score
+
+
+def test_equal_examples_are_merged_and_all_still_count(spark, monkeypatch):
+    monkeypatch.setattr(links, "EXAMPLE_ROWS", 100)
+    examples = spark.range(100_007).selectExpr("id % 3 AS shared", "double(id < 5) AS label")
+    merged = links._merged(examples)
+    totals = merged.groupBy(examples.columns).sum("copies")
+    assert sorted(totals.collect()) == sorted(examples.groupBy(examples.columns).count().collect())
+    assert merged.count() <= 106 and merged.agg(F.max("copies")).first()[0] == 1000
+
+
+def test_candidates_get_their_features_without_another_shuffle(spark, capsys):
+    graph = graph_of(spark, range(30), [(vertex, (vertex + 1) % 30) for vertex in range(30)])
+    links._candidates(graph, 1, links._UNTRAINED, 3).explain()
+    after_counting = capsys.readouterr().out.split("HashAggregate")[0]
+    assert after_counting.count("BroadcastHashJoin") == after_counting.count("Join") == 2
+    assert "Exchange" not in after_counting

@@ -122,3 +122,10 @@ def test_common_neighbours_of_joined_pairs(spark):
     assert {(row.src, row.dst): row.common for row in found} == {
         pair: count for pair, count in shared.items() if count
     }
+
+
+def test_marks_are_added_to_pairs_but_make_none(spark):
+    edges = graph_of(spark, [], [(1, 2), (2, 3), (2, 4)]).edges
+    marks = graph_of(spark, [], [(1, 3), (1, 2), (4, 1)]).edges.selectExpr("*", "7 AS mark")
+    found = two_step_pairs(edges, 5, marks=marks).collect()
+    assert sorted(map(tuple, found)) == [(1, 3, 1, 7), (1, 4, 1, None)]

@@ -79,3 +79,21 @@ def test_rows_that_lead_into_a_cycle_never_hold_a_path(spark, monkeypatch):
     monkeypatch.setattr(trees, "cut_self_join", measuring)
     paths = trees.reconstruct_paths(table(spark, chain + circling, FOREST), on_cycle="null")
     assert max(sizes) <= paths.agg(F.sum(F.length("path"))).first()[0]
+
+
+def test_only_the_trunk_of_a_large_forest_goes_through_the_passes(spark, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_ROWS_TO_PRUNE", 50, raising=False)
+    sizes, cut = [], trees.cut_self_join
+
+    def measuring(rows, iteration):
+        sizes.append(rows.count())
+        return cut(rows, iteration)
+
+    monkeypatch.setattr(trees, "cut_self_join", measuring)
+    binary = [(vertex, vertex // 2 or None, str(vertex % 2)) for vertex in range(1, 128)]
+    odd = [(200, 999, "lost"), (201, 200, "below"), (300, None, "lone")]
+    paths = trees.reconstruct_paths(table(spark, binary + odd, FOREST), "", "impossible")
+    expected = {vertex: (1, vertex.bit_length() - 1, f"{vertex:b}") for vertex in range(1, 128)}
+    expected |= {200: (None,) * 3, 201: (None,) * 3, 300: (300, 0, "lone")}
+    assert by_id(paths, "root", "hops", "path") == expected
+    assert max(sizes) < 50

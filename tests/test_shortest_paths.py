@@ -3,7 +3,8 @@
 import pytest
 
 from edgeloom import NegativeCycleError
-from edgeloom.operators import multi_source, relaxation, shortest_paths
+from edgeloom.operators import multi_source, relaxation, shortest_paths, spreading
+from edgeloom.operators.adjacency import Adjacency
 from edgeloom.operators.betweenness import source_betweenness
 from edgeloom.operators.negative_cycles import faulty_components
 from edgeloom.plans import paths, paths_sql
@@ -151,3 +152,19 @@ def test_the_nearest_source_of_a_source_may_be_another_one(spark):
     nearest = shortest_paths.nearest_sources(weighted(spark, edges), ids(spark, 1, 2, 3, 5, 6))
     expected = {1: (5, -2), 2: (2, 0), 3: (2, 0), 5: (5, 0), 6: (6, 0), 7: (5, 1), 8: (2, 4)}
     assert by_id(nearest, "source", "dist") == expected
+
+
+def test_planning_does_not_double_with_every_source(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "MIN_RESTING_ROWS", 0)
+    monkeypatch.setattr(spreading, "MIN_RESTING_SHARE", 0)
+    ring = weighted(spark, [(vertex, (vertex + 1) % 8, 1) for vertex in range(8)])
+    with Adjacency(ring) as adjacency:
+        # With inferred constraints the search below would not fail, but fill the heap.
+        settings = adjacency.in_loop(ring).sparkSession.conf
+        assert settings.get("spark.sql.constraintPropagation.enabled") == "false"
+    found = multi_source.distances_both_ways(ring, ids(spark, *range(8))).collect()
+    assert sorted(map(tuple, found)) == [
+        (source, vertex, (vertex - source) % 8, (source - vertex) % 8)
+        for source in range(8)
+        for vertex in range(8)
+    ]

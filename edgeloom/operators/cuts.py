@@ -11,14 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import Graph, undirected_edges
+from edgeloom.graph import Graph, edge_ends, reversed_edges, simple_edges
+from edgeloom.operators.adjacency import BURST
 from edgeloom.operators.components import connected_components
+from edgeloom.operators.degrees import busiest
 from edgeloom.operators.joins import lookup, with_end_properties
 from edgeloom.operators.numbering import total_before
 from edgeloom.operators.spreading import LEAST_OF_EARLIEST, Rule, spread
 from edgeloom.operators.trees import fold_to_roots, over_subtrees, subtree_sizes
 from edgeloom.workspace import stage
 
+# From this many edges on, the surroundings of the busiest vertex are searched first. That uses each
+# of their edges once, where naming all components at the same time uses it again and again.
+MIN_EDGES_FOR_PIVOT = 1_000_000
+
 
 def cut_vertices(edges: DataFrame) -> DataFrame:
     """``(id, pieces, cut_off)`` for each vertex whose loss splits its connected component.
@@ -26,16 +32,21 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     Direction, repeats and self-loops do not matter. ``cut_off`` counts the vertices in all
     ``pieces`` but the largest. Building the forest takes one superstep per level.
     """
-    edges = stage(undirected_edges(edges))
-    tree = stage(_in_preorder(stage(_breadth_first_forest(edges))))
+    # Each joined pair is kept once, from its smaller end.
+    ordered = edges.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
+    edges = stage(simple_edges(ordered))
+    large = edges.count() >= MIN_EDGES_FOR_PIVOT
+    forest = _forest_from_pivot(edges) if large else _breadth_first_forest(edges)
+    tree = stage(_in_preorder(stage(forest)))
     ends = with_end_properties(edges, tree.select("id", "parent", "first"))
     in_tree = F.expr("src_parent <=> dst OR dst_parent <=> src")
-    crossing = stage(ends.where(~in_tree).select("src", "dst", "dst_first"))
+    crossing = stage(ends.where(~in_tree).select("src", "dst", "src_first", "dst_first"))
     children = stage(_with_seals(tree, crossing))
 
     # In a breadth-first tree no other edge leads to an ancestor, so all of those may stay.
     unsealed = children.where(~F.col("sealed")).select("id", "parent").toDF("src", "dst")
-    blocks = connected_components(Graph(tree, unsealed.union(crossing.select("src", "dst"))))
+    holding = Graph(tree, unsealed.union(crossing.select("src", "dst")))
+    blocks = _components_from_pivot(holding) if large else connected_components(holding)
     hanging = children.where("sealed").withColumnsRenamed({"parent": "src", "id": "dst"})
     hanging = with_end_properties(hanging, stage(blocks.select("id", "component")))
     apart = hanging.where(F.col("src_component") != F.col("dst_component"))
@@ -54,10 +65,44 @@ def _breadth_first_forest(edges: DataFrame) -> DataFrame:
     """``(id, parent, total)``, where ``total`` is the size of the vertex's component."""
     members = edges.select(F.col("src").alias("id"))
     components = stage(connected_components(Graph(members.limit(0), edges)))
-    roots = components.where("id = component").select("id", F.col("id").alias("parent"))
-    reached = spread(edges, roots, Rule({"parent": F.col("id")}, LEAST_OF_EARLIEST))
-    parent = F.nullif(F.col("parent"), F.col("id")).alias("parent")
-    return reached.join(components, "id").select("id", parent, F.col("size").alias("total"))
+    reached = _search(edges, components.where("id = component"))
+    return reached.join(components, "id").select("id", "parent", F.col("size").alias("total"))
+
+
+def _forest_from_pivot(edges: DataFrame) -> DataFrame:
+    """A ``_breadth_first_forest`` in which the busiest vertex is a root."""
+    first = _search(edges, _pivot(edges))
+    others = stage(lookup(edges, first.select(F.col("id").alias("src")), "src", "left_anti"))
+    total = F.lit(first.count()).cast("long")
+    return first.withColumn("total", total).union(_breadth_first_forest(others))
+
+
+def _components_from_pivot(graph: Graph) -> DataFrame:
+    """``(id, component)``, found after all vertices near the busiest are contracted into it."""
+    seed = _pivot(graph.edges).withColumn("proxy", F.col("id"))
+    rule = Rule({"proxy": F.col("proxy")}, LEAST_OF_EARLIEST)
+    near = spread(_both_ways(graph.edges), seed, rule, BURST)
+    proxy = F.coalesce("proxy", "id").alias("proxy")
+    proxies = stage(graph.vertices.join(near, "id", "left").select("id", proxy))
+    ends = with_end_properties(graph.edges, proxies).select("src_proxy", "dst_proxy")
+    between = stage(simple_edges(ends.toDF("src", "dst")))
+    components = connected_components(Graph(proxies.select("proxy").toDF("id"), between))
+    return lookup(proxies, components.withColumnRenamed("id", "proxy"), "proxy")
+
+
+def _search(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(id, parent)``: breadth-first trees that grow from ``roots``."""
+    seeds = roots.select("id", F.col("id").alias("parent"))
+    reached = spread(_both_ways(edges), seeds, Rule({"parent": F.col("id")}, LEAST_OF_EARLIEST))
+    return reached.select("id", F.nullif(F.col("parent"), F.col("id")).alias("parent"))
+
+
+def _pivot(edges: DataFrame) -> DataFrame:
+    return busiest(edge_ends(edges).groupBy("id").count(), "count")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(reversed_edges(edges))
 
 
 def _in_preorder(forest: DataFrame) -> DataFrame:
@@ -72,7 +117,8 @@ def _in_preorder(forest: DataFrame) -> DataFrame:
 
 def _with_seals(tree: DataFrame, crossing: DataFrame) -> DataFrame:
     """The vertices that have a parent, and whether the edge to it is ``sealed``."""
-    met = crossing.select("src", "dst_first").union(tree.select("id", "first")).toDF("id", "number")
+    met = crossing.select("src", "dst_first").union(crossing.select("dst", "src_first"))
+    met = met.union(tree.select("id", "first")).toDF("id", "number")
     own = met.groupBy("id").agg(F.min("number").alias("low"), F.max("number").alias("high"))
     reach = over_subtrees(tree.join(own, "id"), low=F.min, high=F.max)
     ranges = tree.select("id", "first", F.col("first") + F.col("size")).toDF("parent", "from", "to")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom import Graph, NegativeCycleError
+from edgeloom.operators import cuts
 from edgeloom.operators.alternatives import alternative_routes
 from edgeloom.operators.cuts import cut_vertices
 from edgeloom.operators.motifs import Link, Pattern, find_motifs
@@ -109,3 +110,18 @@ def test_numbering_runs_on_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     places = numbered(spark.range(500), [F.desc("id")], "place")
     assert by_id(places, "place") == {vertex: 499 - vertex for vertex in range(500)}
+
+
+def test_cut_vertices_search_a_giant_component_instead_of_flooding_it(spark, monkeypatch):
+    monkeypatch.setattr(cuts, "MIN_EDGES_FOR_PIVOT", 100, raising=False)
+    name_components = cuts.connected_components
+
+    def on_few_edges(graph):
+        assert graph.edges.count() < 50
+        return name_components(graph)
+
+    monkeypatch.setattr(cuts, "connected_components", on_few_edges)
+    pairs = brute_force.random_pairs(11, 40, 300) + [(3, 50), (50, 51), (51, 52), (52, 50)]
+    pairs += [(52, 53), (60, 61), (61, 62), (62, 60), (63, 62), (70, 70)]
+    found = cut_vertices(graph_of(spark, [], [*pairs, (1, None)]).edges)
+    assert by_id(found, "pieces", "cut_off") == brute_force.cut_vertices(pairs)

@@ -2,6 +2,9 @@
 
 Both spread the least of a set of random tokens instead of the least id. That makes the work
 independent of how ids are laid out, and the same for integer and string ids.
+
+A vertex passes on several random tokens before the least arrives. Most large graphs have one giant
+strong component, so that is first sought from a single busy *pivot*, whose token passes just once.
 """
 
 from __future__ import annotations
@@ -14,10 +17,13 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph, edge_ends, simple_edges, undirected_edges
 from edgeloom.operators.adjacency import BURST
 from edgeloom.operators.cleaning import edges_among
+from edgeloom.operators.degrees import busiest, end_degrees
 from edgeloom.operators.joins import lookup, with_end_properties
 from edgeloom.operators.spreading import GREATEST, LEAST, Rule, spread, spread_both_ways
 from edgeloom.workspace import checkpoint, stage
 
+MIN_EDGES_FOR_PIVOT = 1_000_000
+
 
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)``, ignoring direction; a component is named by its smallest id."""
@@ -31,17 +37,23 @@ def strong_components(graph: Graph) -> DataFrame:
     shares a component with that token's owner. Otherwise its component lies among the vertices
     that learned the same two tokens, so all other edges are dropped and the rest start again.
     """
-    groups, edges = [], simple_edges(graph.edges)
-    while not (edges := _without_dead_ends(edges)).isEmpty():
-        seeds = edge_ends(edges).distinct().withColumn("token", _random_token())
-        tokens = spread_both_ways(edges, seeds)
+    groups = []
+
+    def split(edges: DataFrame, tokens: DataFrame) -> DataFrame:
         closed = tokens.where(F.col("upstream") == F.col("downstream"))
         group = F.struct(F.lit(len(groups)).alias("phase"), "upstream")
         groups.append(closed.select("id", group.alias("token")))
         undecided = tokens.where(F.col("upstream") != F.col("downstream"))
         parts = undecided.select("id", F.struct("upstream", "downstream").alias("part"))
         inside = with_end_properties(edges, parts).where(F.col("src_part") == F.col("dst_part"))
-        edges = inside.select("src", "dst")
+        return checkpoint(inside.select("src", "dst"))
+
+    edges = checkpoint(simple_edges(graph.edges))
+    if edges.count() >= MIN_EDGES_FOR_PIVOT:
+        edges = split(edges, _sides_of_pivot(edges))
+    while not (edges := _without_dead_ends(edges)).isEmpty():
+        seeds = edge_ends(edges).distinct().withColumn("token", _random_token())
+        edges = split(edges, spread_both_ways(edges, seeds))
 
     one = F.lit(1).cast("long")
     alone = graph.vertex_ids().withColumns({"component": F.col("id"), "size": one})
@@ -94,9 +106,17 @@ def _merge_neighbours(ids: DataFrame, edges: DataFrame) -> DataFrame:
     return renamed.select("id", F.col("merged").alias("token"))
 
 
+def _sides_of_pivot(edges: DataFrame) -> DataFrame:
+    """``(id, upstream, downstream)`` for all ends; the two are equal in the pivot's component."""
+    traffic = (F.col("in_degree").cast("double") * F.col("out_degree")).alias("traffic")
+    ends = checkpoint(end_degrees(edges).select("id", traffic))
+    pivot = busiest(ends, "traffic").withColumn("token", F.lit(0).cast("long"))
+    sides = ends.select("id").join(spread_both_ways(edges, pivot), "id", "left")
+    return checkpoint(sides.fillna({"upstream": 1, "downstream": 2}))
+
+
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop the edges of vertices that lack a way in or a way out, as they are on no cycle."""
-    edges = checkpoint(edges)
     passable = edges.select("src").distinct().intersect(edges.select("dst").distinct()).toDF("id")
     return stage(edges_among(edges, passable))
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from edgeloom.operators import components, spreading
 from edgeloom.operators.communities import core_numbers
 from edgeloom.operators.components import connected_components, strong_components
 from edgeloom.plans import inputs_sql, social, structure
@@ -50,3 +51,21 @@ def test_cores_of_the_friendships(spark, data, tables):
     friendships = sql_graph(inputs_sql.SOCIAL_GRAPH, data_dir, "relationship = 'friend'")
     found = by_id(social.friend_core_numbers(spark, data_dir), "friends", "core")
     assert found == brute_force.core_numbers(*friendships)
+
+
+def test_a_giant_strong_component_is_found_from_one_seed(spark, monkeypatch):
+    monkeypatch.setattr(components, "MIN_EDGES_FOR_PIVOT", 100, raising=False)
+    monkeypatch.setattr(spreading, "MIN_ROWS_IN_PLACE", 50, raising=False)
+    seeded = []
+
+    def recording(edges, seeds):
+        seeded.extend(row.id for row in seeds.collect())
+        return spreading.spread_both_ways(edges, seeds)
+
+    monkeypatch.setattr(components, "spread_both_ways", recording)
+    pairs = [pair for rim in range(1, 60) for pair in ((0, rim), (rim, 0))]
+    pairs += [pair for one in (60, 70, 80) for pair in ((one, one + 1), (one + 1, one))]
+    pairs += [(60, 1), (2, 70), (61, 80), (81, 71), (3, 90)]
+    found = strong_components(graph_of(spark, range(100), pairs))
+    assert by_id(found, "component", "size") == brute_force.strong_components(range(100), pairs)
+    assert [vertex for vertex in seeded if vertex < 60] == [0]

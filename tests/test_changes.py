@@ -1,8 +1,11 @@
 """Bringing distances up to date after edges have changed."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from edgeloom import NegativeCycleError
+from edgeloom.operators import changes
 from edgeloom.operators.changes import refresh_distances, winning_changes
 from edgeloom.sources import schemas
 from tests import brute_force
@@ -43,3 +46,13 @@ def test_a_zero_cycle_does_not_keep_itself_reachable(spark):
 def test_a_change_that_closes_a_negative_cycle_fails(spark):
     with pytest.raises(NegativeCycleError):
         refreshed(spark, [(1, 2, 1), (2, 3, 1)], {(3, 2): -2}, 1.0)
+
+
+def test_many_changes_do_not_merge_parallel_edges_again(spark, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_PATCHED_PAIRS", 0)
+    merging = Mock(wraps=changes.cheapest_edges)
+    monkeypatch.setattr(changes, "cheapest_edges", merging)
+    edges = [(1, 2, 5), (1, 2, 3), (2, 3, 1), (2, 3, 2), (3, 4, 1), (1, 5, 1)]
+    edits = {(2, 3): 4, (3, 4): None, (1, 5): "delete", (3, 6): -1}
+    assert refreshed(spark, edges, edits, 1.0) == {1: 0, 2: 3, 3: 7, 6: 6}
+    assert merging.call_count == 1

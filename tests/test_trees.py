@@ -97,3 +97,18 @@ def test_only_the_trunk_of_a_large_forest_goes_through_the_passes(spark, monkeyp
     expected |= {200: (None,) * 3, 201: (None,) * 3, 300: (300, 0, "lone")}
     assert by_id(paths, "root", "hops", "path") == expected
     assert max(sizes) < 50
+
+
+@pytest.mark.parametrize("min_rows", [1000, 10**6], ids=["pruned", "whole"])
+def test_finished_subtrees_do_not_crowd_into_one_task(spark, monkeypatch, min_rows):
+    monkeypatch.setattr(trees, "MIN_ROWS_TO_PRUNE", min_rows, raising=False)
+    lookup = trees.lookup
+
+    def without_null_keys(rows, others, key, how):
+        assert rows.where(F.isnull(key)).isEmpty() and rows.count() < min_rows
+        return lookup(rows, others, key, how)
+
+    monkeypatch.setattr(trees, "lookup", without_null_keys)
+    forest = spark.range(1, 10_000).selectExpr("id", "nullif(id div 10, 0) AS parent")
+    expected = {vertex: int("1" * (5 - len(str(vertex)))) for vertex in range(1, 10_000)}
+    assert by_id(trees.subtree_sizes(forest), "size") == expected

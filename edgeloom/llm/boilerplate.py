@@ -11,7 +11,7 @@ from edgeloom.llm.columns import attach, row_key
 from edgeloom.llm.minhash import Similarity
 from edgeloom.llm.near_duplicates import groups_by_key
 from edgeloom.llm.scratch import Scratch, settle
-from edgeloom.operators.joins import lookup
+from edgeloom.operators.joins import MAX_BROADCAST_ROWS, lookup, measured
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -45,9 +45,12 @@ def remove_boilerplate(
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.table(_lines(docs, site))
         widespread = scratch.table(_widespread(lines, min_sites, sketch_bits, scratch))
-        shared = scratch.table(lookup(lines, widespread, "line"))
+        shared = scratch.table(lookup(lines, measured(widespread), "line"))
         boilerplate = scratch.table(_spread_without_copies(docs, shared, min_sites, scratch))
-        removals = settle(_removals(lookup(shared, boilerplate, "line")))
+        removals = settle(_removals(lookup(shared, measured(boilerplate), "line")))
+    # A few line numbers can travel to the texts; only for many must the corpus be shuffled.
+    if removals.select(F.explode("removed_lines")).count() <= MAX_BROADCAST_ROWS:
+        removals = F.broadcast(removals)
     removed = F.col("removed_lines")
     text = F.when(removed.isNull(), F.col("text")).otherwise(_without(F.col("text"), removed))
     numbers = F.coalesce(removed, F.array().cast("array<int>"))
@@ -78,7 +81,8 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scr
     sites = F.col("sites")
     possible = scratch.table(lines.groupBy("line").agg(estimate).where(sites >= min_sites - margin))
     certain = sites > min_sites + margin
-    doubtful = lookup(lines.select("line", "site"), possible.where(~certain), "line", "left_semi")
+    undecided = measured(possible.where(~certain))
+    doubtful = lookup(lines.select("line", "site"), undecided, "line", "left_semi")
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
     return possible.where(certain).union(counted.where(sites >= min_sites)).select("line")
 
@@ -90,7 +94,7 @@ def _spread_without_copies(
 
     Only the documents that hold such a line are compared.
     """
-    keys = shared.select("key").distinct()
+    keys = measured(scratch.table(shared.select("key").distinct()))
     holders = scratch.table(attach(docs.select("doc_id", "text"), row_key(), keys, "left_semi"))
     grouped = lookup(shared.dropna(subset="site"), groups_by_key(holders, _COPIES), "key")
     first_site = F.min(F.struct("key.doc_id", "site"))["site"].alias("site")

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 from edgeloom.llm.boilerplate import WHITE_SPACE, remove_boilerplate
+from edgeloom.workspace import stage
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, with_clashes
 
 
@@ -53,3 +54,12 @@ def test_a_text_that_many_different_pages_quote_keeps_its_body(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []
+
+
+def test_a_few_removals_travel_to_the_texts(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(i, f"Menu\n{prose(i, 30)}", "en", f"s{i}") for i in range(4)]
+    cleaned = remove_boilerplate(stage(documents(spark, rows)))
+    cleaned.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(cleaned, "doc_id", "text", "removed_lines") == expected(rows, 3)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.errors import NegativeCycleError
-from edgeloom.operators.joins import attach_labels, with_end_properties
+from edgeloom.operators.joins import attach_labels, lookup
 from edgeloom.operators.relaxation import Cost, cheapest_edges, settle_costs, zero_cost
 from edgeloom.operators.spreading import LEAST, Rule
 from edgeloom.operators.trees import reconstruct_paths
@@ -36,21 +36,20 @@ def alternative_routes(edges: DataFrame, source: int | str | None, labels: DataF
     _refuse_negative_returns(usable.where(F.col("dst") == home), main)
 
     # A fallback begins where a main route crosses into the territory of another first hop.
-    ends = stage(with_end_properties(onward, main))
-    inside = F.col("src_route.first_hop") == F.col("dst_route.first_hop")
-    crossing = ends.where(~inside).select("dst", _extended("src_route", "weight"))
-    outdone = direct.join(main.toDF("id", "main"), "id").where("main.first_hop != id").drop("main")
-    seeds = outdone.union(crossing).groupBy("id").agg(F.min("route").alias("route"))
-    fallback = _settled(ends.where(inside).select(onward.columns), seeds)
-
-    ranked = [
-        found.select("id", F.lit(position).cast("long").alias("position"), "route.*")
-        for position, found in enumerate((main, fallback), 1)
-    ]
-    routes = stage(DataFrame.union(*ranked))
-    paths = _paths(routes, onward, labels, home)
-    listed = routes.join(paths, ["id", "first_hop"])
-    return listed.select("id", "position", "first_hop", F.col("dist").alias("cost"), "path")
+    offers = _offers(onward, main, direct.withColumn("src", home))
+    crossing = F.col("route.first_hop") != F.col("held.first_hop")
+    route = F.when(crossing | (F.col("route") == F.col("held")), F.col("route"))
+    offers = stage(offers.withColumns({"crossing": crossing, "route": route}).drop("held"))
+    best = F.min(F.struct("route", "src")).alias("best")
+    seeds = stage(offers.where("crossing").groupBy("id").agg(best).select("id", "best.*"))
+    inside = offers.where(~F.col("crossing") & (F.col("src") != home))
+    inside = inside.select("src", F.col("id").alias("dst"), "weight")
+    fallback = _settled(inside, seeds)
+
+    main_steps = offers.where("NOT crossing AND route IS NOT NULL")
+    fallback_steps = _offers(inside, fallback, seeds).where("route = held")
+    steps = _last_steps(main_steps, 1).union(_last_steps(fallback_steps, 2))
+    return _paths(steps, labels, home)
 
 
 def _route(dist: Column, hops: Column, first_hop: Column) -> Column:
@@ -64,7 +63,8 @@ def _extended(name: str, weight: str) -> Column:
 
 
 def _settled(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    rule = Rule({"route": _extended("route", "edge.weight")}, LEAST, count_hops=True)
+    offers = {"route": _extended("route", "edge.weight")}
+    rule = Rule(offers, LEAST, count_hops=True, addends={"route": ["weight", "1Y", "0Y"]})
     settled = settle_costs(edges, seeds, [Cost("route", field="dist")], rule)
     return settled.state.select("id", "route")
 
@@ -76,16 +76,38 @@ def _refuse_negative_returns(homeward: DataFrame, main: DataFrame) -> None:
         raise NegativeCycleError("the source lies on a cycle of negative cost")
 
 
-def _paths(routes: DataFrame, onward: DataFrame, labels: DataFrame, home: Column) -> DataFrame:
-    """``(id, first_hop, path)``. Each first hop has a tree of its own, rooted in the source."""
-    ends = with_end_properties(onward, routes, lanes=["first_hop"])
-    tight = ends.where("src_dist + weight = dst_dist AND src_hops + 1 = dst_hops")
-    steps = tight.groupBy("dst", "first_hop").agg(F.min("src")).toDF("id", "first_hop", "pred")
-    first_hops = routes.where("hops = 1")
-    steps = steps.union(first_hops.select("id", "first_hop", home))
-    steps = steps.union(first_hops.select(home, "first_hop", F.lit(None)))
-    before = F.when(F.isnotnull("pred"), F.struct(F.col("pred").alias("id"), "first_hop"))
-    forest = attach_labels(steps, labels).select(
-        F.struct("id", "first_hop").alias("id"), before.alias("parent"), "label"
+def _offers(edges: DataFrame, routes: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(id, src, weight, route, held)``: each route on offer to a vertex, beside the settled one.
+
+    The offers of ``seeds`` have no weight.
+    """
+    sent = lookup(edges, routes.toDF("src", "route"), "src")
+    sent = sent.select(F.col("dst").alias("id"), "src", "weight", _extended("route", "weight"))
+    offers = sent.unionByName(seeds, allowMissingColumns=True)
+    return lookup(offers, routes.toDF("id", "held"), "id")
+
+
+def _last_steps(winning: DataFrame, position: int) -> DataFrame:
+    """The smallest ``src`` among each vertex's winning offers, and which of its routes led on."""
+    smallest = F.min(F.struct("src", F.isnull("weight").alias("seed"), "route")).alias("best")
+    return winning.groupBy("id").agg(smallest).select(
+        "id",
+        F.lit(position).alias("position"),
+        "best.src",
+        F.when(F.col("best.seed"), 1).otherwise(position).alias("src_position"),
+        "best.route.first_hop",
+        F.col("best.route.dist").alias("cost"),
+    )
+
+
+def _paths(steps: DataFrame, labels: DataFrame, home: Column) -> DataFrame:
+    """Spell out the routes, which form one tree of ``(id, position)`` below the source."""
+    root = steps.sparkSession.range(1).select(home.alias("id"), F.lit(1).alias("position"))
+    steps = steps.unionByName(root, allowMissingColumns=True)
+    before = F.struct(F.col("src").alias("id"), F.col("src_position").alias("position"))
+    forest = attach_labels(steps, labels).withColumns(
+        {"id": F.struct("id", "position"), "parent": F.when(F.isnotnull("src"), before)}
     )
-    return reconstruct_paths(forest, None, "impossible").select("id.*", "path")
+    paths = reconstruct_paths(forest, None, "impossible", keep=["first_hop", "cost"])
+    position = F.col("id.position").cast("long").alias("position")
+    return paths.where("hops > 0").select("id.id", position, "first_hop", "cost", "path")

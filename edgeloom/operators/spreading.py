@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import operator
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import reversed_edges, simple_edges
 from edgeloom.operators.adjacency import BURST, Adjacency, own, receiver, sent
-from edgeloom.workspace import checkpoint
+from edgeloom.operators.matrix import suits_matrix
+from edgeloom.operators.matrix_spreading import Addends, MatrixRun, adds_integers
+from edgeloom.workspace import checkpoint, stage
 
 # Once this many rows and this share of the state are inactive, keeping them out of the shuffle
 # saves more than the extra join costs.
@@ -34,6 +36,11 @@ MIN_RESTING_SHARE = 0.9
 # From this many vertices on, it pays to cache the state of each superstep instead of shuffling it.
 MIN_ROWS_IN_PLACE = 100_000
 
+# A matrix reads all edges in every superstep. It is not built for a repair in which less than this
+# share of the state sends, and is left by a search that is still small after so many supersteps.
+MIN_MATRIX_SENDER_SHARE = 0.005
+MAX_SMALL_MATRIX_STEPS = 32
+
 
 @dataclass(frozen=True)
 class Choice:
@@ -59,6 +66,10 @@ class Rule:
 
     Labels are ``independent`` if each offer reads only its own label and is null without it. If
     hops are counted too, a vertex need only send the labels that have just improved.
+
+    If the offers only add to their labels, and the least or greatest wins, ``addends`` may say so
+    with SQL over the edges, one expression per field of each label. Null stops the offer. Integer
+    labels then spread over a large graph as products with a matrix.
     """
 
     offers: Mapping[str, Column]
@@ -66,6 +77,7 @@ class Rule:
     count_hops: bool = False
     lanes: tuple[str, ...] = ()
     independent: bool = False
+    addends: Addends | None = None
 
 
 @dataclass(frozen=True)
@@ -116,8 +128,9 @@ def advance(
     """
     supersteps = _Supersteps(adjacency, rule)
     yield progress
-    while progress.active and (max_steps is None or progress.steps < max_steps):
-        steps = BURST if max_steps is None else min(BURST, max_steps - progress.steps)
+    if _next_burst(progress, max_steps) and _suits_matrix(adjacency, progress, rule):
+        progress = yield from _advance_on_matrix(adjacency, progress, rule, max_steps)
+    while steps := _next_burst(progress, max_steps):
         resting = progress.size - progress.active
         quiet = resting >= max(MIN_RESTING_ROWS, MIN_RESTING_SHARE * progress.size)
         supersteps.names_senders = progress.active <= adjacency.few_senders
@@ -190,6 +203,55 @@ def spread_both_ways(edges: DataFrame, tokens: DataFrame) -> DataFrame:
     return spread(both, seeds, rule).select("id", *offers)
 
 
+def _next_burst(progress: Progress, max_steps: int | None) -> int:
+    """How many supersteps to run next; none if the run is over."""
+    left = BURST if max_steps is None else max(max_steps - progress.steps, 0)
+    return min(BURST, left) if progress.active else 0
+
+
+def _suits_matrix(adjacency: Adjacency, progress: Progress, rule: Rule) -> bool:
+    return (
+        rule.addends is not None
+        and rule.choice in (LEAST, GREATEST)
+        and not rule.lanes
+        and progress.active >= MIN_MATRIX_SENDER_SHARE * progress.size
+        and suits_matrix(adjacency.edges, adjacency.edge_count, progress.state)
+        and adds_integers(adjacency.edges, progress.state, rule.addends)
+    )
+
+
+def _matrix_run(adjacency: Adjacency, progress: Progress, rule: Rule) -> MatrixRun:
+    return MatrixRun(
+        adjacency.edges,
+        adjacency.edge_count,
+        progress.state,
+        progress.steps,
+        rule.addends,
+        hops={label: hops_of(label) for label in rule.offers if rule.count_hops},
+        greatest=rule.choice == GREATEST,
+    )
+
+
+def _advance_on_matrix(
+    adjacency: Adjacency, progress: Progress, rule: Rule, max_steps: int | None
+) -> Generator[Progress, None, Progress]:
+    """The blocks of the state are checkpointed after each burst, but become rows only if read."""
+    with _matrix_run(adjacency, progress, rule) as run:
+        while True:
+            for _ in range(_next_burst(progress, max_steps)):
+                size, active = run.superstep()
+                if not active:
+                    break
+            progress = Progress(run.state(), run.steps, size, active)
+            stays_small = run.steps >= MAX_SMALL_MATRIX_STEPS and size < MIN_ROWS_IN_PLACE
+            if stays_small or not _next_burst(progress, max_steps):
+                break
+            yield progress
+        progress = replace(progress, state=stage(progress.state))
+    yield progress
+    return progress
+
+
 def _is_large(adjacency: Adjacency, progress: Progress) -> bool:
     return max(adjacency.list_count, progress.size) >= MIN_ROWS_IN_PLACE
 

@@ -12,7 +12,7 @@ that only the trunk goes through the passes.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
@@ -36,6 +36,7 @@ def reconstruct_paths(
     forest: DataFrame,
     separator: str | None = PATH_SEPARATOR,
     on_cycle: Literal["fail", "null", "impossible"] = "fail",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Expand ``(id, parent, label)`` rows into ``(id, root, hops, path)``.
 
@@ -45,12 +46,14 @@ def reconstruct_paths(
 
     Cycles are found first, on the pointers alone, since a path around one would double in every
     pass. A caller who knows them to be 'impossible' saves that search.
+
+    The columns in ``keep`` stay with each path, which saves shuffling the paths to join them.
     """
     if on_cycle not in ("fail", "null", "impossible"):
         raise ValueError(f"on_cycle must be 'fail', 'null' or 'impossible', not {on_cycle!r}")
     circling = forest.select("id").limit(0)
     if on_cycle != "impossible":
-        forest = checkpoint(forest.select("id", "parent", "label"))
+        forest = checkpoint(forest.select(*dict.fromkeys(["id", "parent", "label", *keep])))
         circling = circling_vertices(forest)
         if on_cycle == "fail":
             _refuse_cycles(circling)
@@ -62,12 +65,14 @@ def reconstruct_paths(
         F.col("id").alias("root"),
         F.lit(0).cast("long").alias("hops"),
         (F.array("label") if separator is None else F.col("label")).alias("path"),
+        *keep,
     )
     between = [] if separator is None else [F.lit(separator)]
     extended = {
         "root": F.col("above.root"),
         "hops": F.col("above.hops") + F.col("hops") + 1,
         "path": F.concat("above.path", *between, "path"),
+        **{name: F.col(name) for name in keep},
     }
     return fold_to_roots(segments, extended).unionByName(circling, allowMissingColumns=True)
 

@@ -189,17 +189,14 @@ def spread_both_ways(edges: DataFrame, tokens: DataFrame) -> DataFrame:
     least that it reaches.
     """
     along = edges.select("src", "dst", F.lit(True).alias("along"))
-    both = (
-        along.unionByName(reversed_edges(along).withColumn("along", F.lit(False)))
-        .groupBy("src", "dst")
-        .agg(F.some("along").alias("along"), F.some(~F.col("along")).alias("against"))
-    )
+    both = along.unionByName(reversed_edges(along).withColumn("along", F.lit(False)))
     offers = {
         "upstream": F.when(F.col("edge.along"), F.col("upstream")),
-        "downstream": F.when(F.col("edge.against"), F.col("downstream")),
+        "downstream": F.when(~F.col("edge.along"), F.col("downstream")),
     }
     seeds = tokens.withColumns(dict.fromkeys(offers, F.col("token")))
-    rule = Rule(offers, LEAST, count_hops=True, independent=True)
+    addends = {"upstream": ["if(along, 0Y, NULL)"], "downstream": ["if(along, NULL, 0Y)"]}
+    rule = Rule(offers, LEAST, count_hops=True, independent=True, addends=addends)
     return spread(both, seeds, rule).select("id", *offers)
 
 

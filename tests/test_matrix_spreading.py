@@ -26,3 +26,10 @@ def test_main_and_fallback_routes(spark, on_matrix, monkeypatch):
     routes = brute_force.alternative_routes(edges, 1)
     expected = sorted((*row, list(map(str, path))) for *row, path in routes)
     assert sorted(map(tuple, found.collect())) == expected and len(expected) > 30
+
+
+def test_strong_components_with_string_ids(spark, on_matrix, monkeypatch):
+    monkeypatch.setattr(components, "MIN_EDGES_FOR_PIVOT", 0)
+    pairs = list(map(tuple, "ab ba ac ca cd de ed fg gf ga eh".split()))
+    found = components.strong_components(graph_of(spark, "abcdefghi", pairs, "STRING"))
+    assert by_id(found, "component", "size") == brute_force.strong_components("abcdefghi", pairs)

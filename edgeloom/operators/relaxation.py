@@ -76,7 +76,10 @@ def cheapest_both_ways(edges: DataFrame) -> DataFrame:
 def cost_rule(costs: Sequence[Cost], lanes: Sequence[str] = ()) -> Rule:
     """The rule under which each of ``costs`` falls to the least total weight."""
     offers = {cost.label: cost.amount() + F.col("edge")[cost.weight] for cost in costs}
-    return Rule(offers, LEAST, count_hops=True, lanes=tuple(lanes), independent=True)
+    addends = {cost.label: [cost.weight] for cost in costs}
+    return Rule(
+        offers, LEAST, count_hops=True, lanes=tuple(lanes), independent=True, addends=addends
+    )
 
 
 def settle_costs(

@@ -33,3 +33,34 @@ def test_strong_components_with_string_ids(spark, on_matrix, monkeypatch):
     pairs = list(map(tuple, "ab ba ac ca cd de ed fg gf ga eh".split()))
     found = components.strong_components(graph_of(spark, "abcdefghi", pairs, "STRING"))
     assert by_id(found, "component", "size") == brute_force.strong_components("abcdefghi", pairs)
+
+
+def test_a_negative_cycle_fails(spark, on_matrix):
+    with pytest.raises(NegativeCycleError):
+        shortest_distances(weighted(spark, [(1, 2, 1), (2, 1, -2)]), ids(spark, 1))
+
+
+def test_a_cost_never_wraps_around(spark, on_matrix):
+    edges = table(spark, [(1, 2, 2**62), (2, 3, 2**62)], "src BIGINT, dst BIGINT, weight BIGINT")
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        shortest_distances(edges, ids(spark, 1))
+
+
+def test_a_search_that_stays_small_goes_on_as_rows(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "MIN_MATRIX_EDGES", 0)
+    monkeypatch.setattr(spreading, "MAX_SMALL_MATRIX_STEPS", 1)
+    chain = weighted(spark, [(vertex, vertex + 1, 2) for vertex in range(12)])
+    found = by_id(shortest_distances(chain, ids(spark, 0)), "dist", "hops")
+    assert found == {vertex: (2 * vertex, vertex) for vertex in range(13)}
+
+
+def test_several_sources_around_a_hub(spark, on_matrix):
+    edges = brute_force.random_weighted(3, 20, 80)
+    edges += [(7, leaf, 2_000_000_000 + leaf) for leaf in range(15, 2500)]
+    sources = 0, 1, 7, 9999
+    rows = distance_table(weighted(spark, edges), ids(spark, *sources)).collect()
+    assert {(row.source, row.id): (row.dist, row.hops) for row in rows} == {
+        (source, vertex): best[:2]
+        for source in sources
+        for vertex, best in brute_force.path_tree(edges, source).items()
+    }

@@ -148,11 +148,13 @@ def _downstream_on_cheapest_paths(
     """Spread doubt as an offer of the old cost, which wins exactly where it ties with that cost."""
 
     def claim(dist: Column, trusted: Column) -> Column:
-        return F.struct(dist.alias("dist"), trusted.alias("trusted")).alias("claim")
+        return F.struct(dist.alias("dist"), trusted.cast("int").alias("trusted")).alias("claim")
 
-    rule = Rule({"claim": claim(F.col("claim.dist") + F.col("edge.weight"), F.lit(False))}, LEAST)
+    offers = {"claim": claim(F.col("claim.dist") + F.col("edge.weight"), F.lit(False))}
+    # Only claims in doubt are ever sent, so adding nothing leaves their offers in doubt.
+    rule = Rule(offers, LEAST, addends={"claim": ["weight", "0Y"]})
     marked = distances.join(broken.withColumn("broken", F.lit(True)), "id", "left")
     intact = F.isnull("broken")
     seeds = marked.select("id", claim(F.col("dist"), intact), (~intact).alias("active"))
     settled = last(advance(network, start(seeds, rule), rule)).state
-    return settled.where(~F.col("claim.trusted")).select("id")
+    return settled.where("claim.trusted = 0").select("id")

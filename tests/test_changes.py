@@ -56,3 +56,11 @@ def test_many_changes_do_not_merge_parallel_edges_again(spark, monkeypatch):
     edits = {(2, 3): 4, (3, 4): None, (1, 5): "delete", (3, 6): -1}
     assert refreshed(spark, edges, edits, 1.0) == {1: 0, 2: 3, 3: 7, 6: 6}
     assert merging.call_count == 1
+
+
+@pytest.mark.parametrize("patched_pairs", [100, 0], ids=["patched", "partitioned anew"])
+def test_a_large_network_is_repaired_on_a_matrix(spark, on_matrix, monkeypatch, patched_pairs):
+    monkeypatch.setattr(changes, "MAX_PATCHED_PAIRS", patched_pairs)
+    edges = [(1, 2, 1), (2, 3, 0), (3, 2, 0), (3, 4, 1), (1, 4, 9), (1, 5, 4), (4, 6, 1)]
+    edits = {(1, 2): "delete", (1, 5): 2, (5, 7): -1}
+    assert refreshed(spark, edges, edits, 1.0) == {1: 0, 4: 9, 5: 2, 6: 10, 7: 1}

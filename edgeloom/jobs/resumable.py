@@ -13,8 +13,8 @@ from edgeloom.operators.adjacency import BURST, Adjacency
 from edgeloom.operators.pagerank import (
     DAMPING,
     ITERATIONS,
-    RankAdjacency,
     iterate_ranks,
+    rank_network,
     rescale,
     uniform_ranks,
 )
@@ -46,10 +46,10 @@ def network_rank(
     ranks = stored.table("state")
     count = ranks.count()
     goal = iterations if stop_after is None else min(stop_after, iterations)
-    with RankAdjacency(graph.edges, count) as adjacency:
+    with rank_network(graph.edges, ranks, count) as network:
         while (done := stored.notes["steps"]) < goal:
             steps = min(BURST, goal - done)
-            ranks = iterate_ranks(adjacency, ranks, steps, damping)
+            ranks = iterate_ranks(network, ranks, steps, damping)
             stored.commit({"state": ranks}, steps=done + steps)
     if stored.notes["steps"] < iterations:
         return None

@@ -41,3 +41,17 @@ def test_hubs_are_spread_and_lost_blocks_are_built_alike(spark, on_matrix):
     expected = brute_force.pagerank(range(3001), pairs, iterations=2)
     assert by_id(found, "pagerank") == pytest.approx(expected, rel=1e-11)
     assert not matrix.sending.is_cached
+
+
+def test_a_stopped_ranking_goes_on(spark, on_matrix, tmp_path):
+    pairs = brute_force.random_pairs(2, 20, 50)
+    job = {
+        "vertices": parquet(tmp_path / "v", [(one, 1) for one in range(22)], schemas.VERTICES),
+        "edges": parquet(tmp_path / "e", [(*pair, None) for pair in pairs], schemas.EDGES),
+        "store": str(tmp_path / "store"),
+        "iterations": 3,
+    }
+    assert run_job(spark, "network-rank", **job, stop_after=1) is None
+    expected = brute_force.pagerank(range(22), pairs, iterations=3)
+    found = by_id(run_job(spark, "network-rank", **job), "pagerank")
+    assert found == pytest.approx(expected, rel=1e-12)

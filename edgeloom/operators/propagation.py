@@ -25,7 +25,7 @@ from edgeloom.operators.spreading import (
     spread_history,
     start,
 )
-from edgeloom.workspace import checkpoint
+from edgeloom.workspace import checkpoint, stage
 
 # The start value of a vertex that only its edges mention.
 UNDECLARED_VALUE = 1
@@ -109,7 +109,7 @@ def trace_max_propagation(graph: Graph) -> Trace:
 
 
 def _largest_value() -> Rule:
-    return Rule({"value": F.col("value")}, GREATEST)
+    return Rule({"value": F.col("value")}, GREATEST, addends={"value": ["0"]})
 
 
 def _updates(history: DataFrame) -> DataFrame:
@@ -127,17 +127,22 @@ def _updates(history: DataFrame) -> DataFrame:
 def _sends(history: DataFrame, edges: DataFrame) -> DataFrame:
     """Compare each value that a source took with what its target held in that superstep."""
     # A vertex changes at most once per superstep, which bounds these lists.
-    changes = F.collect_list(F.struct("superstep", "value")).alias("changes")
-    ends = with_end_properties(edges.select("src", "dst"), history.groupBy("id").agg(changes))
-    offers = ends.select("src", "dst", "dst_changes", F.inline("src_changes"))
-    so_far = F.filter("dst_changes", lambda change: change["superstep"] <= F.col("superstep"))
+    changes = F.sort_array(F.collect_list(F.struct("superstep", "value"))).alias("changes")
+    lists = history.groupBy("id").agg(changes)
+    steps = F.col("changes.superstep").cast("array<int>").alias("steps")
+    lists = stage(lists.select("id", steps, F.col("changes.value").alias("values")))
+    ends = with_end_properties(edges.select("src", "dst"), lists)
+    offers = ends.select("*", F.posexplode("src_values").alias("change", "value"))
+    step = F.col("src_steps")[F.col("change")]
+    # The next step sorts right after the changes so far. A lambda would not be compiled.
+    so_far = F.array_position(F.sort_array(F.array_append("dst_steps", step + 1)), step + 1) - 1
     compared = offers.select(
-        "superstep",
+        step.cast("long").alias("superstep"),
         "src",
         "dst",
         F.col("value").alias("src_value"),
-        F.array_max(so_far["value"]).alias("dst_value"),
+        F.element_at("dst_values", so_far.cast("int")).alias("dst_value"),
         F.col("value").alias("msg"),
     )
-    raises_target = F.isnull("dst_value") | (F.col("dst_value") < F.col("msg"))
+    raises_target = F.coalesce(F.col("dst_value") < F.col("msg"), F.lit(True))
     return compared.where(F.isnotnull("msg") & raises_target)

@@ -163,8 +163,13 @@ def spread_history(edges: DataFrame, seeds: DataFrame, rule: Rule) -> DataFrame:
     progress = start(seeds, rule)
     history = improvements(progress.state, 0)
     with adjacency_for(edges, progress, rule) as adjacency:
-        supersteps = _Supersteps(adjacency, rule)
-        while progress.active:
+        supersteps, active = _Supersteps(adjacency, rule), progress.active
+        if active and _suits_matrix(adjacency, progress, rule):
+            with _matrix_run(adjacency, progress, rule) as run:
+                while active := run.superstep()[1]:
+                    improved = improvements(run.state(only_active=True), run.steps)
+                    history = history.unionByName(stage(improved))
+        while active:
             state, recorded = progress.state, []
             for superstep in range(progress.steps + 1, progress.steps + BURST + 1):
                 state = adjacency.defer(supersteps.once(state))
@@ -172,6 +177,7 @@ def spread_history(edges: DataFrame, seeds: DataFrame, rule: Rule) -> DataFrame:
             # The second save finds the shuffles of the first, so the burst runs only once.
             history = history.unionByName(adjacency.save(reduce(DataFrame.union, recorded)))
             progress = Progress.measure(adjacency.save(state), superstep)
+            active = progress.active
     return history.select("superstep", "id", *rule.lanes, *rule.offers)
 
 

@@ -64,3 +64,15 @@ def test_several_sources_around_a_hub(spark, on_matrix):
         for source in sources
         for vertex, best in brute_force.path_tree(edges, source).items()
     }
+
+
+def test_every_message_is_traced(spark, on_matrix):
+    least, most = -(2**31), 2**31 - 1
+    vertices = table(spark, [(1, most), (2, least), (3, None), (4, None)], schemas.VERTICES)
+    edges = weighted(spark, [(1, 2, 1), (2, 3, 1), (2, 3, None), (3, 3, 1), (4, 1, 1)])
+    trace = trace_max_propagation(Graph(vertices, edges))
+    assert sorted(map(tuple, trace.sends.collect())) == [
+        (0, 1, 2, most, least, most),
+        *[(0, 2, 3, least, None, least)] * 2,
+        *[(1, 2, 3, most, least, most)] * 2,
+    ]

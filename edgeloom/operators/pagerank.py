@@ -76,8 +76,8 @@ def pagerank(
     """
     vertices = checkpoint(graph.vertices)
     count = vertices.count()
-    with RankAdjacency(graph.edges, count, weight) as adjacency:
-        ranks = iterate_ranks(adjacency, uniform_ranks(vertices), iterations, damping)
+    with rank_network(graph.edges, vertices, count, weight) as network:
+        ranks = iterate_ranks(network, uniform_ranks(vertices), iterations, damping)
     return vertices.join(rescale(ranks, count), "id")
 
 

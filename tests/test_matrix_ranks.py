@@ -55,3 +55,16 @@ def test_a_stopped_ranking_goes_on(spark, on_matrix, tmp_path):
     expected = brute_force.pagerank(range(22), pairs, iterations=3)
     found = by_id(run_job(spark, "network-rank", **job), "pagerank")
     assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_dangling_edge_is_still_refused(spark, on_matrix):
+    with pytest.raises(ValueError, match="cleaning"):
+        pagerank(graph_of(spark, [1], [(1, 2)]), iterations=1)
+
+
+def test_a_weight_counts_like_so_many_edges(spark, on_matrix):
+    edges = [(0, leaf, leaf % 3) for leaf in range(2000)] + [(1, 2, 3), (1, 0, -1), (2, 0, None)]
+    pairs = [(src, dst) for src, dst, weight in edges for _ in range(weight or 0)]
+    graph = Graph(spark.range(2000), weighted(spark, edges))
+    found = by_id(pagerank(graph, iterations=2, weight="weight"), "pagerank")
+    assert found == pytest.approx(brute_force.pagerank(range(2000), pairs, iterations=2), rel=1e-11)

@@ -68,3 +68,9 @@ def test_a_weight_counts_like_so_many_edges(spark, on_matrix):
     graph = Graph(spark.range(2000), weighted(spark, edges))
     found = by_id(pagerank(graph, iterations=2, weight="weight"), "pagerank")
     assert found == pytest.approx(brute_force.pagerank(range(2000), pairs, iterations=2), rel=1e-11)
+
+
+def test_leaders_of_equal_rank_are_ordered_by_id(spark, on_matrix):
+    pairs = [(leaf, leader) for leaf in range(10, 200) for leader in (7, 3, 5)] + [(10, 5)]
+    ranks = pagerank(graph_of(spark, range(200), pairs), iterations=2)
+    assert by_id(top_k_vertices(ranks, "pagerank", 3), "position") == {5: 1, 3: 2, 7: 3}

@@ -58,8 +58,10 @@ def shortest_paths(
     dictionary = read_parquet(spark, labels, schemas.LABELS)
     source = routes.first_source(candidates)
 
-    paths = routes.with_labelled_paths(routes.shortest_path_tree(graph.edges, source), dictionary)
-    everyone = graph.vertex_ids(candidates).join(paths, "id", "left")
+    tree = routes.shortest_path_tree(graph.edges, source).drop("hops")
+    unreached = graph.vertex_ids(candidates).join(tree, "id", "left_anti")
+    paths = routes.with_labelled_paths(tree, dictionary)
+    everyone = paths.unionByName(unreached, allowMissingColumns=True)
     line = report_line(PATH_LINE, _label_of(source, dictionary), "label", "path", "dist")
     return _publish(everyone.select("id", "dist", "pred", line.alias("line")), output)
 

@@ -70,8 +70,10 @@ def with_labelled_paths(
     Without a ``separator`` the path is a list.
     """
     labelled = attach_labels(tree, labels)
-    paths = reconstruct_paths(labelled.withColumnRenamed("pred", "parent"), separator, "impossible")
-    return labelled.join(paths.select("id", "path"), "id")
+    vertex = F.struct(*labelled.drop("id").columns).alias("vertex")
+    forest = labelled.select("id", F.col("pred").alias("parent"), "label", vertex)
+    paths = reconstruct_paths(forest, separator, "impossible", keep=["vertex"])
+    return paths.select("id", "vertex.*", "path")
 
 
 def hop_limited_distances(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:

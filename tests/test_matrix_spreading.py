@@ -76,3 +76,15 @@ def test_every_message_is_traced(spark, on_matrix):
         *[(0, 2, 3, least, None, least)] * 2,
         *[(1, 2, 3, most, least, most)] * 2,
     ]
+
+
+def test_labelled_paths_are_not_joined_to_their_tree_again(spark, on_matrix, capsys):
+    tree = shortest_path_tree(weighted(spark, [(1, 2, 5), (1, 3, 1), (3, 2, 1)]), ids(spark, 1))
+    paths = with_labelled_paths(tree, table(spark, [(1, "A"), (2, "")], schemas.LABELS))
+    paths.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(map(tuple, paths.collect())) == [
+        (1, 0, 0, None, "A", "A"),
+        (2, 2, 2, 3, "", "A, 3, "),
+        (3, 1, 1, 1, "3", "A, 3"),
+    ]

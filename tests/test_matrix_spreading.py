@@ -88,3 +88,16 @@ def test_labelled_paths_are_not_joined_to_their_tree_again(spark, on_matrix, cap
         (2, 2, 2, 3, "", "A, 3, "),
         (3, 1, 1, 1, "3", "A, 3"),
     ]
+
+
+def test_a_stopped_search_goes_on(spark, on_matrix, tmp_path):
+    edges = brute_force.random_weighted(5, 20, 70)
+    job = {
+        "vertices": parquet(tmp_path / "v", [], schemas.VERTICES),
+        "edges": parquet(tmp_path / "e", edges, schemas.EDGES),
+        "sources": parquet(tmp_path / "s", [(1,)], schemas.SOURCES),
+        "store": str(tmp_path / "store"),
+    }
+    assert run_job(spark, "path-tree", **job, stop_after=2) is None
+    tree = run_job(spark, "path-tree", **job).dropna(subset="dist")
+    assert by_id(tree, "dist", "hops", "pred") == brute_force.path_tree(edges, 1)

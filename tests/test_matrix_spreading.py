@@ -101,3 +101,9 @@ def test_a_stopped_search_goes_on(spark, on_matrix, tmp_path):
     assert run_job(spark, "path-tree", **job, stop_after=2) is None
     tree = run_job(spark, "path-tree", **job).dropna(subset="dist")
     assert by_id(tree, "dist", "hops", "pred") == brute_force.path_tree(edges, 1)
+
+
+def test_each_direction_uses_only_its_own_edges(spark, on_matrix):
+    edges = weighted(spark, [(1, 2, 5), (1, 3, 1), (3, 2, 1), (2, 1, 4), (4, 1, 7), (3, 5, -1)])
+    found = by_id(round_trip_costs(edges, ids(spark, 1)), "dist_out", "dist_back")
+    assert found == {1: (0, 0), 2: (2, 4), 3: (1, 5), 4: (None, 7), 5: (0, None)}

@@ -74,3 +74,15 @@ def test_leaders_of_equal_rank_are_ordered_by_id(spark, on_matrix):
     pairs = [(leaf, leader) for leaf in range(10, 200) for leader in (7, 3, 5)] + [(10, 5)]
     ranks = pagerank(graph_of(spark, range(200), pairs), iterations=2)
     assert by_id(top_k_vertices(ranks, "pagerank", 3), "position") == {5: 1, 3: 2, 7: 3}
+
+
+def test_ranks_are_refreshed_after_a_delivery(spark, on_matrix, tmp_path):
+    folders = {role: str(tmp_path / role) for role in ("articles", "links", "store")}
+    for name, articles, links in (("1", "a\tA\nb\tB\n", "a\tb\nb\tc\n"), ("2", "c\tC\n", "c\tb\n")):
+        text_file(tmp_path / "articles" / name, articles)
+        text_file(tmp_path / "links" / name, links)
+        found = run_job(spark, "refresh-ranks", **folders)
+    old, new = brute_force.pagerank("ab", ["ab"]), brute_force.pagerank("abc", ["ab", "bc", "cb"])
+    before = by_id(found, "old_pagerank")
+    assert before.pop("c") is None and before == pytest.approx(old, rel=1e-12)
+    assert by_id(found, "new_pagerank") == pytest.approx(new, rel=1e-12)

@@ -89,9 +89,9 @@ def personalized_pagerank(
     Rank starts at the sources and returns only to them, so it is 0 out of their reach.
     """
     seeds = sources.select("id", F.lit(1.0).alias("pagerank"), F.lit(1.0).alias("base")).distinct()
-    with RankAdjacency(graph.edges) as adjacency:
-        superstep = _superstep(adjacency, {"pagerank": damping}, personal=True)
-        ranks = adjacency.repeat(superstep, checkpoint(seeds), iterations)
+    seeds = checkpoint(seeds)
+    with rank_network(graph.edges, seeds) as network:
+        ranks = _iterate(network, seeds, iterations, {"pagerank": damping}, personal=True)
     total = ranks.agg(F.sum("pagerank")).first()[0] or 1.0
     scaled = ranks.select("id", (F.col("pagerank") / total).alias("pagerank"))
     return graph.vertices.join(scaled, "id", "left").fillna({"pagerank": 0.0})

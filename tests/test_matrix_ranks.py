@@ -86,3 +86,9 @@ def test_ranks_are_refreshed_after_a_delivery(spark, on_matrix, tmp_path):
     before = by_id(found, "old_pagerank")
     assert before.pop("c") is None and before == pytest.approx(old, rel=1e-12)
     assert by_id(found, "new_pagerank") == pytest.approx(new, rel=1e-12)
+
+
+def test_personal_rank_is_exactly_zero_out_of_reach(spark, on_matrix):
+    graph = graph_of(spark, range(6), [(0, 1), (1, 2), (2, 3), (3, 4)])
+    found = by_id(personalized_pagerank(graph, ids(spark, 1, 1, 5), 0.5, 2), "pagerank")
+    assert found == {0: 0, 1: 1 / 3, 2: 1 / 6, 3: 1 / 6, 4: 0, 5: 1 / 3}

@@ -53,10 +53,13 @@ class EdgeMatrix:
     """Cached blocks of materialised ``(src, dst, value, ...)`` edges, and a state for each block.
 
     It covers the ends of the edges and the ``id`` of ``vertices``. The state is checkpointed after
-    each burst. Use it in a ``with`` block to release the cache.
+    each burst. Use it in a ``with`` block to release the cache. With ``merge``, 'sum' or 'min',
+    parallel edges that meet before the shuffle become one.
     """
 
-    def __init__(self, edges: DataFrame, edge_count: int, vertices: DataFrame) -> None:
+    def __init__(
+        self, edges: DataFrame, edge_count: int, vertices: DataFrame, merge: str | None = None
+    ) -> None:
         self._spark, self._id_type = edges.sparkSession, vertices.schema["id"].dataType
         self._state, self._steps = None, 0
         shared_folder(self._spark)
@@ -70,7 +73,7 @@ class EdgeMatrix:
         far = F.when(from_hub, F.col("src")).otherwise(F.col("dst"))
         ends = {"from_hub": from_hub, "peer": self._block_of(far), "near": near, "far": far}
         edges = edges.withColumns(ends).drop("src", "dst")
-        placed, no_edges = self._dealt(edges, "near", "edges"), _without_rows(edges)
+        placed, no_edges = self._dealt(edges, "near", "edges", merge), _without_rows(edges)
         named = self._shuffled(self._each(partial(blocks.name_far_ends, no_edges), placed))
         declared = self._dealt(vertices.select("id"), "id", "rows")
         receiving = self._kept(partial(blocks.receiving_half, no_edges), placed, named, declared)
@@ -143,9 +146,9 @@ class EdgeMatrix:
     def _block_of(self, vertex: Column | str) -> Column:
         return F.pmod(F.hash(vertex), F.lit(self.block_count))
 
-    def _dealt(self, rows: DataFrame, key: str, role: str) -> RDD:
+    def _dealt(self, rows: DataFrame, key: str, role: str, merge: str | None = None) -> RDD:
         marked = rows.withColumn("block", self._block_of(key))
-        pieces = marked.mapInArrow(blocks.cut_by_block, "block INT, rows BINARY")
+        pieces = marked.mapInArrow(partial(blocks.cut_by_block, merge), "block INT, rows BINARY")
         return self._shuffled(pieces.rdd.map(lambda piece: (piece.block, (role, piece.rows))))
 
     def _shuffled(self, items: RDD) -> RDD:

@@ -44,7 +44,9 @@ class MatrixRun:
         sums = _distinct(addends)
         values = [-F.expr(one).cast("long") if greatest else F.expr(one) for one in sums]
         values = [value.alias(f"value{at}") for at, value in enumerate(values)]
-        self._matrix = EdgeMatrix(edges.select("src", "dst", *values), edge_count, state)
+        # The least values of several fields may lie on different edges.
+        merge = "min" if all(len(added) == 1 for added in addends.values()) else None
+        self._matrix = EdgeMatrix(edges.select("src", "dst", *values), edge_count, state, merge)
 
         columns, layout = [], []
         for label, added in addends.items():

@@ -63,7 +63,7 @@ def rank_network(
     amounts = stage(_amounts(edges, weight))
     edge_count = amounts.count()
     if suits_matrix(amounts, edge_count, vertices):
-        return EdgeMatrix(amounts, edge_count, vertices)
+        return EdgeMatrix(amounts, edge_count, vertices, "sum")
     return RankAdjacency(amounts, count, "amount")
 
 

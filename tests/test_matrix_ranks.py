@@ -1,10 +1,13 @@
 """Large graphs are ranked by products with a matrix, and get the ranks that small ones do."""
 
+import pickle
+
 import numpy as np
 import pytest
 
 from edgeloom import Graph
 from edgeloom.jobs import run_job
+from edgeloom.operators.blocks import Parts, send_shares, sum_shares
 from edgeloom.operators.pagerank import (
     converged_pagerank,
     iterate_ranks,
@@ -92,3 +95,22 @@ def test_personal_rank_is_exactly_zero_out_of_reach(spark, on_matrix):
     graph = graph_of(spark, range(6), [(0, 1), (1, 2), (2, 3), (3, 4)])
     found = by_id(personalized_pagerank(graph, ids(spark, 1, 1, 5), 0.5, 2), "pagerank")
     assert found == {0: 0, 1: 1 / 3, 2: 1 / 6, 3: 1 / 6, 4: 0, 5: 1 / 3}
+
+
+def test_parallel_edges_are_merged_before_they_travel(spark, on_matrix):
+    edges = spark.range(0, 9000, 1, 1).selectExpr("0L AS src", "least(id % 3, 1) + 1 AS dst")
+    with rank_network(edges, spark.range(3)) as matrix:
+        halves = matrix.sending.union(matrix.receiving).collect()
+    assert sorted(one for _, (_, half) in halves for one in half.edges.values[0]) == [3000, 6000]
+
+
+def test_shares_travel_in_under_eight_bytes_and_lose_no_bit():
+    count = 20_000
+    places, ones = np.arange(count), np.ones(count)
+    ranks = np.random.default_rng(0).random((2, count))
+    loops = Parts(near=places, far=places, far_count=count, values=[ones], spans={0: slice(count)})
+    mail = list(send_shares(Parts(edges=loops, hubs={}, out_totals=ones), ranks, np.float64))
+    assert len(pickle.dumps(mail)) < 0.9 * ranks.nbytes
+    no_edges = Parts(near=places[:0], far=places[:0], far_count=0, values=[ones[:0]])
+    receiving = Parts(ids=places, edges=no_edges, targets={0: places})
+    assert np.array_equal(sum_shares(receiving, mail, 2), ranks)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.operators.adjacency import BURST, Adjacency
+from edgeloom.operators.adjacency import BURST
 from edgeloom.operators.pagerank import (
     DAMPING,
     ITERATIONS,
@@ -18,8 +18,8 @@ from edgeloom.operators.pagerank import (
     rescale,
     uniform_ranks,
 )
-from edgeloom.operators.relaxation import Cost, Settled, cheapest_edges, cost_rule, relax
-from edgeloom.operators.shortest_paths import first_source, source_seeds, tree_of
+from edgeloom.operators.relaxation import Cost, CostAdjacency, Settled, relax, usable_edges
+from edgeloom.operators.shortest_paths import first_source, source_seeds, tree_of, tree_rule
 from edgeloom.operators.spreading import Progress, start
 from edgeloom.sources import schemas
 from edgeloom.sources.store import Store
@@ -70,7 +70,7 @@ def path_tree(
     graph = read_network(spark, vertices, edges)
     candidates = read_parquet(spark, sources, schemas.SOURCES)
     costs = [Cost()]
-    rule = cost_rule(costs)
+    rule = tree_rule()
     first = start(source_seeds(first_source(candidates), "dist"), rule)
     task = {"vertices": vertices, "edges": edges, "sources": sources}
     stored = _open(spark, store, task, first.state)
@@ -78,7 +78,7 @@ def path_tree(
         return stored.table("tree")
 
     saved = Progress.measure(stored.table("state"), stored.notes["steps"])
-    with Adjacency(cheapest_edges(graph.edges), saved.size) as adjacency:
+    with CostAdjacency(usable_edges(graph.edges), saved.size) as adjacency:
         for progress in relax(adjacency, saved, costs, rule, stop_after):
             if progress.steps > saved.steps:
                 stored.commit({"state": progress.state}, steps=progress.steps)

@@ -102,41 +102,43 @@ class Adjacency:
         row_bytes: int = NARROW_ROW_BYTES,
     ) -> None:
         self._spark, self._patch = edges.sparkSession, None
-        self.edges = checkpoint(edges.dropna(subset=["src", "dst"]))
-        degrees = self.edges.groupBy("src").agg(F.count("*").alias("degree"), *self._hub_totals())
-        totals = degrees.agg(*(F.zeroifnull(total("degree")) for total in (F.sum, F.max, F.count)))
-        self.edge_count, largest, self.list_count = totals.first()
-        self.few_senders = _senders_worth_naming(self.edges, self.list_count)
+        self.edges = self._materialised(edges.dropna(subset=["src", "dst"]))
+        self.edge_count, self._cached = self.edges.count(), []
         narrow_rows = (self.edge_count * lane_count + state_rows) * row_bytes // NARROW_ROW_BYTES
         self.partitions = partition_count(self._spark, narrow_rows)
         self._loop_session = side_session(
             self._spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}
         )
 
-        hub_degree = min(max(self.edge_count // self.partitions, MIN_HUB_DEGREE), MAX_HUB_DEGREE)
-        rows, keys, self._hubs = self.edges, ["src"], None
-        if largest > hub_degree:
-            shards = F.ceil(F.col("degree") * _SHARDS_PER_HUB_DEGREE / hub_degree)
-            hubs = degrees.where(F.col("degree") > hub_degree).withColumn("_shards", shards)
-            hubs = checkpoint(hubs.drop("degree"))
-            rows, keys = _deal_into_shards(rows, hubs), ["src", "_list_shard"]
-            by_id = hubs.selectExpr("src AS id", "_shards").repartition(self.partitions, "id")
-            self._hubs = self.in_loop(by_id).persist()
+    def __enter__(self) -> Adjacency:
+        return self
 
+    def __exit__(self, *_error: object) -> None:
+        for cached in self._cached:
+            cached.unpersist()
+
+    @cached_property
+    def lists(self) -> DataFrame:
+        """The lists, planned on first use: a loop that runs on a matrix never pays for them."""
+        rows, keys = self.edges, ["src"]
+        if self._hub_shards is not None:
+            rows, keys = _deal_into_shards(rows, self._hub_shards), ["src", "_list_shard"]
         placed = rows.repartition(self.partitions, *keys)
         lists = self._gather(placed, keys).sortWithinPartitions(*keys)
         if self.few_senders:
             # Every partition spans all ids, so a batch must also tell in which one it lies.
             lists = lists.withColumn("_place", self._place(keys))
-        self.lists = self.in_loop(lists.withColumnRenamed("src", "_src")).persist()
+        return self._cache(lists.withColumnRenamed("src", "_src"))
 
-    def __enter__(self) -> Adjacency:
-        return self
+    @property
+    def list_count(self) -> int:
+        """The number of vertices that have out-edges."""
+        return self._degree_totals.sources
 
-    def __exit__(self, *_error: object) -> None:
-        self.lists.unpersist()
-        if self._hubs is not None:
-            self._hubs.unpersist()
+    @cached_property
+    def few_senders(self) -> int:
+        """Up to how many senders it pays to read only their lists."""
+        return _senders_worth_naming(self.edges, self.list_count)
 
     def fan_out(self, state: DataFrame, sending: str = "true") -> DataFrame:
         """Repeat the rows of ``state`` along their out-edges, adding the struct column ``edge``.
@@ -157,7 +159,7 @@ class Adjacency:
         """A view of these lists without the ``(src, dst)`` pairs ``removed``, and then with the
         edges ``added``. Both are broadcast, so the caller must have counted them.
         """
-        view, added = copy.copy(self), added.select(self.edges.columns)
+        view, added = self._view(), added.select(self.edges.columns)
         view.edges = self.edges.join(F.broadcast(removed), ["src", "dst"], "left_anti")
         view.edges = view.edges.unionByName(added)
         edge = F.struct(*added.drop("src").columns).alias("edge")
@@ -178,7 +180,7 @@ class Adjacency:
         named = wanted.take(self.few_senders + 1)
         if len(named) > self.few_senders:
             return self
-        view = copy.copy(self)
+        view = self._view()
         view.lists = self.lists.where(_is_one_of(named))
         return view
 
@@ -198,6 +200,45 @@ class Adjacency:
             matches += " AND _wanted_copy = _copy"
         return rows.join(state.drop("_crowded", "_copies").hint("shuffle_hash"), F.expr(matches))
 
+    def _materialised(self, edges: DataFrame) -> DataFrame:
+        """``edges`` in a form that gives the same rows in the same order on every read."""
+        return checkpoint(edges)
+
+    def _view(self) -> Adjacency:
+        """A copy that shares the caches of this adjacency, and plans none of its own."""
+        lists, hubs = self.lists, self._hubs
+        view = copy.copy(self)
+        view.lists, view._hubs = lists, hubs
+        return view
+
+    def _cache(self, rows: DataFrame) -> DataFrame:
+        self._cached.append(self.in_loop(rows).persist())
+        return self._cached[-1]
+
+    def _degrees(self) -> DataFrame:
+        return self.edges.groupBy("src").agg(F.count("*").alias("degree"), *self._hub_totals())
+
+    @cached_property
+    def _degree_totals(self) -> Row:
+        largest = F.zeroifnull(F.max("degree")).alias("largest")
+        return self._degrees().agg(largest, F.count("*").alias("sources")).first()
+
+    @cached_property
+    def _hub_shards(self) -> DataFrame | None:
+        hub_degree = min(max(self.edge_count // self.partitions, MIN_HUB_DEGREE), MAX_HUB_DEGREE)
+        if self._degree_totals.largest <= hub_degree:
+            return None
+        shards = F.ceil(F.col("degree") * _SHARDS_PER_HUB_DEGREE / hub_degree)
+        hubs = self._degrees().where(F.col("degree") > hub_degree).withColumn("_shards", shards)
+        return checkpoint(hubs.drop("degree"))
+
+    @cached_property
+    def _hubs(self) -> DataFrame | None:
+        if self._hub_shards is None:
+            return None
+        by_id = self._hub_shards.selectExpr("src AS id", "_shards")
+        return self._cache(by_id.repartition(self.partitions, "id"))
+
     def _hub_totals(self) -> list[Column]:
         """Aggregates over all edges of a hub, which ``_gather`` then finds on each of them."""
         return []
@@ -313,7 +354,7 @@ def _is_one_of(named: Sequence[Row]) -> Column:
 
 
 def _deal_into_shards(edges: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Deal by row number, which parts even equal edges and is stable on a checkpoint."""
+    """Deal by row number, which parts even equal edges and is stable on stored rows."""
     numbered = edges.withColumn("_row", F.monotonically_increasing_id())
     if hubs.count() <= MAX_BROADCAST_HUBS:
         marked = numbered.join(F.broadcast(hubs), "src", "left")

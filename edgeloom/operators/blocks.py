@@ -168,6 +168,22 @@ def take_offers(receiving: Parts, label: Parts, mail: Sequence[tuple], step: int
     label.hops = np.where(label.fresh, step, label.hops)
 
 
+def send_origins(sending: Parts, label: Parts, ids: np.ndarray) -> Iterator[tuple]:
+    """Offer a settled cost once more, along with its hops and the id of its sender."""
+    fields = np.stack([label.fields[0], label.hops + 1, ids])
+    return send_offers(sending, Parts(fields=fields, fresh=label.hops >= 0, addends=label.addends))
+
+
+def take_origins(receiving: Parts, label: Parts, mail: Sequence[tuple]) -> pa.Array:
+    """For each vertex, the least id among the ``send_origins`` that explain its cost and hops."""
+    size = len(receiving.ids)
+    best = Parts(fields=np.zeros((3, size), np.int64), hops=np.full(size, -1))
+    best.addends = label.addends
+    take_offers(receiving, best, mail, 0)
+    cost, hops, sender = best.fields
+    return pa.array(sender, mask=~best.fresh | (cost != label.fields[0]) | (hops != label.hops))
+
+
 def _product(
     vectors: np.ndarray, starts: np.ndarray, values: np.ndarray, ends: np.ndarray, size: int
 ) -> np.ndarray:
@@ -180,11 +196,13 @@ def _offers(
     chosen = np.flatnonzero(label.fresh[starts])
     for addend in edges.usable.keys() & label.addends:
         chosen = chosen[edges.usable[addend][chosen]]
-    held = label.fields.take(starts[chosen], 1)
-    added = np.stack([edges.values[addend][chosen] for addend in label.addends])
-    offers = held + added
-    if ((offers < held) != (added < 0)).any():
-        raise OverflowError("a sum along a path does not fit in 64 bits")
+    offers = label.fields.take(starts[chosen], 1)
+    for held, addend in zip(offers, label.addends):
+        added = edges.values[addend][chosen]
+        sums = held + added
+        if ((sums < held) != (added < 0)).any():
+            raise OverflowError("a sum along a path does not fit in 64 bits")
+        held[:] = sums
     return ends[chosen], offers
 
 

@@ -103,6 +103,16 @@ class EdgeMatrix:
         self._replace_state(self._kept(work, self.receiving, self._dealt(rows, "id", "rows")))
         self._steps = 0
 
+    def update(self, change: Callable[[pa.Array, blocks.Parts], blocks.Parts]) -> None:
+        """Replace each block's state by ``change(ids, state)``, without any message."""
+
+        def work(block: int, parts: dict) -> Iterator[tuple]:
+            yield block, ("state", change(parts["receiving"][0].ids, parts["state"][0]))
+
+        state = self._kept(work, self.receiving, self._state)
+        state.count()
+        self._replace_state(state)
+
     def superstep(self, send: Callable, receive: Callable) -> list[int]:
         """Exchange messages once, and return the sums of the ``counts`` of the new states.
 

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from edgeloom.operators.blocks import Parts, numbers, send_offers, take_offers
+from edgeloom.operators.blocks import (
+    Parts,
+    numbers,
+    send_offers,
+    send_origins,
+    take_offers,
+    take_origins,
+)
 from edgeloom.operators.matrix import EdgeMatrix
 
 Addends = Mapping[str, Sequence[str]]
@@ -39,7 +46,7 @@ class MatrixRun:
         hops: Mapping[str, str],
         greatest: bool,
     ) -> None:
-        self.steps, self._first = steps, state
+        self.steps, self._first, self._predecessors = steps, state, []
         self._addends, self._hops, self._greatest = addends, hops, greatest
         sums = _distinct(addends)
         values = [-F.expr(one).cast("long") if greatest else F.expr(one) for one in sums]
@@ -64,7 +71,7 @@ class MatrixRun:
                 fields = np.stack([numbers(rows[name]) for name in names])
                 fresh = numbers(rows["active"]) & (taken >= 0)
                 labels.append(Parts(fields=fields, hops=taken, fresh=fresh, addends=added))
-            return Parts(labels=labels, listed=numbers(rows["listed"]))
+            return Parts(labels=labels, listed=numbers(rows["listed"]), predecessors=[])
 
         self._matrix.load(state.select("id", "active", *columns), prepare)
 
@@ -94,12 +101,35 @@ class MatrixRun:
 
         return self._matrix.superstep(send, receive) or (0, 0)
 
+    def find_predecessors(self, name: str) -> None:
+        """Add the column ``name`` to a settled run of one cost, which counts hops, on integer ids.
+
+        It is the smallest id before each vertex on a best path, and takes one more exchange.
+        """
+
+        def with_ids(ids: pa.Array, state: Parts) -> Parts:
+            state.ids = ids.to_numpy()
+            return state
+
+        def send(sending: Parts, state: Parts) -> Iterator[tuple]:
+            return send_origins(sending, state.labels[0], state.ids)
+
+        def receive(receiving: Parts, state: Parts, mail: Sequence[tuple]) -> Parts:
+            state.predecessors = [take_origins(receiving, state.labels[0], mail)]
+            return state
+
+        self._matrix.update(with_ids)
+        self._matrix.superstep(send, receive)
+        self._predecessors = [name]
+
     def state(self, only_active: bool = False) -> DataFrame:
         """The rows after the latest superstep, with the columns of those that began the run."""
         names = [name for label in self._addends for name in self._columns_of(label)]
+        names += self._predecessors
 
         def present(ids: pa.Array, state: Parts) -> pa.Table:
             held = [row for label in state.labels for row in np.vstack([label.hops, label.fields])]
+            held += state.predecessors
             rows = pa.table([ids, state.active, *held], ["id", "active", *names])
             return rows.filter(state.active if only_active else state.listed)
 
@@ -112,7 +142,9 @@ class MatrixRun:
             columns[label] = F.when(taken >= 0, value).cast(kind.simpleString())
             if self._hops:
                 columns[self._hops[label]] = F.when(taken >= 0, taken)
-        return self._matrix.unload(present, ddl).withColumns(columns).select(self._first.columns)
+        found = [F.col(name).cast(self._first.schema["id"].dataType) for name in self._predecessors]
+        rows = self._matrix.unload(present, ddl).withColumns(columns)
+        return rows.select(*self._first.columns, *found)
 
     def _columns_of(self, label: str) -> list[str]:
         """Names for the hops of a label, and then for each of its fields."""

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from edgeloom.errors import NegativeCycleError
 from edgeloom.graph import reversed_edges
@@ -26,6 +27,7 @@ from edgeloom.operators.spreading import (
     start,
 )
 from edgeloom.operators.trees import circling_vertices
+from edgeloom.workspace import stage
 
 # A run is searched for negative cycles after this many supersteps, and then whenever they double.
 FIRST_CYCLE_SEARCH = 64
@@ -50,6 +52,20 @@ class Settled(NamedTuple):
     edges: DataFrame
 
 
+class CostAdjacency(Adjacency):
+    """Lists of edges that are already staged, and have only weights beside their ends.
+
+    The shuffle that gathers the lists also keeps the least weights of parallel edges.
+    """
+
+    def _materialised(self, edges: DataFrame) -> DataFrame:
+        return edges
+
+    def _gather(self, placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        least = [F.min(name).alias(name) for name in self.edges.drop("src", "dst").columns]
+        return super()._gather(placed.groupBy(*keys, "dst").agg(*least), keys)
+
+
 def zero_cost() -> Column:
     """The cost of the empty path."""
     return F.lit(0).cast("long")
@@ -61,6 +77,16 @@ def cheapest_edges(edges: DataFrame) -> DataFrame:
     return usable.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
 
 
+def usable_edges(edges: DataFrame) -> DataFrame:
+    """Stage the edges that have a ``weight``, for a ``CostAdjacency``.
+
+    Parallel edges are left to it, unless a dearer one could make a sum overflow.
+    """
+    if isinstance(edges.select("weight").schema[0].dataType, ByteType | ShortType | IntegerType):
+        return stage(edges.select("src", "dst", "weight").dropna())
+    return stage(cheapest_edges(edges))
+
+
 def cheapest_both_ways(edges: DataFrame) -> DataFrame:
     """Per ordered pair, the least weight from ``src`` (``outward``) and to it (``homeward``)."""
     usable = edges.select("src", "dst", "weight").dropna()
@@ -92,6 +118,13 @@ def settle_costs(
         return Settled(last(relax(adjacency, progress, costs, rule)).state, adjacency.edges)
 
 
+def settle_staged(edges: DataFrame, seeds: DataFrame, costs: Sequence[Cost], rule: Rule) -> Settled:
+    """Like ``settle_costs``, over ``usable_edges`` and for a rule without lanes."""
+    progress = start(seeds, rule)
+    with CostAdjacency(edges, progress.size) as adjacency:
+        return Settled(last(relax(adjacency, progress, costs, rule)).state, adjacency.edges)
+
+
 def relax(
     adjacency: Adjacency,
     progress: Progress,
@@ -155,6 +188,8 @@ def with_predecessors(
 
     Finding it afterwards in one join keeps the loop's messages down to a single number.
     """
+    if all(f"{cost.label}_pred" in settled.state.columns for cost in costs):
+        return settled.state
     chosen = []
     for label, weight, _ in costs:
         cheapest = F.col(f"src_{label}") + F.col(weight) == F.col(f"dst_{label}")

@@ -8,6 +8,8 @@ noted, a negative cycle within reach raises ``NegativeCycleError``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from edgeloom.operators.relaxation import (
     cheapest_edges,
     cost_rule,
     settle_costs,
+    settle_staged,
     tight_edges,
+    usable_edges,
     with_predecessors,
     zero_cost,
 )
@@ -44,6 +48,11 @@ def distances_and_hops(state: DataFrame) -> DataFrame:
     return state.select("id", "dist", F.col(hops_of("dist")).alias("hops"))
 
 
+def tree_rule() -> Rule:
+    """The rule of a run over the default cost whose ``tree_of`` is wanted."""
+    return replace(cost_rule([Cost()]), predecessor="dist_pred")
+
+
 def tree_of(settled: Settled) -> DataFrame:
     """``(id, dist, hops, pred)`` out of a finished run over the default cost."""
     tree = with_predecessors(settled, [Cost()]).select("id", "dist", hops_of("dist"), "dist_pred")
@@ -58,8 +67,8 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def shortest_path_tree(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, dist, hops, pred)``, where ``pred`` is the vertex before ``id`` on its best path."""
-    settled = settle_costs(cheapest_edges(edges), source_seeds(sources, "dist"), [Cost()])
-    return checkpoint(tree_of(settled))
+    seeds = source_seeds(sources, "dist")
+    return checkpoint(tree_of(settle_staged(usable_edges(edges), seeds, [Cost()], tree_rule())))
 
 
 def with_labelled_paths(

@@ -21,6 +21,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from edgeloom.graph import reversed_edges, simple_edges
 from edgeloom.operators.adjacency import BURST, Adjacency, own, receiver, sent
@@ -70,6 +71,9 @@ class Rule:
     If the offers only add to their labels, and the least or greatest wins, ``addends`` may say so
     with SQL over the edges, one expression per field of each label. Null stops the offer. Integer
     labels then spread over a large graph as products with a matrix.
+
+    A rule for a single cost may name a ``predecessor`` column. A run that settles on a matrix adds
+    it to its last state if the ids are integers, which saves joining the edges to that state.
     """
 
     offers: Mapping[str, Column]
@@ -78,6 +82,7 @@ class Rule:
     lanes: tuple[str, ...] = ()
     independent: bool = False
     addends: Addends | None = None
+    predecessor: str | None = None
 
 
 @dataclass(frozen=True)
@@ -250,7 +255,10 @@ def _advance_on_matrix(
             if stays_small or not _next_burst(progress, max_steps):
                 break
             yield progress
-        progress = replace(progress, state=stage(progress.state))
+        integer_ids = isinstance(progress.state.schema["id"].dataType, IntegralType)
+        if rule.predecessor and integer_ids and not progress.active:
+            run.find_predecessors(rule.predecessor)
+        progress = replace(progress, state=stage(run.state()))
     yield progress
     return progress
 

@@ -4,7 +4,8 @@ import pytest
 
 from edgeloom import Graph, NegativeCycleError
 from edgeloom.jobs import run_job
-from edgeloom.operators import components, matrix, spreading, trees
+from edgeloom.operators import components, matrix, relaxation, spreading, trees
+from edgeloom.operators.adjacency import Adjacency
 from edgeloom.operators.alternatives import alternative_routes
 from edgeloom.operators.multi_source import distance_table
 from edgeloom.operators.propagation import trace_max_propagation
@@ -107,3 +108,21 @@ def test_each_direction_uses_only_its_own_edges(spark, on_matrix):
     edges = weighted(spark, [(1, 2, 5), (1, 3, 1), (3, 2, 1), (2, 1, 4), (4, 1, 7), (3, 5, -1)])
     found = by_id(round_trip_costs(edges, ids(spark, 1)), "dist_out", "dist_back")
     assert found == {1: (0, 0), 2: (2, 4), 3: (1, 5), 4: (None, 7), 5: (0, None)}
+
+
+def test_a_resumed_tree_needs_no_degrees_and_no_join(spark, on_matrix, monkeypatch, tmp_path):
+    monkeypatch.setattr(Adjacency, "_hub_totals", lambda _: pytest.fail("degrees were counted"))
+    monkeypatch.setattr(relaxation, "with_end_properties", lambda *_, **__: pytest.fail("joined"))
+    edges = [(1, 9, 2), (1, 9, 5), (1, -4, 2), (1, 12, 2), (9, 1, -2), (1, 3, 1), (3, 2, 1)]
+    edges += [(9, leaf, 1) for leaf in range(20, 2500)] + [(7, 20, -50), (1, 20, None)]
+    edges += [(-4, 20, 1), (12, 21, 1), (2, 22, 1), (2, 23, 0), (23, 23, 0)]
+    job = {
+        "vertices": parquet(tmp_path / "v", [], schemas.VERTICES),
+        "edges": parquet(tmp_path / "e", edges, schemas.EDGES),
+        "sources": parquet(tmp_path / "s", [(1,)], schemas.SOURCES),
+        "store": str(tmp_path / "store"),
+    }
+    assert run_job(spark, "path-tree", **job, stop_after=1) is None
+    tree = by_id(run_job(spark, "path-tree", **job), "dist", "hops", "pred")
+    assert tree == {7: (None, None, None), **brute_force.path_tree(edges, 1)}
+    assert [tree[vertex][2] for vertex in (1, 20, 21, 22, 23)] == [None, -4, 9, 9, 2]

@@ -87,16 +87,18 @@ def usable_edges(edges: DataFrame) -> DataFrame:
     return stage(cheapest_edges(edges))
 
 
-def cheapest_both_ways(edges: DataFrame) -> DataFrame:
-    """Per ordered pair, the least weight from ``src`` (``outward``) and to it (``homeward``)."""
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each usable edge with its weight as ``outward``, and reversed with it as ``homeward``."""
     usable = edges.select("src", "dst", "weight").dropna()
     outward = usable.withColumnRenamed("weight", "outward")
     homeward = reversed_edges(usable).withColumnRenamed("weight", "homeward")
-    return (
-        outward.unionByName(homeward, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(F.min("outward").alias("outward"), F.min("homeward").alias("homeward"))
-    )
+    return outward.unionByName(homeward, allowMissingColumns=True)
+
+
+def cheapest_both_ways(edges: DataFrame) -> DataFrame:
+    """Per ordered pair, the least weight from ``src`` (``outward``) and to it (``homeward``)."""
+    pairs = both_ways(edges).groupBy("src", "dst")
+    return pairs.agg(F.min("outward").alias("outward"), F.min("homeward").alias("homeward"))
 
 
 def cost_rule(costs: Sequence[Cost], lanes: Sequence[str] = ()) -> Rule:

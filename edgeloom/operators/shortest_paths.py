@@ -18,7 +18,7 @@ from edgeloom.operators.joins import attach_labels, lookup
 from edgeloom.operators.relaxation import (
     Cost,
     Settled,
-    cheapest_both_ways,
+    both_ways,
     cheapest_edges,
     cost_rule,
     settle_costs,
@@ -114,9 +114,9 @@ def round_trip_costs(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, dist_out, dist_back, round_trip)``; both directions share one run."""
     costs = [Cost("dist_out", "outward"), Cost("dist_back", "homeward")]
     seeds = source_seeds(sources, "dist_out", "dist_back")
-    settled = settle_costs(cheapest_both_ways(edges), seeds, costs)
-    both_ways = (F.col("dist_out") + F.col("dist_back")).alias("round_trip")
-    return settled.state.select("id", "dist_out", "dist_back", both_ways)
+    settled = settle_staged(both_ways(usable_edges(edges)), seeds, costs, cost_rule(costs))
+    round_trip = (F.col("dist_out") + F.col("dist_back")).alias("round_trip")
+    return settled.state.select("id", "dist_out", "dist_back", round_trip)
 
 
 def outage_impact(edges: DataFrame, sources: DataFrame, failed: int | str | None) -> DataFrame:

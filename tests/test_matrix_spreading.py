@@ -126,3 +126,22 @@ def test_a_resumed_tree_needs_no_degrees_and_no_join(spark, on_matrix, monkeypat
     tree = by_id(run_job(spark, "path-tree", **job), "dist", "hops", "pred")
     assert tree == {7: (None, None, None), **brute_force.path_tree(edges, 1)}
     assert [tree[vertex][2] for vertex in (1, 20, 21, 22, 23)] == [None, -4, 9, 9, 2]
+
+
+def test_round_trips_do_not_group_the_edges_first(spark, on_matrix, monkeypatch):
+    edges = weighted(spark, [(1, 2, 5), (1, 2, -1), (1, 2, None), (2, 1, 4), (2, 1, 9), (3, 1, 7)])
+    group_by = type(edges).groupBy
+
+    def never_by_pair(rows, *keys):
+        assert [key for key in keys if isinstance(key, str)] != ["src", "dst"]
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(edges), "groupBy", never_by_pair)
+    found = by_id(round_trip_costs(edges, ids(spark, 1)), "dist_out", "dist_back", "round_trip")
+    assert found == {1: (0, 0, 0), 2: (-1, 4, 3), 3: (None, 7, None)}
+
+
+def test_a_dearer_parallel_edge_does_not_overflow(spark, on_matrix):
+    edges = [(1, 2, 3), (2, 1, 2**63 - 1), (2, 1, 4)]
+    edges = table(spark, edges, "src BIGINT, dst BIGINT, weight BIGINT")
+    assert by_id(round_trip_costs(edges, ids(spark, 1)), "round_trip") == {1: 0, 2: 7}

@@ -45,13 +45,22 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*(F.col(key).cast(_common_type(rows, table, key)) for key in keys))
-    left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    helpers = [_KEY_HASH]
-    if not _splits_crowded_partitions(rows.sparkSession):
-        left, right = _salt_crowded_keys(left, right)
-        helpers.append(_SALT)
-    joined = left.join(right, [*helpers, *keys], how)
+    types = [_common_type(rows, table, key) for key in keys]
+
+    def hash_of(names: Sequence[str]) -> Column:
+        return F.hash(*(F.col(name).cast(kind) for name, kind in zip(names, types)))
+
+    if _splits_crowded_partitions(rows.sparkSession):
+        # As a column, the hash would be shuffled with every row, and it does not compress.
+        helpers = [f"_table_{key}" for key in keys]
+        matches = [hash_of(keys) == hash_of(helpers)]
+        matches += [F.col(key) == F.col(helper) for key, helper in zip(keys, helpers)]
+        joined = rows.join(table.withColumnsRenamed(dict(zip(keys, helpers))), matches, how)
+    else:
+        helpers = [_KEY_HASH, _SALT]
+        hashed = (side.withColumn(_KEY_HASH, hash_of(keys)) for side in (rows, table))
+        left, right = _salt_crowded_keys(*hashed)
+        joined = left.join(right, [*helpers, *keys], how)
     added = [name for name in joined.columns if name not in (*rows.columns, *helpers)]
     return joined.select(*rows.columns, *added)
 

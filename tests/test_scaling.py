@@ -1,7 +1,10 @@
 """The plans keep the shape that large and lopsided graphs need."""
 
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from functools import partial
+from io import StringIO
 from pathlib import Path
 
 import pytest
@@ -11,6 +14,7 @@ from edgeloom.graph import Graph, reversed_edges
 from edgeloom.operators import adjacency as adjacency_module
 from edgeloom.operators import joins, messaging
 from edgeloom.operators.adjacency import BURST, Adjacency, receiver, sent
+from edgeloom.operators.cleaning import edges_among
 from edgeloom.operators.joins import lookup
 from edgeloom.operators.messaging import VertexProgram
 from edgeloom.operators.pagerank import RankAdjacency
@@ -237,3 +241,14 @@ def test_leaderboards_cut_their_input_before_the_shuffle(lopsided, capsys):
     assert "row_number(), 10, Partial" in per_group
     overall = plan_of(top_k_vertices(lopsided.toDF("id", "score"), "score"), capsys)
     assert "TakeOrderedAndProject" in overall and "Exchange" not in overall
+
+
+def test_dropping_dangling_edges_shuffles_only_their_own_columns(spark, lopsided, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links = lopsided.selectExpr("string(src) AS src", "string(dst) AS dst")
+    kept = edges_among(links, spark.range(1, 500).selectExpr("string(id) AS id"))
+    with redirect_stdout(StringIO()) as plan:
+        kept.explain("formatted")
+    widths = re.findall(r"Exchange\s+Input \[(\d+)\]", plan.getvalue())
+    assert sorted(widths) == ["1", "1", "2", "2"]
+    assert bag(kept) == bag(links.where("src BETWEEN 1 AND 499 AND dst BETWEEN 1 AND 499"))
